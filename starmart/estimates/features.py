@@ -1,0 +1,100 @@
+"""Examples for the learned models. No predictor reads anything that follows the event it describes."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starmart.functions.bands import DAYPARTS
+from starmart.functions.columns import expressions
+from starmart.functions.times import day_of
+from starmart.operators.joins import flag_members, splittable
+from starmart.plans.staging import Staging
+
+CART_PREDICTORS = (
+    "log_value",
+    "log_lines",
+    "is_unpriced",
+    "has_unavailable_product",
+    "daypart",
+    "is_weekend",
+    "acquisition_channel",
+    "is_guest",
+)
+
+DECLINE_PREDICTORS = (
+    "log_amount",
+    "payment_method",
+    "daypart",
+    "ships_abroad",
+    "is_guest",
+    "follows_decline",
+    "follows_approval",
+)
+
+
+def cart_examples(staging: Staging) -> DataFrame:
+    """One row per cart with any line: its ``day``, ``CART_PREDICTORS`` and ``is_converted``."""
+    lines = staging.cart_items.join(staging.products, "product_id", "left").selectExpr(
+        "cart_id", "product_id", "quantity * list_price AS worth", "product_status != 'active' AS is_unavailable"
+    )
+    contents = (
+        lines.distinct()
+        .groupBy("cart_id")
+        .agg(*expressions("count(*) AS lines", "sum(worth) AS value", "count_if(is_unavailable) AS unavailable"))
+    )
+    carts = staging.carts.select("cart_id", "user_id", "created_at").dropDuplicates(["cart_id"])
+    ordered = staging.orders.select("cart_id").distinct()
+    labelled = flag_members(carts.join(contents, "cart_id"), ordered, "cart_id", "is_converted")
+    return labelled.join(staging.users, "user_id", "left").select(
+        "cart_id",
+        day_of("created_at").alias("day"),
+        "is_converted",
+        _coarse_log("value").alias("log_value"),
+        _coarse_log("lines").alias("log_lines"),
+        *expressions("coalesce(value, 0) <= 0 AS is_unpriced", "unavailable > 0 AS has_unavailable_product"),
+        DAYPARTS.of(F.hour("created_at")).alias("daypart"),
+        F.expr("weekday(date(created_at)) >= 5 AS is_weekend"),
+        "acquisition_channel",
+        "is_guest",
+    )
+
+
+def decline_examples(staging: Staging) -> DataFrame:
+    """One row per approved or declined attempt: its ``day``, ``DECLINE_PREDICTORS`` and ``is_declined``.
+
+    What came before an attempt is read off its order's first decline and first approval. That
+    takes an aggregate and a join, where a window would put a hot order into one task.
+    """
+    attempts = staging.transactions.where("is_approved = 1 OR is_declined = 1")
+    firsts = attempts.groupBy("order_id").agg(
+        *expressions(
+            "min(attempted_at) FILTER (WHERE is_declined = 1) AS first_declined_at",
+            "min(attempted_at) FILTER (WHERE is_approved = 1) AS first_approved_at",
+        )
+    )
+    shoppers = (
+        staging.orders.join(staging.users, "user_id")
+        .selectExpr("order_id", "ship_country != user_country AS ships_abroad", "is_guest")
+        .dropDuplicates(["order_id"])
+    )
+    context = splittable(firsts.join(shoppers, "order_id", "left"), "order_id")
+    examples = attempts.join(context, "order_id").select(
+        "txn_id",
+        "order_id",
+        day_of("attempted_at").alias("day"),
+        F.expr("is_declined = 1 AS is_declined"),
+        _coarse_log("amount").alias("log_amount"),
+        "payment_method",
+        DAYPARTS.of(F.hour("attempted_at")).alias("daypart"),
+        "ships_abroad",
+        "is_guest",
+        *expressions(
+            "(first_declined_at < attempted_at) IS TRUE AS follows_decline",
+            "(first_approved_at < attempted_at) IS TRUE AS follows_approval",
+        ),
+    )
+    return examples.distinct()
+
+
+def _coarse_log(amount: str) -> Column:
+    """The logarithm in quarter steps, which keeps the number of distinct examples small."""
+    return F.expr(f"floor(4 * log1p(greatest(double({amount}), 0))) / 4")
