@@ -29,10 +29,13 @@ def build(star: ConformedStar) -> None:
     star.zone.table(DEFINITIONS_TABLE).replace(definitions_frame(star.spark))
 
 
-def serving_layer(star: ConformedStar) -> dict[str, DataFrame]:
-    """The five serving views and the metric definitions, by name."""
+def expose_serving_layer(star: ConformedStar) -> dict[str, DataFrame]:
+    """Register the five serving views and the metric definitions with the session, and return them by name."""
     metrics = star.zone.read(DEFINITIONS_TABLE) if star.zone else definitions_frame(star.spark)
-    return {**{view.name: view.read(star) for view in VIEWS}, DEFINITIONS_TABLE: metrics}
+    served = {**{view.name: view.read(star) for view in VIEWS}, DEFINITIONS_TABLE: metrics}
+    for name, rows in served.items():
+        rows.createOrReplaceTempView(name)
+    return served
 
 
 def object_report(objects: dict[str, DataFrame]) -> DataFrame:

@@ -85,7 +85,5 @@ def build_conformed_warehouse(
     """Rebuild the conformed star and its marts, expose the serving views to SQL, and count all of them."""
     star = ConformedStar(spark, source_dir, Warehouse(spark, warehouse_dir).folder, settings)
     conformed.build(star)
-    served = conformed.serving_layer(star)
-    for name, rows in served.items():
-        rows.createOrReplaceTempView(name)
+    served = conformed.expose_serving_layer(star)
     return conformed.object_report({**{name: star.table(name) for name in star.definitions()}, **served})

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starmart.estimates import features, sketches
-from starmart.estimates.classifier import Classifier
+from starmart.estimates import sketches
+from starmart.estimates.models import CART_CONVERSION, DECLINE_RISK
 from starmart.estimates.trend import revenue_trends
 from starmart.plans.activity import paid_lines
 from starmart.plans.staging import Staging
-from starmart.session import materialize
 from starmart.settings import DEFAULTS, Settings
 from starmart.sources.store import Warehouse
 
@@ -49,11 +47,8 @@ def cart_conversion_model(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Learn from earlier carts which ones become orders, store the model, and score the recent carts."""
-    carts = materialize(features.cart_examples(Staging(spark, source_dir)))
-    is_recent = F.col("day") >= settings.recent_start
-    model = Classifier.fit(carts.where(~is_recent), features.CART_PREDICTORS, "is_converted")
-    model.save(Warehouse(spark, warehouse_dir).zone("estimates").table("cart_conversion_model"))
-    return model.score(carts.where(is_recent)).select("cart_id", "is_converted", "probability")
+    staging, warehouse = Staging(spark, source_dir), Warehouse(spark, warehouse_dir)
+    return CART_CONVERSION.train_and_score(staging, warehouse, settings.recent_start)
 
 
 def decline_risk_model(
@@ -63,9 +58,5 @@ def decline_risk_model(
 
     The incident day is left out of training, since the point is a baseline to compare it with.
     """
-    attempts = materialize(features.decline_examples(Staging(spark, source_dir)))
-    is_recent = F.col("day") >= settings.recent_start
-    normal = attempts.where(~is_recent & (F.col("day") != settings.incident_day))
-    model = Classifier.fit(normal, features.DECLINE_PREDICTORS, "is_declined")
-    model.save(Warehouse(spark, warehouse_dir).zone("estimates").table("decline_risk_model"))
-    return model.score(attempts.where(is_recent)).select("txn_id", "is_declined", "probability")
+    staging, warehouse = Staging(spark, source_dir), Warehouse(spark, warehouse_dir)
+    return DECLINE_RISK.train_and_score(staging, warehouse, settings.recent_start, left_out=[settings.incident_day])

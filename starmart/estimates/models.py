@@ -1,38 +1,57 @@
-"""Examples for the learned models. No predictor reads anything that follows the event it describes."""
+"""The two learned models. No predictor reads anything that follows the event it describes."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.estimates.classifier import Classifier
 from starmart.functions.bands import DAYPARTS
 from starmart.functions.columns import expressions
 from starmart.functions.times import day_of
 from starmart.operators.joins import flag_members, splittable
 from starmart.plans.staging import Staging
+from starmart.session import materialize
+from starmart.sources.store import Table, Warehouse
 
-CART_PREDICTORS = (
-    "log_value",
-    "log_lines",
-    "is_unpriced",
-    "has_unavailable_product",
-    "daypart",
-    "is_weekend",
-    "acquisition_channel",
-    "is_guest",
-)
 
-DECLINE_PREDICTORS = (
-    "log_amount",
-    "payment_method",
-    "daypart",
-    "ships_abroad",
-    "is_guest",
-    "follows_decline",
-    "follows_approval",
-)
+@dataclass(frozen=True)
+class Model:
+    """What to predict. ``examples`` gives one row per ``key``, with its ``day``, ``label`` and ``predictors``."""
+
+    name: str
+    examples: Callable[[Staging], DataFrame]
+    key: str
+    label: str
+    predictors: tuple[str, ...]
+
+    def train_and_score(
+        self, staging: Staging, warehouse: Warehouse, cutoff: date, left_out: Collection[date] = ()
+    ) -> DataFrame:
+        """Fit on the days before ``cutoff`` that are not ``left_out``, store the fit, and score all later days."""
+        examples = materialize(self.examples(staging))
+        training = examples.where((F.col("day") < cutoff) & ~F.col("day").isin(*left_out))
+        classifier = Classifier.fit(training, self.predictors, self.label)
+        classifier.save(self._table(warehouse))
+        return self._scores(classifier, examples, cutoff)
+
+    def score(self, staging: Staging, warehouse: Warehouse, since: date) -> DataFrame:
+        """Score the days from ``since`` on with the stored fit, without training again."""
+        return self._scores(Classifier.load(self._table(warehouse)), self.examples(staging), since)
+
+    def _scores(self, classifier: Classifier, examples: DataFrame, since: date) -> DataFrame:
+        return classifier.score(examples.where(F.col("day") >= since)).select(self.key, self.label, "probability")
+
+    def _table(self, warehouse: Warehouse) -> Table:
+        return warehouse.zone("estimates").table(self.name)
 
 
 def cart_examples(staging: Staging) -> DataFrame:
-    """One row per cart with any line: its ``day``, ``CART_PREDICTORS`` and ``is_converted``."""
+    """One row per cart with any line. Orders give the label and nothing else; cart status is not read."""
     lines = staging.cart_items.join(staging.products, "product_id", "left").selectExpr(
         "cart_id", "product_id", "quantity * list_price AS worth", "product_status != 'active' AS is_unavailable"
     )
@@ -59,7 +78,7 @@ def cart_examples(staging: Staging) -> DataFrame:
 
 
 def decline_examples(staging: Staging) -> DataFrame:
-    """One row per approved or declined attempt: its ``day``, ``DECLINE_PREDICTORS`` and ``is_declined``.
+    """One row per approved or declined attempt. Its own status gives the label and nothing else.
 
     What came before an attempt is read off its order's first decline and first approval. That
     takes an aggregate and a join, where a window would put a hot order into one task.
@@ -98,3 +117,39 @@ def decline_examples(staging: Staging) -> DataFrame:
 def _coarse_log(amount: str) -> Column:
     """The logarithm in quarter steps, which keeps the number of distinct examples small."""
     return F.expr(f"floor(4 * log1p(greatest(double({amount}), 0))) / 4")
+
+
+CART_CONVERSION = Model(
+    name="cart_conversion_model",
+    examples=cart_examples,
+    key="cart_id",
+    label="is_converted",
+    predictors=(
+        "log_value",
+        "log_lines",
+        "is_unpriced",
+        "has_unavailable_product",
+        "daypart",
+        "is_weekend",
+        "acquisition_channel",
+        "is_guest",
+    ),
+)
+
+DECLINE_RISK = Model(
+    name="decline_risk_model",
+    examples=decline_examples,
+    key="txn_id",
+    label="is_declined",
+    predictors=(
+        "log_amount",
+        "payment_method",
+        "daypart",
+        "ships_abroad",
+        "is_guest",
+        "follows_decline",
+        "follows_approval",
+    ),
+)
+
+MODELS = {model.name: model for model in (CART_CONVERSION, DECLINE_RISK)}
