@@ -15,9 +15,9 @@ from starmart.plans.conformed.star import PAYMENT_MEASURES, ConformedStar
 from starmart.plans.layered.star import LayeredStar
 from starmart.plans.staging import Staging
 from starmart.quality.checks import UniqueCombination
-from starmart.quality.publish import offer
+from starmart.quality.publish import publish_or_refuse
 from starmart.settings import DEFAULTS, Settings
-from starmart.sources.store import Warehouse
+from starmart.sources.warehouse import Draft, Warehouse
 
 
 def revenue_summary(
@@ -84,8 +84,10 @@ def mart_refunds_daily(
     """Store how much of each day's settled sales came back and how fast, after checking the grain."""
     staging, name = Staging(spark, source_dir), "mart_refunds_daily"
     mart = payments.daily_refunds(staging.orders, staging.order_items, staging.transactions, settings.calendar)
-    zone = Warehouse(spark, warehouse_dir).zone(ConformedStar.zone_name)
-    return offer(zone, name, mart, [UniqueCombination(name, "order_date,ship_country")]).published_rows()
+    draft = Draft(Warehouse(spark, warehouse_dir).zone(ConformedStar.zone_name))
+    draft.stage(name, mart)
+    publish_or_refuse(draft, [UniqueCombination(name, "order_date,ship_country")])
+    return draft.read(name)
 
 
 def returning_shopper_cohorts(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

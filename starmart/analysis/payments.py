@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.codes import UNKNOWN
 from starmart.functions.columns import expressions
-from starmart.functions.money import CENT, money, money_difference, money_total, ratio
+from starmart.functions.money import CENT, money, money_difference, money_sum, money_total, ratio
 from starmart.functions.times import day_of
 from starmart.operators.frames import union_all
 from starmart.operators.joins import splittable
@@ -117,7 +117,11 @@ def daily_refunds(orders: DataFrame, lines: DataFrame, transactions: DataFrame,
     per_order = (
         union_all([_line_amounts(lines), refunds], fill_missing=True)
         .groupBy("order_id")
-        .agg(*expressions("sum(net_amount) AS net", "-sum(refunded_amount) AS refund", "min(moved_on) AS refunded_on"))
+        .agg(
+            money_sum("net_amount").alias("net"),
+            (-money_sum("refunded_amount")).alias("refund"),
+            F.min("moved_on").alias("refunded_on"),
+        )
     )
     return (
         settled.join(per_order, "order_id", "left")

@@ -8,30 +8,30 @@ from starmart.codes import UNKNOWN_KEY
 from starmart.metrics.definitions import DEFINITIONS_TABLE, definitions_frame
 from starmart.operators.frames import labelled, union_all
 from starmart.plans.conformed.dimensions import DIMENSIONS
-from starmart.plans.conformed.facts import FACTS, Fact
+from starmart.plans.conformed.facts import FACTS
 from starmart.plans.conformed.star import MARTS, ConformedStar
 from starmart.plans.conformed.views import VIEWS
-from starmart.quality.publish import offer
+from starmart.quality.publish import publish_or_refuse
 from starmart.quality.suite import fact_constraints
-from starmart.session import concurrently
 
 
 def build(star: ConformedStar) -> None:
-    """Replace the dimensions, then the facts, then the marts and the metric definitions.
+    """Write the dimensions, then the facts, then the marts and metric definitions, and publish them.
 
-    A fact that breaks its grain, a required column or a dimension reference stops the build.
-    Keys follow the order of the business ids, so running it again after a stop gives the same
-    tables. If members came or went, keys shift, and the star is consistent once the run ends.
+    Consecutive keys shift when a member comes or goes, so new dimensions must not meet old facts.
+    Nothing is published until all tables are written and every fact has met its constraints.
+    After a stop, running the build again gives the same tables.
     """
-    star.rebuild([dimension.table for dimension in DIMENSIONS])
-    concurrently(star.spark, lambda fact: _publish_fact(star, fact), FACTS)
-    star.rebuild(MARTS)
-    star.zone.table(DEFINITIONS_TABLE).replace(definitions_frame(star.spark))
+    star.stage(*(dimension.table for dimension in DIMENSIONS))
+    star.stage(*(fact.table for fact in FACTS))
+    star.stage(*MARTS)
+    star.stored.stage(DEFINITIONS_TABLE, definitions_frame(star.spark))
+    publish_or_refuse(star.stored, [check for fact in FACTS for check in fact_constraints(fact)])
 
 
 def expose_serving_layer(star: ConformedStar) -> dict[str, DataFrame]:
     """Register the five serving views and the metric definitions with the session, and return them by name."""
-    metrics = star.zone.read(DEFINITIONS_TABLE) if star.zone else definitions_frame(star.spark)
+    metrics = star.stored.read(DEFINITIONS_TABLE) if star.stored else definitions_frame(star.spark)
     served = {**{view.name: view.read(star) for view in VIEWS}, DEFINITIONS_TABLE: metrics}
     for name, rows in served.items():
         rows.createOrReplaceTempView(name)
@@ -50,9 +50,3 @@ def object_report(objects: dict[str, DataFrame]) -> DataFrame:
         )
         for name, rows in objects.items()
     )
-
-
-def _publish_fact(star: ConformedStar, fact: Fact) -> DataFrame:
-    name = fact.table
-    outcome = offer(star.zone, name, star.define(name), fact_constraints(fact), star.partition_column(name))
-    return outcome.published_rows()

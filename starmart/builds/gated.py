@@ -22,7 +22,8 @@ def build(star: LayeredStar) -> dict[str, Offer]:
     """
 
     def offer_table(name: str) -> Offer:
-        return offer(star.zone, name, star.define(name), gate_checks(name), star.partition_column(name))
+        star.stage(name)
+        return offer(star.stored, name, gate_checks(name))
 
     offers: dict[str, Offer] = {}
     for layer in LAYERS:

@@ -16,7 +16,7 @@ from starmart.quality.checks import Check
 from starmart.quality.runner import CHECK_COLUMNS, results_frame, run_checks
 from starmart.session import concurrently
 from starmart.settings import DEFAULTS, Settings
-from starmart.sources.store import Warehouse
+from starmart.sources.warehouse import Warehouse
 
 
 def build_layered_warehouse(

@@ -51,13 +51,14 @@ def select_checks(generic_only: bool = False, warn: Collection[str] = ()) -> lis
 
 
 def build(star: LayeredStar, tables: Collection[str] = TABLES) -> None:
-    """Replace ``tables`` one layer at a time, each layer reading the stored one below it.
+    """Write ``tables`` one layer at a time, each from the written one below it, then publish them all.
 
     Every table is replaced whole and has the same keys each time, so after a stop the build
     can simply be run again.
     """
     for layer in LAYERS:
-        star.rebuild([name for name in layer if name in tables])
+        star.stage(*(name for name in layer if name in tables))
+    star.stored.publish()
 
 
 def control_totals(star: LayeredStar, tables: Collection[str] = TABLES) -> DataFrame:

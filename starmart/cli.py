@@ -34,7 +34,8 @@ from starmart.quality.suite import ALL_CHECKS
 from starmart.session import get_session
 from starmart.settings import DEFAULTS, Settings
 from starmart.sources.reader import Sources
-from starmart.sources.store import MissingTableError, Warehouse
+from starmart.sources.store import MissingTableError
+from starmart.sources.warehouse import Warehouse
 from starmart.streaming.feeds import Follow
 
 OK, FAILED_CHECKS, REFUSED = 0, 1, 2

@@ -10,7 +10,7 @@ from starmart.estimates.trend import revenue_trends
 from starmart.plans.activity import paid_lines
 from starmart.plans.staging import Staging
 from starmart.settings import DEFAULTS, Settings
-from starmart.sources.store import Warehouse
+from starmart.sources.warehouse import Warehouse
 
 # Given the sketch's error, every product with 0.2% of the lines is found, and none below 0.1%.
 _HOT_PRODUCT_SHARE = 0.0015

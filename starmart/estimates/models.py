@@ -16,7 +16,8 @@ from starmart.functions.times import day_of
 from starmart.operators.joins import flag_members, splittable
 from starmart.plans.staging import Staging
 from starmart.session import materialize
-from starmart.sources.store import Table, Warehouse
+from starmart.sources.store import Table
+from starmart.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)

@@ -14,6 +14,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column name that may hold any character, ready for use in SQL text."""
+    return "`{}`".format(name.replace("`", "``"))
+
+
 def or_else(value: ColumnOrName, fallback: object) -> Column:
     """``value``, or the constant ``fallback`` where it is null."""
     return F.coalesce(value, F.lit(fallback))

@@ -28,15 +28,24 @@ def money_difference(left: ColumnOrName, right: ColumnOrName) -> Column:
 
 
 def money_sum(amount: ColumnOrName) -> Column:
-    """Aggregate: the sum of the non-null amounts, null if there are none."""
-    return money(F.sum(amount))
+    """Aggregate: the sum of the non-null amounts, null if there are none.
+
+    It adds whole cents. That is just as exact, holds more than ``MONEY`` can, and avoids the
+    arbitrary-precision buffer that makes Spark's decimal sums slow.
+    """
+    return money(F.sum((as_column(amount) * 100).cast("bigint")) * CENT)
+
+
+def money_sum_sql(amount: str) -> str:
+    """``money_sum`` as SQL text, for aggregates that are stored with a table."""
+    return f"CAST(sum(bigint({amount} * 100)) * {CENT} AS {MONEY})"
 
 
 def money_total(amount: ColumnOrName, where: ColumnOrName | None = None) -> Column:
     """Aggregate: the sum of the non-null amounts on rows that meet ``where``, 0 if none."""
     if where is not None:
         amount = F.when(as_column(where), as_column(amount))
-    return money(or_else(F.sum(amount), 0))
+    return or_else(money_sum(amount), 0)
 
 
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:

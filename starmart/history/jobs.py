@@ -13,7 +13,7 @@ from starmart.operators.versions import versions_from_extracts
 from starmart.plans.activity import paid_lines
 from starmart.plans.staging import Staging, stage_merchants
 from starmart.settings import DEFAULTS, Settings
-from starmart.sources.store import Warehouse
+from starmart.sources.warehouse import Warehouse
 
 # A change in one of these opens a new version. Other columns are overwritten in place.
 MERCHANT_TRACKED = ("merchant_name", "merchant_tier", "commission_pct")

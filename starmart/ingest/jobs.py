@@ -12,7 +12,7 @@ from starmart.session import materialize, scratch_folder
 from starmart.sources.deliveries import read_delivered_files, write_delivered_files
 from starmart.sources.reader import Sources
 from starmart.sources.schemas import RAW_TABLES
-from starmart.sources.store import Warehouse
+from starmart.sources.warehouse import Warehouse
 
 
 def load_raw_sources(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from starmart.session import concurrently
 from starmart.sources.csv_files import find_export, infer_types, read_csv_text, with_types, write_csv
 from starmart.sources.reader import Sources
 from starmart.sources.schemas import RAW_TABLES
-from starmart.sources.store import Version, Warehouse
+from starmart.sources.warehouse import Draft, Warehouse
 
 
 def export_raw_tables(sources: Sources, csv_dir: str) -> None:
@@ -27,17 +27,17 @@ def load_raw_layer(
     their defaults. An export without ``landed_on`` is stamped with that date, by default today.
     Nothing is published until all eight have been read and written.
     """
-    spark, zone = warehouse.spark, warehouse.zone("raw")
+    spark, draft = warehouse.spark, Draft(warehouse.zone("raw"))
     paths = {name: find_export(spark, csv_dir, name) for name in RAW_TABLES}
     stamp = {"landed_on": landed_on or date.today()}
 
-    def stage(name: str) -> Version:
+    def stage(name: str) -> None:
         schema, text = RAW_TABLES[name], read_csv_text(spark, paths[name])
         types = dict(schema.columns) if declared_types else infer_types(text)
         if "landed_on" in schema.columns:
             types.setdefault("landed_on", "date")
-        return zone.table(name).stage(with_types(text, types, {**schema.defaults, **stamp}))
+        draft.stage(name, with_types(text, types, {**schema.defaults, **stamp}))
 
-    for name, version in zip(paths, concurrently(spark, stage, paths)):
-        zone.table(name).publish(version)
-    return {name: zone.read(name) for name in paths}
+    concurrently(spark, stage, paths)
+    draft.publish()
+    return {name: draft.read(name) for name in paths}

@@ -11,7 +11,7 @@ from starmart.operators.frames import labelled, union_all
 from starmart.session import concurrently
 from starmart.sources.deliveries import ORIGIN, QUARANTINE_COLUMNS, parse_records
 from starmart.sources.schemas import RAW_TABLES
-from starmart.sources.store import Warehouse
+from starmart.sources.warehouse import Warehouse
 
 # A table's control total is over whichever of these it has.
 _MONEY_COLUMNS = ("list_price", "unit_price", "amount")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import labelled, union_all
@@ -11,7 +11,7 @@ from starmart.quality.checks import Tables
 from starmart.quality.constraints import CONSTRAINTS, PARENT_TABLES, Constraints
 from starmart.session import concurrently
 from starmart.sources.reader import Sources
-from starmart.sources.store import Warehouse
+from starmart.sources.warehouse import Draft, Warehouse
 
 ACCEPTED = "accepted"
 
@@ -38,7 +38,7 @@ def judge_rows(rows: DataFrame, rules: Constraints, accepted: Tables) -> DataFra
     for name in rules.foreign_keys:
         judged = flag_members(judged, accepted(PARENT_TABLES[name]), name, f"{name}_is_known")
 
-    def any_of(template: str, names: tuple[str, ...]):
+    def any_of(template: str, names: tuple[str, ...]) -> Column:
         return F.expr(" OR ".join(["false", *(template.format(name) for name in names)]))
 
     required = tuple(name for name in rows.columns if name not in rules.nullable)
@@ -58,26 +58,22 @@ def validate_sources(sources: Sources, warehouse: Warehouse) -> Warehouse:
 
     Returns the accepted zone, whose folder can be the source folder of any other job.
     """
-    accepted, quarantine = warehouse.zone(ACCEPTED), warehouse.zone("quarantine")
-    versions, rejects = {}, {}
+    accepted, quarantine = Draft(warehouse.zone(ACCEPTED)), Draft(warehouse.zone("quarantine"))
+    rejects: dict[str, DataFrame] = {}
 
-    def staged(name: str) -> DataFrame:
-        return accepted.table(name).read(versions[name])
-
-    def stage(name: str) -> None:
+    def split(name: str) -> None:
         rows = sources.read(name)
-        judged = judge_rows(rows, CONSTRAINTS[name], staged)
+        judged = judge_rows(rows, CONSTRAINTS[name], accepted.read)
         passes = F.col("outcome") == ACCEPTED
-        versions[name], rejects[name] = accepted.table(name).stage_passing(judged, passes, rows.columns)
-
-    def publish(name: str) -> None:
-        quarantine.table(name).replace(rejects[name])
-        accepted.table(name).publish(versions[name])
+        version, rejects[name] = accepted.zone.table(name).stage_passing(judged, passes, rows.columns)
+        accepted.add(name, version)
 
     for tables in _PARENTS_FIRST:
-        concurrently(sources.spark, stage, tables)
-    concurrently(sources.spark, publish, CONSTRAINTS)
-    return accepted
+        concurrently(sources.spark, split, tables)
+    concurrently(sources.spark, lambda name: quarantine.stage(name, rejects[name]), rejects)
+    quarantine.publish()
+    accepted.publish()
+    return accepted.zone
 
 
 def outcome_counts(warehouse: Warehouse) -> DataFrame:

@@ -22,7 +22,8 @@ from starmart.session import materialize
 from starmart.settings import DateRange
 from starmart.sources.deliveries import ORIGIN, QUARANTINE_COLUMNS, parse_records
 from starmart.sources.schemas import RAW_TABLES
-from starmart.sources.store import Table, Warehouse
+from starmart.sources.store import Table
+from starmart.sources.warehouse import Warehouse
 
 
 def upsert_deliveries(warehouse: Warehouse, name: str, lines: DataFrame) -> None:
@@ -81,7 +82,7 @@ def landing_report(raw_transactions: DataFrame) -> DataFrame:
     Rows are reduced to one per id and day first, which bounds each id's window by the days loaded.
     """
     landings = raw_transactions.groupBy("txn_id", "landed_on").agg(
-        *expressions("count(*) AS copies", "sum(amount) AS amount")
+        F.count("*").alias("copies"), money_total("amount").alias("amount")
     )
     landings = landings.withColumn("first_landed_on", F.min("landed_on").over(Window.partitionBy("txn_id")))
     return landings.groupBy("landed_on").agg(

@@ -17,7 +17,7 @@ from starmart.functions.money import money_sum
 from starmart.functions.times import calendar_day
 from starmart.plans.activity import lines_of_orders
 from starmart.settings import DateRange
-from starmart.sources.store import Warehouse
+from starmart.sources.warehouse import Warehouse
 
 _GRAIN = ("activity_date", "merchant_id")
 

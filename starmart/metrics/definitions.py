@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.functions.money import MONEY
+from starmart.functions.money import money_sum_sql
 from starmart.operators.frames import constant_rows
 from starmart.plans.conformed.views import CART, HOUR_OF_DAY, PAYMENT_ATTEMPT, SALES_LINE, View
 
@@ -31,26 +31,22 @@ class Metric:
     is_total: bool = True
 
 
-def _money(amount: str) -> str:
-    return f"CAST(sum({amount}) AS {MONEY})"
-
-
-def _per(amount: str, count: str) -> str:
-    return f"try_divide(double(sum({amount})), {count})"
+def _per(total: str, count: str) -> str:
+    return f"try_divide(double({total}), {count})"
 
 
 METRICS = (
     Metric(
         "net_revenue",
         SALES_LINE,
-        _money("net_revenue"),
+        money_sum_sql("net_revenue"),
         "What settled orders were charged, after discounts.",
         "A refunded order still counts in full; settled_amount subtracts refunds.",
     ),
     Metric(
         "gross_revenue",
         SALES_LINE,
-        _money("gross_revenue"),
+        money_sum_sql("gross_revenue"),
         "Quantity times price on settled orders, with no discount taken off.",
         "Nobody paid this amount. Unqualified revenue means net_revenue.",
     ),
@@ -64,7 +60,7 @@ METRICS = (
     Metric(
         "aov",
         SALES_LINE,
-        _per("net_revenue", "count(DISTINCT order_id)"),
+        _per(money_sum_sql("net_revenue"), "count(DISTINCT order_id)"),
         "net_revenue per order.",
         "The mean of several groups' values is not their joint value; request the coarser grouping.",
         is_total=False,
@@ -79,21 +75,21 @@ METRICS = (
     Metric(
         "margin",
         SALES_LINE,
-        _money("margin"),
+        money_sum_sql("margin"),
         "net_revenue less the cost of the goods.",
         "It uses today's unit cost, and no cost at all where the product or its cost is unknown.",
     ),
     Metric(
         "commission",
         SALES_LINE,
-        _money("commission"),
+        money_sum_sql("commission"),
         "The marketplace's share of net_revenue, in whole cents per line.",
         "It uses today's rate. The job commission_at_time_of_sale uses the rate of the day.",
     ),
     Metric(
         "decline_rate",
         PAYMENT_ATTEMPT,
-        _per("is_declined", "count(*)"),
+        _per("sum(is_declined)", "count(*)"),
         "Declines per payment attempt.",
         "Refunds count as attempts. Read it with attempts, as a handful of them proves little.",
         is_total=False,
@@ -101,7 +97,7 @@ METRICS = (
     Metric(
         "approval_rate",
         PAYMENT_ATTEMPT,
-        _per("is_approved", "count(*)"),
+        _per("sum(is_approved)", "count(*)"),
         "Approvals per payment attempt.",
         "It is not 1 - decline_rate, because refunds count as attempts too.",
         is_total=False,
@@ -109,14 +105,14 @@ METRICS = (
     Metric(
         "settled_amount",
         PAYMENT_ATTEMPT,
-        _money("if(is_approved + is_refund = 1, attempt_amount, 0)"),
+        money_sum_sql("if(is_approved + is_refund = 1, attempt_amount, 0)"),
         "Approved payments less refunds.",
         "It is dated by the payment, so it will not match net_revenue day by day.",
     ),
     Metric(
         "cart_conversion_rate",
         CART,
-        _per("is_converted", "count(*)"),
+        _per("sum(is_converted)", "count(*)"),
         "Non-empty carts that an order names, per non-empty cart.",
         "An order that later failed or was cancelled converts its cart too.",
         is_total=False,
@@ -124,7 +120,7 @@ METRICS = (
     Metric(
         "abandoned_value",
         CART,
-        _money("abandoned_value"),
+        money_sum_sql("abandoned_value"),
         "The contents of carts without an order, at today's list prices.",
         "It is a ceiling on lost sales, not an estimate of them.",
     ),

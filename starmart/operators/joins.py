@@ -18,13 +18,13 @@ from starmart.functions.columns import expressions, or_else
 from starmart.operators.frames import union_all
 
 
-def splittable(grouped: DataFrame, key: str) -> DataFrame:
-    """Prepare a frame just grouped by ``key`` for a join with rows in which ``key`` may be hot.
+def splittable(rows: DataFrame, key: str) -> DataFrame:
+    """Prepare a frame that was just grouped or joined by ``key`` for a join in which a key may be hot.
 
-    Spark would run the join inside the aggregate's stage, where a hot key cannot be split.
-    Restating the key as an expression of itself gives the smaller side a shuffle of its own.
+    Spark would reuse its partitioning and run the join in the same stage, where nothing can be
+    split. Restating the key as an expression of itself gives this side a shuffle of its own.
     """
-    return grouped.withColumn(key, F.greatest(key, key))
+    return rows.withColumn(key, F.greatest(key, key))
 
 
 def key_set(rows: DataFrame, key: str) -> DataFrame:
@@ -70,6 +70,7 @@ def left_join_many(rows: DataFrame, matches: DataFrame, on: str) -> DataFrame:
 
     It runs as an inner join, which can be split on both sides, plus the unmatched rows.
     """
+    rows = splittable(rows, on)
     unmatched = rows.join(key_set(matches, on), on, "left_anti")
     return rows.join(matches, on).unionByName(unmatched, allowMissingColumns=True)
 

@@ -44,7 +44,7 @@ class ConformedStar(Star):
         Only dimensions that supply one of ``columns`` are joined. Without a warehouse they are
         joined on business keys, so nothing has to be numbered first.
         """
-        if self.zone is None:
+        if self.stored is None:
             return self._from_staging(fact, columns)
         renamed = (f"{column} AS {name}" for name, column in fact.columns.items())
         stored = self.table(fact.table).selectExpr(*fact.dimension_keys, *renamed)
@@ -78,7 +78,7 @@ class ConformedStar(Star):
         """The dimension's real members, as ``member`` and the columns it supplies."""
         supplied = _supplied(dimension, wanted)
         member = dimension.key if by_key else dimension.attributes[dimension.business_key]
-        if self.zone is not None:
+        if self.stored is not None:
             members = self.table(dimension.table).where(f"{dimension.key} >= 0")
         else:
             members = dimension.members(self.staging, self.settings)
@@ -94,7 +94,7 @@ class ConformedStar(Star):
         return rows.selectExpr(fact.key, *fact.dimension_keys, *renamed)
 
     def _merchant_daily(self) -> DataFrame:
-        stored = self.zone is not None
+        stored = self.stored is not None
         merchant = MERCHANT.key if stored else MERCHANT.business_key
         grain = ["activity_date", "date_key", merchant]
         sales = self.flat(SALES, *grain, "order_id", "is_settled", *_SALES_MEASURES)

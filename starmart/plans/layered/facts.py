@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.codes import UNKNOWN_HASH_KEY
 from starmart.functions.keys import surrogate_key
-from starmart.operators.joins import lookup_key
+from starmart.operators.joins import lookup_key, splittable
 from starmart.plans.layered import intermediate
 from starmart.plans.staging import Staging
 from starmart.settings import DateRange
@@ -23,11 +23,13 @@ def sales_fact(
     Keys are looked up on orders, products and merchants before those meet the lines. The lines
     are then shuffled at most three times instead of six.
     """
+    keyed_products = lookup_key(staging.products, products, "product_id", "product_sk")
+    keyed_merchants = lookup_key(staging.merchants, merchants, "merchant_id", "merchant_sk", current_only=True)
     lines = intermediate.order_lines(
         staging.order_items,
         lookup_key(staging.orders, users, "user_id", "user_sk"),
-        lookup_key(staging.products, products, "product_id", "product_sk"),
-        lookup_key(staging.merchants, merchants, "merchant_id", "merchant_sk", current_only=True),
+        splittable(keyed_products, "product_id"),
+        splittable(keyed_merchants, "merchant_id"),
     )
     return lines.select(
         surrogate_key("order_id", "line_no").alias("order_item_sk"),

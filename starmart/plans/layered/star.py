@@ -100,7 +100,7 @@ class LayeredStar(Star):
         Without a warehouse, the fact is taken from before its key lookups. They change no row
         and no measure, and would each cost a join.
         """
-        if self.zone is None:
+        if self.stored is None:
             in_calendar = self.settings.calendar.contains("activity_date")
             day = F.when(in_calendar, F.col("activity_date"))
             return before_keys().withColumn("activity_date", day)
@@ -112,7 +112,7 @@ class LayeredStar(Star):
         return intermediate.cart_outcomes(self.staging.carts, contents, self.staging.orders)
 
     def _merchant_daily(self) -> DataFrame:
-        key = "merchant_id" if self.zone is None else "merchant_sk"
+        key = "merchant_id" if self.stored is None else "merchant_sk"
         totals = marts.settled_sales_totals(_on_known_days(self.sales()), ["activity_date", key])
         return totals.join(self.table("dim_merchants"), key).select(
             "activity_date", *marts.MERCHANT_ATTRIBUTES, *marts.MERCHANT_MEASURES

@@ -79,22 +79,22 @@ def payment_health(payments: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Reasons are free text, so they are counted as rows of their own instead of in a per-group map.
     """
+    amounts = [money_sum(name).alias(name) for name in ("approved_amount", "declined_amount")]
     per_reason = payments.groupBy(*keys, "decline_reason").agg(
         *expressions(
             "count(*) AS attempts",
             "sum(is_approved) AS approvals",
             "sum(is_declined) AS declines",
             "sum(is_refund) AS refunds",
-            "sum(approved_amount) AS approved_amount",
-            "sum(declined_amount) AS declined_amount",
-        )
+        ),
+        *amounts,
     )
     top_reason = F.expr(
         "min_by(decline_reason, struct(-declines, decline_reason)) FILTER (WHERE declines > 0)"
     )
     return per_reason.groupBy(*keys).agg(
         *(F.sum(name).alias(name) for name in ("attempts", "approvals", "declines", "refunds")),
-        *(money_sum(name).alias(name) for name in ("approved_amount", "declined_amount")),
+        *amounts,
         or_else(top_reason, NO_DECLINE_REASON).alias("top_decline_reason"),
     )
 

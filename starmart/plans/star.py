@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.plans.staging import Staging
 from starmart.session import concurrently
 from starmart.settings import DEFAULTS, Settings
-from starmart.sources.store import Warehouse
+from starmart.sources.warehouse import Draft, Warehouse
 
 
 class Star(ABC):
@@ -34,7 +34,7 @@ class Star(ABC):
         self.spark = spark
         self.settings = settings
         self.staging = Staging(spark, source_dir)
-        self.zone = Warehouse(spark, warehouse_dir).zone(self.zone_name) if warehouse_dir else None
+        self.stored = Draft(Warehouse(spark, warehouse_dir).zone(self.zone_name)) if warehouse_dir else None
         self._derived: dict[str, DataFrame] = {}
 
     @abstractmethod
@@ -48,8 +48,8 @@ class Star(ABC):
         """A table of the star, a staging view or a source table."""
         if name not in self.definitions():
             return self.staging.table(name)
-        if self.zone is not None:
-            return self.zone.read(name)
+        if self.stored is not None:
+            return self.stored.read(name)
         if name not in self._derived:
             self._derived[name] = self.define(name)
         return self._derived[name]
@@ -61,13 +61,13 @@ class Star(ABC):
         size = self.staging.sources.size_in_bytes(self.fact_sources[name])
         return "date_key" if size >= self.settings.partition_above_bytes else None
 
-    def rebuild(self, names: Sequence[str]) -> None:
-        """Replace stored tables that don't depend on one another, side by side."""
+    def stage(self, *names: str) -> None:
+        """Write tables that don't depend on one another. This star reads them at once, others once published."""
 
-        def replace(name: str) -> None:
-            self.zone.table(name).replace(self.define(name), self.partition_column(name))
+        def write(name: str) -> None:
+            self.stored.stage(name, self.define(name), self.partition_column(name))
 
-        concurrently(self.spark, replace, names)
+        concurrently(self.spark, write, names)
 
     def store(self, name: str, warehouse_dir: str | None) -> DataFrame:
         """Create or replace one table in a warehouse, and return it as read back."""

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.codes import NULL_TEXT, UNKNOWN_DATE, UNKNOWN_HASH_KEY
-from starmart.functions.columns import expressions, or_else
+from starmart.functions.columns import expressions, named_expressions, or_else
 from starmart.functions.keys import key_text
-from starmart.functions.money import money, money_total
+from starmart.functions.money import money, money_sum, money_total
 from starmart.operators.frames import union_all
 from starmart.operators.joins import side_by_side, splittable
 
@@ -75,13 +75,14 @@ def fact_health(sales_fact: DataFrame, merchant_mart: DataFrame, source_lines: D
         "orphan_product_rows": f"count_if(product_sk = '{UNKNOWN_HASH_KEY}')",
         "orphan_date_rows": f"count_if(date_key = '{UNKNOWN_HASH_KEY}')",
     }
-    amounts = {"fact_revenue": "sum(net_amount)", "settled_revenue": "sum(net_amount) FILTER (WHERE is_settled)"}
     per_line = sales_fact.groupBy("order_id", "line_no").agg(
-        *expressions(*(f"{text} AS {name}" for name, text in {**counts, **amounts}.items()))
+        *named_expressions(counts),
+        money_total("net_amount").alias("fact_revenue"),
+        money_total("net_amount", where="is_settled").alias("settled_revenue"),
     )
     damage = per_line.agg(
-        *expressions(*(f"coalesce(sum({name}), 0) AS {name}" for name in counts)),
-        *(money_total(name).alias(name) for name in amounts),
+        *named_expressions({name: f"coalesce(sum({name}), 0)" for name in counts}),
+        *(money_total(name).alias(name) for name in ("fact_revenue", "settled_revenue")),
     )
     mart = merchant_mart.agg(money_total("net_revenue").alias("mart_revenue"))
     source = source_lines.agg(money_total("net_amount").alias("source_revenue"))
@@ -102,7 +103,7 @@ def build_differences(layered_sales: DataFrame, conformed_sales: DataFrame) -> D
     per_line = (
         union_all(amounts, fill_missing=True)
         .groupBy("activity_date", "order_id", "line_no")
-        .agg(*expressions("sum(layered) AS layered", "max(layered) AS one_copy", "sum(conformed) AS conformed"))
+        .agg(*(money_sum(build).alias(build) for build in ("layered", "conformed")), F.max("layered").alias("one_copy"))
     )
     days = per_line.groupBy("activity_date").agg(
         money_total("layered").alias("layered_revenue"),

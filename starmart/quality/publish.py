@@ -14,7 +14,7 @@ from starmart.operators.frames import constant_rows, union_all
 from starmart.operators.joins import side_by_side
 from starmart.quality.checks import WARN, AcceptedValues, Check, Unique
 from starmart.quality.runner import CheckResult, blocking, results_frame, run_checks
-from starmart.sources.store import Warehouse
+from starmart.sources.warehouse import Draft, Warehouse
 
 PAYMENTS = "payments"
 PAYMENT_CHECKS = (Unique(PAYMENTS, "txn_id"), AcceptedValues(PAYMENTS, "status", TRANSACTION_STATUSES, severity=WARN))
@@ -35,30 +35,28 @@ class Offer:
     def is_published(self) -> bool:
         return not blocking(self.results)
 
-    def published_rows(self) -> DataFrame:
-        """The rows that readers now get, for a caller that cannot go on if they were refused."""
-        if not self.is_published:
-            raise RefusedTableError(f"failed: {', '.join(result.check.name for result in blocking(self.results))}")
-        return self.rows
 
-
-def offer(
-    zone: Warehouse, name: str, candidate: DataFrame, checks: Sequence[Check], partition_by: str | None = None
-) -> Offer:
-    """Replace table ``name`` by ``candidate`` unless an error-level check fails.
+def offer(draft: Draft, name: str, checks: Sequence[Check]) -> Offer:
+    """Publish the staged table ``name`` unless an error-level check fails; then it is discarded.
 
     The checks read the candidate's written files, so what passed is exactly what readers get.
-    Other tables that they name are read from ``zone``.
     """
-    table = zone.table(name)
-    version = table.stage(candidate, partition_by)
-    written = table.read(version)
-    outcome = Offer(written, run_checks(zone.spark, lambda n: written if n == name else zone.read(n), checks))
+    outcome = Offer(draft.read(name), run_checks(draft.zone.spark, draft.read, checks))
     if outcome.is_published:
-        table.publish(version)
+        draft.publish(name)
+    else:
+        draft.discard(name)
     return outcome
 
 
+def publish_or_refuse(draft: Draft, checks: Sequence[Check]) -> None:
+    """Publish everything that is staged, or raise and publish nothing if an error-level check fails."""
+    failures = blocking(run_checks(draft.zone.spark, draft.read, checks))
+    if failures:
+        raise RefusedTableError(f"nothing was published; failed: {', '.join(r.check.name for r in failures)}")
+    draft.publish()
+
+
 def publish_payments(warehouse: Warehouse, candidates: Sequence[DataFrame]) -> DataFrame:
     """Offer candidates in turn for the published payments table, and log each one's check results.
 
@@ -69,7 +67,9 @@ def publish_payments(warehouse: Warehouse, candidates: Sequence[DataFrame]) -> D
     log = warehouse.zone("reports").table("payment_offers")
     verdicts, sizes, visible = [], [], []
     for number, candidate in enumerate(candidates, start=1):
-        outcome = offer(zone, PAYMENTS, candidate, PAYMENT_CHECKS)
+        draft = Draft(zone)
+        draft.stage(PAYMENTS, candidate)
+        outcome = offer(draft, PAYMENTS, PAYMENT_CHECKS)
         offer_no = (log.mark() or 0) + 1
         log.append(results_frame(spark, outcome.results).withColumn("offer_no", F.lit(offer_no)), mark=offer_no)
 

@@ -2,30 +2,49 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Mapping
+from enum import IntFlag, auto
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from starmart.functions.text import DAY_PATTERN, TIME_PATTERN, matches
+from starmart.functions.columns import quoted
+from starmart.functions.text import DAY_PATTERN, TIME_PATTERN
 from starmart.sources.files import Location
 from starmart.sources.store import MissingTableError
 
 # Quotes are doubled, backslashes mean nothing, and outer spaces belong to the value.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 # A file whose fields may hold line breaks cannot be split, so exports are cut into many.
 _RECORDS_PER_FILE = 1_000_000
 
 # Numbers with a leading zero are codes, and stay text.
-_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?"
+_NUMBER = r"\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?\z"
+_MOMENT = rf"\A{DAY_PATTERN}(?:[ T]{TIME_PATTERN})?\z"
+
 _MAX_DECIMAL_DIGITS = 38
 _COMPACT_DECIMAL_DIGITS = 18
 
 
+class _Shape(IntFlag):
+    NUMBER = auto()
+    MOMENT = auto()
+    BOOLEAN = auto()
+    TEXT = auto()
+
+
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Export to a folder that must not exist yet. Null is written as empty text."""
-    text = rows.selectExpr(*(f"string(`{name}`) AS `{name}`" for name in rows.columns))
+    text = rows.selectExpr(*(f"string({name}) AS {name}" for name in map(quoted, rows.columns)))
     text.write.options(**_DIALECT, quoteAll=True, maxRecordsPerFile=_RECORDS_PER_FILE).csv(folder)
 
 
@@ -40,8 +59,18 @@ def find_export(spark: SparkSession, folder: str, table: str) -> str:
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Every column as text under its header name. An empty field is null."""
-    return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path)
+    """Every column as text under its header name. An empty field is null.
+
+    The line ending is taken from the header. Left to detect it, Spark would also rewrite the line
+    breaks inside values.
+    """
+    header = spark.read.option("lineSep", "\n").text(path).first()
+    if header is None:
+        raise MissingTableError(f"the CSV export {path} has no header")
+    schema = StructType([StructField(name, StringType()) for name in next(csv.reader([header.value]))])
+    line_end = "\r\n" if header.value.endswith("\r") else "\n"
+    options = {**_DIALECT, "multiLine": True, "lineSep": line_end, "enforceSchema": False, "mode": "FAILFAST"}
+    return spark.read.schema(schema).options(**options).csv(path)
 
 
 def infer_types(text: DataFrame) -> dict[str, str]:
@@ -50,7 +79,7 @@ def infer_types(text: DataFrame) -> dict[str, str]:
     Spark's own inference would make money a double, shift timestamps into the session's time
     zone and strip the zeros off codes such as ``007``.
     """
-    evidence = text.agg(*(_evidence(text[position]) for position in range(len(text.columns)))).first()
+    evidence = text.selectExpr(*(_evidence(quoted(name)) for name in text.columns)).first()
     return {name: _type_for(found) for name, found in zip(text.columns, evidence)}
 
 
@@ -63,40 +92,35 @@ def with_types(text: DataFrame, types: Mapping[str, str], defaults: Mapping[str,
     def typed(name: str, data_type: str) -> Column:
         if name not in text.columns:
             return F.lit((defaults or {}).get(name)).cast(data_type)
-        value = text[text.columns.index(name)]
+        value = quoted(name)
         refusal = F.raise_error(F.concat(F.lit(f"{name} is not a valid {data_type}: "), value))
-        return F.when(value.isNotNull(), F.coalesce(value.try_cast(data_type), refusal))
+        return F.coalesce(F.expr(f"try_cast({value} AS {data_type})"), F.when(F.isnotnull(value), refusal))
 
-    return text.select(*(typed(name, data_type).alias(name) for name, data_type in types.items()))
+    return text.select(*(typed(name, data_type) for name, data_type in types.items())).toDF(*types)
 
 
-def _evidence(value: Column) -> Column:
-    """Aggregate: how many values look like each type, and the most characters either side of a point."""
-    point = F.instr(value, ".")
-    scale = F.when(point > 0, F.length(value) - point).otherwise(0)
-    digits = F.when(point > 0, point - 1).otherwise(F.length(value))
-    is_number = (F.length(value) <= _MAX_DECIMAL_DIGITS) & matches(value, _NUMBER)
-    is_moment = matches(value, f"{DAY_PATTERN}(?:[ T]{TIME_PATTERN})?") & value.try_cast("timestamp_ntz").isNotNull()
-    return F.struct(
-        F.count(value).alias("filled"),
-        F.count_if(is_number).alias("numbers"),
-        F.count_if(is_moment).alias("moments"),
-        F.count_if(value.isin("true", "false")).alias("booleans"),
-        F.max(digits).alias("digits"),
-        F.max(scale).alias("scale"),
-    )
+def _evidence(value: str) -> str:
+    """SQL aggregate: the shapes that a column's values have, and the most characters either side of a point."""
+    shape = f"""CASE
+        WHEN {value} IS NULL THEN 0
+        WHEN {value} RLIKE r'{_NUMBER}' THEN {_Shape.NUMBER}
+        WHEN {value} RLIKE r'{_MOMENT}' AND try_cast({value} AS TIMESTAMP_NTZ) IS NOT NULL THEN {_Shape.MOMENT}
+        WHEN {value} IN ('true', 'false') THEN {_Shape.BOOLEAN}
+        ELSE {_Shape.TEXT} END"""
+    point, length = f"instr({value}, '.')", f"octet_length({value})"
+    return f"""struct(
+        bit_or({shape}) AS shapes,
+        max(if({point} > 0, {point} - 1, {length})) AS digits,
+        max(if({point} > 0, {length} - {point}, 0)) AS scale)"""
 
 
 def _type_for(found: Row) -> str:
-    if found.filled == 0:
-        return "string"
-    if found.booleans == found.filled:
+    if found.shapes == _Shape.BOOLEAN:
         return "boolean"
-    if found.moments == found.filled:
+    if found.shapes == _Shape.MOMENT:
         return "date" if found.digits == len("YYYY-MM-DD") else "timestamp_ntz"
-    precision = max(found.digits + found.scale, _COMPACT_DECIMAL_DIGITS)
-    if found.numbers < found.filled or precision > _MAX_DECIMAL_DIGITS:
+    if found.shapes != _Shape.NUMBER or found.digits + found.scale > _MAX_DECIMAL_DIGITS:
         return "string"
-    if found.scale == 0 and precision == _COMPACT_DECIMAL_DIGITS:
-        return "bigint"
-    return f"decimal({precision},{found.scale})"
+    precision = max(found.digits + found.scale, _COMPACT_DECIMAL_DIGITS)
+    is_integer = found.scale == 0 and precision == _COMPACT_DECIMAL_DIGITS
+    return "bigint" if is_integer else f"decimal({precision},{found.scale})"

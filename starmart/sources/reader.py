@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.session import enable_skew_splitting
@@ -51,15 +49,17 @@ class Sources:
         schema, location = SCHEMAS[name], self.locate(name)
         stored = Table(self.spark, location.path)
         if stored.exists():
-            rows = stored.read()
-            require_columns(name, rows.columns, schema.columns)
-            return rows.selectExpr(*(f"CAST({c} AS {t}) AS {c}" for c, t in schema.columns.items()))
-        # Spark would read a declared column that the files lack as nulls.
-        require_columns(name, location.parquet_columns() or schema.columns, schema.columns)
-        return self.spark.read.schema(schema.ddl).parquet(location.path)
+            return _as_declared(stored.read(), name)
+        # Spark would read a declared column that the files lack as nulls, so a footer is checked first.
+        in_files = location.parquet_columns()
+        if in_files is None or set(in_files) >= set(schema.columns):
+            return self.spark.read.schema(schema.ddl).parquet(location.path).selectExpr(*schema.columns)
+        return _as_declared(self.spark.read.parquet(location.path), name)
 
 
-def require_columns(table: str, present: Collection[str], declared: Collection[str]) -> None:
-    missing = [name for name in declared if name not in present]
+def _as_declared(rows: DataFrame, name: str) -> DataFrame:
+    declared = SCHEMAS[name].columns
+    missing = [column for column in declared if column not in rows.columns]
     if missing:
-        raise MissingColumnError(f"{table} lacks the declared column(s) {', '.join(missing)}")
+        raise MissingColumnError(f"{name} lacks the declared column(s) {', '.join(missing)}")
+    return rows.selectExpr(*(f"CAST({column} AS {data_type}) AS {column}" for column, data_type in declared.items()))

@@ -26,7 +26,6 @@ from pyspark.sql.types import StructType
 from starmart.functions.columns import named_expressions
 from starmart.operators.frames import constant_rows
 from starmart.operators.ranking import top_one_per_group
-from starmart.session import scratch_folder
 from starmart.sources.files import Location
 
 Mark = int | str
@@ -271,39 +270,6 @@ class Table:
         return newest.unionByName(rows.join(changes, key, "left_anti"))
 
 
-class Warehouse:
-    """A folder of tables, divided into zones such as ``raw``, ``layered`` and ``quarantine``.
-
-    Without a folder it is a new, empty warehouse in the cluster's shared folder.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
-        self.spark = spark
-        self.folder = str(folder).rstrip("/") if folder else scratch_folder(spark)
-
-    def zone(self, name: str) -> Warehouse:
-        return Warehouse(self.spark, f"{self.folder}/{name}")
-
-    def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}")
-
-    def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
-
-    def store(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Create or replace a table, and return its rows as read back."""
-        table = self.table(name)
-        version = table.stage(rows, partition_by)
-        table.publish(version)
-        return table.read(version)
-
-    def table_names(self) -> list[str]:
-        """The published tables, as ``zone/name``."""
-        root = Location(self.spark, self.folder)
-        names = (f"{zone}/{name}" for zone in root.names() for name in (root / zone).names())
-        return [name for name in names if self.table(name).exists()]
-
-
 def _partition_of(folder: str) -> str:
     return unquote(folder.rpartition("=")[2])
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.times import day_of, week_start
 from starmart.operators.frames import union_all
-from starmart.operators.joins import key_set
-from starmart.sources.store import Table, Warehouse
+from starmart.operators.joins import key_set, splittable
+from starmart.sources.store import Table
+from starmart.sources.warehouse import Warehouse
 from starmart.streaming.runner import consume
 
 _MATCH_WINDOW = "INTERVAL 24 HOURS"
@@ -58,12 +59,8 @@ def _events_near(batch: DataFrame, ledger: Table) -> DataFrame:
 def _outcomes(batch: DataFrame, known: DataFrame) -> DataFrame:
     """The batch's carts without an order, and every match among the ``known`` events."""
     orders = known.where("order_id IS NOT NULL").selectExpr("cart_id", "order_id", "happened_at AS order_ts")
-    matches = (
-        _carts(known)
-        .distinct()
-        .join(orders, "cart_id")
-        .where(f"order_ts BETWEEN created_ts AND created_ts + {_MATCH_WINDOW}")
-    )
+    pairs = splittable(_carts(known).distinct(), "cart_id").join(splittable(orders, "cart_id"), "cart_id")
+    matches = pairs.where(f"order_ts BETWEEN created_ts AND created_ts + {_MATCH_WINDOW}")
     return union_all([matches, _carts(batch)], fill_missing=True)
 
 

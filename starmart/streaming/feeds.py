@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from starmart.session import configured
 from starmart.sources.files import Location
 from starmart.sources.reader import Sources
-from starmart.sources.store import Warehouse
+from starmart.sources.warehouse import Warehouse
 
 MAX_FILES_PER_BATCH = 2_000
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.plans.staging import Staging, stage_order_items, stage_transactions
 from starmart.settings import DEFAULTS, Settings
 from starmart.sources.reader import Sources
-from starmart.sources.store import Warehouse
+from starmart.sources.warehouse import Warehouse
 from starmart.streaming import totals
 from starmart.streaming.conversion import match_carts
 from starmart.streaming.feeds import REPLAY, Feed

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.codes import TRANSACTION_STATUSES
 from starmart.operators.frames import union_all
-from starmart.sources.store import Warehouse
+from starmart.sources.warehouse import Warehouse
 from starmart.streaming.runner import consume_first_arrivals
 
 _DETAILS = ("txn_ts", "amount", "payment_method", "status")

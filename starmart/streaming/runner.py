@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import expressions
 from starmart.session import configured, unset_options
 from starmart.sources.files import Location
-from starmart.sources.store import Warehouse
+from starmart.sources.warehouse import Warehouse
 
 # Stores one batch, given its rows and its number.
 Sink = Callable[[DataFrame, int], None]

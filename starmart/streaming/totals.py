@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from starmart.codes import UNKNOWN, UNKNOWN_MERCHANT
 from starmart.functions.columns import expressions, or_else
-from starmart.functions.money import MONEY, money_product
+from starmart.functions.money import money_product, money_sum_sql
 from starmart.functions.times import day_of
-from starmart.sources.store import Warehouse
+from starmart.sources.warehouse import Warehouse
 from starmart.streaming.runner import consume_first_arrivals
 
 
@@ -57,7 +57,7 @@ def _counts(*names: str) -> dict[str, str]:
 
 
 def _amounts(*names: str) -> dict[str, str]:
-    return {name: f"CAST(sum({name}) AS {MONEY})" for name in names}
+    return {name: money_sum_sql(name) for name in names}
 
 
 def hourly_payments() -> RunningTotals:

@@ -12,8 +12,10 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from starmart.operators.frames import constant_rows
 from starmart.sources.schemas import SCHEMAS
 from starmart.sources.store import Table
 from starmart.specifications import specification
@@ -31,6 +33,12 @@ _ARROW_TYPES = {
 }
 
 
+def table(spark: SparkSession, schema: str, *rows: Sequence) -> DataFrame:
+    """A small DataFrame in the given order. Decimals, dates and timestamps may be written as text."""
+    row_type = StructType.fromDDL(schema)
+    return constant_rows(spark, (dict(zip(row_type.names, row, strict=True)) for row in rows), row_type)
+
+
 def arrow_table(name: str, rows: Iterable[Sequence]) -> pa.Table:
     schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in SCHEMAS[name].columns.items()})
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
