@@ -20,28 +20,30 @@ class RefusedExtractError(ValueError):
 def apply_extracts(history: Table, extracts: DataFrame, key: str, tracked: Sequence[str]) -> None:
     """Merge each ``extracted_on`` into the history in date order, with one commit per extract.
 
-    The extract that was applied last is passed over, so repeating a run changes nothing. One that
-    is older, or that holds two different rows for a key, is refused; earlier ones stay applied.
+    Offering the latest extract again changes nothing. An extract is refused if it holds two
+    different rows for a key, is older than the history, or contradicts the one applied for its
+    date. Extracts before a refused one stay applied.
     """
-    distinct = extracts.distinct()
-    for extracted_on, clashing_key in _extract_days(distinct, key):
+    for extracted_on, clashing_key in _extract_days(extracts, key):
         mark, applied = extracted_on.isoformat(), history.mark()
+        extract = extracts.where(F.col("extracted_on") == extracted_on).drop("extracted_on").dropDuplicates([key])
         if clashing_key is not None:
             raise RefusedExtractError(f"the extract of {mark} has different rows for {key} {clashing_key}")
-        if applied is not None and mark < applied:
-            raise RefusedExtractError(f"the extract of {mark} is older than the history, which reaches {applied}")
-        if mark != applied:
-            extract = distinct.where(F.col("extracted_on") == extracted_on).drop("extracted_on")
+        if applied is None or mark > applied:
             _merge(history, extract, key, tracked, extracted_on)
+        elif mark < applied:
+            raise RefusedExtractError(f"the extract of {mark} is older than the history, which reaches {applied}")
+        elif not extract.subtract(history.read().where("is_current").select(*extract.columns)).isEmpty():
+            raise RefusedExtractError(f"the extract of {mark} differs from the one already applied for that day")
     if not history.exists():
         # There was no extract at all. Readers get an empty history instead of a missing table.
         history.replace(open_versions(extracts.drop("extracted_on"), key, OPEN_END), partition_by="is_current")
 
 
-def _extract_days(distinct: DataFrame, key: str) -> list[tuple[date, object]]:
-    """Each extract's date, with one of its keys that has several rows if there is any."""
-    per_key = distinct.groupBy("extracted_on", key).count()
-    days = per_key.groupBy("extracted_on").agg(F.expr(f"min({key}) FILTER (WHERE count > 1)"))
+def _extract_days(extracts: DataFrame, key: str) -> list[tuple[date, object]]:
+    """Each extract's date, with one of its keys that has different rows if there is any."""
+    per_key = extracts.groupBy("extracted_on", key).agg(F.expr("min(struct(*)) != max(struct(*)) AS clashes"))
+    days = per_key.groupBy("extracted_on").agg(F.expr(f"min({key}) FILTER (WHERE clashes)"))
     return sorted(tuple(row) for row in days.collect())
 
 

@@ -1,4 +1,9 @@
-"""Reachability over an edge table of any size, with or without cycles."""
+"""Reachability over an edge table with ``src`` and ``dst``, with or without cycles, to any depth.
+
+What is known about a node is passed on along *jumps* until nothing new is learned. Jumps start as
+the edges and double in length with each pass, so a depth of d takes about log2(d) passes. Every
+pass is checkpointed. A node reaches itself only through a cycle.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +16,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import expressions
 from starmart.operators.frames import union_all
+from starmart.operators.joins import drill_across
+from starmart.operators.ranking import sequence_key
 from starmart.session import concurrently, materialize
 
 DOWNSTREAM = "downstream"
@@ -18,9 +25,12 @@ UPSTREAM = "upstream"
 
 _ORIENTATIONS = {DOWNSTREAM: ("src", "dst"), UPSTREAM: ("dst", "src")}
 
-# Jumps are doubled only while that takes at most this many joined rows per edge of the graph.
+# Jumps are doubled only while that takes at most this many joined rows per edge. Past a wide hub
+# it would take far more; the search then goes on with the jumps it has, and is still exact.
 _JUMP_BUDGET = 8
 
+_MASK_BITS = 64
+
 
 @dataclass(frozen=True)
 class _Jumps:
@@ -31,19 +41,24 @@ class _Jumps:
     can_grow: bool = True
 
 
-def reachable(
-    edges: DataFrame,
-    seeds: DataFrame | None = None,
-    directions: Sequence[str] = (DOWNSTREAM, UPSTREAM),
-) -> DataFrame:
-    """Every ``node`` that each ``origin`` reaches in each ``direction``, with the fewest ``hops``.
+@dataclass(frozen=True)
+class _Payload:
+    """What travels from an origin: SQL for its value after a jump, for merging arrivals, and for progress."""
 
-    ``edges`` has ``src`` and ``dst``; ``seeds`` has ``origin`` and defaults to all nodes. An
-    origin reaches itself only through a cycle. There is no limit on depth.
-    """
+    column: str
+    after_jump: str
+    merged: str
+    progress: str
+
+
+_DISTANCE = _Payload("hops", "hops + {length}", "min(hops)", "count(*)")
+_MEMBERSHIP = _Payload("mask", "mask", "bit_or(mask)", "sum(bit_count(mask))")
+
+
+def reachable(edges: DataFrame, seeds: DataFrame, directions: Sequence[str] = (DOWNSTREAM, UPSTREAM)) -> DataFrame:
+    """In each ``direction``, every ``node`` that each ``origin`` of ``seeds`` reaches, with the fewest ``hops``."""
     steps = _steps(edges, directions)
-    first = steps if seeds is None else steps.join(seeds, "origin", "left_semi")
-    return _explore(first, steps)
+    return _spread(steps.join(seeds, "origin", "left_semi").withColumn("hops", F.lit(1)), steps, _DISTANCE)
 
 
 def reachable_from_any(edges: DataFrame, seeds: DataFrame, direction: str) -> DataFrame:
@@ -52,58 +67,66 @@ def reachable_from_any(edges: DataFrame, seeds: DataFrame, direction: str) -> Da
     The seeds are explored as one origin, so the result is never larger than the graph.
     """
     steps = _steps(edges, [direction])
-    first = steps.join(seeds, "origin", "left_semi").withColumn("origin", F.lit(0)).distinct()
-    return _explore(first, steps).select("node", "hops")
+    first = steps.join(seeds, "origin", "left_semi").withColumns({"origin": F.lit(0), "hops": F.lit(1)})
+    return _spread(first, steps, _DISTANCE).select("node", "hops")
 
 
 def reach_counts(edges: DataFrame) -> DataFrame:
-    """``upstream_count`` and ``downstream_count`` for each ``node`` that has an edge.
+    """The exact ``upstream_count`` and ``downstream_count`` of each ``node`` that has an edge.
 
-    One direction is enough, because each pair counts once for each of its ends.
+    Connected pairs are never listed. Nodes are numbered in id order, and a node's ancestors are
+    kept as one bit mask per block of 64 numbers; related ids tend to share a block. Adding the
+    masks up by node gives one count, and adding them up by bit gives the other.
     """
-    pairs = reachable(edges, directions=[DOWNSTREAM])
-    return _degrees(pairs, "node").toDF("node", "upstream_count", "downstream_count")
+    steps = _steps(edges, [DOWNSTREAM])
+    nodes = sequence_key(steps.selectExpr("explode(array(origin, node)) AS node").distinct(), ["node"], "number")
+    parents = steps.join(nodes.withColumnRenamed("node", "origin"), "origin").selectExpr(
+        "direction", f"number DIV {_MASK_BITS} AS origin", "node", f"shiftleft(1L, int(number % {_MASK_BITS})) AS mask"
+    )
+    ancestors = _spread(parents, steps, _MEMBERSHIP)
+
+    upstream = ancestors.groupBy("node").agg(F.expr("sum(bit_count(mask)) AS upstream_count"))
+    downstream = (
+        ancestors.groupBy("origin", "mask")
+        .agg(F.expr("count(*) AS holders"))
+        .selectExpr("*", f"explode(sequence(0, {_MASK_BITS - 1})) AS bit")
+        .where("bit_get(mask, bit) = 1")
+        .groupBy(F.expr(f"origin * {_MASK_BITS} + bit AS number"))
+        .agg(F.expr("sum(holders) AS downstream_count"))
+    )
+    return drill_across(drill_across(nodes, [upstream], ["node"]), [downstream], ["number"]).drop("number")
 
 
 def _steps(edges: DataFrame, directions: Sequence[str]) -> DataFrame:
-    oriented = (
-        edges.select(F.lit(direction), *_ORIENTATIONS[direction]).toDF("direction", "origin", "node")
-        for direction in directions
-    )
+    oriented = (edges.select(F.lit(way), *_ORIENTATIONS[way]).toDF("direction", "origin", "node") for way in directions)
     return materialize(union_all(oriented).distinct())
 
 
-def _explore(first_steps: DataFrame, steps: DataFrame) -> DataFrame:
-    """Breadth-first search whose stride doubles, so depth d takes about log2(d) passes.
-
-    After each pass ``reached`` holds all pairs up to ``covered`` hops apart. Once none is that
-    far apart, none is further.
-    """
+def _spread(reached: DataFrame, steps: DataFrame, payload: _Payload) -> DataFrame:
+    """Extend ``reached``, which has come one edge from its origins, until a pass adds nothing."""
     budget = _JUMP_BUDGET * steps.count()
-    reached, jumps = first_steps.withColumn("hops", F.lit(1)), _Jumps(steps, length=1)
-    covered = deepest = 1
-    while deepest == covered:
-        work = [partial(_advance, reached, covered, jumps), partial(_doubled, jumps, budget)]
-        covered += jumps.length
-        (reached, deepest), jumps = concurrently(steps.sparkSession, lambda task: task(), work)
-    return reached
+    jumps, progress = _Jumps(steps, length=1), None
+    while True:
+        work = [partial(_advance, reached, jumps, payload), partial(_doubled, jumps, budget)]
+        (reached, new_progress), jumps = concurrently(steps.sparkSession, lambda task: task(), work)
+        if new_progress == progress:
+            return reached
+        progress = new_progress
 
 
-def _advance(reached: DataFrame, covered: int, jumps: _Jumps) -> tuple[DataFrame, int | None]:
-    """Jump on from the outermost pairs. Returns all pairs so far and their greatest distance."""
-    frontier = reached.where(f"hops > {covered - jumps.length}")
-    further = _follow(frontier, jumps).withColumn("hops", F.expr(f"hops + {jumps.length}"))
-    nearest = reached.unionByName(further).groupBy("direction", "origin", "node")
-    reached = materialize(nearest.agg(F.min("hops").alias("hops")))
-    return reached, reached.agg(F.max("hops")).first()[0]
+def _advance(reached: DataFrame, jumps: _Jumps, payload: _Payload) -> tuple[DataFrame, int | None]:
+    further = _follow(reached, jumps).withColumn(payload.column, F.expr(payload.after_jump.format(length=jumps.length)))
+    arrivals = reached.unionByName(further).groupBy("direction", "origin", "node")
+    reached = materialize(arrivals.agg(F.expr(payload.merged).alias(payload.column)))
+    return reached, reached.selectExpr(payload.progress).first()[0]
 
 
 def _doubled(jumps: _Jumps, budget: int) -> _Jumps:
-    """Jumps of twice the length, or the same ones where hubs would make those too many."""
     if not jumps.can_grow:
         return jumps
-    degrees = _degrees(jumps.pairs, "direction", "node")
-    joined_rows = degrees.selectExpr("sum(CAST(arriving AS DOUBLE) * leaving)").first()[0] or 0
+    ends = jumps.pairs.unpivot("direction", ["origin", "node"], "side", "via").groupBy("direction", "via")
+    degrees = ends.agg(*expressions("count_if(side = 'node') AS arriving", "count_if(side = 'origin') AS leaving"))
+    joined_rows = degrees.selectExpr("sum(double(arriving) * leaving)").first()[0] or 0
     if joined_rows > budget:
         return _Jumps(jumps.pairs, jumps.length, can_grow=False)
     return _Jumps(materialize(_follow(jumps.pairs, jumps).distinct()), 2 * jumps.length)
@@ -112,10 +135,3 @@ def _doubled(jumps: _Jumps, budget: int) -> _Jumps:
 def _follow(pairs: DataFrame, jumps: _Jumps) -> DataFrame:
     onward = jumps.pairs.withColumnRenamed("origin", "via")
     return pairs.withColumnRenamed("node", "via").join(onward, ["direction", "via"]).drop("via")
-
-
-def _degrees(pairs: DataFrame, *keys: str) -> DataFrame:
-    ends = pairs.unpivot("direction", ["origin", "node"], "side", "id").withColumnRenamed("id", "node")
-    return ends.groupBy(*keys).agg(
-        *expressions("count_if(side = 'node') AS arriving", "count_if(side = 'origin') AS leaving")
-    )

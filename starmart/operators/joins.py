@@ -32,6 +32,14 @@ def key_set(rows: DataFrame, key: str) -> DataFrame:
     return splittable(rows.select(key).distinct(), key)
 
 
+def named_by(table: DataFrame, batch: DataFrame, on: str) -> DataFrame:
+    """The distinct rows of a large table whose key occurs in ``batch``, ready to be joined with.
+
+    When the batch is small, Spark broadcasts its keys, and the table is scanned but not shuffled.
+    """
+    return splittable(table.join(key_set(batch, on), on, "left_semi").distinct(), on)
+
+
 def flag_members(rows: DataFrame, keys: DataFrame, on: str, flag: str) -> DataFrame:
     """Add a boolean that tells whether ``on`` is among ``keys``, which must not repeat."""
     members = keys.select(on, F.lit(True).alias(flag))

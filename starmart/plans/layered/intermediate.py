@@ -51,8 +51,8 @@ def cart_contents(items: DataFrame, products: DataFrame) -> DataFrame:
 
 def cart_outcomes(carts: DataFrame, contents: DataFrame, orders: DataFrame) -> DataFrame:
     """Non-empty carts, once for each order that names them or once without an order."""
-    filled = carts.join(splittable(contents, "cart_id"), "cart_id")
-    outcomes = left_join_many(filled, orders.select("cart_id", "order_id", "ordered_at"), "cart_id")
+    headers = left_join_many(carts, orders.select("cart_id", "order_id", "ordered_at"), "cart_id")
+    outcomes = splittable(headers, "cart_id").join(splittable(contents, "cart_id"), "cart_id")
     return activity.with_conversion(_dated(outcomes, "created_at"), whole_seconds=True)
 
 

@@ -29,6 +29,8 @@ _STARTUP_OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One build generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job ships code of its own, and a class loader per session slows compiling generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 _MAX_CONCURRENT_JOBS = 8

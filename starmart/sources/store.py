@@ -21,7 +21,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
 from starmart.functions.columns import named_expressions
 from starmart.operators.frames import constant_rows
@@ -244,8 +244,10 @@ class Table:
             rows.write.parquet(f"{self._data}/{write}")
             return [write]
         # Rebalancing gives each partition few, full files and spreads a large one over many tasks.
-        balanced = rows.hint("rebalance", partition_by)
-        balanced.write.partitionBy(partition_by).parquet(f"{self._data}/{write}")
+        # A flag has only two partitions, which is not worth the shuffle.
+        if not isinstance(rows.schema[partition_by].dataType, BooleanType):
+            rows = rows.hint("rebalance", partition_by)
+        rows.write.partitionBy(partition_by).parquet(f"{self._data}/{write}")
         return self._subfolders(write)
 
     def _scan(

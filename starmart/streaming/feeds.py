@@ -47,7 +47,7 @@ class Replay:
         folder = sources.locate(name)
         if not folder.is_folder() or folder.count_matching("*.parquet") < self.batches:
             folder = self._split_copy(sources, name, warehouse)
-        files_per_batch = max(folder.count_matching("*.parquet") // self.batches, 1)
+        files_per_batch = max(round(folder.count_matching("*.parquet") / self.batches), 1)
         return _file_stream(sources, name, folder.path, min(files_per_batch, MAX_FILES_PER_BATCH))
 
     def _split_copy(self, sources: Sources, name: str, warehouse: Warehouse) -> Location:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.codes import TRANSACTION_STATUSES
 from starmart.operators.frames import union_all
+from starmart.operators.joins import named_by
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.runner import consume_first_arrivals
 
@@ -13,7 +14,7 @@ _DETAILS = ("txn_ts", "amount", "payment_method", "status")
 
 def screen_attempts(attempts: DataFrame, orders: DataFrame) -> DataFrame:
     """Attach the order's shopper and the first ``outcome`` that fits each raw attempt."""
-    payers = orders.select("order_id", "user_id").distinct().withColumn("has_order", F.lit(True))
+    payers = named_by(orders.select("order_id", "user_id"), attempts, "order_id").withColumn("has_order", F.lit(True))
     outcome = (
         F.when(F.isnull("payment_method"), "no_method")
         .when(~F.col("status").isin(*TRANSACTION_STATUSES).eqNullSafe(True), "bad_status")

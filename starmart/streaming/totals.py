@@ -18,6 +18,7 @@ from starmart.codes import UNKNOWN, UNKNOWN_MERCHANT
 from starmart.functions.columns import expressions, or_else
 from starmart.functions.money import money_product, money_sum_sql
 from starmart.functions.times import day_of
+from starmart.operators.joins import named_by
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.runner import consume_first_arrivals
 
@@ -144,7 +145,7 @@ def decline_alerts(min_attempts: int, alert_rate: float) -> RunningTotals:
 
 def merchant_revenue(orders: DataFrame, merchants: DataFrame, recent_start: date) -> RunningTotals:
     """Each merchant's settled revenue and commission. Unknown merchants share one row."""
-    settled = orders.where("is_settled").select("order_id", "ordered_at").distinct()
+    settled = orders.where("is_settled").select("order_id", "ordered_at")
     rates = merchants.selectExpr("merchant_id", "merchant_id AS known_merchant_id", "commission_pct")
 
     def events(lines: DataFrame) -> DataFrame:
@@ -154,7 +155,7 @@ def merchant_revenue(orders: DataFrame, merchants: DataFrame, recent_start: date
     def contributions(new: DataFrame) -> DataFrame:
         is_recent = day_of("ordered_at") >= recent_start
         return (
-            new.join(settled, "order_id")
+            new.join(named_by(settled, new, "order_id"), "order_id")
             .join(rates, "merchant_id", "left")
             .select(
                 or_else("known_merchant_id", UNKNOWN_MERCHANT).alias("merchant_id"),

@@ -47,6 +47,8 @@ def test_stale_ambiguous_and_missing_extracts_are_refused(spark, tmp_path, wareh
     for day, message in ((MARCH, "older"), (MAY, "different rows for merchant_id A"), (JUNE, "no extract")):
         with pytest.raises(RefusedExtractError, match=message):
             snapshot_merchants(spark, source_dir, warehouse_dir, day)
+    with pytest.raises(RefusedExtractError, match="differs from the one already applied"):
+        snapshot_merchants(spark, extracts(tmp_path / "redone", ("A", APRIL, "XA", None)), warehouse_dir, APRIL)
     assert_rows(snapshot_merchants(spark, source_dir, warehouse_dir, APRIL), applied)
 
 
