@@ -40,9 +40,7 @@ def expose_serving_layer(star: ConformedStar) -> dict[str, DataFrame]:
 
 def object_report(objects: dict[str, DataFrame]) -> DataFrame:
     """The ``row_count`` of each table or view and, for facts, the rows with any unknown key."""
-    unknown = {
-        fact.table: f"count_if({UNKNOWN_KEY} IN ({', '.join(fact.dimension_keys)}))" for fact in FACTS
-    }
+    unknown = {fact.table: f"count_if({UNKNOWN_KEY} IN ({', '.join(fact.dimension_keys)}))" for fact in FACTS}
     return union_all(
         labelled(
             rows.selectExpr("count(*) AS row_count", f"{unknown.get(name, 'bigint(NULL)')} AS unknown_rows"),

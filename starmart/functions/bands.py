@@ -35,6 +35,4 @@ class Bands:
 # The business's bands for list prices, days since signup and hours of the day.
 PRICE_TIERS = Bands({"budget": 25, "mid": 80}, otherwise="premium")
 TENURE_BUCKETS = Bands({"new": 90, "3-12m": 365}, otherwise="1y+")
-DAYPARTS = Bands(
-    {"overnight": 6, "morning": 11, "lunch": 14, "afternoon": 18, "evening": 23}, otherwise="late"
-)
+DAYPARTS = Bands({"overnight": 6, "morning": 11, "lunch": 14, "afternoon": 18, "evening": 23}, otherwise="late")

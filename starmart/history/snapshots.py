@@ -8,8 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.codes import OPEN_END
-from starmart.operators.versions import merge_extract, open_versions
+from starmart.operators.versions import empty_history, merge_extract
 from starmart.sources.store import Table
 
 
@@ -26,18 +25,18 @@ def apply_extracts(history: Table, extracts: DataFrame, key: str, tracked: Seque
     """
     for extracted_on, clashing_key in _extract_days(extracts, key):
         mark, applied = extracted_on.isoformat(), history.mark()
-        extract = extracts.where(F.col("extracted_on") == extracted_on).drop("extracted_on").dropDuplicates([key])
+        extract = extracts.where(F.col("extracted_on") == extracted_on)
         if clashing_key is not None:
             raise RefusedExtractError(f"the extract of {mark} has different rows for {key} {clashing_key}")
         if applied is None or mark > applied:
-            _merge(history, extract, key, tracked, extracted_on)
+            _merge(history, extract, key, tracked, mark)
         elif mark < applied:
             raise RefusedExtractError(f"the extract of {mark} is older than the history, which reaches {applied}")
-        elif not extract.subtract(history.read().where("is_current").select(*extract.columns)).isEmpty():
+        elif not _is_current(history, extract.drop("extracted_on")):
             raise RefusedExtractError(f"the extract of {mark} differs from the one already applied for that day")
     if not history.exists():
         # There was no extract at all. Readers get an empty history instead of a missing table.
-        history.replace(open_versions(extracts.drop("extracted_on"), key, OPEN_END), partition_by="is_current")
+        history.replace(empty_history(extracts, key), partition_by="is_current")
 
 
 def _extract_days(extracts: DataFrame, key: str) -> list[tuple[date, object]]:
@@ -47,10 +46,11 @@ def _extract_days(extracts: DataFrame, key: str) -> list[tuple[date, object]]:
     return sorted(tuple(row) for row in days.collect())
 
 
-def _merge(history: Table, extract: DataFrame, key: str, tracked: Sequence[str], as_of: date) -> None:
+def _is_current(history: Table, rows: DataFrame) -> bool:
+    return rows.subtract(history.read().where("is_current").select(*rows.columns)).isEmpty()
+
+
+def _merge(history: Table, extract: DataFrame, key: str, tracked: Sequence[str], mark: str) -> None:
     """Closed versions are only ever appended; just the current partition is read and rewritten."""
-    if history.exists():
-        versions = merge_extract(history.read().where("is_current"), extract, key, tracked, as_of)
-    else:
-        versions = open_versions(extract, key, as_of)
-    history.append(versions, partition_by="is_current", mark=as_of.isoformat(), replacing={"true"})
+    current = history.read().where("is_current") if history.exists() else empty_history(extract, key)
+    history.append(merge_extract(current, extract, key, tracked), "is_current", mark, replacing={"true"})

@@ -8,7 +8,7 @@ from starmart.ingest.raw_layer import export_raw_tables, load_raw_layer
 from starmart.ingest.typed_load import load_typed_tables
 from starmart.ingest.validation import outcome_counts, validate_sources
 from starmart.operators.profile import column_profile, row_counts
-from starmart.session import materialize, scratch_folder
+from starmart.session import scratch_folder
 from starmart.sources.deliveries import read_delivered_files, write_delivered_files
 from starmart.sources.reader import Sources
 from starmart.sources.schemas import RAW_TABLES
@@ -36,7 +36,7 @@ def load_typed_exports(spark: SparkSession, source_dir: str, warehouse_dir: str
     """Lay the delivered lines out as files, load them against declared schemas, and total each file."""
     folder = scratch_folder(spark)
     write_delivered_files(Sources(spark, source_dir).read("export_lines"), folder)
-    return load_typed_tables(materialize(read_delivered_files(spark, folder)), Warehouse(spark, warehouse_dir))
+    return load_typed_tables(read_delivered_files(spark, folder), Warehouse(spark, warehouse_dir))
 
 
 def validate_and_quarantine_sources(

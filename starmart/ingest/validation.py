@@ -24,19 +24,19 @@ _PARENTS_FIRST = (
 )
 
 
-def judge_rows(rows: DataFrame, rules: Constraints, accepted: Tables) -> DataFrame:
+def classify_rows(rows: DataFrame, rules: Constraints, accepted: Tables) -> DataFrame:
     """Give each row the first ``outcome`` that fits it.
 
     In order: ``repeat`` for every copy after the first, then ``not_null``, ``check``, ``unique``,
     ``reference`` against the ``accepted`` parents, and otherwise ``accepted``. Copies are counted
     before the shuffle, and all repeats of a row come back as one row with their ``row_count``.
     """
-    judged = distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    marked = distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     for name in rules.unique:
         shared = distinct.groupBy(name).count().where("count > 1")
-        judged = flag_members(judged, splittable(shared, name), name, f"{name}_is_shared")
+        marked = flag_members(marked, splittable(shared, name), name, f"{name}_is_shared")
     for name in rules.foreign_keys:
-        judged = flag_members(judged, accepted(PARENT_TABLES[name]), name, f"{name}_is_known")
+        marked = flag_members(marked, accepted(PARENT_TABLES[name]), name, f"{name}_is_known")
 
     def any_of(template: str, names: tuple[str, ...]) -> Column:
         return F.expr(" OR ".join(["false", *(template.format(name) for name in names)]))
@@ -50,7 +50,7 @@ def judge_rows(rows: DataFrame, rules: Constraints, accepted: Tables) -> DataFra
         .otherwise(ACCEPTED)
     )
     outcomes = "stack(2, verdict, 1L, 'repeat', copies - 1) AS (outcome, row_count)"
-    return judged.withColumn("verdict", verdict).selectExpr(*rows.columns, outcomes).where("row_count > 0")
+    return marked.withColumn("verdict", verdict).selectExpr(*rows.columns, outcomes).where("row_count > 0")
 
 
 def validate_sources(sources: Sources, warehouse: Warehouse) -> Warehouse:
@@ -63,9 +63,9 @@ def validate_sources(sources: Sources, warehouse: Warehouse) -> Warehouse:
 
     def split(name: str) -> None:
         rows = sources.read(name)
-        judged = judge_rows(rows, CONSTRAINTS[name], accepted.read)
+        marked = classify_rows(rows, CONSTRAINTS[name], accepted.read)
         passes = F.col("outcome") == ACCEPTED
-        version, rejects[name] = accepted.zone.table(name).stage_passing(judged, passes, rows.columns)
+        version, rejects[name] = accepted.zone.table(name).stage_passing(marked, passes, rows.columns)
         accepted.add(name, version)
 
     for tables in _PARENTS_FIRST:

@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 
-def constant_rows(
-    spark: SparkSession, rows: Iterable[Mapping[str, object]], schema: str | StructType
-) -> DataFrame:
+def constant_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]], schema: str | StructType) -> DataFrame:
     """A few constant rows, such as a code list or a run report. Absent fields are null.
 
     Unlike ``createDataFrame`` on a list, this starts no Python worker and has a known size.

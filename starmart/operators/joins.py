@@ -89,9 +89,7 @@ def point_in_time_join(rows: DataFrame, history: DataFrame, key: str, day: str)
     ``history`` has half-open ``valid_from`` and ``valid_to`` dates and ``is_current``. This is an
     equi-join on ``key``: a row meets its own key's versions only, at most one per extract.
     """
-    in_force = F.expr(
-        f"{key} = version_of AND {day} >= valid_from AND (is_current OR {day} < valid_to)"
-    )
+    in_force = F.expr(f"{key} = version_of AND {day} >= valid_from AND (is_current OR {day} < valid_to)")
     versions = history.withColumnRenamed(key, "version_of")
     return rows.join(versions, in_force, "left").drop("version_of")
 

@@ -35,9 +35,7 @@ def sequence_key(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFra
     return placed.select(F.expr(f"{start} + range_position").alias(name), *rows.columns)
 
 
-def top_one_per_group(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName]
-) -> DataFrame:
+def top_one_per_group(rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName]) -> DataFrame:
     """The row that sorts last by ``order_by`` in each group. End the order with a tie-break.
 
     This is an aggregate and not a window, so a hot group is reduced before the shuffle.

@@ -1,4 +1,4 @@
-"""Slowly changing dimensions.
+"""Slowly changing dimensions, from full extracts whose rows are dated by ``extracted_on``.
 
 A version holds from ``valid_from`` up to, but not including, ``valid_to``. A change in a
 *tracked* column closes the current version and opens another (type 2). A change in any other
@@ -9,66 +9,64 @@ from an extract stays current.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.codes import OPEN_END
-from starmart.functions.columns import or_else
+from starmart.functions.columns import expressions, or_else
+from starmart.operators.frames import union_all
 
-VALIDITY = ("valid_from", "valid_to", "is_current")
+_STILL_OPEN = (f"DATE '{OPEN_END}' AS valid_to", "true AS is_current")
 
 
-def open_versions(extract: DataFrame, key: str, as_of: date) -> DataFrame:
-    """The history after its first extract."""
-    attributes = [name for name in extract.columns if name != key]
-    return extract.select(key, *_validity(F.lit(as_of)), *attributes)
+def empty_history(extracts: DataFrame, key: str) -> DataFrame:
+    """A history without versions, with the columns that merging ``extracts`` into it will give."""
+    return extracts.where("false").selectExpr(key, "extracted_on AS valid_from", *_STILL_OPEN, *_state(extracts, key))
 
 
-def merge_extract(
-    current: DataFrame, extract: DataFrame, key: str, tracked: Sequence[str], as_of: date
-) -> DataFrame:
-    """What the ``current`` versions become once an extract with one row per key is applied.
+def merge_extract(current: DataFrame, extract: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+    """What the ``current`` versions become once one extract is applied. Its rows for a key must be copies.
 
-    Returns the versions that close on ``as_of`` and all that are current afterwards. Versions
-    closed earlier play no part, so the cost does not grow with the age of the history.
+    Returns the versions that the extract closes and all that are current afterwards. Versions
+    closed earlier play no part, so the cost is one shuffle however old the history is.
     """
-    attributes = [name for name in extract.columns if name != key]
-    pairs = current.select(key, "valid_from", F.struct(*attributes).alias("old")).join(
-        extract.select(key, F.struct(*attributes).alias("new")), key, "full"
+    state = f"struct({', '.join(_state(extract, key))})"
+    sides = [
+        current.selectExpr(key, "valid_from", f"{state} AS old"),
+        extract.selectExpr(key, "extracted_on", f"{state} AS new"),
+    ]
+    pairs = (
+        union_all(sides, fill_missing=True)
+        .groupBy(key)
+        .agg(*expressions(*(f"max({name}) AS {name}" for name in ("valid_from", "old", "extracted_on", "new"))))
     )
     same = " AND ".join(f"old.{name} <=> new.{name}" for name in tracked)
-    changed = F.expr(f"old IS NOT NULL AND new IS NOT NULL AND NOT ({same})")
-    opened_on = F.when(changed, as_of).otherwise(or_else("valid_from", as_of))
-
-    closing = F.struct(*_validity(F.col("valid_from"), as_of), F.col("old").alias("state"))
-    staying = F.struct(*_validity(opened_on), F.coalesce("new", "old").alias("state"))
-    versions = F.when(changed, F.array(closing, staying)).otherwise(F.array(staying))
-    return pairs.select(key, F.inline(versions)).select(key, *VALIDITY, "state.*")
+    still_open = ", ".join(_STILL_OPEN)
+    kept = f"struct(coalesce(valid_from, extracted_on) AS valid_from, {still_open}, coalesce(new, old) AS state)"
+    closed = "struct(valid_from, extracted_on AS valid_to, false AS is_current, old AS state)"
+    opened = f"struct(extracted_on AS valid_from, {still_open}, new AS state)"
+    versions = f"if(old IS NULL OR new IS NULL OR {same}, array({kept}), array({closed}, {opened}))"
+    return pairs.selectExpr(key, f"inline({versions})").select(key, "valid_from", "valid_to", "is_current", "state.*")
 
 
 def versions_from_extracts(
-    extracts: DataFrame,
-    key: str,
-    tracked: Sequence[str],
-    overwritten: Sequence[str] = (),
-    day: str = "extracted_on",
+    extracts: DataFrame, key: str, tracked: Sequence[str], overwritten: Sequence[str] = ()
 ) -> DataFrame:
     """The whole history in one pass, as if the dated extracts had been merged one at a time.
 
     Versions are numbered from 1 per key. Copies are dropped first, so that a key's window holds
     one row per extract however often a row was loaded.
     """
-    in_order = Window.partitionBy(key).orderBy(day)
+    in_order = Window.partitionBy(key).orderBy("extracted_on")
     state = F.struct(*tracked)
     marked = (
-        extracts.select(key, day, *tracked, *overwritten)
+        extracts.select(key, "extracted_on", *tracked, *overwritten)
         .distinct()
         .withColumns(
             {
-                "first_day": F.first(day).over(in_order),
-                "next_day": F.lead(day).over(in_order),
+                "first_day": F.first("extracted_on").over(in_order),
+                "next_day": F.lead("extracted_on").over(in_order),
                 "ends_version": ~state.eqNullSafe(F.lead(state).over(in_order)),
             }
         )
@@ -85,9 +83,5 @@ def versions_from_extracts(
     )
 
 
-def _validity(opened_on: Column, closed_on: date | None = None) -> list[Column]:
-    return [
-        opened_on.alias("valid_from"),
-        F.lit(closed_on or OPEN_END).alias("valid_to"),
-        F.lit(closed_on is None).alias("is_current"),
-    ]
+def _state(extracts: DataFrame, key: str) -> list[str]:
+    return [name for name in extracts.columns if name not in (key, "extracted_on")]

@@ -60,9 +60,7 @@ def stg_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     return Staging(spark, source_dir).transactions
 
 
-def dim_dates_coverage(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def dim_dates_coverage(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The calendar of both builds with the orders of each day, so that empty days stand out."""
     days = with_conformed_numbering(calendar_days(spark, settings.calendar))
     day = day_of("ordered_at").alias("date_day")

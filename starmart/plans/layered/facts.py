@@ -1,6 +1,11 @@
-"""The layered facts. A key that no dimension row matches is ``'-1'``."""
+"""The layered facts. A key that no dimension row matches is ``'-1'``.
 
-from pyspark.sql import Column, DataFrame
+Each takes ``dimension``, which finds a layered dimension by name.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.codes import UNKNOWN_HASH_KEY
@@ -8,32 +13,26 @@ from starmart.functions.keys import surrogate_key
 from starmart.operators.joins import lookup_key, splittable
 from starmart.plans.layered import intermediate
 from starmart.plans.staging import Staging
-from starmart.settings import DateRange
 
+Dimensions = Callable[[str], DataFrame]
 
-def sales_fact(
-    staging: Staging,
-    users: DataFrame,
-    merchants: DataFrame,
-    products: DataFrame,
-    calendar: DateRange,
-) -> DataFrame:
+
+def sales_fact(staging: Staging, dimension: Dimensions) -> DataFrame:
     """One row per order line, settled or not.
 
     Keys are looked up on orders, products and merchants before those meet the lines. The lines
     are then shuffled at most three times instead of six.
     """
-    keyed_products = lookup_key(staging.products, products, "product_id", "product_sk")
-    keyed_merchants = lookup_key(staging.merchants, merchants, "merchant_id", "merchant_sk", current_only=True)
+    products = lookup_key(staging.products, dimension("dim_products"), "product_id", "product_sk")
     lines = intermediate.order_lines(
         staging.order_items,
-        lookup_key(staging.orders, users, "user_id", "user_sk"),
-        splittable(keyed_products, "product_id"),
-        splittable(keyed_merchants, "merchant_id"),
+        _with_user_key(staging.orders, dimension),
+        splittable(products, "product_id"),
+        splittable(_with_merchant_key(staging.merchants, dimension), "merchant_id"),
     )
-    return lines.select(
+    return _with_date_key(lines, dimension).select(
         surrogate_key("order_id", "line_no").alias("order_item_sk"),
-        _date_key(calendar),
+        "date_key",
         "time_key",
         "user_sk",
         "merchant_sk",
@@ -52,13 +51,16 @@ def sales_fact(
     )
 
 
-def payments_fact(staging: Staging, users: DataFrame, calendar: DateRange) -> DataFrame:
-    """One row per payment attempt on a known order."""
-    orders = lookup_key(staging.orders, users, "user_id", "user_sk")
-    method_key = _key_where(F.isnotnull("payment_method"), "payment_method")
-    return intermediate.payment_attempts(staging.transactions, orders).select(
+def payments_fact(staging: Staging, dimension: Dimensions) -> DataFrame:
+    """One row per payment attempt on a known order.
+
+    Every method that was used has a dimension row, so its key needs no lookup.
+    """
+    attempts = intermediate.payment_attempts(staging.transactions, _with_user_key(staging.orders, dimension))
+    method_key = F.when(F.isnull("payment_method"), UNKNOWN_HASH_KEY).otherwise(surrogate_key("payment_method"))
+    return _with_date_key(attempts, dimension).select(
         surrogate_key("txn_id").alias("txn_sk"),
-        _date_key(calendar),
+        "date_key",
         "time_key",
         "user_sk",
         method_key.alias("payment_method_sk"),
@@ -74,15 +76,12 @@ def payments_fact(staging: Staging, users: DataFrame, calendar: DateRange) -> Da
     )
 
 
-def carts_fact(
-    outcomes: DataFrame, users: DataFrame, merchants: DataFrame, calendar: DateRange
-) -> DataFrame:
+def carts_fact(outcomes: DataFrame, dimension: Dimensions) -> DataFrame:
     """One row per non-empty cart and order on it."""
-    keyed = lookup_key(outcomes, users, "user_id", "user_sk")
-    keyed = lookup_key(keyed, merchants, "merchant_id", "merchant_sk", current_only=True)
-    return keyed.select(
+    keyed = _with_merchant_key(_with_user_key(outcomes, dimension), dimension)
+    return _with_date_key(keyed, dimension).select(
         surrogate_key("cart_id").alias("cart_sk"),
-        _date_key(calendar),
+        "date_key",
         "time_key",
         "user_sk",
         "merchant_sk",
@@ -97,10 +96,14 @@ def carts_fact(
     )
 
 
-def _date_key(calendar: DateRange) -> Column:
-    return _key_where(calendar.contains("activity_date"), "activity_date").alias("date_key")
+def _with_user_key(rows: DataFrame, dimension: Dimensions) -> DataFrame:
+    return lookup_key(rows, dimension("dim_users"), "user_id", "user_sk")
+
+
+def _with_merchant_key(rows: DataFrame, dimension: Dimensions) -> DataFrame:
+    return lookup_key(rows, dimension("dim_merchants"), "merchant_id", "merchant_sk", current_only=True)
 
 
-def _key_where(is_member: Column, business_key: str) -> Column:
-    """The key of a dimension whose members can be told from the value alone, without a join."""
-    return F.when(is_member, surrogate_key(business_key)).otherwise(UNKNOWN_HASH_KEY)
+def _with_date_key(rows: DataFrame, dimension: Dimensions) -> DataFrame:
+    days = dimension("dim_dates").withColumnRenamed("date_day", "activity_date")
+    return lookup_key(rows, F.broadcast(days), "activity_date", "date_key")

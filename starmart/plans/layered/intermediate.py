@@ -14,9 +14,7 @@ from starmart.operators.joins import left_join_many, splittable
 from starmart.plans import activity
 
 
-def order_lines(
-    lines: DataFrame, orders: DataFrame, products: DataFrame, merchants: DataFrame
-) -> DataFrame:
+def order_lines(lines: DataFrame, orders: DataFrame, products: DataFrame, merchants: DataFrame) -> DataFrame:
     """Order lines with commission, cost and margin.
 
     The merchant is the one on the line, who made the sale, and not the product's owner today.

@@ -16,9 +16,7 @@ from starmart.settings import DEFAULTS, Settings
 def int_order_lines_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines with their shopper, time, commission, cost and margin, under business ids."""
     staging = Staging(spark, source_dir)
-    lines = intermediate.order_lines(
-        staging.order_items, staging.orders, staging.products, staging.merchants
-    )
+    lines = intermediate.order_lines(staging.order_items, staging.orders, staging.products, staging.merchants)
     return lines.select(
         "order_id",
         "line_no",

@@ -47,30 +47,20 @@ class LayeredStar(Star):
     }
 
     def definitions(self) -> dict[str, Callable[[], DataFrame]]:
-        staging, table, days = self.staging, self.table, self.settings.calendar
+        staging = self.staging
         return {
-            "dim_dates": lambda: calendar.calendar_days(self.spark, days),
+            "dim_dates": lambda: calendar.calendar_days(self.spark, self.settings.calendar),
             "dim_time_of_day": lambda: calendar.hours_of_day(self.spark),
             "dim_users": lambda: dimensions.user_dimension(staging.users, self.settings.as_of),
             "dim_merchants": lambda: dimensions.merchant_dimension(staging.merchants),
-            "dim_products": lambda: dimensions.product_dimension(
-                staging.products, staging.merchants
-            ),
-            "dim_payment_methods": lambda: dimensions.payment_method_dimension(
-                staging.transactions
-            ),
-            "fct_order_items": lambda: facts.sales_fact(
-                staging, table("dim_users"), table("dim_merchants"), table("dim_products"), days
-            ),
-            "fct_transactions": lambda: facts.payments_fact(staging, table("dim_users"), days),
-            "fct_carts": lambda: facts.carts_fact(
-                self._cart_outcomes(), table("dim_users"), table("dim_merchants"), days
-            ),
+            "dim_products": lambda: dimensions.product_dimension(staging.products, staging.merchants),
+            "dim_payment_methods": lambda: dimensions.payment_method_dimension(staging.transactions),
+            "fct_order_items": lambda: facts.sales_fact(staging, self.table),
+            "fct_transactions": lambda: facts.payments_fact(staging, self.table),
+            "fct_carts": lambda: facts.carts_fact(self._cart_outcomes(), self.table),
             "mart_merchant_daily": self._merchant_daily,
             "mart_hourly_transactions": self._hourly_transactions,
-            "mart_funnel_daily": lambda: marts.daily_funnel(
-                *(_on_known_days(rows) for rows in (self.carts(), self.sales(), self.payments()))
-            ),
+            "mart_funnel_daily": self._funnel_daily,
         }
 
     def sales(self) -> DataFrame:
@@ -78,9 +68,7 @@ class LayeredStar(Star):
         staging = self.staging
         return self._dated_fact(
             "fct_order_items",
-            lambda: intermediate.order_lines(
-                staging.order_items, staging.orders, staging.products, staging.merchants
-            ),
+            lambda: intermediate.order_lines(staging.order_items, staging.orders, staging.products, staging.merchants),
         )
 
     def payments(self) -> DataFrame:
@@ -95,15 +83,13 @@ class LayeredStar(Star):
         return self._dated_fact("fct_carts", self._cart_outcomes)
 
     def _dated_fact(self, name: str, before_keys: Callable[[], DataFrame]) -> DataFrame:
-        """A fact with ``activity_date``, which is null outside the calendar.
+        """A fact with ``activity_date``. For a row outside the calendar, that may be null.
 
         Without a warehouse, the fact is taken from before its key lookups. They change no row
         and no measure, and would each cost a join.
         """
         if self.stored is None:
-            in_calendar = self.settings.calendar.contains("activity_date")
-            day = F.when(in_calendar, F.col("activity_date"))
-            return before_keys().withColumn("activity_date", day)
+            return before_keys()
         days = self.table("dim_dates").selectExpr("date_key", "date_day AS activity_date")
         return self.table(name).join(F.broadcast(days), "date_key", "left")
 
@@ -113,7 +99,7 @@ class LayeredStar(Star):
 
     def _merchant_daily(self) -> DataFrame:
         key = "merchant_id" if self.stored is None else "merchant_sk"
-        totals = marts.settled_sales_totals(_on_known_days(self.sales()), ["activity_date", key])
+        totals = marts.settled_sales_totals(self._in_calendar(self.sales()), ["activity_date", key])
         return totals.join(self.table("dim_merchants"), key).select(
             "activity_date", *marts.MERCHANT_ATTRIBUTES, *marts.MERCHANT_MEASURES
         )
@@ -121,12 +107,14 @@ class LayeredStar(Star):
     def _hourly_transactions(self) -> DataFrame:
         days = self.table("dim_dates").withColumnRenamed("date_day", "activity_date")
         return (
-            marts.payment_totals(self.payments(), ["activity_date", "time_key"])
+            marts.payment_totals(self._in_calendar(self.payments()), ["activity_date", "time_key"])
             .join(F.broadcast(days), "activity_date")
             .join(F.broadcast(self.table("dim_time_of_day")), "time_key")
             .select(*marts.HOURLY_COLUMNS)
         )
 
+    def _funnel_daily(self) -> DataFrame:
+        return marts.daily_funnel(*map(self._in_calendar, (self.carts(), self.sales(), self.payments())))
 
-def _on_known_days(rows: DataFrame) -> DataFrame:
-    return rows.where("activity_date IS NOT NULL")
+    def _in_calendar(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self.settings.calendar.contains("activity_date"))

@@ -65,9 +65,7 @@ def settled_sales_totals(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
 def payment_totals(payments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Attempts, outcomes, amounts and distinct orders."""
     return payments.groupBy(*keys).agg(
-        *expressions(
-            "count(*) AS attempts", "sum(is_approved) AS approvals", "sum(is_declined) AS declines"
-        ),
+        *expressions("count(*) AS attempts", "sum(is_approved) AS approvals", "sum(is_declined) AS declines"),
         money_sum("approved_amount").alias("approved_amount"),
         money_sum("declined_amount").alias("declined_amount"),
         F.expr("count(DISTINCT order_id) AS orders_touched"),
@@ -89,9 +87,7 @@ def payment_health(payments: DataFrame, keys: Sequence[str]) -> DataFrame:
         ),
         *amounts,
     )
-    top_reason = F.expr(
-        "min_by(decline_reason, struct(-declines, decline_reason)) FILTER (WHERE declines > 0)"
-    )
+    top_reason = F.expr("min_by(decline_reason, struct(-declines, decline_reason)) FILTER (WHERE declines > 0)")
     return per_reason.groupBy(*keys).agg(
         *(F.sum(name).alias(name) for name in ("attempts", "approvals", "declines", "refunds")),
         *amounts,

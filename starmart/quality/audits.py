@@ -7,12 +7,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.codes import NULL_TEXT, UNKNOWN_DATE, UNKNOWN_HASH_KEY
+from starmart.codes import NULL_TEXT, UNKNOWN_HASH_KEY
 from starmart.functions.columns import expressions, named_expressions, or_else
 from starmart.functions.keys import key_text
 from starmart.functions.money import money, money_sum, money_total
+from starmart.functions.times import calendar_day
 from starmart.operators.frames import union_all
 from starmart.operators.joins import side_by_side, splittable
+from starmart.settings import DateRange
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -89,13 +91,13 @@ def fact_health(sales_fact: DataFrame, merchant_mart: DataFrame, source_lines: D
     return side_by_side([damage, mart, source])
 
 
-def build_differences(layered_sales: DataFrame, conformed_sales: DataFrame) -> DataFrame:
+def build_differences(layered_sales: DataFrame, conformed_sales: DataFrame, calendar: DateRange) -> DataFrame:
     """Settled revenue per day in both builds, and the two causes of any difference.
 
     The facts are compared line by line. A line adds to ``lost_amount`` if the layered fact has
     no amount for it, and to ``repeated_amount`` with every layered row after its first.
     """
-    line = [or_else("activity_date", UNKNOWN_DATE).alias("activity_date"), "order_id", "line_no"]
+    line = [calendar_day("activity_date", calendar).alias("activity_date"), "order_id", "line_no"]
     amounts = (
         sales.where("boolean(is_settled)").select(*line, F.col("net_amount").alias(build))
         for build, sales in (("layered", layered_sales), ("conformed", conformed_sales))

@@ -176,4 +176,4 @@ def reconcile_builds(
     layered = LayeredStar(spark, source_dir, warehouse_dir, settings)
     conformed = ConformedStar(spark, source_dir, warehouse_dir, settings)
     columns = ("activity_date", "order_id", "line_no", "is_settled", "net_amount")
-    return audits.build_differences(layered.sales(), conformed.flat(SALES, *columns))
+    return audits.build_differences(layered.sales(), conformed.flat(SALES, *columns), settings.calendar)

@@ -6,8 +6,10 @@ Nothing in this module deletes or overwrites a file.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from contextlib import closing
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -45,7 +47,12 @@ class Location:
         return self._fs.getContentSummary(self._path).getLength()
 
     def count_matching(self, pattern: str) -> int:
-        return len(self._fs.globStatus((self / pattern)._path) or ())
+        return len(self._matching(pattern))
+
+    def last_matching(self, pattern: str) -> Location | None:
+        """The matching entry whose name sorts last. The others never leave the JVM, however many they are."""
+        found = self._matching(pattern)
+        return self / found[-1].getPath().getName() if found else None
 
     def read_text(self) -> str:
         with closing(self._fs.open(self._path)) as stream:
@@ -73,7 +80,10 @@ class Location:
             schema = file.getFileMetaData().getSchema()
             return [schema.getFieldName(no) for no in range(schema.getFieldCount())]
 
-    def _first_data_file(self, status):
+    def _matching(self, pattern: str) -> Sequence[JavaObject]:
+        return self._fs.globStatus((self / pattern)._path) or ()
+
+    def _first_data_file(self, status: JavaObject) -> JavaObject | None:
         if status.isFile():
             return status
         for child in self._fs.listStatus(status.getPath()):
@@ -82,5 +92,5 @@ class Location:
                 return found
         return None
 
-    def _java(self, class_name: str):
+    def _java(self, class_name: str) -> JavaClass:
         return getattr(self.spark._jvm, class_name)

@@ -66,11 +66,6 @@ class Version:
     key: Sequence[str] = ()
     combine: Mapping[str, str] | None = None
 
-    @property
-    def partitions(self) -> set[str]:
-        """The partition values as they are written in folder names."""
-        return {_partition_of(folder) for folder in self.folders} if self.partition_by else set()
-
     def only(self, partitions: Collection[str]) -> Version:
         """This version narrowed to some partitions, so that the others are not even listed."""
         folders = [folder for folder in self.folders if _partition_of(folder) in partitions]
@@ -87,11 +82,11 @@ class Table:
         self._data = f"{path}/data"
 
     def current(self) -> Version | None:
-        names = self._commits.names()
-        return Version(**json.loads((self._commits / names[-1]).read_text())) if names else None
+        commit = self._commits.last_matching("*.json")
+        return Version(**json.loads(commit.read_text())) if commit else None
 
     def exists(self) -> bool:
-        return bool(self._commits.names())
+        return self._commits.count_matching("*.json") > 0
 
     def mark(self) -> Mark | None:
         version = self.current()
@@ -116,9 +111,7 @@ class Table:
         version = self._successor(rows.schema)
         return dataclasses.replace(version, folders=self._write(rows, partition_by), partition_by=partition_by)
 
-    def stage_passing(
-        self, rows: DataFrame, passes: Column, columns: Sequence[str]
-    ) -> tuple[Version, DataFrame]:
+    def stage_passing(self, rows: DataFrame, passes: Column, columns: Sequence[str]) -> tuple[Version, DataFrame]:
         """Stage ``columns`` of the rows that pass, and return the other rows too.
 
         ``rows`` is computed once: the same write sorts them into two folders.
@@ -138,9 +131,7 @@ class Table:
         text = json.dumps(dataclasses.asdict(version))
         self._commits.add_file(f"{version.number:010d}.json", text)
 
-    def replace(
-        self, rows: DataFrame, partition_by: str | None = None, mark: Mark | None = None
-    ) -> None:
+    def replace(self, rows: DataFrame, partition_by: str | None = None, mark: Mark | None = None) -> None:
         """Create the table, or replace all its rows and its mark."""
         self.publish(self.stage(rows, partition_by), mark)
 
@@ -250,9 +241,7 @@ class Table:
         rows.write.partitionBy(partition_by).parquet(f"{self._data}/{write}")
         return self._subfolders(write)
 
-    def _scan(
-        self, folders: Sequence[str], schema: StructType, partition_by: str | None = None
-    ) -> DataFrame:
+    def _scan(self, folders: Sequence[str], schema: StructType, partition_by: str | None = None) -> DataFrame:
         if not folders:
             return constant_rows(self.spark, [], schema)
         reader = self.spark.read.schema(schema)

@@ -6,7 +6,6 @@ appended to a ledger partitioned by week, and matched against just the weeks it
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starmart.functions.times import day_of, week_start
 from starmart.operators.frames import union_all

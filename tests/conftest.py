@@ -1,6 +1,7 @@
 """Shared fixtures: one Spark session, and the source folders that tests read."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -16,6 +17,10 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Tests run many short jobs, which the optimising compiler and large memory pages only slow down.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "1m",
+            "spark.shuffle.sort.bypassMergeThreshold": "1",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -60,3 +65,17 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def warehouse_dir(tmp_path):
     return str(tmp_path / "warehouse")
+
+
+@pytest.fixture(scope="module")
+def started(request, spark):
+    """Run ``compare(spark, name, source_dir)`` of the test module for all its selected cases side by side.
+
+    A job on tiny tables mostly waits for Spark's scheduler, so this saves minutes. Each case has a
+    session of its own, and its test takes the outcome from ``started[name, sources].result()``.
+    """
+    items = [item for item in request.session.items if item.module is request.module and "started" in item.fixturenames]
+    cases = [(item.callspec.params["name"], item.callspec.params["sources"]) for item in items]
+    compare, folder = request.module.compare, request.getfixturevalue
+    with ThreadPoolExecutor(5) as pool:
+        return {(name, kind): pool.submit(compare, spark.newSession(), name, folder(kind)) for name, kind in cases}

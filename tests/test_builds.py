@@ -56,7 +56,8 @@ def test_a_stopped_build_completes_and_a_partial_one_leaves_other_tables(spark,
 
 def test_the_calendar_is_a_setting(spark, tidy_dir):
     settings = dataclasses.replace(DEFAULTS, calendar_start=date(2026, 6, 1), calendar_end=date(2026, 6, 3))
-    counts = {row.table_name: row.row_count for row in build_layered_warehouse(spark, tidy_dir, None, settings).collect()}
+    report = build_layered_warehouse(spark, tidy_dir, settings=settings)
+    counts = {row.table_name: row.row_count for row in report.collect()}
     assert (counts["dim_dates"], counts["mart_funnel_daily"], counts["fct_carts"]) == (3, 3, 30)
 
 
@@ -80,7 +81,7 @@ def test_a_failing_table_and_its_dependants_keep_their_earlier_version(spark, ti
 
 
 @pytest.mark.parametrize("sources", ["awkward_dir", "medium_dir"])
-def test_gates_judge_the_tables_that_the_accepted_rows_give(spark, request, tmp_path, warehouse_dir, sources):
+def test_gates_check_the_tables_that_the_accepted_rows_give(spark, request, tmp_path, warehouse_dir, sources):
     report = build_gated_warehouse(spark, request.getfixturevalue(sources), warehouse_dir)
 
     accepted = Warehouse(spark, warehouse_dir).zone("accepted")

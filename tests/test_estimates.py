@@ -85,7 +85,7 @@ def test_frequent_values_stand_out_from_more_values_than_the_sketch_holds(spark)
 
 
 @pytest.mark.parametrize(("model", "min_auc", "max_bias"), [(CART_CONVERSION, 0.64, 0.08), (DECLINE_RISK, 0.65, 0.04)])
-def test_held_out_accuracy_and_scoring_with_the_stored_model(spark, medium_dir, warehouse_dir, model, min_auc, max_bias):
+def test_held_out_accuracy_and_the_stored_model(spark, medium_dir, warehouse_dir, model, min_auc, max_bias):
     scores = getattr(jobs, model.name)(spark, medium_dir, warehouse_dir).collect()
     _, labels, chances = map(np.array, zip(*scores))
     auc = (np.sign(chances[labels, None] - chances[None, ~labels]).mean() + 1) / 2

@@ -40,12 +40,12 @@ FAULTS = {
     ),
     "key stops resolving": (SALES, setting("merchant_sk", "'lost'", "order_id = 1"), {"relationships"}),
     "undeclared band": ("dim_products", setting("price_tier", "'low'", "price_tier = 'budget'"), {"accepted_values"}),
-    "mart redefines revenue": ("mart_merchant_daily", setting("net_revenue", "gross_revenue", "true"), {"mart_agreement"}),
+    "revenue redefined": ("mart_merchant_daily", setting("net_revenue", "gross_revenue", "true"), {"mart_agreement"}),
     "source edited later": ("raw_order_items", lambda rows: rows.where("order_id != 5"), {"source_reconciliation"}),
     "no units": (SALES, setting("units", "0", "order_id = 1"), {"positive_value"}),
     "gross off by two cents": (SALES, setting("gross_amount", "gross_amount + 0.02", "true"), {"measure_identity"}),
     "gross off by one cent": (SALES, setting("gross_amount", "gross_amount + 0.01", "true"), set()),
-    "shoppers unresolved": (SALES, setting("user_sk", "'-1'", "order_id = 1"), {"relationships", "unknown_member_share"}),
+    "shopper unknown": (SALES, setting("user_sk", "'-1'", "order_id = 1"), {"relationships", "unknown_member_share"}),
 }
 
 

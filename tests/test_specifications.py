@@ -68,20 +68,21 @@ def partitioned_warehouse(spark, awkward_dir, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("sources", ["awkward_dir", "small_dir"])
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_job(spark, request, name, sources):
-    source_dir = request.getfixturevalue(sources)
+def compare(spark, name, source_dir):
     assert_as_specified(JOBS[name](spark, source_dir), name, source_dir)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_on_empty_sources(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if has_specification(name):
-        assert_as_specified(result, name, empty_dir)
-    else:
-        assert all(row.row_count == 0 for row in result.collect())
+@pytest.mark.parametrize("sources", ["awkward_dir", "small_dir", "empty_dir"])
+@pytest.mark.parametrize("name", SPECIFIED)
+def test_job(started, name, sources):
+    started[name, sources].result()
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in SPECIFIED])
+def test_other_jobs_find_no_rows_in_empty_sources(spark, empty_dir, name):
+    generated = {"dim_dates": 214, "dim_time_of_day": 24}
+    for row in JOBS[name](spark, empty_dir).collect():
+        assert row.row_count == generated.get(row[0], 0)
 
 
 @pytest.mark.parametrize("name", READERS_OF_STORED_TABLES)

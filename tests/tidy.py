@@ -19,7 +19,7 @@ def marketplace() -> dict[str, list[tuple]]:
         "raw_products": [
             (n, f"M{n % 3}", f"K{n}", f"Toy {n}", "toys", _price(n), cents(500), LANDED, "active") for n in range(6)
         ],
-        "raw_carts": [(n, n % 5, moment, "converted" if n in ordered else "abandoned") for n, moment in created.items()],
+        "raw_carts": [(n, n % 5, at, "converted" if n in ordered else "abandoned") for n, at in created.items()],
         "raw_cart_items": [(cart, product, line, created[cart]) for cart, line, product in contents],
         "raw_orders": [(n, n % 5, n, at, "paid" if n % 5 else "failed", "XA", "SGD") for n, at in ordered.items()],
         "raw_order_items": [
