@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.operators.frames import constant_rows
 from starmart.operators.profile import row_counts
 from starmart.plans.layered.star import DEPENDS_ON, LAYERS, TABLES, LayeredStar
+from starmart.plans.staging import Staging
 from starmart.quality.publish import Offer, offer
-from starmart.quality.runner import blocking
-from starmart.quality.suite import gate_checks
+from starmart.quality.runner import CheckResult, blocking, run_checks
+from starmart.quality.suite import ASSERTIONS, SOURCE_CHECKS, STAGING_CHECKS, gate_checks
 from starmart.session import concurrently
 
 
@@ -33,6 +34,12 @@ def build(star: LayeredStar) -> dict[str, Offer]:
     return offers
 
 
+def warnings(star: LayeredStar, landed: Staging) -> list[CheckResult]:
+    """The rest of the suite, which only warns. It sees the sources as they landed, before quarantine."""
+    checks = [check.as_warning() for check in (*SOURCE_CHECKS, *STAGING_CHECKS, *ASSERTIONS)]
+    return run_checks(star.spark, lambda name: star.table(name) if name in TABLES else landed.table(name), checks)
+
+
 def table_report(spark: SparkSession, offers: Mapping[str, Offer]) -> DataFrame:
     """Each table's ``status``, and for those that were built, ``failed_checks`` and ``row_count``."""
 

@@ -14,7 +14,6 @@ from starmart.plans.staging import Staging
 from starmart.quality import suite
 from starmart.quality.checks import Check
 from starmart.quality.runner import CHECK_COLUMNS, results_frame, run_checks
-from starmart.session import concurrently
 from starmart.settings import DEFAULTS, Settings
 from starmart.sources.warehouse import Warehouse
 
@@ -61,19 +60,13 @@ def build_gated_warehouse(
 ) -> DataFrame:
     """Quarantine bad source rows, then build the layered tables, publishing only those that pass.
 
-    The checks on the sources as they landed and the assertions on the result only warn. The run
-    is recorded in ``reports/gated_tables``, which is returned, and ``reports/gated_checks``.
+    The run is recorded in ``reports/gated_tables``, which is returned, and ``reports/gated_checks``.
     """
     warehouse, landed = Warehouse(spark, warehouse_dir), Staging(spark, source_dir)
     accepted = validate_sources(landed.sources, warehouse)
     star = LayeredStar(spark, accepted.folder, warehouse.folder, settings)
     offers = gated.build(star)
-
-    advice = {landed.table: (*suite.SOURCE_CHECKS, *suite.STAGING_CHECKS), star.table: suite.ASSERTIONS}
-    warnings = concurrently(
-        spark, lambda tables: run_checks(spark, tables, [check.as_warning() for check in advice[tables]]), advice
-    )
-    results = [result for group in (*(outcome.results for outcome in offers.values()), *warnings) for result in group]
+    results = [result for outcome in offers.values() for result in outcome.results] + gated.warnings(star, landed)
     reports = warehouse.zone("reports")
     reports.table("gated_checks").replace(results_frame(spark, results))
     return reports.store("gated_tables", gated.table_report(spark, offers))

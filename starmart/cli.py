@@ -102,7 +102,7 @@ def violations(spark: SparkSession, args: Namespace) -> int:
 
 def snapshot(spark: SparkSession, args: Namespace) -> int:
     """Merge merchant extracts into the stored history."""
-    return _deliver(snapshot_merchants(spark, args.source, args.warehouse, args.date), args)
+    return _deliver(snapshot_merchants(spark, args.source, args.warehouse, args.date, args.from_current), args)
 
 
 def metrics(spark: SparkSession, args: Namespace) -> int:
@@ -222,7 +222,9 @@ def _parser() -> argparse.ArgumentParser:
 
     add(violations, warehouse="optional").add_argument("check", help="such as raw_users.email.unique")
 
-    add(snapshot).add_argument("--date", type=date.fromisoformat, help="apply only the extract of this day")
+    sub = add(snapshot)
+    sub.add_argument("--date", type=date.fromisoformat, help="apply only the extract of this day")
+    sub.add_argument("--from-current", action="store_true", help="take raw_merchants as that day's extract, or today's")
 
     sub = add(metrics, warehouse="optional")
     sub.add_argument("metric", nargs="*", help="metric names; give none to list their definitions")

@@ -19,7 +19,7 @@ from starmart.sources.store import Table
 # Hashing fixes the model's size and needs no vocabulary, so unseen codes can be scored too.
 _HASH_BUCKETS = 2**13
 _MAX_ITERATIONS = 100
-_TOLERANCE = 1e-6
+_TOLERANCE = 1e-4
 
 # Sums over partitions differ in their last bits from run to run. Scores should not.
 _PROBABILITY_PLACES = 6

@@ -21,14 +21,23 @@ PRODUCT_TRACKED = ("list_price", "status")
 
 
 def snapshot_merchants(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, extracted_on: date | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    extracted_on: date | None = None,
+    from_current: bool = False,
 ) -> DataFrame:
     """Merge merchant extracts into the stored history, so that past sales keep their day's tier and rate.
 
     It applies the one extract of ``extracted_on``, or else all that the history has not seen yet.
+    Where no extracts are kept, ``from_current`` takes ``raw_merchants`` as that day's, by default today's.
     """
-    history = Warehouse(spark, warehouse_dir).zone("history").table("merchants")
-    extracts = _merchant_extracts(Staging(spark, source_dir))
+    staging, history = Staging(spark, source_dir), Warehouse(spark, warehouse_dir).zone("history").table("merchants")
+    if from_current:
+        extracted_on = extracted_on or date.today()
+        extracts = staging.merchants.withColumn("extracted_on", F.lit(extracted_on))
+    else:
+        extracts = _merchant_extracts(staging)
     if extracted_on is not None:
         extracts = extracts.where(F.col("extracted_on") == extracted_on)
         if extracts.isEmpty():

@@ -30,6 +30,7 @@ def classify_rows(rows: DataFrame, rules: Constraints, accepted: Tables) -> Data
     In order: ``repeat`` for every copy after the first, then ``not_null``, ``check``, ``unique``,
     ``reference`` against the ``accepted`` parents, and otherwise ``accepted``. Copies are counted
     before the shuffle, and all repeats of a row come back as one row with their ``row_count``.
+    Rows that share the table's key are taken to be copies; ``find_repeated_keys`` shows if they aren't.
     """
     marked = distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     for name in rules.unique:

@@ -7,6 +7,7 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from starmart.functions.columns import ColumnOrName
 from starmart.session import materialize
@@ -35,6 +36,17 @@ def sequence_key(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFra
     return placed.select(F.expr(f"{start} + range_position").alias(name), *rows.columns)
 
 
+def unique_key(rows: DataFrame, grain: Sequence[str], name: str) -> DataFrame:
+    """Put a first column ``name`` on the rows that is unique but not consecutive, without a shuffle.
+
+    A single integer ``grain`` column already is such a key. Otherwise rows are numbered within
+    their partition, sorted first so that a retried task gives each row the same number again.
+    """
+    if len(grain) == 1 and isinstance(rows.schema[grain[0]].dataType, IntegralType):
+        return rows.selectExpr(f"bigint({grain[0]}) AS {name}", "*")
+    return rows.sortWithinPartitions(*grain).selectExpr(f"monotonically_increasing_id() + 1 AS {name}", "*")
+
+
 def top_one_per_group(rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName]) -> DataFrame:
     """The row that sorts last by ``order_by`` in each group. End the order with a tie-break.
 

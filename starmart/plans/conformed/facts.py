@@ -18,7 +18,7 @@ class Fact:
 
     Attributes:
         table: Its stored name.
-        key: SQL for the integer that is unique to a row.
+        key: The name of the integer that is unique to a row.
         grain: The business columns that identify a row.
         dimensions: The dimensions it holds keys of.
         rows: Builds the named columns from staging, with business keys for the dimensions.
@@ -59,7 +59,7 @@ PRICED_MEASURES = {
 
 SALES = Fact(
     table="fact_order_item",
-    key="monotonically_increasing_id() + 1 AS order_item_sk",
+    key="order_item_sk",
     grain=("order_id", "line_no"),
     dimensions=(DATE, HOUR, USER, MERCHANT, PRODUCT),
     rows=activity.order_lines,
@@ -80,7 +80,7 @@ SALES = Fact(
 
 PAYMENTS = Fact(
     table="fact_transaction",
-    key="txn_id AS txn_sk",
+    key="txn_sk",
     grain=("txn_id",),
     dimensions=(DATE, HOUR, USER, PAYMENT_METHOD),
     rows=activity.payment_attempts,
@@ -99,7 +99,7 @@ PAYMENTS = Fact(
 
 CARTS = Fact(
     table="fact_cart",
-    key="cart_id AS cart_sk",
+    key="cart_sk",
     grain=("cart_id",),
     dimensions=(DATE, HOUR, USER, MERCHANT),
     rows=activity.filled_carts,

@@ -2,6 +2,9 @@
 
 A job for a table creates or replaces it in ``warehouse_dir`` and returns it as read back. A view
 reads the star stored in ``warehouse_dir``, or the sources if none is given.
+
+Consecutive keys shift when a member comes or goes. Refresh a star that readers use with
+``build_conformed_warehouse``, which replaces its dimensions and facts together.
 """
 
 from __future__ import annotations

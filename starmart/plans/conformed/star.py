@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import or_else
+from starmart.operators.ranking import unique_key
 from starmart.plans import marts
 from starmart.plans.conformed.dimensions import DATE, DIMENSIONS, HOUR, MERCHANT, PAYMENT_METHOD, Dimension
 from starmart.plans.conformed.facts import CARTS, FACTS, PAYMENTS, PRICED_MEASURES, SALES, Fact
@@ -52,6 +53,7 @@ class ConformedStar(Star):
         return self._describe(stored, lacking, columns, by_key=True).select(*columns)
 
     def _from_staging(self, fact: Fact, columns: Sequence[str]) -> DataFrame:
+        """Deduplicate just the source columns behind ``columns``, then add keys, attributes and prices."""
         priced = {name: PRICED_MEASURES[name] for name in columns if name in PRICED_MEASURES}
         wanted = {*columns, *(name for measure in priced.values() for name in measure.inputs)} - set(priced)
         business_keys = [dimension.business_key for dimension in _supplying(fact.dimensions, wanted)]
@@ -91,7 +93,7 @@ class ConformedStar(Star):
     def _fact_table(self, fact: Fact) -> DataFrame:
         rows = self._from_staging(fact, [*fact.dimension_keys, *fact.columns])
         renamed = (f"{name} AS {column}" for name, column in fact.columns.items())
-        return rows.selectExpr(fact.key, *fact.dimension_keys, *renamed)
+        return unique_key(rows.selectExpr(*fact.dimension_keys, *renamed), fact.grain, fact.key)
 
     def _merchant_daily(self) -> DataFrame:
         stored = self.stored is not None

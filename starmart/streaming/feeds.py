@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from starmart.session import configured
 from starmart.sources.files import Location
 from starmart.sources.reader import Sources
+from starmart.sources.store import Table
 from starmart.sources.warehouse import Warehouse
 
 MAX_FILES_PER_BATCH = 2_000
@@ -31,7 +32,10 @@ class Follow:
     files_per_batch: int = MAX_FILES_PER_BATCH
 
     def open(self, sources: Sources, name: str, warehouse: Warehouse) -> DataFrame:
-        return _file_stream(sources, name, sources.locate(name).path, self.files_per_batch)
+        folder = sources.locate(name)
+        if not folder.is_folder() or Table(sources.spark, folder.path).exists():
+            raise ValueError(f"{name} can be followed only as a plain folder of Parquet files")
+        return _file_stream(sources, name, folder.path, self.files_per_batch)
 
 
 @dataclass(frozen=True)

@@ -61,3 +61,10 @@ def test_a_stopped_run_goes_on_with_the_next_extract(spark, awkward_dir, warehou
     assert_as_specified(snapshot_merchants(spark, awkward_dir, warehouse_dir), "snapshot_merchants", awkward_dir)
     assert history.current().number == 4
     assert closed and closed < set(history.used_folders())
+
+
+def test_the_current_merchants_can_stand_in_for_an_extract(spark, tidy_dir, tmp_path, warehouse_dir):
+    snapshot_merchants(spark, extracts(tmp_path, ("M0", MARCH, "XA", "bronze")), warehouse_dir)
+    history = snapshot_merchants(spark, tidy_dir, warehouse_dir, JUNE, from_current=True)
+    expected = [("M0", MARCH, "bronze"), *((key, JUNE, "gold") for key in ("M0", "M1", "M2"))]
+    assert_rows(history.select("merchant_id", "valid_from", "merchant_tier"), expected)

@@ -10,8 +10,8 @@ from starmart.codes import OPEN_END
 from starmart.operators import graph, joins
 from starmart.operators.frames import with_unknown_member
 from starmart.operators.mutations import Selection, updated, without
-from starmart.operators.ranking import sequence_key, top_one_per_group, top_ranked
-from starmart.session import configured
+from starmart.operators.ranking import sequence_key, top_one_per_group, top_ranked, unique_key
+from starmart.session import configured, materialize
 from tests.support import assert_rows, table
 
 
@@ -67,6 +67,14 @@ def test_sequence_keys_have_no_gaps_across_partitions(spark):
     assert_rows(numbered, enumerate(sorted(map(str, range(5000))), start=1))
 
 
+def test_unique_keys_do_not_depend_on_the_order_within_a_partition(spark):
+    rows = spark.range(100, numPartitions=4).selectExpr("id DIV 3 AS order_id", "id % 3 AS line_no")
+    backwards = materialize(rows.sortWithinPartitions("order_id", "line_no", ascending=False))
+    keyed = unique_key(rows, rows.columns, "sk").collect()
+    assert len({row.sk for row in keyed}) == 100
+    assert_rows(unique_key(backwards, rows.columns, "sk").hint("rebalance", "line_no"), keyed)
+
+
 def test_ties_follow_the_last_ordering_column(spark):
     rows = table(spark, "team string, score int, id int", ("a", 1, 3), ("a", 2, 1), ("a", 2, 2), (None, None, 4))
     assert_rows(top_one_per_group(rows, ["team"], ["score", "id"]), [("a", 2, 2), (None, None, 4)])
