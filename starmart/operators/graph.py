@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +26,8 @@ UPSTREAM = "upstream"
 
 _ORIENTATIONS = {DOWNSTREAM: ("src", "dst"), UPSTREAM: ("dst", "src")}
 
-# Jumps are doubled only while that takes at most this many joined rows per edge. Past a wide hub
-# it would take far more; the search then goes on with the jumps it has, and is still exact.
+# Doubling across a wide hub would take a huge join, so it waits until the search has spent as much
+# on short jumps: each pass adds this many joined rows per edge to what it may cost.
 _JUMP_BUDGET = 8
 
 _MASK_BITS = 64
@@ -38,7 +39,23 @@ class _Jumps:
 
     pairs: DataFrame
     length: int
-    can_grow: bool = True
+
+    @cached_property
+    def doubling_cost(self) -> float:
+        """The rows that joining the pairs with themselves would give, found without doing so."""
+        ends = self.pairs.unpivot("direction", ["origin", "node"], "side", "via").groupBy("direction", "via")
+        degrees = ends.agg(*expressions("count_if(side = 'node') AS arriving", "count_if(side = 'origin') AS leaving"))
+        return degrees.selectExpr("sum(double(arriving) * leaving)").first()[0] or 0
+
+    def doubled_within(self, budget: int) -> _Jumps:
+        if not 0 < self.doubling_cost <= budget:
+            return self
+        return _Jumps(materialize(self.follow(self.pairs).distinct()), 2 * self.length)
+
+    def follow(self, rows: DataFrame) -> DataFrame:
+        """Move each row's ``node`` on by one jump."""
+        onward = self.pairs.withColumnRenamed("origin", "via")
+        return rows.withColumnRenamed("node", "via").join(onward, ["direction", "via"]).drop("via")
 
 
 @dataclass(frozen=True)
@@ -104,10 +121,10 @@ def _steps(edges: DataFrame, directions: Sequence[str]) -> DataFrame:
 
 def _spread(reached: DataFrame, steps: DataFrame, payload: _Payload) -> DataFrame:
     """Extend ``reached``, which has come one edge from its origins, until a pass adds nothing."""
-    budget = _JUMP_BUDGET * steps.count()
-    jumps, progress = _Jumps(steps, length=1), None
-    while True:
-        work = [partial(_advance, reached, jumps, payload), partial(_doubled, jumps, budget)]
+    edges, jumps, progress = steps.count(), _Jumps(steps, length=1), None
+    for passes in count(1):
+        budget = _JUMP_BUDGET * edges * passes
+        work = [partial(_advance, reached, jumps, payload), partial(jumps.doubled_within, budget)]
         (reached, new_progress), jumps = concurrently(steps.sparkSession, lambda task: task(), work)
         if new_progress == progress:
             return reached
@@ -115,23 +132,7 @@ def _spread(reached: DataFrame, steps: DataFrame, payload: _Payload) -> DataFram
 
 
 def _advance(reached: DataFrame, jumps: _Jumps, payload: _Payload) -> tuple[DataFrame, int | None]:
-    further = _follow(reached, jumps).withColumn(payload.column, F.expr(payload.after_jump.format(length=jumps.length)))
+    further = jumps.follow(reached).withColumn(payload.column, F.expr(payload.after_jump.format(length=jumps.length)))
     arrivals = reached.unionByName(further).groupBy("direction", "origin", "node")
     reached = materialize(arrivals.agg(F.expr(payload.merged).alias(payload.column)))
     return reached, reached.selectExpr(payload.progress).first()[0]
-
-
-def _doubled(jumps: _Jumps, budget: int) -> _Jumps:
-    if not jumps.can_grow:
-        return jumps
-    ends = jumps.pairs.unpivot("direction", ["origin", "node"], "side", "via").groupBy("direction", "via")
-    degrees = ends.agg(*expressions("count_if(side = 'node') AS arriving", "count_if(side = 'origin') AS leaving"))
-    joined_rows = degrees.selectExpr("sum(double(arriving) * leaving)").first()[0] or 0
-    if joined_rows > budget:
-        return _Jumps(jumps.pairs, jumps.length, can_grow=False)
-    return _Jumps(materialize(_follow(jumps.pairs, jumps).distinct()), 2 * jumps.length)
-
-
-def _follow(pairs: DataFrame, jumps: _Jumps) -> DataFrame:
-    onward = jumps.pairs.withColumnRenamed("origin", "via")
-    return pairs.withColumnRenamed("node", "via").join(onward, ["direction", "via"]).drop("via")

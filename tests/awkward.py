@@ -203,7 +203,7 @@ class _Marketplace:
     def export_lines(self) -> list[tuple]:
         lines = []
         for table in ("raw_users", "raw_products", "raw_orders", "raw_order_items", "raw_transactions"):
-            for day, suffix, records in ((6, "b", 40), (7, "a é=%/#", 40), (7, "Z", 40), (8, "empty", 0)):
+            for day, suffix, records in ((6, "b", 40), (7, "a é=%/#" * 50, 40), (7, "Z", 40), (8, "empty", 0)):
                 texts = self.delivered_file(table, records)
                 name = f"_{table} {suffix}.csv"
                 lines += [(name, no, table, date(2026, 7, day), text) for no, text in enumerate(texts, start=1)]
