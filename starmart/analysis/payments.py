@@ -23,7 +23,7 @@ def busiest_hours(hourly: DataFrame, k: int = 6) -> DataFrame:
     hours = hourly.groupBy("hour_label", "daypart").agg(
         *expressions("sum(attempts) AS attempts", "sum(approvals) AS approvals")
     )
-    return top_ranked(hours, [F.desc("attempts"), "hour_label"], k, "peak_rank")
+    return top_ranked(hours, [-F.col("attempts"), "hour_label"], k, "peak_rank")
 
 
 def incident_comparison(payments: DataFrame, incident_day: date, min_attempts: int) -> DataFrame:

@@ -30,7 +30,7 @@ SETTLED_STATUSES = ("paid", "refunded")
 
 # What stands in for a value, key or date that is missing or cannot be resolved.
 UNKNOWN = "unknown"
-UNKNOWN_MERCHANT = "UNK"
+UNKNOWN_CODE = "UNK"
 UNKNOWN_KEY = -1
 UNKNOWN_HASH_KEY = "-1"
 UNKNOWN_DATE = date(1900, 1, 1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -58,6 +58,10 @@ def top_one_per_group(rows: DataFrame, keys: Sequence[str], order_by: Sequence[C
 
 
 def top_ranked(rows: DataFrame, order_by: Sequence[ColumnOrName], k: int, name: str) -> DataFrame:
-    """The first ``k`` rows with their rank as first column. Only those ``k`` rows are numbered."""
-    rank = F.row_number().over(Window.orderBy(*order_by))
-    return rows.orderBy(*order_by).limit(k).select(rank.alias(name), *rows.columns)
+    """The ``k`` rows that come first in ascending ``order_by``, with their rank as first column.
+
+    Each task keeps only its own best ``k``, and just the final ``k`` rows are gathered and numbered.
+    """
+    entry = F.struct(F.struct(*order_by).alias("place"), F.struct(*rows.columns).alias("row"))
+    best = rows.orderBy(*order_by).limit(k).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return best.select(F.posexplode("entries")).selectExpr(f"pos + 1 AS {name}", "col.row.*")

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.codes import OPEN_END, PAYMENT_METHODS, UNKNOWN, UNKNOWN_DATE, UNKNOWN_KEY, UNKNOWN_MERCHANT
+from starmart.codes import OPEN_END, PAYMENT_METHODS, UNKNOWN, UNKNOWN_CODE, UNKNOWN_DATE, UNKNOWN_KEY
 from starmart.functions.bands import TENURE_BUCKETS
 from starmart.functions.columns import expressions, or_else
 from starmart.functions.times import day_of, first_midnight_from
@@ -146,10 +146,15 @@ DATE = Dimension(
     unknown={
         "date_key": UNKNOWN_KEY,
         "full_date": UNKNOWN_DATE,
-        "year": UNKNOWN_DATE.year,
-        **dict.fromkeys(("quarter", "month", "day_of_month", "week_of_year"), 1),
-        **dict.fromkeys(("day_of_week", "is_weekend"), 0),
-        **dict.fromkeys(("month_name", "day_name"), UNKNOWN),
+        "year": 1900,
+        "quarter": 1,
+        "month": 1,
+        "month_name": UNKNOWN,
+        "day_of_month": 1,
+        "day_of_week": 0,
+        "day_name": UNKNOWN,
+        "week_of_year": 1,
+        "is_weekend": 0,
     },
     fixed_size=True,
 )
@@ -197,8 +202,12 @@ USER = Dimension(
     },
     members=_users,
     unknown={
-        **dict.fromkeys(("user_sk", "user_id"), UNKNOWN_KEY),
-        **dict.fromkeys(("country", "city", "acquisition_channel", "tenure_bucket"), UNKNOWN),
+        "user_sk": UNKNOWN_KEY,
+        "user_id": UNKNOWN_KEY,
+        "country": UNKNOWN,
+        "city": UNKNOWN,
+        "acquisition_channel": UNKNOWN,
+        "tenure_bucket": UNKNOWN,
         "is_guest": 0,
     },
 )
@@ -217,8 +226,11 @@ MERCHANT = Dimension(
     members=_merchants,
     unknown={
         "merchant_sk": UNKNOWN_KEY,
-        "merchant_id": UNKNOWN_MERCHANT,
-        **dict.fromkeys(("merchant_name", "category", "country", "tier"), UNKNOWN),
+        "merchant_id": UNKNOWN_CODE,
+        "merchant_name": UNKNOWN,
+        "category": UNKNOWN,
+        "country": UNKNOWN,
+        "tier": UNKNOWN,
         "commission_pct": 0,
         **_ALWAYS_IN_FORCE,
     },
@@ -238,10 +250,17 @@ PRODUCT = Dimension(
     },
     members=_products,
     unknown={
-        **dict.fromkeys(("product_sk", "product_id"), UNKNOWN_KEY),
-        **dict.fromkeys(("sku", "merchant_id"), UNKNOWN_MERCHANT),
-        **dict.fromkeys(("product_name", "category", "merchant_name", "price_tier", "status"), UNKNOWN),
-        **dict.fromkeys(("list_price", "unit_cost"), 0),
+        "product_sk": UNKNOWN_KEY,
+        "product_id": UNKNOWN_KEY,
+        "sku": UNKNOWN_CODE,
+        "product_name": UNKNOWN,
+        "category": UNKNOWN,
+        "merchant_id": UNKNOWN_CODE,
+        "merchant_name": UNKNOWN,
+        "list_price": 0,
+        "unit_cost": 0,
+        "price_tier": UNKNOWN,
+        "status": UNKNOWN,
         **_ALWAYS_IN_FORCE,
     },
 )

@@ -7,10 +7,11 @@ from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.codes import NULL_TEXT
+from starmart.functions.columns import quoted
+from starmart.operators.joins import key_set
 
 # Finds a table by name, such as ``LayeredStar.table`` or a dictionary's ``__getitem__``.
 Tables = Callable[[str], DataFrame]
@@ -21,19 +22,26 @@ WARN = "warn"
 
 @dataclass(frozen=True)
 class Check(ABC):
-    """A rule about ``column`` of ``table``. Only a failure at ``ERROR`` severity blocks a run."""
+    """A rule about one ``column`` of a ``table``, or several joined by commas.
+
+    Only a failure at ``ERROR`` severity blocks a run.
+    """
 
     table: str
     column: str
     severity: str = field(default=ERROR, kw_only=True)
 
-    kind: ClassVar[str]
+    kind: ClassVar[str] = "generic"
     check_type: ClassVar[str]
 
     @property
     def name(self) -> str:
         return ".".join(part for part in (self.table, self.column, self.check_type) if part)
 
+    @property
+    def columns(self) -> list[str]:
+        return self.column.split(",")
+
     def as_warning(self) -> Check:
         return replace(self, severity=WARN)
 
@@ -42,116 +50,79 @@ class Check(ABC):
         """One row for each thing that breaks the rule."""
 
 
-class GenericCheck(Check):
-    """A check that can be decided by counting values, which lets many of them share one scan.
-
-    ``suspect`` gives the text that a row adds to the count, or null to add nothing. ``failures``
-    is SQL for the number of violations behind a text that ``n_records`` rows hold.
-    """
-
-    kind = "generic"
-    failures: ClassVar[str]
-
-    def suspect(self) -> Column:
-        return F.expr(f"string(`{self.column}`)")
-
+class RowCheck(Check):
+    """Fails once for each row that meets a condition. All of a table's row checks can share one scan."""
 
-class _RowCheck(GenericCheck):
-    failures = "n_records"
-    broken_when: ClassVar[str]
+    condition: ClassVar[str]
 
-    def suspect(self) -> Column:
-        return F.expr(f"if({self._broken}, coalesce(string(`{self.column}`), '{NULL_TEXT}'), NULL)")
+    @property
+    def broken_when(self) -> str:
+        return self.condition.format(value=quoted(self.column))
 
     def violations(self, tables: Tables) -> DataFrame:
-        return tables(self.table).where(self._broken)
+        return tables(self.table).where(self.broken_when)
 
-    @property
-    def _broken(self) -> str:
-        return self.broken_when.format(value=f"`{self.column}`")
 
+class NotNull(RowCheck):
+    check_type = "not_null"
+    condition = "{value} IS NULL"
 
-class NotNull(_RowCheck):
-    """Fails once for each row with a null."""
 
-    check_type = "not_null"
-    broken_when = "{value} IS NULL"
+class PositiveValue(RowCheck):
+    check_type = "positive_value"
+    condition = "{value} IS NULL OR {value} <= 0"
 
 
-class PositiveValue(_RowCheck):
-    """Fails once for each row whose value is null, zero or negative."""
+class ValueCheck(Check):
+    """Fails once for each offending value, however many rows (``n_records``) hold it."""
 
-    check_type = "positive_value"
-    broken_when = "{value} IS NULL OR {value} <= 0"
+    def _records_per_value(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.columns).agg(F.expr("count(*) AS n_records"))
 
 
-class Unique(GenericCheck):
-    """Fails once for each non-null value that several rows hold."""
+class Unique(ValueCheck):
+    """No non-null value may repeat."""
 
     check_type = "unique"
-    failures = "if(n_records > 1, 1, 0)"
 
     def violations(self, tables: Tables) -> DataFrame:
-        return _records_per(tables(self.table).dropna(subset=self.column), self.column).where("n_records > 1")
+        return self._records_per_value(tables(self.table).where(F.isnotnull(self.column))).where("n_records > 1")
 
 
-class UniqueCombination(GenericCheck):
-    """Fails once for each combination of the comma-separated columns that repeats. Nulls match."""
+class UniqueCombination(ValueCheck):
+    """No combination of the columns may repeat. Here nulls match each other."""
 
     check_type = "unique_combination"
-    failures = Unique.failures
-
-    def suspect(self) -> Column:
-        # Escaping keeps ("a|b", "c") apart from ("a", "b|c"), and null apart from any text.
-        parts = (
-            f"coalesce(replace(replace(string(`{name}`), '%', '%25'), '|', '%7C'), '%null')"
-            for name in self.column.split(",")
-        )
-        return F.expr(f"concat_ws('|', {', '.join(parts)})")
 
     def violations(self, tables: Tables) -> DataFrame:
-        return _records_per(tables(self.table), *self.column.split(",")).where("n_records > 1")
+        return self._records_per_value(tables(self.table)).where("n_records > 1")
 
 
 @dataclass(frozen=True)
-class AcceptedValues(GenericCheck):
-    """Fails once for each non-null value that is not listed."""
+class AcceptedValues(ValueCheck):
+    """Every non-null value must be listed."""
 
     values: tuple[object, ...]
 
     check_type = "accepted_values"
-    failures = "1"
-
-    def suspect(self) -> Column:
-        return F.when(self._unlisted(), super().suspect())
 
     def violations(self, tables: Tables) -> DataFrame:
-        return _records_per(tables(self.table).where(self._unlisted()), self.column)
-
-    def _unlisted(self) -> Column:
-        return ~F.col(self.column).isin(*self.values)
+        return self._records_per_value(tables(self.table).where(~F.col(self.column).isin(*self.values)))
 
 
 @dataclass(frozen=True)
-class Relationship(GenericCheck):
-    """Fails once for each row whose non-null value the parent lacks.
-
-    The parent's column must have the same type, and has the same name unless one is given.
-    """
+class Relationship(Check):
+    """Fails once for each row whose non-null value the parent lacks, by default in the column of the same name."""
 
     parent: str
     parent_column: str | None = None
 
     check_type = "relationships"
-    failures = "if(in_parent, 0, n_records)"
-
-    @property
-    def parent_key(self) -> str:
-        return self.parent_column or self.column
 
     def violations(self, tables: Tables) -> DataFrame:
-        keys = tables(self.parent).select(F.col(self.parent_key).alias(self.column))
-        return tables(self.table).dropna(subset=self.column).join(keys, self.column, "left_anti")
+        keys = tables(self.parent).select(self.parent_column or self.column).toDF(self.column)
+        children = tables(self.table).where(F.isnotnull(self.column))
+        return children.join(key_set(keys, self.column), self.column, "left_anti")
 
 
 @dataclass(frozen=True)
@@ -174,7 +145,3 @@ class Assertion(Check):
 def identifies(table: str, *columns: str) -> list[Check]:
     """The pair of checks that make each of ``columns`` a key on its own."""
     return [kind(table, column) for column in columns for kind in (Unique, NotNull)]
-
-
-def _records_per(rows: DataFrame, *columns: str) -> DataFrame:
-    return rows.groupBy(*columns).agg(F.count("*").alias("n_records"))

@@ -20,7 +20,7 @@ from starmart.plans.staging import Staging
 from starmart.quality import assertions, audits, suite
 from starmart.quality.checks import Relationship
 from starmart.quality.constraints import CONSTRAINTS, PARENT_TABLES
-from starmart.quality.runner import check_report, failing_values
+from starmart.quality.runner import check_report, computed_once, failing_values
 from starmart.settings import DEFAULTS, Settings
 from starmart.sources.reader import Sources
 from starmart.sources.schemas import RAW_TABLES
@@ -44,12 +44,12 @@ _APPENDED_TABLES = ("raw_carts", "raw_cart_items", "raw_orders", "raw_order_item
 
 def check_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the 19 key and reference checks on the landed tables."""
-    return check_report(Sources(spark, source_dir).read, suite.SOURCE_CHECKS)
+    return check_report(spark, Sources(spark, source_dir).read, suite.SOURCE_CHECKS)
 
 
 def check_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the 25 key, code and range checks on the staging views."""
-    return check_report(Staging(spark, source_dir).table, suite.STAGING_CHECKS)
+    return check_report(spark, Staging(spark, source_dir).table, suite.STAGING_CHECKS)
 
 
 def list_check_failures(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -61,14 +61,15 @@ def check_dimensions(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Run the 25 checks on the six layered dimensions."""
-    return check_report(LayeredStar(spark, source_dir, warehouse_dir, settings).table, suite.DIMENSION_CHECKS)
+    return check_report(spark, LayeredStar(spark, source_dir, warehouse_dir, settings).table, suite.DIMENSION_CHECKS)
 
 
 def check_facts_and_marts(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Run the 26 grain, null and reference checks on the layered facts and marts."""
-    return check_report(LayeredStar(spark, source_dir, warehouse_dir, settings).table, suite.FACT_AND_MART_CHECKS)
+    tables, checks = LayeredStar(spark, source_dir, warehouse_dir, settings).table, suite.FACT_AND_MART_CHECKS
+    return check_report(spark, tables if warehouse_dir else computed_once(spark, tables, checks), checks)
 
 
 def check_source_reconciliation(

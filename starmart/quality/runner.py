@@ -1,8 +1,7 @@
 """Running many checks at once.
 
-Generic checks are not run one query each. Every table is scanned once and turned into
-``(check, value)`` pairs, and a single aggregate counts them all. Parent keys go into the same
-aggregate, so references need no join, and a hot key is reduced before the shuffle.
+The generic checks of one table form one query, in which all row checks share a scan and every
+other check reads just its own columns. The queries of different tables run side by side.
 """
 
 from __future__ import annotations
@@ -16,10 +15,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.columns import expressions
-from starmart.operators.frames import constant_rows, union_all
-from starmart.quality.checks import ERROR, Check, GenericCheck, Relationship, Tables
-from starmart.session import concurrently
+from starmart.functions.keys import key_text
+from starmart.operators.frames import constant_rows, labelled, union_all
+from starmart.quality.checks import ERROR, Assertion, Check, RowCheck, Tables, ValueCheck
+from starmart.session import concurrently, materialize
 from starmart.sources.reader import MissingColumnError
 from starmart.sources.store import MissingTableError
 
@@ -51,9 +50,9 @@ def blocking(results: Iterable[CheckResult]) -> list[CheckResult]:
 
 def run_checks(spark: SparkSession, tables: Tables, checks: Sequence[Check]) -> list[CheckResult]:
     """Run all checks now. One that cannot run is reported as such and does not hide the others."""
-    generic = [check for check in checks if isinstance(check, GenericCheck)]
-    groups = [generic, *([check] for check in checks if not isinstance(check, GenericCheck))]
-    outcomes = concurrently(spark, lambda group: _run_isolating_errors(tables, group), filter(None, groups))
+    generic = _by_table(check for check in checks if not isinstance(check, Assertion))
+    groups = [*([check] for check in checks if isinstance(check, Assertion)), *generic.values()]
+    outcomes = concurrently(spark, lambda group: _run_isolating_errors(tables, group), groups)
     results = {result.check: result for outcome in outcomes for result in outcome}
     return [results[check] for check in checks]
 
@@ -67,65 +66,65 @@ def results_frame(spark: SparkSession, results: Iterable[CheckResult]) -> DataFr
     return constant_rows(spark, rows, f"{_LABEL_SCHEMA}, failing_rows bigint, status string, error string")
 
 
-def check_report(tables: Tables, checks: Sequence[GenericCheck]) -> DataFrame:
-    """``failing_rows`` and ``status`` of each generic check, as one lazy plan."""
-    counts = _failure_counts(tables, checks)
-    report = _labels(counts.sparkSession, checks).join(counts, "check_no", "left").fillna(0, "failing_rows")
-    return report.selectExpr(*CHECK_COLUMNS, "failing_rows", "if(failing_rows = 0, 'pass', 'fail') AS status")
+def check_report(spark: SparkSession, tables: Tables, checks: Sequence[Check]) -> DataFrame:
+    """Run the checks now, and give ``failing_rows`` and ``status`` for each."""
+    return results_frame(spark, run_checks(spark, tables, checks)).select(*CHECK_COLUMNS, "failing_rows", "status")
 
 
-def failing_values(tables: Tables, checks: Sequence[GenericCheck]) -> DataFrame:
+def failing_values(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """Each ``failing_value`` of each generic check as text, with the ``n_records`` that hold it."""
-    failures = _failures(tables, checks)
-    labels = F.broadcast(_labels(failures.sparkSession, checks))
-    return failures.join(labels, "check_no").selectExpr(*CHECK_COLUMNS, "value AS failing_value", "n_records")
+
+    def listed(check: Check) -> DataFrame:
+        records = F.expr("n_records" if isinstance(check, ValueCheck) else "1 AS n_records")
+        values = check.violations(tables).select(key_text(*check.columns).alias("failing_value"), records)
+        return labelled(values, table_name=check.table, column_name=check.column, check_type=check.check_type)
+
+    failures = union_all(map(listed, checks))
+    return failures.groupBy(*CHECK_COLUMNS, "failing_value").agg(F.expr("sum(n_records) AS n_records"))
+
+
+def computed_once(spark: SparkSession, tables: Tables, checks: Sequence[Check]) -> Tables:
+    """Checkpoint the checked columns of tables that are not stored, so that each check need not derive them."""
+    by_table = _by_table(checks)
+
+    def checked_columns(name: str) -> DataFrame:
+        return materialize(tables(name).select(*{column for check in by_table[name] for column in check.columns}))
+
+    computed = dict(zip(by_table, concurrently(spark, checked_columns, by_table)))
+    return lambda name: computed[name] if name in computed else tables(name)
 
 
 def _run_isolating_errors(tables: Tables, checks: Sequence[Check]) -> list[CheckResult]:
-    """Run the checks together; if that breaks, halve the group until the broken ones stand alone."""
+    """Run one table's checks together; if that breaks, run them one by one to find the cause."""
     try:
-        if isinstance(checks[0], GenericCheck):
-            counts = dict(_failure_counts(tables, checks).collect())
-            return [CheckResult(check, counts.get(no, 0)) for no, check in enumerate(checks, start=1)]
-        return [CheckResult(check, check.violations(tables).count()) for check in checks]
+        counts = dict(_violation_counts(tables, checks).collect())
+        return [CheckResult(check, counts.get(no, 0)) for no, check in enumerate(checks)]
     except _CANNOT_RUN as error:
         if len(checks) == 1:
             return [CheckResult(checks[0], None, str(error).strip().partition("\n")[0])]
-    middle = len(checks) // 2
-    return [result for half in (checks[:middle], checks[middle:]) for result in _run_isolating_errors(tables, half)]
-
-
-def _failure_counts(tables: Tables, checks: Sequence[GenericCheck]) -> DataFrame:
-    return _failures(tables, checks).groupBy("check_no").agg(F.expr("sum(failing_rows) AS failing_rows"))
-
-
-def _failures(tables: Tables, checks: Sequence[GenericCheck]) -> DataFrame:
-    counted = (
-        _suspects(tables, checks)
-        .groupBy(F.expr("abs(slot) AS check_no"), "value")
-        .agg(*expressions("count_if(slot > 0) AS n_records", "bool_or(slot < 0) AS in_parent"))
-    )
-    by_rule = defaultdict(list)
-    for no, check in enumerate(checks, start=1):
-        by_rule[check.failures].append(str(no))
-    cases = " ".join(f"WHEN check_no IN ({', '.join(numbers)}) THEN {rule}" for rule, numbers in by_rule.items())
-    return counted.selectExpr("*", f"bigint(CASE {cases} END) AS failing_rows").where("failing_rows > 0")
-
-
-def _suspects(tables: Tables, checks: Sequence[GenericCheck]) -> DataFrame:
-    """``(slot, value)`` pairs. The slot is the check's number, negated for the keys of its parent."""
-    slots = defaultdict(list)
-    for no, check in enumerate(checks, start=1):
-        slots[check.table].append(check.suspect().alias(str(no)))
-        if isinstance(check, Relationship):
-            slots[check.parent].append(F.expr(f"string(`{check.parent_key}`) AS `-{no}`"))
-    pairs = (tables(name).select(*columns).unpivot([], None, "slot", "value") for name, columns in slots.items())
-    return union_all(pairs).where("value IS NOT NULL").selectExpr("int(slot) AS slot", "value")
-
-
-def _labels(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
-    rows = ({"check_no": no, **_label(check)} for no, check in enumerate(checks, start=1))
-    return constant_rows(spark, rows, f"check_no int, {_LABEL_SCHEMA}")
+    return [result for check in checks for result in _run_isolating_errors(tables, [check])]
+
+
+def _violation_counts(tables: Tables, checks: Sequence[Check]) -> DataFrame:
+    """The number of violations for each position in ``checks`` that has any."""
+    conditions = {no: check.broken_when for no, check in enumerate(checks) if isinstance(check, RowCheck)}
+    parts = [
+        check.violations(tables).selectExpr(f"{no} AS check_no")
+        for no, check in enumerate(checks)
+        if no not in conditions
+    ]
+    if conditions:
+        broken = ", ".join(f"if({condition}, {no}, NULL)" for no, condition in conditions.items())
+        rows = tables(checks[0].table).where(" OR ".join(conditions.values()))
+        parts.append(rows.selectExpr(f"explode(array({broken})) AS check_no").dropna())
+    return union_all(parts).groupBy("check_no").count()
+
+
+def _by_table(checks: Iterable[Check]) -> dict[str, list[Check]]:
+    groups = defaultdict(list)
+    for check in checks:
+        groups[check.table].append(check)
+    return groups
 
 
 def _label(check: Check) -> dict[str, str]:

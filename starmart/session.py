@@ -23,8 +23,11 @@ _SKEW_OPTIONS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 _STARTUP_OPTIONS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Above 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Joins whose partitions turn out this small use a hash table and skip the sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording a Python call site for every column expression dominates plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One build generates more classes than the default cache of 100 holds.

@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.codes import UNKNOWN, UNKNOWN_MERCHANT
+from starmart.codes import UNKNOWN, UNKNOWN_CODE
 from starmart.functions.columns import expressions, or_else
 from starmart.functions.money import money_product, money_sum_sql
 from starmart.functions.times import day_of
@@ -158,7 +158,7 @@ def merchant_revenue(orders: DataFrame, merchants: DataFrame, recent_start: date
             new.join(named_by(settled, new, "order_id"), "order_id")
             .join(rates, "merchant_id", "left")
             .select(
-                or_else("known_merchant_id", UNKNOWN_MERCHANT).alias("merchant_id"),
+                or_else("known_merchant_id", UNKNOWN_CODE).alias("merchant_id"),
                 *expressions("1 AS line_count", "units", "net_revenue", "ordered_at AS last_sale_at"),
                 money_product("net_revenue", or_else("commission_pct", 0)).alias("commission"),
                 F.when(is_recent, F.col("net_revenue")).otherwise(0).alias("recent_revenue"),

@@ -75,6 +75,7 @@ def test_semicolons_in_quotes_and_comments_end_no_statement(spark):
         (["metrics", "profit"], "unknown metric"),
         (["sql", "SELECT * FROM fct_returns"], "fct_returns"),
         (["run", "check_sources", "--follow"], "takes no feed"),
+        (["run", "stream_land_payments", "--follow"], "plain folder of Parquet files"),
         (["run", "merchant_drop", "--set", "colour=red"], "no setting colour"),
     ],
 )

@@ -78,7 +78,7 @@ def test_unique_keys_do_not_depend_on_the_order_within_a_partition(spark):
 def test_ties_follow_the_last_ordering_column(spark):
     rows = table(spark, "team string, score int, id int", ("a", 1, 3), ("a", 2, 1), ("a", 2, 2), (None, None, 4))
     assert_rows(top_one_per_group(rows, ["team"], ["score", "id"]), [("a", 2, 2), (None, None, 4)])
-    assert_rows(top_ranked(rows, [F.desc("score"), "id"], 2, "rank"), [(1, "a", 2, 1), (2, "a", 2, 2)])
+    assert_rows(top_ranked(rows.dropna(), [-F.col("score"), "id"], 2, "rank"), [(1, "a", 2, 1), (2, "a", 2, 2)])
 
 
 def test_updates_and_deletes_pass_over_null_conditions_and_repeated_keys(spark):

@@ -4,19 +4,25 @@ import re
 
 import pytest
 
+from starmart.builds import layered
 from starmart.catalog import JOBS, accepts
 from starmart.metrics.query import evaluate
 from starmart.operators import joins
 from starmart.plans.conformed.star import ConformedStar
 from starmart.plans.layered.star import LayeredStar
+from starmart.quality.suite import ALL_CHECKS
 from starmart.session import configured, enable_skew_splitting
+from starmart.settings import Settings
 
-# The jobs that return a lazy plan over the sources, and not a table that they have just stored.
 _REPORT_PACKAGES = ("analysis", "metrics", "quality")
+_RUN_AT_ONCE = ("check_sources", "check_staging", "check_dimensions", "check_facts", "mart_refunds", "lineage")
+
+# The jobs that return a lazy plan over the sources, and not something that they have already computed.
 LAZY_JOBS = [
     name
     for name, job in JOBS.items()
-    if job.__module__.split(".")[1] in _REPORT_PACKAGES or not (accepts(job, "warehouse_dir") or "lineage" in name)
+    if (job.__module__.split(".")[1] in _REPORT_PACKAGES or not accepts(job, "warehouse_dir"))
+    and not name.startswith(_RUN_AT_ONCE)
 ]
 
 # What a cluster sees: no table is small enough to broadcast, and a hot partition is large.
@@ -46,12 +52,14 @@ def plan_of(capsys):
 
 
 def assert_scalable(plan):
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|Python|collect_list|collect_set", plan)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|Python", plan)
     lines = plan.splitlines()
     for number, line in enumerate(lines):
         if "BroadcastExchange" in line:
             first_leaf = next(below for below in lines[number:] if re.search(r"Scan |Range \(", below))
             assert "Range (" in first_leaf, "only generated tables of fixed size may be broadcast"
+        if "partial_collect_" in line:
+            assert "TakeOrderedAndProject" in lines[number + 1], "only a top-k result may be gathered"
         if "Exchange SinglePartition" in line:
             assert "Aggregate(key" in lines[number + 1], "only partial totals may meet in one task"
 
@@ -68,6 +76,12 @@ def test_table_plans_scale(spark, small_dir, plan_of, kind):
         assert_scalable(plan_of(star.define(name)))
 
 
+def test_check_plans_scale(spark, small_dir, plan_of):
+    tables = LayeredStar(spark, small_dir).table
+    for check in ALL_CHECKS:
+        assert_scalable(plan_of(check.violations(tables)))
+
+
 def test_a_question_reads_only_its_columns_and_pushes_its_filter(spark, small_dir, plan_of):
     plan = plan_of(JOBS["revenue_summary"](spark, small_dir))
     assert "ReadSchema: struct<order_id:bigint,status:string>" in plan
@@ -82,10 +96,19 @@ def test_unneeded_facts_and_dimensions_are_not_joined(spark, small_dir, plan_of)
     assert "raw_transactions" not in plan_of(JOBS["sales_decomposition"](spark, small_dir))
 
 
+def test_a_date_filter_prunes_a_fact_that_is_stored_by_day(spark, tidy_dir, warehouse_dir, plan_of):
+    star = LayeredStar(spark, tidy_dir, warehouse_dir, Settings(partition_above_bytes=0))
+    layered.build(star, layered.select_tables(["fct_transactions"], upstream=True))
+    one_day = star.payments().where("activity_date = '2026-06-02'")
+    assert len(one_day.collect()) == 1
+    assert re.search(r"PartitionFilters: \[[^]]*dynamicpruningexpression\(date_key", plan_of(one_day))
+
+
 HOT_JOINS = {
     "lookup": lambda hot, keys: joins.lookup_key(hot, keys, "key", "name"),
     "join once": lambda hot, keys: joins.join_once(hot, keys, "key", ["detail"]),
     "many matches": lambda hot, keys: joins.left_join_many(keys.groupBy("key").count(), hot, "key"),
+    "rows of a batch": lambda hot, keys: hot.join(joins.named_by(keys, hot, "key"), "key"),
     "key set": lambda hot, keys: joins.flag_members(hot, joins.key_set(keys, "key"), "key", "is_known"),
 }
 

@@ -71,7 +71,7 @@ def test_a_fault_trips_its_checks_and_no_others(spark, sound_star, damaged, dama
     assert not any(result.error for result in failures)
 
 
-def test_the_shared_scan_counts_what_each_check_lists(spark, awkward_dir):
+def test_the_runner_counts_what_each_check_lists(spark, awkward_dir):
     tables = Staging(spark, awkward_dir).table
     failures = blocking(run_checks(spark, tables, suite.STAGING_CHECKS))
     assert len({result.check.check_type for result in failures}) == 6
@@ -87,8 +87,8 @@ def test_listed_failures_add_up_to_the_reports(spark, awkward_dir):
     assert listed == Counter({row[:3]: row[3] for report in reports for row in report})
 
 
-def test_combinations_are_not_confused_by_separators_and_nulls_match(spark):
-    pairs = [("a|b", "c"), ("a", "b|c"), ("a%7Cb", "c"), ("%null", "x"), (None, "x"), (None, None), (None, None)]
+def test_nulls_match_in_combinations_but_pass_uniqueness_and_references(spark):
+    pairs = [("a|b", "c"), ("a", "b|c"), ("a|b ", "c"), ("_null_", "x"), (None, "x"), (None, None), (None, None)]
     tables = {"t": table(spark, "a string, b string", *pairs)}.__getitem__
     checks = [UniqueCombination("t", "a,b"), Unique("t", "a"), Relationship("t", "b", "t", parent_column="a")]
     assert [result.failing_rows for result in run_checks(spark, tables, checks)] == [1, 0, 5]

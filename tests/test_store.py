@@ -13,7 +13,7 @@ from starmart.session import shared_folder
 from starmart.sources import store
 from starmart.sources.reader import MissingColumnError, Sources
 from starmart.sources.store import MissingTableError
-from starmart.sources.warehouse import Warehouse
+from starmart.sources.warehouse import Draft, Warehouse
 from tests.support import arrow_table, assert_rows, table
 
 SCHEMA = "id int, day string, amount int"
@@ -88,6 +88,20 @@ def test_upserts_give_one_row_per_key_before_and_after_compaction(spark, stored,
     assert_rows(stored.read(), expected)
 
 
+def test_a_draft_reads_its_own_tables_before_anyone_else_does(spark, warehouse_dir):
+    zone = Warehouse(spark, warehouse_dir).zone("zone")
+    zone.store("a", table(spark, "id int", (1,)))
+    draft = Draft(zone)
+    draft.stage("a", draft.read("a").selectExpr("id + 1 AS id"))
+    draft.stage("b", draft.read("a"))
+    assert_rows(zone.read("a"), [(1,)])
+
+    draft.discard("a")
+    draft.publish()
+    assert_rows(draft.read("a"), [(1,)])
+    assert_rows(zone.read("b"), [(2,)])
+
+
 def test_an_empty_partitioned_table_keeps_its_columns(spark, stored):
     stored.replace(table(spark, SCHEMA), "day")
     assert stored.read().columns == ["id", "day", "amount"] and stored.read().isEmpty()
