@@ -266,8 +266,10 @@ def _partition_of(folder: str) -> str:
 
 
 def _in_shape(rows: DataFrame, stored: Version) -> DataFrame:
-    """``rows`` with the stored column order and types. Other column names are an error."""
+    """``rows`` with the stored column order and types. Other columns, or types that don't fit, are an error."""
     schema = StructType.fromJson(stored.schema)
-    if set(rows.columns) != set(schema.names):
-        raise ValueError(f"the table has columns {schema.names}, not {rows.columns}")
-    return rows.to(schema)
+    if rows.schema.simpleString() != schema.simpleString() and set(rows.columns) == set(schema.names):
+        rows = constant_rows(rows.sparkSession, [], schema).unionByName(rows)
+    if rows.schema.simpleString() != schema.simpleString():
+        raise ValueError(f"the table's columns {schema.simpleString()} cannot hold {rows.schema.simpleString()}")
+    return rows

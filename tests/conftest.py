@@ -17,8 +17,9 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Tests run many short jobs, which the optimising compiler and large memory pages only slow down.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # The tests run thousands of tiny stages.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.ui.explainMode": "simple",
             "spark.buffer.pageSize": "1m",
             "spark.shuffle.sort.bypassMergeThreshold": "1",
             "spark.sql.shuffle.partitions": "8",

@@ -60,11 +60,12 @@ def test_the_slower_of_two_writers_is_refused(spark, stored):
 def test_append_binds_by_name_and_leaves_stored_files(spark, stored):
     stored.append(table(spark, SCHEMA, (1, "a", 1)), mark=1)
     files = set(stored.read().inputFiles())
-    stored.append(table(spark, "amount int, day string, id int", (5, "a", 1)))
+    stored.append(table(spark, "amount smallint, day string, id int", (5, "a", 1)))
     assert_rows(stored.read(), [(1, "a", 1), (1, "a", 5)])
     assert files < set(stored.read().inputFiles()) and stored.mark() == 1
-    with pytest.raises(ValueError, match="columns"):
-        stored.append(table(spark, "id int", (1,)))
+    for misfit in ("id int", "id int, day string, amount decimal(9,2)"):
+        with pytest.raises(ValueError, match="cannot hold"):
+            stored.append(table(spark, misfit))
 
 
 def test_corrections_rewrite_only_the_partitions_they_hit(spark, stored):
