@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,15 +41,12 @@ def classify_rows(rows: DataFrame, rules: Constraints, accepted: Tables) -> Data
     for name in rules.foreign_keys:
         marked = flag_members(marked, accepted(PARENT_TABLES[name]), name, f"{name}_is_known")
 
-    def any_of(template: str, names: tuple[str, ...]) -> Column:
-        return F.expr(" OR ".join(["false", *(template.format(name) for name in names)]))
-
-    required = tuple(name for name in rows.columns if name not in rules.nullable)
+    required = [name for name in rows.columns if name not in rules.nullable]
     verdict = (
-        F.when(any_of("{0} IS NULL", required), "not_null")
-        .when(~rules.values_allowed(), "check")
-        .when(any_of("{0}_is_shared", rules.unique), "unique")
-        .when(any_of("({0} IS NOT NULL AND NOT {0}_is_known)", rules.foreign_keys), "reference")
+        F.when(_any_of("{0} IS NULL", required), "not_null")
+        .when(_any_of("NOT ({0})", rules.value_rules.values()), "check")
+        .when(_any_of("{0}_is_shared", rules.unique), "unique")
+        .when(_any_of("({0} IS NOT NULL AND NOT {0}_is_known)", rules.foreign_keys), "reference")
         .otherwise(ACCEPTED)
     )
     outcomes = "stack(2, verdict, 1L, 'repeat', copies - 1) AS (outcome, row_count)"
@@ -85,3 +84,7 @@ def outcome_counts(warehouse: Warehouse) -> DataFrame:
         rejected = warehouse.zone("quarantine").read(name).select("outcome", "row_count")
         parts.append(labelled(kept.unionByName(rejected), table_name=name))
     return union_all(parts).groupBy("table_name", "outcome").agg(F.sum("row_count").alias("row_count"))
+
+
+def _any_of(template: str, parts: Iterable[str]) -> Column:
+    return F.expr(" OR ".join(["false", *(template.format(part) for part in parts)]))

@@ -1,10 +1,10 @@
 """Jobs over the lineage graph, in which an edge leads from a model's parent to the model."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.operators import graph
-from starmart.operators.joins import drill_across
+from starmart.operators.frames import union_all
+from starmart.operators.joins import drill_across, key_set
 from starmart.sources.reader import Sources
 
 
@@ -38,10 +38,34 @@ def lineage_rebuild_set(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def lineage_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Models that cannot be built or need not be: on a cycle, reading a missing parent, or read by nothing.
+
+    A mart or snapshot is meant to be a leaf, so only the layers below them can be ``unused``.
+    """
+    nodes = Sources(spark, source_dir).read("lineage_nodes")
+    declared = _declared_edges(nodes)
+    dangling = declared.join(_ids(nodes), "src", "left_anti").distinct()
+    unused = _ids(nodes.where("layer NOT IN ('marts', 'snapshot')")).join(key_set(declared, "src"), "src", "left_anti")
+    findings = [
+        graph.nodes_on_cycles(_edges(nodes)).selectExpr("node AS node_id", "'cycle' AS problem"),
+        unused.selectExpr("src AS node_id", "'unused' AS problem"),
+        dangling.selectExpr("dst AS node_id", "'missing_parent' AS problem", "src AS parent_id"),
+    ]
+    return union_all(findings, fill_missing=True)
+
+
+def _declared_edges(nodes: DataFrame) -> DataFrame:
+    return nodes.selectExpr("explode(parents) AS src", "node_id AS dst").dropna()
+
+
 def _edges(nodes: DataFrame) -> DataFrame:
-    """Parents that are null or name no node are ignored."""
-    declared = nodes.select(F.explode("parents").alias("src"), F.col("node_id").alias("dst"))
-    return declared.join(nodes.selectExpr("node_id AS src"), "src", "left_semi")
+    """Parents that name no node are ignored."""
+    return _declared_edges(nodes).join(_ids(nodes), "src", "left_semi")
+
+
+def _ids(nodes: DataFrame) -> DataFrame:
+    return nodes.selectExpr("node_id AS src")
 
 
 def _modified(nodes: DataFrame) -> DataFrame:

@@ -91,17 +91,9 @@ def reachable_from_any(edges: DataFrame, seeds: DataFrame, direction: str) -> Da
 def reach_counts(edges: DataFrame) -> DataFrame:
     """The exact ``upstream_count`` and ``downstream_count`` of each ``node`` that has an edge.
 
-    Connected pairs are never listed. Nodes are numbered in id order, and a node's ancestors are
-    kept as one bit mask per block of 64 numbers; related ids tend to share a block. Adding the
-    masks up by node gives one count, and adding them up by bit gives the other.
+    Adding the ancestor masks up by node gives one count, and adding them up by bit gives the other.
     """
-    steps = _steps(edges, [DOWNSTREAM])
-    nodes = sequence_key(steps.selectExpr("explode(array(origin, node)) AS node").distinct(), ["node"], "number")
-    parents = steps.join(nodes.withColumnRenamed("node", "origin"), "origin").selectExpr(
-        "direction", f"number DIV {_MASK_BITS} AS origin", "node", f"shiftleft(1L, int(number % {_MASK_BITS})) AS mask"
-    )
-    ancestors = _spread(parents, steps, _MEMBERSHIP)
-
+    nodes, ancestors = _ancestor_masks(edges)
     upstream = ancestors.groupBy("node").agg(F.expr("sum(bit_count(mask)) AS upstream_count"))
     downstream = (
         ancestors.groupBy("origin", "mask")
@@ -114,6 +106,27 @@ def reach_counts(edges: DataFrame) -> DataFrame:
     return drill_across(drill_across(nodes, [upstream], ["node"]), [downstream], ["number"]).drop("number")
 
 
+def nodes_on_cycles(edges: DataFrame) -> DataFrame:
+    """Every ``node`` that is among its own ancestors."""
+    nodes, ancestors = _ancestor_masks(edges)
+    own_bits = nodes.selectExpr("node", f"number DIV {_MASK_BITS} AS origin", f"int(number % {_MASK_BITS}) AS bit")
+    return own_bits.join(ancestors, ["node", "origin"]).where("bit_get(mask, bit) = 1").select("node")
+
+
+def _ancestor_masks(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``node`` with a ``number``, and its ancestors without listing the connected pairs.
+
+    Ancestors are kept as one bit ``mask`` per block (``origin``) of 64 numbers. Nodes are numbered
+    in id order, because related ids tend to sort together and then share a block.
+    """
+    steps = _steps(edges, [DOWNSTREAM])
+    nodes = sequence_key(steps.selectExpr("explode(array(origin, node)) AS node").distinct(), ["node"], "number")
+    parents = steps.join(nodes.withColumnRenamed("node", "origin"), "origin").selectExpr(
+        "direction", f"number DIV {_MASK_BITS} AS origin", "node", f"shiftleft(1L, int(number % {_MASK_BITS})) AS mask"
+    )
+    return nodes, _spread(parents, steps, _MEMBERSHIP)
+
+
 def _steps(edges: DataFrame, directions: Sequence[str]) -> DataFrame:
     oriented = (edges.select(F.lit(way), *_ORIENTATIONS[way]).toDF("direction", "origin", "node") for way in directions)
     return materialize(union_all(oriented).distinct())

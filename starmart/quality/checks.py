@@ -53,11 +53,10 @@ class Check(ABC):
 class RowCheck(Check):
     """Fails once for each row that meets a condition. All of a table's row checks can share one scan."""
 
-    condition: ClassVar[str]
-
     @property
+    @abstractmethod
     def broken_when(self) -> str:
-        return self.condition.format(value=quoted(self.column))
+        """The condition, as SQL."""
 
     def violations(self, tables: Tables) -> DataFrame:
         return tables(self.table).where(self.broken_when)
@@ -65,12 +64,31 @@ class RowCheck(Check):
 
 class NotNull(RowCheck):
     check_type = "not_null"
-    condition = "{value} IS NULL"
+
+    @property
+    def broken_when(self) -> str:
+        return f"{quoted(self.column)} IS NULL"
 
 
 class PositiveValue(RowCheck):
     check_type = "positive_value"
-    condition = "{value} IS NULL OR {value} <= 0"
+
+    @property
+    def broken_when(self) -> str:
+        return f"{quoted(self.column)} IS NULL OR {quoted(self.column)} <= 0"
+
+
+@dataclass(frozen=True)
+class Satisfies(RowCheck):
+    """A SQL ``rule`` that must hold. As in a CHECK constraint, a null result passes."""
+
+    rule: str
+
+    check_type = "check"
+
+    @property
+    def broken_when(self) -> str:
+        return f"NOT ({self.rule})"
 
 
 class ValueCheck(Check):

@@ -4,14 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import reduce
-from operator import and_
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from starmart.codes import CART_STATUSES, MERCHANT_TIERS, TRANSACTION_STATUSES
-from starmart.functions.columns import expressions
 
 # The table that each id refers to wherever it appears as a foreign key.
 PARENT_TABLES = {
@@ -31,8 +25,8 @@ class Constraints:
         nullable: The only columns that may be null.
         positive: Measures that must be above 0.
         non_negative: Measures that must be at least 0.
-        codes: The allowed values of coded columns.
-        rules: Any other conditions, as SQL.
+        codes: The allowed values of coded text columns.
+        ranges: The lowest and highest allowed value of other numbers.
         unique: Columns besides the key whose values no two different rows may share.
         foreign_keys: Ids that must name a row of their parent table.
     """
@@ -40,8 +34,8 @@ class Constraints:
     nullable: tuple[str, ...] = ()
     positive: tuple[str, ...] = ()
     non_negative: tuple[str, ...] = ()
-    codes: Mapping[str, tuple[object, ...]] = field(default_factory=dict)
-    rules: tuple[str, ...] = ()
+    codes: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
+    ranges: Mapping[str, tuple[int, int]] = field(default_factory=dict)
     unique: tuple[str, ...] = ()
     foreign_keys: tuple[str, ...] = ()
 
@@ -49,20 +43,20 @@ class Constraints:
     def measures(self) -> tuple[str, ...]:
         return (*self.positive, *self.non_negative)
 
-    def values_allowed(self) -> Column:
-        """Whether a row meets all range and code rules."""
-        conditions = [
-            *expressions(*(f"{name} > 0" for name in self.positive)),
-            *expressions(*(f"{name} >= 0" for name in self.non_negative)),
-            *(F.col(name).isin(*values) for name, values in self.codes.items()),
-            *expressions(*self.rules),
-        ]
-        return reduce(and_, conditions, F.lit(True))
+    @property
+    def value_rules(self) -> dict[str, str]:
+        """For each column with a range or a code list, the SQL condition that its values must meet."""
+        return {
+            **{name: f"{name} > 0" for name in self.positive},
+            **{name: f"{name} >= 0" for name in self.non_negative},
+            **{name: f"{name} IN ({', '.join(map(repr, values))})" for name, values in self.codes.items()},
+            **{name: f"{name} BETWEEN {low} AND {high}" for name, (low, high) in self.ranges.items()},
+        }
 
 
 CONSTRAINTS = {
-    "raw_users": Constraints(nullable=("city", "acquisition_channel"), codes={"is_guest": (0, 1)}, unique=("email",)),
-    "raw_merchants": Constraints(codes={"tier": MERCHANT_TIERS}, rules=("commission_pct BETWEEN 0 AND 1",)),
+    "raw_users": Constraints(nullable=("city", "acquisition_channel"), ranges={"is_guest": (0, 1)}, unique=("email",)),
+    "raw_merchants": Constraints(codes={"tier": MERCHANT_TIERS}, ranges={"commission_pct": (0, 1)}),
     "raw_products": Constraints(
         positive=("list_price",), non_negative=("unit_cost",), unique=("sku",), foreign_keys=("merchant_id",)
     ),

@@ -41,12 +41,19 @@ CODED_COLUMNS = {
 # The tables that are loaded by appending, and in which a retried load therefore repeats keys.
 _APPENDED_TABLES = ("raw_carts", "raw_cart_items", "raw_orders", "raw_order_items", "raw_transactions")
 
+_SOURCE_CONSTRAINTS = [check for table in RAW_TABLES for check in suite.source_constraints(table)]
+
 
 def check_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the 19 key and reference checks on the landed tables."""
     return check_report(spark, Sources(spark, source_dir).read, suite.SOURCE_CHECKS)
 
 
+def check_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count the violations of every source constraint separately, to see what validation would reject and why."""
+    return check_report(spark, Sources(spark, source_dir).read, _SOURCE_CONSTRAINTS)
+
+
 def check_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the 25 key, code and range checks on the staging views."""
     return check_report(spark, Staging(spark, source_dir).table, suite.STAGING_CHECKS)
@@ -125,11 +132,7 @@ def find_repeated_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def find_orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the ids in the sources that name no parent row, with the number of rows holding each."""
-    references = [
-        Relationship(table, column, PARENT_TABLES[column])
-        for table, rules in CONSTRAINTS.items()
-        for column in rules.foreign_keys
-    ]
+    references = [check for check in _SOURCE_CONSTRAINTS if isinstance(check, Relationship)]
     return failing_values(Sources(spark, source_dir).read, references).select(
         F.col("table_name").alias("child_table"),
         "column_name",

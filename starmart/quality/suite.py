@@ -1,4 +1,4 @@
-"""The declared checks: 100 on the layered warehouse, and the constraints of the conformed facts."""
+"""The declared checks: 100 on the layered warehouse, and the constraints of sources and conformed facts."""
 
 from __future__ import annotations
 
@@ -16,11 +16,14 @@ from starmart.quality.checks import (
     NotNull,
     PositiveValue,
     Relationship,
+    Satisfies,
     Tables,
     Unique,
     UniqueCombination,
     identifies,
 )
+from starmart.quality.constraints import CONSTRAINTS, PARENT_TABLES
+from starmart.sources.schemas import RAW_TABLES
 
 # An unknown date is left out: the calendar ends by design, whereas these should always resolve.
 SALES_MEMBER_KEYS = ("merchant_sk", "product_sk", "user_sk")
@@ -139,6 +142,18 @@ def gate_checks(table: str) -> list[Check]:
     return [check for check in (*DIMENSION_CHECKS, *FACT_AND_MART_CHECKS) if check.table == table]
 
 
+def source_constraints(table: str) -> list[Check]:
+    """Everything that the source system declares about a raw table, each as a check of its own."""
+    schema, rules = RAW_TABLES[table], CONSTRAINTS[table]
+    return [
+        UniqueCombination(table, ",".join(schema.key)),
+        *(Unique(table, name) for name in rules.unique),
+        *(NotNull(table, name) for name in schema.columns if name not in rules.nullable),
+        *(Satisfies(table, name, rule) for name, rule in rules.value_rules.items()),
+        *(Relationship(table, name, PARENT_TABLES[name]) for name in rules.foreign_keys),
+    ]
+
+
 def fact_constraints(fact: Fact) -> list[Check]:
     """The grain, required columns and dimension references of a conformed fact."""
     required = (name for name in (*fact.dimension_keys, *fact.columns.values()) if name not in fact.optional)

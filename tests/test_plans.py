@@ -15,14 +15,14 @@ from starmart.session import configured, enable_skew_splitting
 from starmart.settings import Settings
 
 _REPORT_PACKAGES = ("analysis", "metrics", "quality")
-_RUN_AT_ONCE = ("check_sources", "check_staging", "check_dimensions", "check_facts", "mart_refunds", "lineage")
+_RUN_AT_ONCE = re.compile("check_(sources|constraints|staging|dimensions|facts)|mart_refunds|lineage")
 
 # The jobs that return a lazy plan over the sources, and not something that they have already computed.
 LAZY_JOBS = [
     name
     for name, job in JOBS.items()
     if (job.__module__.split(".")[1] in _REPORT_PACKAGES or not accepts(job, "warehouse_dir"))
-    and not name.startswith(_RUN_AT_ONCE)
+    and not _RUN_AT_ONCE.match(name)
 ]
 
 # What a cluster sees: no table is small enough to broadcast, and a hot partition is large.

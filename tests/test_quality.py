@@ -11,12 +11,13 @@ from starmart.plans.layered.star import LayeredStar
 from starmart.plans.staging import Staging
 from starmart.quality import assertions, audits, suite
 from starmart.quality.checks import WARN, Assertion, NotNull, Relationship, Unique, UniqueCombination
-from starmart.quality.jobs import list_check_failures
+from starmart.quality.jobs import check_constraints, list_check_failures
 from starmart.quality.publish import publish_payments
 from starmart.quality.runner import blocking, run_checks
 from starmart.sources.warehouse import Warehouse
 from starmart.specifications import specification
-from tests.support import assert_rows, duck, stopping_before_commit, table
+from tests import tidy
+from tests.support import assert_rows, duck, stopping_before_commit, table, write_sources
 
 SALES = "fct_order_items"
 
@@ -87,6 +88,31 @@ def test_listed_failures_add_up_to_the_reports(spark, awkward_dir):
     assert listed == Counter({row[:3]: row[3] for report in reports for row in report})
 
 
+def test_each_broken_source_constraint_is_reported_on_its_own(spark, tmp_path):
+    tables = tidy.marketplace()
+    user_id, email, signed_up, *_ = tables["raw_users"][0]
+    tables["raw_users"].append((user_id, email, signed_up, None, None, None, 2))
+    tables["raw_merchants"].append(("M9", "Shop 9", "toys", "XA", "Gold", None, tidy.LANDED))
+    tables["raw_cart_items"] += [(999, 1, 0, signed_up)] * 2
+
+    failures = check_constraints(spark, write_sources(tmp_path, tables)).where("status != 'pass'").drop("status")
+
+    assert_rows(
+        failures,
+        [
+            ("raw_users", "user_id", "unique_combination", 1),
+            ("raw_users", "email", "unique", 1),
+            ("raw_users", "country", "not_null", 1),
+            ("raw_users", "is_guest", "check", 1),
+            ("raw_merchants", "tier", "check", 1),
+            ("raw_merchants", "commission_pct", "not_null", 1),
+            ("raw_cart_items", "cart_id,product_id", "unique_combination", 1),
+            ("raw_cart_items", "quantity", "check", 2),
+            ("raw_cart_items", "cart_id", "relationships", 2),
+        ],
+    )
+
+
 def test_nulls_match_in_combinations_but_pass_uniqueness_and_references(spark):
     pairs = [("a|b", "c"), ("a", "b|c"), ("a|b ", "c"), ("_null_", "x"), (None, "x"), (None, None), (None, None)]
     tables = {"t": table(spark, "a string, b string", *pairs)}.__getitem__

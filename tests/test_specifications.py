@@ -82,7 +82,7 @@ def test_job(started, name, sources):
 def test_other_jobs_find_no_rows_in_empty_sources(spark, empty_dir, name):
     generated = {"dim_dates": 214, "dim_time_of_day": 24}
     for row in JOBS[name](spark, empty_dir).collect():
-        assert row.row_count == generated.get(row[0], 0)
+        assert row["failing_rows" if "failing_rows" in row else "row_count"] == generated.get(row[0], 0)
 
 
 @pytest.mark.parametrize("name", READERS_OF_STORED_TABLES)
