@@ -66,6 +66,10 @@ class Version:
     key: Sequence[str] = ()
     combine: Mapping[str, str] | None = None
 
+    def followed_by(self, **changes: object) -> Version:
+        """The next version. Publishing it fails if another writer has followed this one first."""
+        return dataclasses.replace(self, number=self.number + 1, **changes)
+
     def only(self, partitions: Collection[str]) -> Version:
         """This version narrowed to some partitions, so that the others are not even listed."""
         folders = [folder for folder in self.folders if _partition_of(folder) in partitions]
@@ -150,16 +154,16 @@ class Table:
         if stored is None:
             self.replace(rows, partition_by, mark)
             return
-        added = self.stage(_in_shape(rows, stored), stored.partition_by)
+        added = self._write(_in_shape(rows, stored), stored.partition_by)
         kept = [folder for folder in stored.folders if _partition_of(folder) not in replacing]
-        self.publish(dataclasses.replace(added, folders=[*kept, *added.folders], mark=stored.mark), mark)
+        self.publish(stored.followed_by(folders=[*kept, *added]), mark)
 
     def rewrite(self, change: Transform, affected: Transform) -> None:
         """Replace the rows by ``change(rows)``, in only those partitions that hold ``affected(rows)``."""
         stored = self.compact()
         rows = self.read(stored)
         if stored.partition_by is None:
-            self.replace(change(rows), mark=stored.mark)
+            self.publish(stored.followed_by(folders=self._write(_in_shape(change(rows), stored))))
             return
         value = f"coalesce(nullif(string({stored.partition_by}), ''), '{_NULL_PARTITION}')"
         touched = {row[0] for row in affected(rows).selectExpr(value).distinct().collect()}
@@ -188,19 +192,15 @@ class Table:
         same_rule = list(stored.key) == list(key) and stored.combine == combine
         if len(stored.upserts) >= MAX_PENDING_UPSERTS or not same_rule:
             stored = self.compact()
-        number = stored.number + 1
-        written = self._write(_in_shape(rows, stored).withColumn(_CHANGE_NO, F.lit(number)))
-        changed = dataclasses.replace(
-            stored, number=number, upserts=[*stored.upserts, *written], key=key, combine=combine
-        )
-        self.publish(changed, mark)
+        written = self._write(_in_shape(rows, stored).withColumn(_CHANGE_NO, F.lit(stored.number)))
+        self.publish(stored.followed_by(upserts=[*stored.upserts, *written], key=key, combine=combine), mark)
 
     def compact(self) -> Version | None:
         """Merge pending upserts into the table's files, and return the current version."""
         stored = self.current()
         if stored is not None and stored.upserts:
-            self.replace(self.read(stored), stored.partition_by, stored.mark)
-            return self.current()
+            stored = stored.followed_by(folders=self._write(self.read(stored), stored.partition_by), upserts=())
+            self.publish(stored)
         return stored
 
     def used_folders(self) -> list[str]:
@@ -256,7 +256,7 @@ class Table:
         changes = self._scan(version.upserts, numbered)
         if version.combine:
             parts = rows.unionByName(changes.drop(_CHANGE_NO))
-            return parts.groupBy(*key).agg(*named_expressions(version.combine))
+            return parts.groupBy(*key).agg(*named_expressions(version.combine)).select(*rows.columns)
         newest = top_one_per_group(changes, key, [_CHANGE_NO]).drop(_CHANGE_NO)
         return newest.unionByName(rows.join(changes, key, "left_anti"))
 

@@ -12,7 +12,7 @@ from starmart.operators.frames import union_all
 from starmart.operators.joins import key_set, splittable
 from starmart.sources.store import Table
 from starmart.sources.warehouse import Warehouse
-from starmart.streaming.runner import consume
+from starmart.streaming.runner import consume, is_pending
 
 _MATCH_WINDOW = "INTERVAL 24 HOURS"
 
@@ -39,9 +39,9 @@ def match_carts(raw_carts: DataFrame, raw_orders: DataFrame, warehouse: Warehous
     events = union_all(sides, fill_missing=True).withColumn("week", week_start(day_of("happened_at")))
 
     def match(batch: DataFrame, batch_no: int) -> None:
-        if not ledger.has_applied(batch_no):
+        if is_pending(ledger, batch_no):
             ledger.append(batch, partition_by="week", mark=batch_no)
-        if not outcomes.has_applied(batch_no):
+        if is_pending(outcomes, batch_no):
             outcomes.upsert(_outcomes(batch, _events_near(batch, ledger)), ["cart_id"], _COMBINE, mark=batch_no)
 
     consume(events, warehouse, "cart_outcomes", match)

@@ -7,7 +7,7 @@ from starmart.codes import TRANSACTION_STATUSES
 from starmart.operators.frames import union_all
 from starmart.operators.joins import named_by
 from starmart.sources.warehouse import Warehouse
-from starmart.streaming.runner import consume_first_arrivals
+from starmart.streaming.runner import consume_first_arrivals, is_pending
 
 _DETAILS = ("txn_ts", "amount", "payment_method", "status")
 
@@ -36,7 +36,7 @@ def land_payments(raw_attempts: DataFrame, orders: DataFrame, warehouse: Warehou
         screened = screen_attempts(attempts, orders).persist()
         try:
             for condition, table in destinations.items():
-                if not table.has_applied(batch_no):
+                if is_pending(table, batch_no):
                     table.append(screened.where(condition), mark=batch_no)
         finally:
             screened.unpersist()

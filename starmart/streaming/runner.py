@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import expressions
 from starmart.session import configured, unset_options
 from starmart.sources.files import Location
+from starmart.sources.store import Table
 from starmart.sources.warehouse import Warehouse
 
 # Stores one batch, given its rows and its number.
@@ -35,6 +36,14 @@ _MOUNTED_OPTIONS = {
 }
 
 
+def is_pending(table: Table, batch_no: int) -> bool:
+    """Whether the table still lacks this batch. Spark only ever offers the very last batch again."""
+    applied = table.mark()
+    if applied is not None and applied > batch_no:
+        raise RuntimeError(f"{table.path} holds batch {applied}, but the stream's checkpoint is at batch {batch_no}")
+    return applied != batch_no
+
+
 def consume(stream: DataFrame, warehouse: Warehouse, name: str, sink: Sink) -> None:
     """Pass everything that has arrived to ``sink`` batch by batch, going on where ``name`` last stopped."""
     spark, checkpoint = warehouse.spark, f"{warehouse.folder}/_checkpoints/{name}"

@@ -20,7 +20,7 @@ from starmart.functions.money import money_product, money_sum_sql
 from starmart.functions.times import day_of
 from starmart.operators.joins import named_by
 from starmart.sources.warehouse import Warehouse
-from starmart.streaming.runner import consume_first_arrivals
+from starmart.streaming.runner import consume_first_arrivals, is_pending
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,7 @@ class RunningTotals:
         table = warehouse.zone("streams").table(self.name)
 
         def upsert(events: DataFrame, batch_no: int) -> None:
-            if not table.has_applied(batch_no):
+            if is_pending(table, batch_no):
                 table.upsert(self.contributions(events), self.key, self.combine, mark=batch_no)
 
         consume_first_arrivals(self.events(stream), warehouse, self.name, upsert)

@@ -56,6 +56,12 @@ def test_a_batch_that_was_stored_just_before_a_stop_counts_once(spark, awkward_d
     assert Warehouse(spark, warehouse_dir).table("streams/hourly_transactions").mark() == 4
 
 
+def test_a_table_that_is_ahead_of_its_checkpoint_is_refused(spark, tidy_dir, warehouse_dir):
+    Warehouse(spark, warehouse_dir).table("streams/hourly_transactions").replace(spark.range(1), mark=7)
+    with pytest.raises(Exception, match="holds batch 7, but the stream's checkpoint is at batch 0"):
+        stream_hourly_transactions(spark, tidy_dir, warehouse_dir)
+
+
 def test_the_incident_raises_alerts(spark, medium_dir):
     alerts = stream_decline_alerts(spark, medium_dir)
     assert_as_specified(alerts, "stream_decline_alerts", medium_dir)
