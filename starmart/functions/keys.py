@@ -1,5 +1,8 @@
 """Hashed surrogate keys."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,7 +18,9 @@ def key_text(*fields: ColumnOrName) -> Column:
 def surrogate_key(*fields: ColumnOrName) -> Column:
     """Lower-case hex MD5 of a business key.
 
-    The key depends on its own row only, so it needs no shuffle and survives rebuilds. Don't pass
-    floating-point fields: their text form differs between engines.
+    The key depends on its own row only, so it needs no shuffle and survives rebuilds. A floating-point
+    field fails the query, as its text form differs between engines. The optimiser folds that test away.
     """
-    return F.md5(key_text(*fields))
+    is_floating = reduce(or_, (F.typeof(field).isin("float", "double") for field in fields))
+    refusal = F.raise_error("a surrogate key cannot be made of floating-point fields")
+    return F.when(is_floating, refusal).otherwise(F.md5(key_text(*fields)))

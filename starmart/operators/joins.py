@@ -17,6 +17,8 @@ from starmart.codes import UNKNOWN_HASH_KEY
 from starmart.functions.columns import expressions, or_else
 from starmart.operators.frames import union_all
 
+_BLANK_ROWS = 4096
+
 
 def splittable(rows: DataFrame, key: str) -> DataFrame:
     """Prepare a frame that was just grouped or joined by ``key`` for a join in which a key may be hot.
@@ -76,11 +78,18 @@ def join_once(rows: DataFrame, parents: DataFrame, on: str, columns: Collection[
 def left_join_many(rows: DataFrame, matches: DataFrame, on: str) -> DataFrame:
     """Left join for when one key may hold a large share of ``matches``.
 
-    It runs as an inner join, which can be split on both sides, plus the unmatched rows.
+    It runs as an inner join, which can be split on both sides. A row without a match meets one of
+    a few rows of nulls instead, chosen by its key so that those rows spread out too.
     """
-    rows = splittable(rows, on)
-    unmatched = rows.join(key_set(matches, on), on, "left_anti")
-    return rows.join(matches, on).unionByName(unmatched, allowMissingColumns=True)
+    flagged = flag_members(rows, matches.select(on).distinct(), on, "is_matched")
+    blank_no = f"if(is_matched, NULL, pmod(xxhash64({on}), {_BLANK_ROWS}))"
+    seeking = flagged.selectExpr("*", f"struct(if(is_matched, {on}, NULL) AS value, {blank_no} AS blank) AS sought")
+    offered = [
+        matches.dropna(subset=on).withColumnRenamed(on, "sought"),
+        rows.sparkSession.range(_BLANK_ROWS, numPartitions=1).toDF("blank"),
+    ]
+    offers = union_all(offered, fill_missing=True).withColumn("sought", F.expr("struct(sought AS value, blank)"))
+    return seeking.join(offers, "sought").select(*dict.fromkeys([on, *rows.columns, *matches.columns]))
 
 
 def point_in_time_join(rows: DataFrame, history: DataFrame, key: str, day: str) -> DataFrame:

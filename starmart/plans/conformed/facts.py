@@ -11,6 +11,9 @@ from starmart.functions.money import money_difference, money_product
 from starmart.plans import activity
 from starmart.plans.conformed.dimensions import DATE, HOUR, MERCHANT, PAYMENT_METHOD, PRODUCT, USER, Dimension
 
+# Facts are stored by month, as YYYYMM. The unknown date gives 0.
+MONTH = "int(date_key DIV 100)"
+
 
 @dataclass(frozen=True)
 class Fact:
@@ -23,6 +26,7 @@ class Fact:
         dimensions: The dimensions it holds keys of.
         rows: Builds the named columns from staging, with business keys for the dimensions.
         columns: The names that ``rows`` and the marts use, each mapped to its stored name.
+        flags: The stored columns that must be 0 or 1.
         optional: The stored columns that may be null.
     """
 
@@ -32,12 +36,18 @@ class Fact:
     dimensions: tuple[Dimension, ...]
     rows: Callable[..., DataFrame]
     columns: Mapping[str, str]
+    flags: tuple[str, ...]
     optional: tuple[str, ...] = ()
 
     @property
     def dimension_keys(self) -> list[str]:
         return [dimension.key for dimension in self.dimensions]
 
+    @property
+    def stored_columns(self) -> list[str]:
+        """SQL for all that is stored after the fact's own key."""
+        return [*self.dimension_keys, *(f"{name} AS {column}" for name, column in self.columns.items())]
+
 
 @dataclass(frozen=True)
 class PricedMeasure:
@@ -76,6 +86,7 @@ SALES = Fact(
         "margin_amount": "margin_amount",
         "is_settled": "is_paid",
     },
+    flags=("is_paid",),
 )
 
 PAYMENTS = Fact(
@@ -95,6 +106,7 @@ PAYMENTS = Fact(
         "declined_amount": "declined_amount",
         "decline_reason": "decline_reason",
     },
+    flags=("is_approved", "is_declined", "is_refund"),
 )
 
 CARTS = Fact(
@@ -113,6 +125,7 @@ CARTS = Fact(
         "abandoned_value": "abandoned_value",
         "minutes_to_order": "minutes_to_order",
     },
+    flags=("converted_flag",),
     optional=("order_id", "minutes_to_order"),
 )
 

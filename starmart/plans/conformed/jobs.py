@@ -1,10 +1,9 @@
 """Jobs that build one conformed table straight from the sources, or serve one view.
 
-A job for a table creates or replaces it in ``warehouse_dir`` and returns it as read back. A view
-reads the star stored in ``warehouse_dir``, or the sources if none is given.
-
-Consecutive keys shift when a member comes or goes. Refresh a star that readers use with
-``build_conformed_warehouse``, which replaces its dimensions and facts together.
+A job for a table creates or replaces it in the ``conformed_tables`` zone of ``warehouse_dir`` and
+returns it as read back. Consecutive keys shift when a member comes or goes, so it never touches
+the star that ``build_conformed_warehouse`` stored. A view reads that star, or the sources if no
+warehouse is given.
 """
 
 from __future__ import annotations

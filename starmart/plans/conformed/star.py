@@ -12,9 +12,10 @@ from starmart.functions.columns import or_else
 from starmart.operators.ranking import unique_key
 from starmart.plans import marts
 from starmart.plans.conformed.dimensions import DATE, DIMENSIONS, HOUR, MERCHANT, PAYMENT_METHOD, Dimension
-from starmart.plans.conformed.facts import CARTS, FACTS, PAYMENTS, PRICED_MEASURES, SALES, Fact
+from starmart.plans.conformed.facts import CARTS, FACTS, MONTH, PAYMENTS, PRICED_MEASURES, SALES, Fact
 from starmart.plans.star import Star
 from starmart.session import concurrently
+from starmart.sources.store import HIDDEN_PARTITION
 
 MARTS = ("mart_merchant_daily", "mart_hourly_transactions", "mart_funnel_daily", "mart_payment_health_daily")
 
@@ -27,7 +28,8 @@ class ConformedStar(Star):
     """The conformed star over a source folder and, optionally, the warehouse built from it."""
 
     zone_name = "conformed"
-    fact_sources = {SALES.table: "raw_order_items", PAYMENTS.table: "raw_transactions", CARTS.table: "raw_carts"}
+    # Keys are positions, so a table that was built alone must never meet those of a whole build.
+    single_table_zone = "conformed_tables"
 
     def definitions(self) -> dict[str, Callable[[], DataFrame]]:
         return {
@@ -92,8 +94,8 @@ class ConformedStar(Star):
 
     def _fact_table(self, fact: Fact) -> DataFrame:
         rows = self._from_staging(fact, [*fact.dimension_keys, *fact.columns])
-        renamed = (f"{name} AS {column}" for name, column in fact.columns.items())
-        return unique_key(rows.selectExpr(*fact.dimension_keys, *renamed), fact.grain, fact.key)
+        rows = rows.selectExpr(*fact.stored_columns, f"{MONTH} AS {HIDDEN_PARTITION}")
+        return unique_key(rows, fact.grain, fact.key)
 
     def _merchant_daily(self) -> DataFrame:
         stored = self.stored is not None

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,18 +18,24 @@ from starmart.plans.marts import MERCHANT_ATTRIBUTES, MERCHANT_MEASURES
 class View:
     """A serving view.
 
-    ``columns`` maps each business name to a column that ``source`` can be asked for.
+    ``columns`` maps each business name to a column that ``source`` can be asked for. ``shared``
+    does so for further names that other views have too, and that are given only on request.
     """
 
     name: str
     grain: str
     source: Callable[[ConformedStar, Sequence[str]], DataFrame]
     columns: Mapping[str, str]
+    shared: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def offered(self) -> dict[str, str]:
+        return {**self.columns, **self.shared}
 
     def read(self, star: ConformedStar, columns: Sequence[str] | None = None) -> DataFrame:
         """The view's rows. Asking for fewer ``columns`` also saves the joins behind the others."""
-        chosen = {name: self.columns[name] for name in (self.columns if columns is None else columns)}
-        rows = self.source(star, list(chosen.values()))
+        chosen = {name: self.offered[name] for name in (self.columns if columns is None else columns)}
+        rows = self.source(star, list(dict.fromkeys(chosen.values())))
         return rows.selectExpr(*(f"{column} AS {name}" for name, column in chosen.items()))
 
 
@@ -37,6 +43,7 @@ def _unchanged(*names: str) -> dict[str, str]:
     return {name: name for name in names}
 
 
+_SHARED_TIME = {"activity_date": "activity_date", "hour_24": "time_key"}
 _HOUR_GRAIN = ("hour_24", "hour_label", "daypart", "is_weekend")
 _HOUR_COUNTS = ("attempts", "approvals", "declines")
 
@@ -51,6 +58,7 @@ SALES_LINE = View(
     name="v_sales_line",
     grain="order line",
     source=lambda star, columns: star.flat(SALES, *columns),
+    shared=_SHARED_TIME,
     columns={
         "order_date": "activity_date",
         "order_year": "year",
@@ -79,6 +87,7 @@ PAYMENT_ATTEMPT = View(
     name="v_payment_attempt",
     grain="payment attempt",
     source=lambda star, columns: star.flat(PAYMENTS, *columns),
+    shared=_SHARED_TIME,
     columns={
         "attempt_date": "activity_date",
         "attempt_day_name": "day_name",
@@ -99,6 +108,7 @@ CART = View(
     name="v_cart",
     grain="cart",
     source=lambda star, columns: star.flat(CARTS, *columns),
+    shared=_SHARED_TIME,
     columns={
         "cart_date": "activity_date",
         "cart_day_name": "day_name",

@@ -1,6 +1,7 @@
 """The layered facts. A key that no dimension row matches is ``'-1'``.
 
-Each takes ``dimension``, which finds a layered dimension by name.
+Each takes ``dimension``, which finds a layered dimension by name. A hashed ``date_key`` cannot
+prune a range of days, so each also gives its month, by which it is stored.
 """
 
 from collections.abc import Callable
@@ -13,6 +14,7 @@ from starmart.functions.keys import surrogate_key
 from starmart.operators.joins import lookup_key, splittable
 from starmart.plans.layered import intermediate
 from starmart.plans.staging import Staging
+from starmart.sources.store import HIDDEN_PARTITION
 
 Dimensions = Callable[[str], DataFrame]
 
@@ -48,6 +50,7 @@ def sales_fact(staging: Staging, dimension: Dimensions) -> DataFrame:
         "cost_amount",
         "margin_amount",
         "is_settled",
+        HIDDEN_PARTITION,
     )
 
 
@@ -73,6 +76,7 @@ def payments_fact(staging: Staging, dimension: Dimensions) -> DataFrame:
         "is_declined",
         "is_refund",
         "decline_reason",
+        HIDDEN_PARTITION,
     )
 
 
@@ -93,6 +97,7 @@ def carts_fact(outcomes: DataFrame, dimension: Dimensions) -> DataFrame:
         "is_converted",
         "abandoned_value",
         "minutes_to_order",
+        HIDDEN_PARTITION,
     )
 
 
@@ -106,4 +111,5 @@ def _with_merchant_key(rows: DataFrame, dimension: Dimensions) -> DataFrame:
 
 def _with_date_key(rows: DataFrame, dimension: Dimensions) -> DataFrame:
     days = dimension("dim_dates").withColumnRenamed("date_day", "activity_date")
-    return lookup_key(rows, F.broadcast(days), "activity_date", "date_key")
+    month = F.when(F.col("date_key") != UNKNOWN_HASH_KEY, F.trunc("activity_date", "month"))
+    return lookup_key(rows, F.broadcast(days), "activity_date", "date_key").withColumn(HIDDEN_PARTITION, month)

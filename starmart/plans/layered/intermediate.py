@@ -10,21 +10,23 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import expressions
 from starmart.functions.money import money_difference, money_product, money_sum
 from starmart.functions.times import day_of
-from starmart.operators.joins import left_join_many, splittable
+from starmart.operators.joins import left_join_many
 from starmart.plans import activity
 
 
-def order_lines(lines: DataFrame, orders: DataFrame, products: DataFrame, merchants: DataFrame) -> DataFrame:
+def order_lines(
+    lines: DataFrame, orders: DataFrame, products: DataFrame, merchants: DataFrame, few_orders: bool = False
+) -> DataFrame:
     """Order lines with commission, cost and margin.
 
     The merchant is the one on the line, who made the sale, and not the product's owner today.
+    Orders are joined last, which leaves the lines partitioned for counting them, or first if a
+    filter has left only ``few_orders``.
     """
     cost = money_product("quantity", "unit_cost")
-    joined = (
-        lines.join(products.drop("merchant_id"), "product_id")
-        .join(merchants, "merchant_id")
-        .join(orders, "order_id")
-    )
+    joined = lines.join(orders, "order_id") if few_orders else lines
+    joined = joined.join(products.drop("merchant_id"), "product_id").join(merchants, "merchant_id")
+    joined = joined if few_orders else joined.join(orders, "order_id")
     return _dated(joined, "ordered_at").withColumns(
         {
             "units": F.col("quantity"),
@@ -49,8 +51,8 @@ def cart_contents(items: DataFrame, products: DataFrame) -> DataFrame:
 
 def cart_outcomes(carts: DataFrame, contents: DataFrame, orders: DataFrame) -> DataFrame:
     """Non-empty carts, once for each order that names them or once without an order."""
-    headers = left_join_many(carts, orders.select("cart_id", "order_id", "ordered_at"), "cart_id")
-    outcomes = splittable(headers, "cart_id").join(splittable(contents, "cart_id"), "cart_id")
+    filled = carts.join(contents, "cart_id")
+    outcomes = left_join_many(filled, orders.select("cart_id", "order_id", "ordered_at"), "cart_id")
     return activity.with_conversion(_dated(outcomes, "created_at"), whole_seconds=True)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from starmart.plans import calendar, marts
 from starmart.plans.layered import dimensions, facts, intermediate
 from starmart.plans.star import Star
+from starmart.session import materialize
+from starmart.settings import DateRange
 
 DIMENSIONS = (
     "dim_dates",
@@ -39,12 +41,7 @@ DEPENDS_ON = {
 class LayeredStar(Star):
     """The layered star over a source folder and, optionally, the warehouse built from it."""
 
-    zone_name = "layered"
-    fact_sources = {
-        "fct_order_items": "raw_order_items",
-        "fct_transactions": "raw_transactions",
-        "fct_carts": "raw_carts",
-    }
+    zone_name = single_table_zone = "layered"
 
     def definitions(self) -> dict[str, Callable[[], DataFrame]]:
         staging = self.staging
@@ -58,18 +55,20 @@ class LayeredStar(Star):
             "fct_order_items": lambda: facts.sales_fact(staging, self.table),
             "fct_transactions": lambda: facts.payments_fact(staging, self.table),
             "fct_carts": lambda: facts.carts_fact(self._cart_outcomes(), self.table),
-            "mart_merchant_daily": self._merchant_daily,
+            "mart_merchant_daily": lambda: self._merchant_days(self.sales()),
             "mart_hourly_transactions": self._hourly_transactions,
-            "mart_funnel_daily": self._funnel_daily,
+            "mart_funnel_daily": lambda: self._funnel_days(self.sales(), self.settings.calendar),
         }
 
-    def sales(self) -> DataFrame:
-        """The rows and measures of ``fct_order_items``, dated as ``_dated_fact`` describes."""
-        staging = self.staging
-        return self._dated_fact(
-            "fct_order_items",
-            lambda: intermediate.order_lines(staging.order_items, staging.orders, staging.products, staging.merchants),
-        )
+    def sales(self, period: DateRange | None = None) -> DataFrame:
+        """The rows and measures of ``fct_order_items``, dated as ``_dated_fact`` describes, or those of a period."""
+
+        def before_keys() -> DataFrame:
+            inputs = self.staging.order_items, self.staging.orders, self.staging.products, self.staging.merchants
+            return intermediate.order_lines(*inputs, few_orders=period is not None)
+
+        sales = self._dated_fact("fct_order_items", before_keys, period)
+        return sales.where(period.contains("activity_date")) if period else sales
 
     def payments(self) -> DataFrame:
         """The rows and measures of ``fct_transactions``, dated."""
@@ -82,27 +81,48 @@ class LayeredStar(Star):
         """The rows and measures of ``fct_carts``, dated."""
         return self._dated_fact("fct_carts", self._cart_outcomes)
 
-    def _dated_fact(self, name: str, before_keys: Callable[[], DataFrame]) -> DataFrame:
+    def funnel(self, period: DateRange) -> DataFrame:
+        """The rows of ``mart_funnel_daily`` for some calendar days. No input is read beyond those."""
+        if self.stored is None:
+            return self._funnel_days(self.sales(period), period)
+        return self.table("mart_funnel_daily").where(period.contains("activity_date"))
+
+    def sales_and_revenue_mart(self, *columns: str) -> tuple[DataFrame, DataFrame]:
+        """The sales fact's ``is_settled``, ``net_amount`` and ``columns``, and the merchant mart's ``net_revenue``.
+
+        Without a warehouse, that much of the fact is computed once, and the mart is made from it.
+        """
+        if self.stored is not None:
+            return self.table("fct_order_items"), self.table("mart_merchant_daily")
+        sales = self._with_days(self.table("fct_order_items")) if columns else self.sales()
+        sales = materialize(sales.select("activity_date", _merchant_key(sales), "is_settled", "net_amount", *columns))
+        return sales, self._merchant_days(sales, ["net_revenue"])
+
+    def _dated_fact(
+        self, name: str, before_keys: Callable[[], DataFrame], period: DateRange | None = None
+    ) -> DataFrame:
         """A fact with ``activity_date``. For a row outside the calendar, that may be null.
 
         Without a warehouse, the fact is taken from before its key lookups. They change no row
-        and no measure, and would each cost a join.
+        and no measure, and would each cost a join. Of a stored fact, only the months of ``period`` are read.
         """
         if self.stored is None:
             return before_keys()
+        return self._with_days(self.stored.read_at_least(name, period.months) if period else self.table(name))
+
+    def _with_days(self, fact: DataFrame) -> DataFrame:
         days = self.table("dim_dates").selectExpr("date_key", "date_day AS activity_date")
-        return self.table(name).join(F.broadcast(days), "date_key", "left")
+        return fact.join(F.broadcast(days), "date_key", "left")
 
     def _cart_outcomes(self) -> DataFrame:
         contents = intermediate.cart_contents(self.staging.cart_items, self.staging.products)
         return intermediate.cart_outcomes(self.staging.carts, contents, self.staging.orders)
 
-    def _merchant_daily(self) -> DataFrame:
-        key = "merchant_id" if self.stored is None else "merchant_sk"
-        totals = marts.settled_sales_totals(self._in_calendar(self.sales()), ["activity_date", key])
-        return totals.join(self.table("dim_merchants"), key).select(
-            "activity_date", *marts.MERCHANT_ATTRIBUTES, *marts.MERCHANT_MEASURES
-        )
+    def _merchant_days(self, sales: DataFrame, measures: Sequence[str] = marts.MERCHANT_MEASURES) -> DataFrame:
+        key = _merchant_key(sales)
+        totals = marts.settled_sales_totals(self._in_calendar(sales), ["activity_date", key], measures)
+        named = totals.join(self.table("dim_merchants"), key)
+        return named.select("activity_date", *marts.MERCHANT_ATTRIBUTES, *measures)
 
     def _hourly_transactions(self) -> DataFrame:
         days = self.table("dim_dates").withColumnRenamed("date_day", "activity_date")
@@ -113,8 +133,13 @@ class LayeredStar(Star):
             .select(*marts.HOURLY_COLUMNS)
         )
 
-    def _funnel_daily(self) -> DataFrame:
-        return marts.daily_funnel(*map(self._in_calendar, (self.carts(), self.sales(), self.payments())))
+    def _funnel_days(self, sales: DataFrame, period: DateRange) -> DataFrame:
+        in_period = (rows.where(period.contains("activity_date")) for rows in (self.carts(), sales, self.payments()))
+        return marts.daily_funnel(*in_period)
 
     def _in_calendar(self, rows: DataFrame) -> DataFrame:
         return rows.where(self.settings.calendar.contains("activity_date"))
+
+
+def _merchant_key(sales: DataFrame) -> str:
+    return "merchant_sk" if "merchant_sk" in sales.columns else "merchant_id"

@@ -45,21 +45,23 @@ HOURLY_COLUMNS = (
 )
 
 
-def settled_sales_totals(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
+def settled_sales_totals(
+    sales: DataFrame, keys: Sequence[str], measures: Sequence[str] = MERCHANT_MEASURES
+) -> DataFrame:
     """The scorecard measures of settled lines. An order counts in every group it has a line in."""
-    return (
-        sales.where("boolean(is_settled)")
-        .groupBy(*keys)
-        .agg(
-            *expressions("count(DISTINCT order_id) AS orders", "sum(units) AS units"),
-            money_sum("gross_amount").alias("gross_revenue"),
-            money_sum("discount_amount").alias("discounts"),
-            money_sum("net_amount").alias("net_revenue"),
-            money_sum("commission_amount").alias("commission"),
-            money_sum("margin_amount").alias("margin"),
-        )
-        .selectExpr("*", "net_revenue AS aov_numerator", "orders AS aov_denominator")
-    )
+    orders, net_revenue = F.count_distinct("order_id"), money_sum("net_amount")
+    totals = {
+        "orders": orders,
+        "units": F.sum("units"),
+        "gross_revenue": money_sum("gross_amount"),
+        "discounts": money_sum("discount_amount"),
+        "net_revenue": net_revenue,
+        "commission": money_sum("commission_amount"),
+        "margin": money_sum("margin_amount"),
+        "aov_numerator": net_revenue,
+        "aov_denominator": orders,
+    }
+    return sales.where("boolean(is_settled)").groupBy(*keys).agg(*(totals[name].alias(name) for name in measures))
 
 
 def payment_totals(payments: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -117,15 +117,20 @@ class Staging:
     def __init__(self, spark: SparkSession, source_dir: str) -> None:
         self.spark = spark
         self.sources = Sources(spark, source_dir)
-        self._views: dict[str, DataFrame] = {}
+        self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         """A staging view or a source table, by name."""
-        if name not in _MODELS:
-            return self.sources.read(name)
-        if name not in self._views:
-            self._views[name] = _MODELS[name](self.sources.read(name.replace("stg_", "raw_", 1)))
-        return self._views[name]
+        if name not in self._tables:
+            raw = name.replace("stg_", "raw_", 1)
+            self._tables[name] = _MODELS[name](self.table(raw)) if name in _MODELS else self.sources.read(name)
+        return self._tables[name]
+
+    def over(self, **raw_tables: DataFrame) -> Staging:
+        """The same views with these rows in place of the named source tables."""
+        staging = Staging(self.spark, self.sources.folder)
+        staging._tables.update(raw_tables)
+        return staging
 
     def expose(self) -> None:
         """Make the eight views available to SQL in this session."""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.plans.staging import Staging
 from starmart.session import concurrently
 from starmart.settings import DEFAULTS, Settings
+from starmart.sources.store import HIDDEN_PARTITION
 from starmart.sources.warehouse import Draft, Warehouse
 
 
@@ -22,7 +23,7 @@ class Star(ABC):
     """
 
     zone_name: ClassVar[str]
-    fact_sources: ClassVar[Mapping[str, str]]
+    single_table_zone: ClassVar[str]
 
     def __init__(
         self,
@@ -39,10 +40,13 @@ class Star(ABC):
 
     @abstractmethod
     def definitions(self) -> Mapping[str, Callable[[], DataFrame]]:
-        """For each of the star's tables, the plan that builds it from the layers below."""
+        """For each of the star's tables, the plan that builds it from the layers below.
+
+        A fact's plan also has its month as a hidden partition column.
+        """
 
     def define(self, name: str) -> DataFrame:
-        return self.definitions()[name]()
+        return self.definitions()[name]().drop(HIDDEN_PARTITION)
 
     def table(self, name: str) -> DataFrame:
         """A table of the star, a staging view or a source table."""
@@ -54,22 +58,14 @@ class Star(ABC):
             self._derived[name] = self.define(name)
         return self._derived[name]
 
-    def partition_column(self, name: str) -> str | None:
-        """Facts are stored by day once they are large enough to fill daily files."""
-        if name not in self.fact_sources:
-            return None
-        size = self.staging.sources.size_in_bytes(self.fact_sources[name])
-        return "date_key" if size >= self.settings.partition_above_bytes else None
-
     def stage(self, *names: str) -> None:
         """Write tables that don't depend on one another. This star reads them at once, others once published."""
-
-        def write(name: str) -> None:
-            self.stored.stage(name, self.define(name), self.partition_column(name))
-
-        concurrently(self.spark, write, names)
+        concurrently(self.spark, lambda name: self.stored.stage(name, *self._as_stored(name)), names)
 
     def store(self, name: str, warehouse_dir: str | None) -> DataFrame:
         """Create or replace one table in a warehouse, and return it as read back."""
-        zone = Warehouse(self.spark, warehouse_dir).zone(self.zone_name)
-        return zone.store(name, self.define(name), self.partition_column(name))
+        return Warehouse(self.spark, warehouse_dir).zone(self.single_table_zone).store(name, *self._as_stored(name))
+
+    def _as_stored(self, name: str) -> tuple[DataFrame, str | None]:
+        rows = self.definitions()[name]()
+        return rows, HIDDEN_PARTITION if HIDDEN_PARTITION in rows.columns else None

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import warnings
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -19,13 +20,15 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # Without this, adaptive execution leaves a hot join partition whole whenever the next step
 # reuses the join's partitioning, as counting distinct orders after a join on order_id does.
-_SKEW_OPTIONS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+_SPLIT_HOT_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+# Above 2,000 shuffle partitions Spark averages block sizes, which hides a hot key. This is read only at start-up.
+_NOTICE_HOT_KEYS = {"spark.shuffle.accurateBlockSkewedFactor": "5"}
 
 _STARTUP_OPTIONS = {
+    **_SPLIT_HOT_JOINS,
+    **_NOTICE_HOT_KEYS,
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Above 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key.
-    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Joins whose partitions turn out this small use a hash table and skip the sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording a Python call site for every column expression dominates plan building.
@@ -51,11 +54,17 @@ def unset_options(spark: SparkSession, options: Mapping[str, str]) -> dict[str,
 
 
 def enable_skew_splitting(spark: SparkSession) -> None:
-    """Let adaptive execution split every hot join partition, unless the session opted out."""
-    for key, value in unset_options(spark, _SKEW_OPTIONS).items():
+    """Let a session that ``get_session`` did not start split every hot join partition, unless it opted out."""
+    for key, value in unset_options(spark, _SPLIT_HOT_JOINS).items():
         spark.conf.set(key, value)
 
 
+def warn_of_unsplit_keys(spark: SparkSession) -> None:
+    """Say which of the options that hot join keys need are missing. The session is left as it is."""
+    for key, value in unset_options(spark, {**_SPLIT_HOT_JOINS, **_NOTICE_HOT_KEYS}).items():
+        warnings.warn(f"hot join keys may not be split; start the session with {key}={value}", stacklevel=2)
+
+
 @contextmanager
 def configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Set SQL options for the length of a block and put the earlier values back."""
@@ -97,6 +106,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spool(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """As ``materialize``, but into Parquet, so that later passes can skip columns and partitions."""
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run one Spark action per item at the same time, so small jobs don't leave executors idle.
 

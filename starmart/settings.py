@@ -21,6 +21,11 @@ class DateRange:
     def days(self) -> int:
         return (self.last - self.first).days + 1
 
+    @property
+    def months(self) -> set[str]:
+        """The first day of each month that the range touches, as text."""
+        return {(self.first + timedelta(days=day)).replace(day=1).isoformat() for day in range(self.days)}
+
     def contains(self, day: ColumnOrName) -> Column:
         return as_column(day).between(self.first, self.last)
 
@@ -39,8 +44,6 @@ class Settings:
         incident_day: The day of the payment incident under investigation.
         min_attempts: Payment rates over fewer attempts are flagged as small samples.
         alert_decline_rate: The decline rate from which a payment method raises an alert.
-        partition_above_bytes: A fact is partitioned by day once its source is this large.
-            Below that, daily folders would hold only tiny files.
     """
 
     calendar_start: date = date(2026, 3, 1)
@@ -52,7 +55,6 @@ class Settings:
     incident_day: date = date(2026, 6, 10)
     min_attempts: int = 30
     alert_decline_rate: float = 0.25
-    partition_above_bytes: int = 4 * 1024**3
 
     def __post_init__(self) -> None:
         if self.calendar_start > self.calendar_end:
@@ -73,6 +75,11 @@ class Settings:
         """Everything from ``recent_start`` to the end of the calendar."""
         return DateRange(self.recent_start, self.calendar_end)
 
+    @property
+    def compared(self) -> DateRange:
+        """The calendar days of the prior and the recent period."""
+        return DateRange(max(self.prior_start, self.calendar_start), self.calendar_end)
+
     @property
     def recent_to_date(self) -> DateRange:
         """The recent period cut off at ``as_of``, for like-for-like comparisons."""

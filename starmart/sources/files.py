@@ -6,7 +6,6 @@ Nothing in this module deletes or overwrites a file.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
 from contextlib import closing
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -46,12 +45,18 @@ class Location:
     def size_in_bytes(self) -> int:
         return self._fs.getContentSummary(self._path).getLength()
 
-    def count_matching(self, pattern: str) -> int:
-        return len(self._matching(pattern))
+    def file_count(self) -> int:
+        """The files at any depth, markers and other hidden ones included."""
+        return self._fs.getContentSummary(self._path).getFileCount()
+
+    def stamp(self) -> str:
+        """A file's size and time of change, which tell whether it has been replaced."""
+        status = self._fs.getFileStatus(self._path)
+        return f"{status.getLen()} bytes at {status.getModificationTime()}"
 
     def last_matching(self, pattern: str) -> Location | None:
         """The matching entry whose name sorts last. The others never leave the JVM, however many they are."""
-        found = self._matching(pattern)
+        found = self._fs.globStatus((self / pattern)._path)
         return self / found[-1].getPath().getName() if found else None
 
     def read_text(self) -> str:
@@ -80,9 +85,6 @@ class Location:
             schema = file.getFileMetaData().getSchema()
             return [schema.getFieldName(no) for no in range(schema.getFieldCount())]
 
-    def _matching(self, pattern: str) -> Sequence[JavaObject]:
-        return self._fs.globStatus((self / pattern)._path) or ()
-
     def _first_data_file(self, status: JavaObject) -> JavaObject | None:
         if status.isFile():
             return status

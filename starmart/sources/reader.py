@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import dataclasses
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.session import enable_skew_splitting
+from starmart.session import warn_of_unsplit_keys
 from starmart.sources.files import Location
 from starmart.sources.schemas import SCHEMAS
 from starmart.sources.store import MissingTableError, Table
@@ -22,7 +25,7 @@ class Sources:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        enable_skew_splitting(spark)
+        warn_of_unsplit_keys(spark)
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._opened: dict[str, DataFrame] = {}
@@ -40,10 +43,19 @@ class Sources:
                 return location
         raise MissingTableError(f"source table {name} is missing from {self.folder}")
 
-    def size_in_bytes(self, name: str) -> int:
+    def read_new(self, name: str, seen: Collection[str]) -> tuple[DataFrame | None, list[str]]:
+        """The rows of a stored table or single file that lie in parts not ``seen``, and all its parts.
+
+        Pass those parts the next time. A part that was rewritten is new, with all its rows.
+        """
         location = self.locate(name)
         stored = Table(self.spark, location.path)
-        return stored.size_in_bytes() if stored.exists() else location.size_in_bytes()
+        if (version := stored.current()) is None:
+            stamp = location.stamp()
+            return None if stamp in seen else self.read(name), [stamp]
+        folders, upserts = (sorted(set(parts).difference(seen)) for parts in (version.folders, version.upserts))
+        rows = stored.read(dataclasses.replace(version, folders=folders, upserts=upserts))
+        return _as_declared(rows, name) if folders or upserts else None, [*version.folders, *version.upserts]
 
     def _open(self, name: str) -> DataFrame:
         schema, location = SCHEMAS[name], self.locate(name)

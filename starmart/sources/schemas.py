@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from starmart.functions.money import MONEY
+from starmart.sources.store import by_week
 
 RATE = "decimal(5,4)"
 TIMESTAMP = "timestamp_ntz"
@@ -13,16 +14,24 @@ TIMESTAMP = "timestamp_ntz"
 
 @dataclass(frozen=True)
 class SourceSchema:
-    """Column types in order, the columns that identify a row, and values for absent columns."""
+    """Column types in order, the columns that identify a row, and values for absent columns.
+
+    A table that is corrected in place is stored by the week of its ``dated_by`` column.
+    """
 
     columns: Mapping[str, str]
     key: tuple[str, ...]
     defaults: Mapping[str, object] = field(default_factory=dict)
+    dated_by: str | None = None
 
     @property
     def ddl(self) -> str:
         return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
 
+    @property
+    def partition_by(self) -> str | None:
+        return by_week(self.dated_by) if self.dated_by else None
+
     @property
     def exported(self) -> dict[str, str]:
         """The columns that delivered files carry. ``landed_on`` is stamped by the loader."""
@@ -90,6 +99,7 @@ RAW_TABLES = {
         },
         key=("order_id",),
         defaults={"currency": "SGD"},
+        dated_by="order_ts",
     ),
     "raw_order_items": SourceSchema(
         {
@@ -104,6 +114,7 @@ RAW_TABLES = {
         },
         key=("order_id", "line_no"),
         defaults={"discount_amt": 0},
+        dated_by="landed_on",
     ),
     "raw_transactions": SourceSchema(
         {
@@ -120,6 +131,7 @@ RAW_TABLES = {
         },
         key=("txn_id",),
         defaults={"currency": "SGD"},
+        dated_by="landed_on",
     ),
 }
 

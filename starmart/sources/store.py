@@ -9,6 +9,9 @@ stops. Here every write goes to a new folder, and becomes visible when one commi
 A commit can carry a *mark*, such as a batch number or delivery date. Data and mark change
 together, which lets an incremental job restart without skipping or repeating an input. A table
 has one writer at a time, and older folders are left for readers that still use them.
+
+A table can be partitioned by a column or a SQL expression, and a change then rewrites only the
+partitions that it touches. Readers never see a column named ``HIDDEN_PARTITION``.
 """
 
 from __future__ import annotations
@@ -21,19 +24,21 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from starmart.functions.columns import named_expressions
 from starmart.operators.frames import constant_rows
 from starmart.operators.ranking import top_one_per_group
 from starmart.sources.files import Location
 
-Mark = int | str
+Mark = int | str | Sequence[str] | Mapping[str, int]
 Transform = Callable[[DataFrame], DataFrame]
 
 # Readers merge at most this many upserts; the next one rewrites the table.
 MAX_PENDING_UPSERTS = 16
 
+HIDDEN_PARTITION = "table_partition"
+
 _CHANGE_NO = "_change_no"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -50,8 +55,8 @@ class Version:
         number: Position in the table's history, from 1.
         schema: The table's columns, in Spark's JSON form.
         folders: The Parquet folders that hold its rows, relative to ``data``.
-        partition_by: The column those folders are split by, if any.
-        mark: The last input applied.
+        partition_by: The column or expression those folders are split by, if any.
+        mark: The input applied so far.
         upserts: Folders of changed rows that are not yet merged into ``folders``.
         key: The columns that upserts match on.
         combine: SQL aggregates that merge a key's rows. Without any, the newest row wins.
@@ -70,6 +75,10 @@ class Version:
         """The next version. Publishing it fails if another writer has followed this one first."""
         return dataclasses.replace(self, number=self.number + 1, **changes)
 
+    @property
+    def partitions(self) -> list[str]:
+        return sorted({_partition_of(folder) for folder in self.folders})
+
     def only(self, partitions: Collection[str]) -> Version:
         """This version narrowed to some partitions, so that the others are not even listed."""
         folders = [folder for folder in self.folders if _partition_of(folder) in partitions]
@@ -90,13 +99,13 @@ class Table:
         return Version(**json.loads(commit.read_text())) if commit else None
 
     def exists(self) -> bool:
-        return self._commits.count_matching("*.json") > 0
+        return self.current() is not None
 
     def mark(self) -> Mark | None:
         version = self.current()
         return version.mark if version else None
 
-    def has_applied(self, mark: Mark) -> bool:
+    def has_applied(self, mark: int | str) -> bool:
         """Whether the input with this mark, or a later one, is already in the table."""
         last = self.mark()
         return last is not None and mark <= last
@@ -106,9 +115,7 @@ class Table:
         version = version or self.current()
         if version is None:
             raise MissingTableError(f"no table has been published at {self.path}")
-        schema = StructType.fromJson(version.schema)
-        rows = self._scan(version.folders, schema, version.partition_by)
-        return self._with_upserts(rows, version) if version.upserts else rows
+        return self._rows(version).drop(HIDDEN_PARTITION)
 
     def stage(self, rows: DataFrame, partition_by: str | None = None) -> Version:
         """Write a replacement for the table where readers don't see it yet."""
@@ -130,10 +137,7 @@ class Table:
 
     def publish(self, version: Version, mark: Mark | None = None) -> None:
         """Show a staged version to readers. Fails if another was published since it was staged."""
-        if mark is not None:
-            version = dataclasses.replace(version, mark=mark)
-        text = json.dumps(dataclasses.asdict(version))
-        self._commits.add_file(f"{version.number:010d}.json", text)
+        self._commit(version if mark is None else dataclasses.replace(version, mark=mark))
 
     def replace(self, rows: DataFrame, partition_by: str | None = None, mark: Mark | None = None) -> None:
         """Create the table, or replace all its rows and its mark."""
@@ -150,31 +154,32 @@ class Table:
 
         The stored rows of the partitions in ``replacing`` leave the table in the same commit.
         """
-        stored = self.compact()
+        stored = self.current()
         if stored is None:
             self.replace(rows, partition_by, mark)
-            return
-        added = self._write(_in_shape(rows, stored), stored.partition_by)
-        kept = [folder for folder in stored.folders if _partition_of(folder) not in replacing]
-        self.publish(stored.followed_by(folders=[*kept, *added]), mark)
+        else:
+            self.publish(self._exchanged(self._merged(stored), replacing, rows).followed_by(), mark)
 
     def rewrite(self, change: Transform, affected: Transform) -> None:
-        """Replace the rows by ``change(rows)``, in only those partitions that hold ``affected(rows)``."""
-        stored = self.compact()
-        rows = self.read(stored)
-        if stored.partition_by is None:
-            self.publish(stored.followed_by(folders=self._write(_in_shape(change(rows), stored))))
+        """Replace the rows by ``change(rows)``, in only those partitions that hold ``affected(rows)``.
+
+        If no row is affected, nothing is written.
+        """
+        stored = self.current()
+        if stored is None:
+            raise MissingTableError(f"no table has been published at {self.path}")
+        if stored.upserts and affected(self._rows(stored)).isEmpty():
             return
-        value = f"coalesce(nullif(string({stored.partition_by}), ''), '{_NULL_PARTITION}')"
-        touched = {row[0] for row in affected(rows).selectExpr(value).distinct().collect()}
-        if touched:
-            self.append(change(self.read(stored.only(touched))), replacing=touched)
+        stored = self._merged(stored)
+        if touched := self._partitions_with(stored, affected):
+            self.publish(self._exchanged(stored, touched, change(self._rows(stored.only(touched)))).followed_by())
 
     def upsert(
         self,
         rows: DataFrame,
         key: Sequence[str],
         combine: Mapping[str, str] | None = None,
+        partition_by: str | None = None,
         mark: Mark | None = None,
     ) -> None:
         """Insert or update by a non-null ``key``, at a cost that follows ``rows``, not the table.
@@ -183,23 +188,32 @@ class Table:
         every other column to a SQL aggregate over a key's stored and new rows instead, such as
         ``sum(units)`` for a running total.
         """
+        self.publish(self.stage_upsert(rows, key, combine, partition_by), mark)
+
+    def stage_upsert(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        combine: Mapping[str, str] | None = None,
+        partition_by: str | None = None,
+    ) -> Version:
+        """Write an ``upsert`` where readers don't see it yet."""
         if combine:
             rows = rows.groupBy(*key).agg(*named_expressions(combine))
         stored = self.current()
         if stored is None:
-            self.replace(rows, mark=mark)
-            return
+            return self.stage(rows, partition_by)
         same_rule = list(stored.key) == list(key) and stored.combine == combine
         if len(stored.upserts) >= MAX_PENDING_UPSERTS or not same_rule:
-            stored = self.compact()
+            stored = self._merged(stored)
         written = self._write(_in_shape(rows, stored).withColumn(_CHANGE_NO, F.lit(stored.number)))
-        self.publish(stored.followed_by(upserts=[*stored.upserts, *written], key=key, combine=combine), mark)
+        return stored.followed_by(upserts=[*stored.upserts, *written], key=key, combine=combine)
 
     def compact(self) -> Version | None:
         """Merge pending upserts into the table's files, and return the current version."""
         stored = self.current()
         if stored is not None and stored.upserts:
-            stored = stored.followed_by(folders=self._write(self.read(stored), stored.partition_by), upserts=())
+            stored = self._merged(stored).followed_by()
             self.publish(stored)
         return stored
 
@@ -218,6 +232,33 @@ class Table:
     def size_in_bytes(self) -> int:
         return sum(Location(self.spark, folder).size_in_bytes() for folder in self.used_folders())
 
+    def _commit(self, version: Version) -> None:
+        self._commits.add_file(f"{version.number:010d}.json", json.dumps(dataclasses.asdict(version)))
+
+    def _rows(self, version: Version) -> DataFrame:
+        rows = self._scan(version.folders, StructType.fromJson(version.schema), version.partition_by)
+        return self._with_upserts(rows, version) if version.upserts else rows
+
+    def _partitions_with(self, stored: Version, wanted: Transform) -> Collection[str]:
+        """Those that hold any of ``wanted(rows)``. Without partitioning, that is all folders or none."""
+        rows = wanted(self._rows(stored))
+        if stored.partition_by is None:
+            return () if rows.isEmpty() else stored.partitions
+        return partition_values(rows, stored.partition_by)
+
+    def _exchanged(self, stored: Version, partitions: Collection[str], rows: DataFrame) -> Version:
+        """``stored`` without those partitions and with ``rows``, which are written now."""
+        kept = [folder for folder in stored.folders if _partition_of(folder) not in partitions]
+        return dataclasses.replace(stored, folders=[*kept, *self._write(_in_shape(rows, stored), stored.partition_by)])
+
+    def _merged(self, stored: Version) -> Version:
+        """The same rows without pending upserts. Only partitions with a changed key are written anew."""
+        if not stored.upserts:
+            return stored
+        base, changes = dataclasses.replace(stored, upserts=()), self._changes(stored)
+        touched = self._partitions_with(base, lambda rows: rows.join(changes, list(stored.key), "left_semi"))
+        return self._exchanged(base, touched, self._rows(stored.only(touched)))
+
     def _successor(self, schema: StructType) -> Version:
         """An empty next version. It is numbered before the write, so a rival commit is noticed."""
         stored = self.current()
@@ -234,9 +275,12 @@ class Table:
         if partition_by is None:
             rows.write.parquet(f"{self._data}/{write}")
             return [write]
-        # Rebalancing gives each partition few, full files and spreads a large one over many tasks.
-        # A flag has only two partitions, which is not worth the shuffle.
-        if not isinstance(rows.schema[partition_by].dataType, BooleanType):
+        # A flag has only two partitions, and a hidden column few, which is not worth a shuffle.
+        is_coarse = partition_by == HIDDEN_PARTITION or dict(rows.dtypes).get(partition_by) == "boolean"
+        if partition_by not in rows.columns:
+            rows, partition_by = rows.withColumn(HIDDEN_PARTITION, F.expr(partition_by)), HIDDEN_PARTITION
+        if not is_coarse:
+            # Rebalancing gives each partition few, full files and spreads a large one over many tasks.
             rows = rows.hint("rebalance", partition_by)
         rows.write.partitionBy(partition_by).parquet(f"{self._data}/{write}")
         return self._subfolders(write)
@@ -246,19 +290,33 @@ class Table:
             return constant_rows(self.spark, [], schema)
         reader = self.spark.read.schema(schema)
         paths = [f"{self._data}/{folder}" for folder in folders]
-        if partition_by is None:
+        if partition_by not in schema.names:
             return reader.parquet(*paths)
         return reader.option("basePath", self._data).parquet(*paths).select(*schema.names)
 
+    def _changes(self, version: Version) -> DataFrame:
+        return self._scan(version.upserts, StructType.fromJson(version.schema).add(_CHANGE_NO, "integer"))
+
     def _with_upserts(self, rows: DataFrame, version: Version) -> DataFrame:
-        key = list(version.key)
-        numbered = StructType.fromJson(version.schema).add(_CHANGE_NO, "integer")
-        changes = self._scan(version.upserts, numbered)
+        """Only the changed keys are grouped. All other rows pass as they are."""
+        key, changes = list(version.key), self._changes(version)
         if version.combine:
-            parts = rows.unionByName(changes.drop(_CHANGE_NO))
-            return parts.groupBy(*key).agg(*named_expressions(version.combine)).select(*rows.columns)
-        newest = top_one_per_group(changes, key, [_CHANGE_NO]).drop(_CHANGE_NO)
-        return newest.unionByName(rows.join(changes, key, "left_anti"))
+            parts = rows.join(changes, key, "left_semi").unionByName(changes.drop(_CHANGE_NO))
+            changed = parts.groupBy(*key).agg(*named_expressions(version.combine))
+        else:
+            changed = top_one_per_group(changes, key, [_CHANGE_NO])
+        return changed.select(*rows.columns).unionByName(rows.join(changes, key, "left_anti"))
+
+
+def by_week(moment: str) -> str:
+    """A ``partition_by`` that splits a table by the week of a date or timestamp column."""
+    return f"trunc(date({moment}), 'week')"
+
+
+def partition_values(rows: DataFrame, partition_by: str) -> set[str]:
+    """The partitions that these rows belong in."""
+    value = f"coalesce(nullif(string({partition_by}), ''), '{_NULL_PARTITION}')"
+    return {row[0] for row in rows.selectExpr(value).distinct().collect()}
 
 
 def _partition_of(folder: str) -> str:

@@ -2,11 +2,40 @@
 
 from __future__ import annotations
 
+import dataclasses
+import json
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.session import concurrently, scratch_folder
 from starmart.sources.files import Location
-from starmart.sources.store import Table, Version
+from starmart.sources.store import MissingTableError, Table, Version
+
+# The keys of these zones' tables mean something only together, so one commit file names the versions of them all.
+JOINT_ZONES = ("conformed", "sales_star")
+
+
+@dataclasses.dataclass(frozen=True)
+class Release:
+    """One commit of a joint zone."""
+
+    commits: Location
+    number: int
+    versions: Mapping[str, Version]
+
+    @classmethod
+    def latest(cls, commits: Location) -> Release:
+        commit = commits.last_matching("*.json")
+        content = json.loads(commit.read_text()) if commit else {"number": 0, "tables": {}}
+        return cls(commits, content["number"], {name: Version(**fields) for name, fields in content["tables"].items()})
+
+    def publish(self, changed: Mapping[str, Version]) -> Release:
+        """Commit the next release. Fails if another writer has followed this one first."""
+        release = Release(self.commits, self.number + 1, {**self.versions, **changed})
+        tables = {name: dataclasses.asdict(version) for name, version in release.versions.items()}
+        self.commits.add_file(f"{release.number:010d}.json", json.dumps({"number": release.number, "tables": tables}))
+        return release
 
 
 class Warehouse:
@@ -15,15 +44,23 @@ class Warehouse:
     Without a folder it is a new, empty warehouse in the cluster's shared folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str | None = None, is_joint: bool = False) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else scratch_folder(spark)
+        self.is_joint = is_joint
 
     def zone(self, name: str) -> Warehouse:
-        return Warehouse(self.spark, f"{self.folder}/{name}")
+        return Warehouse(self.spark, f"{self.folder}/{name}", is_joint=name in JOINT_ZONES)
+
+    def release(self) -> Release | None:
+        """What a joint zone holds now."""
+        return Release.latest(Location(self.spark, f"{self.folder}/_commits")) if self.is_joint else None
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}")
+        zone, _, inner = name.partition("/")
+        if inner:
+            return self.zone(zone).table(inner)
+        return _JointTable(self, name) if self.is_joint else Table(self.spark, f"{self.folder}/{name}")
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -42,23 +79,55 @@ class Warehouse:
         return [name for name in names if self.table(name).exists()]
 
 
+class _JointTable(Table):
+    """A table whose versions are named by its zone's commits."""
+
+    def __init__(self, zone: Warehouse, name: str) -> None:
+        super().__init__(zone.spark, f"{zone.folder}/{name}")
+        self._zone, self._name = zone, name
+
+    def current(self) -> Version | None:
+        return self._zone.release().versions.get(self._name)
+
+    def _commit(self, version: Version) -> None:
+        release = self._zone.release()
+        if self._name in release.versions and release.versions[self._name].number >= version.number:
+            raise FileExistsError(f"{self.path} was changed by another writer")
+        release.publish({self._name: version})
+
+
 class Draft:
     """A zone as one run sees it: what the run has staged, on top of what is published.
 
     Later tables can be built from staged ones, and a run that stops before ``publish`` leaves
-    readers all their earlier tables instead of a mixture of old and new.
+    readers all their earlier tables. A joint zone is looked up once, so all its tables are read
+    from one release and published in one commit.
     """
 
     def __init__(self, zone: Warehouse) -> None:
         self.zone = zone
+        self._release = zone.release()
         self._staged: dict[str, Version] = {}
         self._opened: dict[str, DataFrame] = {}
 
+    def version(self, name: str) -> Version:
+        version = self._staged.get(name)
+        if version is None:
+            version = self._release.versions.get(name) if self._release else self.zone.table(name).current()
+        if version is None:
+            raise MissingTableError(f"no table has been published at {self.zone.folder}/{name}")
+        return version
+
     def read(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self.zone.table(name).read(self._staged.get(name))
+            self._opened[name] = self.zone.table(name).read(self.version(name))
         return self._opened[name]
 
+    def read_at_least(self, name: str, partitions: Collection[str]) -> DataFrame:
+        """Just these partitions of the table, or all of it if it has none."""
+        version = self.version(name)
+        return self.zone.table(name).read(version.only(partitions) if version.partition_by else version)
+
     def stage(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         self.add(name, self.zone.table(name).stage(rows, partition_by))
 
@@ -75,4 +144,7 @@ class Draft:
     def publish(self, *names: str) -> None:
         """Publish the named staged tables, or all of them. Only commit files are written."""
         versions = {name: self._staged.pop(name) for name in names or list(self._staged)}
-        concurrently(self.zone.spark, lambda name: self.zone.table(name).publish(versions[name]), versions)
+        if self._release:
+            self._release = self._release.publish(versions)
+        else:
+            concurrently(self.zone.spark, lambda name: self.zone.table(name).publish(versions[name]), versions)

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starmart.operators.frames import constant_rows
+from starmart.sources.files import Location
 from starmart.sources.schemas import SCHEMAS
-from starmart.sources.store import Table
 from starmart.specifications import specification
 
 _ARROW_TYPES = {
@@ -102,15 +102,15 @@ class Stopped(Exception):
 
 @contextmanager
 def stopping_before_commit(table_name: str, after: int = 0):
-    """Make the job inside stop once it has written, but not published, a commit to the named table."""
-    publish, seen = Table.publish, []
+    """Make the job inside stop once it has written, but not published, a commit to the named table or zone."""
+    add_file, seen = Location.add_file, []
 
-    def publish_or_stop(table: Table, *args, **kwargs) -> None:
-        if table.path.endswith(f"/{table_name}"):
-            seen.append(table.path)
+    def commit_or_stop(folder: Location, name: str, text: str) -> None:
+        if folder.path.endswith(f"/{table_name}/_commits"):
+            seen.append(name)
             if len(seen) > after:
                 raise Stopped("stopped on purpose")
-        publish(table, *args, **kwargs)
+        add_file(folder, name, text)
 
-    with mock.patch.object(Table, "publish", publish_or_stop), pytest.raises(Exception, match="stopped on purpose"):
+    with mock.patch.object(Location, "add_file", commit_or_stop), pytest.raises(Exception, match="stopped on purpose"):
         yield

@@ -23,6 +23,11 @@ def evaluate(spark, expression, schema, *rows):
     return table(spark, schema, *rows).select(expression).toArrow().column(0).to_pylist()
 
 
+def test_surrogate_key_refuses_floating_point_fields(spark):
+    with pytest.raises(Exception, match="floating-point"):
+        evaluate(spark, surrogate_key("a", "b"), "a bigint, b double", (1, 1.5))
+
+
 def test_surrogate_key_hashes_the_joined_text(spark):
     keys = evaluate(spark, surrogate_key("a", "b"), "a bigint, b date", (1, date(2026, 3, 1)), (None, None))
     assert keys == [hashlib.md5(text).hexdigest() for text in (b"1|2026-03-01", b"_null_|_null_")]
