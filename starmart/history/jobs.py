@@ -8,17 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.history import valuation
-from starmart.history.snapshots import RefusedExtractError, apply_extracts
+from starmart.history.snapshots import (
+    MERCHANT_TRACKED,
+    PRODUCT_TRACKED,
+    RefusedExtractError,
+    apply_extracts,
+    refuse_if_past,
+)
 from starmart.operators.versions import versions_from_extracts
 from starmart.plans.activity import paid_lines
 from starmart.plans.staging import Staging, stage_merchants
 from starmart.settings import DEFAULTS, Settings
 from starmart.sources.warehouse import Warehouse
 
-# A change in one of these opens a new version. Other columns are overwritten in place.
-MERCHANT_TRACKED = ("merchant_name", "merchant_tier", "commission_pct")
-PRODUCT_TRACKED = ("list_price", "status")
-
 
 def snapshot_merchants(
     spark: SparkSession,
@@ -30,6 +32,7 @@ def snapshot_merchants(
     """Merge merchant extracts into the stored history, so that past sales keep their day's tier and rate.
 
     It applies the one extract of ``extracted_on``, or else all that the history has not seen yet.
+    One that comes after a later one was applied is refused, never ignored.
     Where no extracts are kept, ``from_current`` takes ``raw_merchants`` as that day's, by default today's.
     """
     staging, history = Staging(spark, source_dir), Warehouse(spark, warehouse_dir).zone("history").table("merchants")
@@ -42,8 +45,7 @@ def snapshot_merchants(
         extracts = extracts.where(F.col("extracted_on") == extracted_on)
         if extracts.isEmpty():
             raise RefusedExtractError(f"there is no extract of {extracted_on}")
-    elif (applied := history.mark()) is not None:
-        extracts = extracts.where(F.col("extracted_on") > date.fromisoformat(applied))
+        refuse_if_past(history, extracted_on)
     apply_extracts(history, extracts, "merchant_id", MERCHANT_TRACKED)
     return history.read()
 

@@ -8,49 +8,60 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.columns import expressions
 from starmart.operators.versions import empty_history, merge_extract
-from starmart.sources.store import Table
+from starmart.sources.store import Mark, Table
+
+# A change in one of these opens a new version. Other columns are overwritten in place.
+MERCHANT_TRACKED = ("merchant_name", "merchant_tier", "commission_pct")
+PRODUCT_TRACKED = ("list_price", "status")
 
 
 class RefusedExtractError(ValueError):
     """Applying an extract would make the history ambiguous or rewrite its past."""
 
 
+def applied_days(history: Table) -> list[date]:
+    """The dates of the extracts in the history, ascending."""
+    return sorted(map(date.fromisoformat, history.mark() or ()))
+
+
+def refuse_if_past(history: Table, day: date) -> None:
+    if (days := applied_days(history)) and day < days[-1]:
+        raise RefusedExtractError(f"the extract of {day} is older than the history, which reaches {days[-1]}")
+
+
 def apply_extracts(history: Table, extracts: DataFrame, key: str, tracked: Sequence[str]) -> None:
     """Merge each ``extracted_on`` into the history in date order, with one commit per extract.
 
-    Offering the latest extract again changes nothing. An extract is refused if it holds two
-    different rows for a key, is older than the history, or contradicts the one applied for its
-    date. Extracts before a refused one stay applied.
+    The history's mark holds a checksum of every extract applied, and only those are passed over.
+    An extract is refused if it holds two different rows for a key, differs from the one applied
+    for its date, or is new but older than the history. Extracts before a refused one stay applied.
     """
-    for extracted_on, clashing_key in _extract_days(extracts, key):
-        mark, applied = extracted_on.isoformat(), history.mark()
-        extract = extracts.where(F.col("extracted_on") == extracted_on)
+    applied = dict(history.mark() or {})
+    for day, clashing_key, checksum in _extract_days(extracts, key):
         if clashing_key is not None:
-            raise RefusedExtractError(f"the extract of {mark} has different rows for {key} {clashing_key}")
-        if applied is None or mark > applied:
-            _merge(history, extract, key, tracked, mark)
-        elif mark < applied:
-            raise RefusedExtractError(f"the extract of {mark} is older than the history, which reaches {applied}")
-        elif not _is_current(history, extract.drop("extracted_on")):
-            raise RefusedExtractError(f"the extract of {mark} differs from the one already applied for that day")
+            raise RefusedExtractError(f"the extract of {day} has different rows for {key} {clashing_key}")
+        if day.isoformat() not in applied:
+            refuse_if_past(history, day)
+            applied[day.isoformat()] = checksum
+            _merge(history, extracts.where(F.col("extracted_on") == day), key, tracked, applied)
+        elif applied[day.isoformat()] != checksum:
+            raise RefusedExtractError(f"the extract of {day} differs from the one already applied for that day")
     if not history.exists():
         # There was no extract at all. Readers get an empty history instead of a missing table.
         history.replace(empty_history(extracts, key), partition_by="is_current")
 
 
-def _extract_days(extracts: DataFrame, key: str) -> list[tuple[date, object]]:
-    """Each extract's date, with one of its keys that has different rows if there is any."""
-    per_key = extracts.groupBy("extracted_on", key).agg(F.expr("min(struct(*)) != max(struct(*)) AS clashes"))
-    days = per_key.groupBy("extracted_on").agg(F.expr(f"min({key}) FILTER (WHERE clashes)"))
-    return sorted(tuple(row) for row in days.collect())
-
-
-def _is_current(history: Table, rows: DataFrame) -> bool:
-    return rows.subtract(history.read().where("is_current").select(*rows.columns)).isEmpty()
+def _extract_days(extracts: DataFrame, key: str) -> list[tuple[date, object, int]]:
+    """Each extract's date, one of its keys that has different rows if there is any, and a checksum of its rows."""
+    row = f"struct({', '.join(sorted(extracts.columns))})"
+    per_key = extracts.groupBy("extracted_on", key).agg(*expressions(f"min({row}) AS low", f"max({row}) AS high"))
+    summaries = expressions(f"min({key}) FILTER (WHERE low != high)", "bit_xor(xxhash64(to_json(low)))")
+    return sorted(tuple(day) for day in per_key.groupBy("extracted_on").agg(*summaries).collect())
 
 
-def _merge(history: Table, extract: DataFrame, key: str, tracked: Sequence[str], mark: str) -> None:
+def _merge(history: Table, extract: DataFrame, key: str, tracked: Sequence[str], mark: Mark) -> None:
     """Closed versions are only ever appended; just the current partition is read and rewritten."""
     current = history.read().where("is_current") if history.exists() else empty_history(extract, key)
     history.append(merge_extract(current, extract, key, tracked), "is_current", mark, replacing={"true"})

@@ -1,14 +1,11 @@
 """Applying delivered files to the stored raw tables.
 
-A delivery is all of a table's files with one ``exported_on``. It is applied in one commit whose
-mark is that date, so readers never see half of it and a restart goes on with the next one.
+Each delivery is applied in one commit whose mark names it, so readers never see half of it and a
+restart goes on with the next one. A file that comes late is applied by the next run.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from datetime import date
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,28 +13,36 @@ from starmart.codes import SETTLED_STATUSES
 from starmart.functions.columns import expressions
 from starmart.functions.money import money_difference, money_total
 from starmart.functions.times import calendar_day, day_of
+from starmart.maintenance.inbox import Inbox, day_of_delivery
 from starmart.operators.joins import join_once, side_by_side
 from starmart.operators.ranking import top_one_per_group
-from starmart.session import materialize
 from starmart.settings import DateRange
-from starmart.sources.deliveries import ORIGIN, QUARANTINE_COLUMNS, parse_records
+from starmart.sources.deliveries import ORIGIN
 from starmart.sources.schemas import RAW_TABLES
-from starmart.sources.store import Table
 from starmart.sources.warehouse import Warehouse
 
 
 def upsert_deliveries(warehouse: Warehouse, name: str, lines: DataFrame) -> None:
-    """Let the last record of each key replace its whole row or insert it. Nothing is deleted."""
-    table, key = warehouse.zone("raw").table(name), RAW_TABLES[name].key
-    for mark, records in _pending_deliveries(warehouse, name, lines, required=key):
-        table.upsert(_as_stored(top_one_per_group(records, key, ORIGIN), name), key, mark=mark)
+    """Let the last record of each key replace its whole row or insert it. Nothing is deleted.
+
+    Last goes by export day, file name and line, so a late file never overrides one that follows it.
+    """
+    table, inbox, schema = warehouse.zone("raw").table(name), Inbox(warehouse, name), RAW_TABLES[name]
+    inbox.receive(lines, required=schema.key)
+    deliveries = inbox.deliveries()
+    for delivery in inbox.pending(table):
+        day = day_of_delivery(delivery)
+        rivals = [other for other in deliveries if other <= delivery and day_of_delivery(other) >= day]
+        last = top_one_per_group(inbox.accepted(rivals), schema.key, ORIGIN).where(F.col("delivery") == delivery)
+        table.upsert(last.select(*schema.columns), schema.key, mark=delivery)
 
 
 def append_deliveries(warehouse: Warehouse, name: str, lines: DataFrame) -> None:
-    """Add every readable record, even if its key is null or already stored."""
-    table = warehouse.zone("raw").table(name)
-    for mark, records in _pending_deliveries(warehouse, name, lines):
-        table.append(_as_stored(records, name), mark=mark)
+    """Add every readable record once, even if its key is null or already stored."""
+    table, inbox = warehouse.zone("raw").table(name), Inbox(warehouse, name)
+    inbox.receive(lines)
+    for delivery in inbox.pending(table):
+        table.append(inbox.accepted([delivery]).select(*RAW_TABLES[name].columns), mark=delivery)
 
 
 def with_change_type(after: DataFrame, before: DataFrame, key: str) -> DataFrame:
@@ -93,27 +98,3 @@ def landing_report(raw_transactions: DataFrame) -> DataFrame:
         ),
         money_total("amount").alias("amount_total"),
     )
-
-
-def _pending_deliveries(
-    warehouse: Warehouse, name: str, lines: DataFrame, required: Sequence[str] = ()
-) -> Iterator[tuple[str, DataFrame]]:
-    """Quarantine the rejects of all unapplied deliveries, then give each one's mark and good records."""
-    table, quarantine = warehouse.zone("raw").table(name), warehouse.zone("quarantine").table(f"merged_{name}")
-    pending = _not_yet_in(table, lines.where(F.col("table_name") == name))
-    records = materialize(parse_records(pending, RAW_TABLES[name], required))
-    days = sorted(row.exported_on for row in records.select("exported_on").distinct().collect())
-    if days and not quarantine.has_applied(days[-1].isoformat()):
-        rejects = records.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS)
-        quarantine.append(_not_yet_in(quarantine, rejects), mark=days[-1].isoformat())
-    for day in days:
-        yield day.isoformat(), records.where(F.isnull("reason") & (F.col("exported_on") == day)).drop("line_text")
-
-
-def _not_yet_in(table: Table, rows: DataFrame) -> DataFrame:
-    applied = table.mark()
-    return rows if applied is None else rows.where(F.col("exported_on") > date.fromisoformat(applied))
-
-
-def _as_stored(records: DataFrame, name: str) -> DataFrame:
-    return records.withColumn("landed_on", F.col("exported_on")).select(*RAW_TABLES[name].columns)

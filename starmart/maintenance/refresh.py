@@ -1,7 +1,7 @@
 """A merchant-day mart that late order lines can correct without a full rebuild.
 
-Distinct orders cannot be added from one batch to the next, so a ledger keeps one row per order,
-merchant and batch. A batch is appended to it, and only the days it touches are counted again.
+Distinct orders cannot be added from one batch to the next, so a ledger keeps every paid line, by
+week. Only the lines that it lacks are applied, and only their merchant days are counted again.
 """
 
 from __future__ import annotations
@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import expressions
 from starmart.functions.money import money_sum
 from starmart.functions.times import calendar_day
+from starmart.operators.joins import splittable
 from starmart.plans.activity import lines_of_orders
+from starmart.session import materialize
 from starmart.settings import DateRange
+from starmart.sources.store import by_week, partition_values
 from starmart.sources.warehouse import Warehouse
 
-_GRAIN = ("activity_date", "merchant_id")
+_GRAIN = ["activity_date", "merchant_id"]
+_WEEKLY = by_week("activity_date")
 
 
 def landing_batches(lines: DataFrame, cutoffs: Sequence[date]) -> list[DataFrame]:
@@ -32,42 +36,39 @@ def landing_batches(lines: DataFrame, cutoffs: Sequence[date]) -> list[DataFrame
 
 
 class MerchantDays:
-    """The stored mart and its ledger. With ``by_day`` the ledger is partitioned, so other days are not read."""
+    """The stored mart and its ledger."""
 
-    def __init__(self, warehouse: Warehouse, calendar: DateRange, by_day: bool = False) -> None:
+    def __init__(self, warehouse: Warehouse, calendar: DateRange) -> None:
         zone = warehouse.zone("incremental")
         self.mart = zone.table("merchant_days")
-        self.ledger = zone.table("merchant_orders")
+        self.ledger = zone.table("merchant_lines")
         self._calendar = calendar
-        self._partition_by = "activity_date" if by_day else None
 
     def apply(self, batch_no: int, lines: DataFrame, orders: DataFrame) -> None:
-        """Add a batch of staged lines. Numbers must rise; one that was already applied is passed over."""
-        if not self.ledger.has_applied(batch_no):
-            self.ledger.append(self._entries(batch_no, lines, orders), self._partition_by, mark=batch_no)
-        if not self.mart.has_applied(batch_no):
-            self.mart.upsert(self._changed_rows(batch_no), _GRAIN, mark=batch_no)
+        """Add those of a batch's staged lines that are new. A batch may be offered again, and may have grown.
+
+        The mart is committed first. After a stop before the ledger, the same rows are simply counted again.
+        """
+        offered = materialize(self._entries(batch_no, lines, orders))
+        known, new = offered.where("false"), offered
+        if (stored := self.ledger.current()) is not None:
+            known = self.ledger.read(stored.only(partition_values(offered, _WEEKLY)))
+            new = materialize(offered.join(known, ["order_id", "line_no"], "left_anti"))
+            if new.isEmpty():
+                return
+        touched = known.join(splittable(new.select(*_GRAIN).distinct(), "merchant_id"), _GRAIN, "left_semi")
+        self.mart.upsert(_totals(touched.unionByName(new)), _GRAIN, partition_by=_WEEKLY)
+        self.ledger.append(new, _WEEKLY)
 
     def _entries(self, batch_no: int, lines: DataFrame, orders: DataFrame) -> DataFrame:
         paid = lines_of_orders(lines, orders.where("is_settled"), *_GRAIN, "units", "net_amount")
-        return (
-            paid.withColumn("activity_date", calendar_day("activity_date", self._calendar))
-            .groupBy(*_GRAIN, "order_id")
-            .agg(F.sum("units").alias("units"), money_sum("net_amount").alias("net_amount"))
-            .withColumn("batch_no", F.lit(batch_no))
-        )
-
-    def _changed_rows(self, batch_no: int) -> DataFrame:
-        entries = self.ledger.read()
-        # At most one row per calendar day, and the unknown date.
-        touched_days = F.broadcast(entries.where(f"batch_no = {batch_no}").select("activity_date").distinct())
-        recounted = (
-            entries.join(touched_days, "activity_date", "left_semi")
-            .groupBy(*_GRAIN)
-            .agg(
-                *expressions("count(DISTINCT order_id) AS orders", "sum(units) AS units"),
-                money_sum("net_amount").alias("net_revenue"),
-                F.expr("max(batch_no) AS last_batch"),
-            )
-        )
-        return recounted.where(f"last_batch >= {batch_no}")
+        day = calendar_day("activity_date", self._calendar)
+        return paid.withColumns({"activity_date": day, "batch_no": F.lit(batch_no)})
+
+
+def _totals(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(*_GRAIN).agg(
+        *expressions("count(DISTINCT order_id) AS orders", "sum(units) AS units"),
+        money_sum("net_amount").alias("net_revenue"),
+        F.expr("max(batch_no) AS last_batch"),
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from starmart.functions.times import day_of, week_start
 from starmart.operators.frames import union_all
 from starmart.operators.joins import key_set, splittable
-from starmart.sources.store import Table
+from starmart.sources.store import Table, by_week
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.runner import consume, is_pending
 
@@ -40,9 +40,10 @@ def match_carts(raw_carts: DataFrame, raw_orders: DataFrame, warehouse: Warehous
 
     def match(batch: DataFrame, batch_no: int) -> None:
         if is_pending(ledger, batch_no):
-            ledger.append(batch, partition_by="week", mark=batch_no)
+            ledger.append(batch.distinct(), partition_by="week", mark=batch_no)
         if is_pending(outcomes, batch_no):
-            outcomes.upsert(_outcomes(batch, _events_near(batch, ledger)), ["cart_id"], _COMBINE, mark=batch_no)
+            matches = _outcomes(batch, _events_near(batch, ledger))
+            outcomes.upsert(matches, ["cart_id"], _COMBINE, by_week("created_ts"), mark=batch_no)
 
     consume(events, warehouse, "cart_outcomes", match)
     return outcomes.read()

@@ -33,36 +33,47 @@ class Follow:
 
     def open(self, sources: Sources, name: str, warehouse: Warehouse) -> DataFrame:
         folder = sources.locate(name)
-        if not folder.is_folder() or Table(sources.spark, folder.path).exists():
+        if not _is_plain_folder(folder):
             raise ValueError(f"{name} can be followed only as a plain folder of Parquet files")
         return _file_stream(sources, name, folder.path, self.files_per_batch)
 
 
 @dataclass(frozen=True)
 class Replay:
-    """Stream a finished table in about ``batches`` batches, to backfill a stream's outputs.
+    """Stream any source table, the whole of it in about ``batches`` batches. A later run takes what is new.
 
-    A table with too few files for that is first copied into more, once per warehouse.
+    A folder, partitioned or not, is streamed in place. Spark cannot follow a single file or a
+    stored table, so their new rows are first added to an inbox in the warehouse. A row may get
+    there twice, which does no harm, as every stream counts copies once.
     """
 
     batches: int = 3
 
     def open(self, sources: Sources, name: str, warehouse: Warehouse) -> DataFrame:
-        folder = sources.locate(name)
-        if not folder.is_folder() or folder.count_matching("*.parquet") < self.batches:
-            folder = self._split_copy(sources, name, warehouse)
-        files_per_batch = max(round(folder.count_matching("*.parquet") / self.batches), 1)
-        return _file_stream(sources, name, folder.path, min(files_per_batch, MAX_FILES_PER_BATCH))
-
-    def _split_copy(self, sources: Sources, name: str, warehouse: Warehouse) -> Location:
-        copy = warehouse.zone("replay").table(name)
-        if not copy.exists():
+        location, inbox = sources.locate(name), warehouse.zone("replay").table(name)
+        if not _is_plain_folder(location):
+            path, files = self._fill(inbox, sources, name)
+        elif inbox.exists():
+            raise ValueError(f"{name} has become a plain folder since it was last streamed into this warehouse")
+        else:
+            path, files = location.path, location.file_count()
+        return _file_stream(sources, name, path, min(max(round(files / self.batches), 1), MAX_FILES_PER_BATCH))
+
+    def _fill(self, inbox: Table, sources: Sources, name: str) -> tuple[str, int]:
+        """Returns a pattern for the inbox's folders, and the number of data files in the newest."""
+        rows, parts = sources.read_new(name, seen=inbox.mark() or ())
+        if rows is None and not inbox.exists():
             rows = sources.read(name)
+        if rows is not None:
             rows_per_file = max(math.ceil(rows.count() / self.batches), 1)
             with configured(sources.spark, {"spark.sql.files.maxRecordsPerFile": str(rows_per_file)}):
-                copy.replace(rows)
-        (folder,) = copy.used_folders()
-        return Location(sources.spark, folder)
+                inbox.append(rows, mark=parts)
+        newest = inbox.used_folders()[-1]
+        return f"{newest.rpartition('/')[0]}/*", len(Location(sources.spark, newest).names())
+
+
+def _is_plain_folder(location: Location) -> bool:
+    return location.is_folder() and not Table(location.spark, location.path).exists()
 
 
 def _file_stream(sources: Sources, name: str, folder: str, files_per_batch: int) -> DataFrame:

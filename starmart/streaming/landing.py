@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from starmart.codes import TRANSACTION_STATUSES
 from starmart.operators.frames import union_all
-from starmart.operators.joins import named_by
 from starmart.sources.warehouse import Warehouse
+from starmart.streaming.lookup import RangeLookup
 from starmart.streaming.runner import consume_first_arrivals, is_pending
 
 _DETAILS = ("txn_ts", "amount", "payment_method", "status")
 
 
-def screen_attempts(attempts: DataFrame, orders: DataFrame) -> DataFrame:
+def screen_attempts(attempts: DataFrame, orders: RangeLookup) -> DataFrame:
     """Attach the order's shopper and the first ``outcome`` that fits each raw attempt."""
-    payers = named_by(orders.select("order_id", "user_id"), attempts, "order_id").withColumn("has_order", F.lit(True))
+    payers = orders.named_by(attempts).withColumn("has_order", F.lit(True))
     outcome = (
         F.when(F.isnull("payment_method"), "no_method")
         .when(~F.col("status").isin(*TRANSACTION_STATUSES).eqNullSafe(True), "bad_status")
@@ -31,9 +31,10 @@ def land_payments(raw_attempts: DataFrame, orders: DataFrame, warehouse: Warehou
         "outcome = 'accepted'": warehouse.zone("streams").table("payments"),
         "outcome != 'accepted'": warehouse.zone("quarantine").table("streamed_payments"),
     }
+    payers = RangeLookup(orders.select("order_id", "user_id"), "order_id")
 
     def append(attempts: DataFrame, batch_no: int) -> None:
-        screened = screen_attempts(attempts, orders).persist()
+        screened = screen_attempts(attempts, payers).persist()
         try:
             for condition, table in destinations.items():
                 if is_pending(table, batch_no):

@@ -18,8 +18,9 @@ from starmart.codes import UNKNOWN, UNKNOWN_CODE
 from starmart.functions.columns import expressions, or_else
 from starmart.functions.money import money_product, money_sum_sql
 from starmart.functions.times import day_of
-from starmart.operators.joins import named_by
+from starmart.sources.store import by_week
 from starmart.sources.warehouse import Warehouse
+from starmart.streaming.lookup import RangeLookup
 from starmart.streaming.runner import consume_first_arrivals, is_pending
 
 
@@ -33,6 +34,7 @@ class RunningTotals:
         events: Narrows the staged stream to the rows that must each count once.
         contributions: Turns a batch of new events into rows with the table's columns.
         combine: For every column outside the key, the SQL aggregate that merges contributions.
+        partition_by: How a table that grows with the stream is split, so that old parts are not rewritten.
     """
 
     name: str
@@ -40,6 +42,7 @@ class RunningTotals:
     events: Callable[[DataFrame], DataFrame]
     contributions: Callable[[DataFrame], DataFrame]
     combine: Mapping[str, str]
+    partition_by: str | None = None
 
     def keep_current(self, stream: DataFrame, warehouse: Warehouse) -> DataFrame:
         """Take in all that has arrived, and return the stored table."""
@@ -47,7 +50,7 @@ class RunningTotals:
 
         def upsert(events: DataFrame, batch_no: int) -> None:
             if is_pending(table, batch_no):
-                table.upsert(self.contributions(events), self.key, self.combine, mark=batch_no)
+                table.upsert(self.contributions(events), self.key, self.combine, self.partition_by, mark=batch_no)
 
         consume_first_arrivals(self.events(stream), warehouse, self.name, upsert)
         return table.read()
@@ -117,7 +120,8 @@ def order_payment_states() -> RunningTotals:
         "first_attempt_at": "min(first_attempt_at)",
         **{name: f"{latest}.{name}" for name in ("last_attempt_at", "last_status", "last_txn_id")},
     }
-    return RunningTotals("order_payment_state", ("order_id",), events, contributions, combine)
+    weekly = by_week("first_attempt_at")
+    return RunningTotals("order_payment_state", ("order_id",), events, contributions, combine, weekly)
 
 
 def decline_alerts(min_attempts: int, alert_rate: float) -> RunningTotals:
@@ -145,7 +149,7 @@ def decline_alerts(min_attempts: int, alert_rate: float) -> RunningTotals:
 
 def merchant_revenue(orders: DataFrame, merchants: DataFrame, recent_start: date) -> RunningTotals:
     """Each merchant's settled revenue and commission. Unknown merchants share one row."""
-    settled = orders.where("is_settled").select("order_id", "ordered_at")
+    settled = RangeLookup(orders.where("is_settled").select("order_id", "ordered_at"), "order_id")
     rates = merchants.selectExpr("merchant_id", "merchant_id AS known_merchant_id", "commission_pct")
 
     def events(lines: DataFrame) -> DataFrame:
@@ -155,7 +159,7 @@ def merchant_revenue(orders: DataFrame, merchants: DataFrame, recent_start: date
     def contributions(new: DataFrame) -> DataFrame:
         is_recent = day_of("ordered_at") >= recent_start
         return (
-            new.join(named_by(settled, new, "order_id"), "order_id")
+            new.join(settled.named_by(new), "order_id")
             .join(rates, "merchant_id", "left")
             .select(
                 or_else("known_merchant_id", UNKNOWN_CODE).alias("merchant_id"),

@@ -52,6 +52,16 @@ def test_stale_ambiguous_and_missing_extracts_are_refused(spark, tmp_path, wareh
     assert_rows(snapshot_merchants(spark, source_dir, warehouse_dir, APRIL), applied)
 
 
+def test_a_default_run_takes_new_extracts_and_refuses_late_or_changed_ones(spark, tmp_path, warehouse_dir):
+    rows = [("A", MARCH, "XA", "gold"), ("A", MAY, "XA", "silver")]
+    snapshot_merchants(spark, extracts(tmp_path / "first", *rows), warehouse_dir)
+    for day, message in ((APRIL, "2026-04-01 is older"), (MARCH, "2026-03-01 differs")):
+        with pytest.raises(RefusedExtractError, match=message):
+            snapshot_merchants(spark, extracts(tmp_path / str(day), *rows, ("B", day, "XA", None)), warehouse_dir)
+    grown = extracts(tmp_path / "grown", *rows, *rows, ("A", JUNE, "XA", "gold"))
+    assert_as_specified(snapshot_merchants(spark, grown, warehouse_dir), "snapshot_merchants", grown)
+
+
 def test_a_stopped_run_goes_on_with_the_next_extract(spark, awkward_dir, warehouse_dir):
     history = Warehouse(spark, warehouse_dir).table("history/merchants")
     with stopping_before_commit("merchants", after=2):

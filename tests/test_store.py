@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.maintenance.corrections import delete_rows, update_rows
+from starmart.maintenance.jobs import update_order_status
 from starmart.operators.mutations import Selection
 from starmart.session import shared_folder
 from starmart.sources import store
@@ -77,6 +78,40 @@ def test_corrections_rewrite_only_the_partitions_they_hit(spark, stored):
     assert untouched and untouched < set(stored.read().inputFiles()) and stored.mark() == 7
 
 
+def test_a_correction_that_matches_nothing_writes_nothing(spark, stored):
+    stored.replace(table(spark, SCHEMA, (1, "a", 1)))
+    update_rows(stored, Selection(F.expr("id = 2")), {"amount": 9})
+    assert stored.current().number == 1 and not stored.unused_folders()
+
+
+def test_by_default_a_changed_order_rewrites_only_its_week(spark, tidy_dir, warehouse_dir):
+    update_order_status(spark, tidy_dir, warehouse_dir)
+    orders = Warehouse(spark, warehouse_dir).table("raw/raw_orders")
+    before = set(orders.used_folders())
+    assert orders.current().number == 1 and len(before) == 4
+    update_rows(orders, Selection(F.expr("order_id = 1")), {"status": "refunded"})
+    assert len(before - set(orders.used_folders())) == 1
+    assert orders.read().columns == Sources(spark, tidy_dir).read("raw_orders").columns
+
+
+def test_compaction_rewrites_only_partitions_with_a_changed_key_even_if_it_moves(spark, stored):
+    stored.upsert(table(spark, SCHEMA, (1, "a", 1), (2, "b", 1), (3, "b", 1)), ["id"], partition_by="upper(day)")
+    untouched = stored.current().only({"A"}).folders
+    stored.upsert(table(spark, SCHEMA, (2, "a", 5), (4, None, 1)), ["id"])
+    assert untouched and set(untouched) < set(stored.compact().folders)
+    assert_rows(stored.read(), [(1, "a", 1), (2, "a", 5), (3, "b", 1), (4, None, 1)])
+
+
+def test_the_slower_of_two_writers_of_a_joint_zone_is_refused(spark, warehouse_dir):
+    zone = Warehouse(spark, warehouse_dir).zone("conformed")
+    slower = Draft(zone)
+    slower.stage("a", table(spark, "id int", (1,)))
+    zone.store("b", table(spark, "id int", (2,)))
+    with pytest.raises(FileExistsError):
+        slower.publish()
+    assert Warehouse(spark, warehouse_dir).table_names() == ["conformed/b"]
+
+
 @pytest.mark.parametrize(("combine", "amount"), [(None, 4), ({"day": "max(day)", "amount": "int(sum(amount))"}, 10)])
 def test_upserts_give_one_row_per_key_before_and_after_compaction(spark, stored, monkeypatch, combine, amount):
     monkeypatch.setattr(store, "MAX_PENDING_UPSERTS", 2)

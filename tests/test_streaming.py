@@ -11,8 +11,9 @@ from starmart.sources.store import Table
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.feeds import Follow, Replay
 from starmart.streaming.jobs import stream_cart_conversion, stream_decline_alerts, stream_hourly_transactions
+from starmart.streaming.lookup import RangeLookup
 from tests import awkward
-from tests.support import Stopped, arrow_table, assert_as_specified
+from tests.support import Stopped, arrow_table, assert_as_specified, assert_rows, table
 
 
 def deliver(folder: Path, name: str, rows) -> None:
@@ -66,3 +67,11 @@ def test_the_incident_raises_alerts(spark, medium_dir):
     alerts = stream_decline_alerts(spark, medium_dir)
     assert_as_specified(alerts, "stream_decline_alerts", medium_dir)
     assert not alerts.where("is_alert AND date(period_start) = '2026-06-10'").isEmpty()
+
+
+def test_a_batch_reads_only_its_range_of_a_lookup(spark):
+    orders = spark.range(2_000).selectExpr("(id DIV 2) * 1000003 AS order_id", "id DIV 2 AS user_id")
+    lookup = RangeLookup(orders, "order_id", rows_per_range=200)
+    found = lookup.named_by(table(spark, "order_id bigint", (550 * 1000003,), (550 * 1000003 + 1,), (None,)))
+    assert_rows(found, [(550 * 1000003, 550)])
+    assert len(found.inputFiles()) == 1 and len(lookup.named_by(orders).inputFiles()) == 10
