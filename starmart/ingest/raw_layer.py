@@ -6,10 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from starmart.session import concurrently
+from starmart.session import concurrently, spool
 from starmart.sources.csv_files import find_export, infer_types, read_csv_text, with_types, write_csv
 from starmart.sources.reader import Sources
-from starmart.sources.schemas import RAW_TABLES
+from starmart.sources.schemas import RAW_TABLES, TIMESTAMP
 from starmart.sources.warehouse import Draft, Warehouse
 
 
@@ -19,24 +19,33 @@ def export_raw_tables(sources: Sources, csv_dir: str) -> None:
 
 
 def load_raw_layer(
-    warehouse: Warehouse, csv_dir: str, declared_types: bool = False, landed_on: date | None = None
+    warehouse: Warehouse,
+    csv_dir: str,
+    declared_types: bool = False,
+    landed_on: date | None = None,
+    one_record_per_line: bool = False,
 ) -> dict[str, DataFrame]:
     """Create or replace the eight raw tables from their CSV exports, and return them as stored.
 
     Types are inferred from the text, unless ``declared_types`` asks for the declared columns and
     their defaults. An export without ``landed_on`` is stamped with that date, by default today.
     Nothing is published until all eight have been read and written.
+
+    Each export is parsed once. Declare ``one_record_per_line`` if no value holds a line break, so
+    that a large file is read by many tasks.
     """
     spark, draft = warehouse.spark, Draft(warehouse.zone("raw"))
     paths = {name: find_export(spark, csv_dir, name) for name in RAW_TABLES}
     stamp = {"landed_on": landed_on or date.today()}
 
     def stage(name: str) -> None:
-        schema, text = RAW_TABLES[name], read_csv_text(spark, paths[name])
+        schema, text = RAW_TABLES[name], read_csv_text(spark, paths[name], one_record_per_line)
+        text = text if declared_types else spool(text)
         types = dict(schema.columns) if declared_types else infer_types(text)
         if "landed_on" in schema.columns:
             types.setdefault("landed_on", "date")
-        draft.stage(name, with_types(text, types, {**schema.defaults, **stamp}))
+        partition_by = schema.partition_by if types.get(schema.dated_by) in ("date", TIMESTAMP) else None
+        draft.stage(name, with_types(text, types, {**schema.defaults, **stamp}), partition_by)
 
     concurrently(spark, stage, paths)
     draft.publish()

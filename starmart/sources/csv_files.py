@@ -58,10 +58,11 @@ def find_export(spark: SparkSession, folder: str, table: str) -> str:
     raise MissingTableError(f"the CSV export of {table} is missing from {folder}")
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, one_record_per_line: bool = False) -> DataFrame:
     """Every column as text under its header name. An empty field is null.
 
-    The line ending is taken from the header. Left to detect it, Spark would also rewrite the line
+    Many tasks can share a file only if it is declared to have ``one_record_per_line``. Otherwise
+    the line ending is taken from the header: left to detect it, Spark would also rewrite the line
     breaks inside values.
     """
     header = spark.read.option("lineSep", "\n").text(path).first()
@@ -69,8 +70,8 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
         raise MissingTableError(f"the CSV export {path} has no header")
     schema = StructType([StructField(name, StringType()) for name in next(csv.reader([header.value]))])
     line_end = "\r\n" if header.value.endswith("\r") else "\n"
-    options = {**_DIALECT, "multiLine": True, "lineSep": line_end, "enforceSchema": False, "mode": "FAILFAST"}
-    return spark.read.schema(schema).options(**options).csv(path)
+    layout = {} if one_record_per_line else {"multiLine": True, "lineSep": line_end}
+    return spark.read.schema(schema).options(**_DIALECT, **layout, enforceSchema=False, mode="FAILFAST").csv(path)
 
 
 def infer_types(text: DataFrame) -> dict[str, str]:

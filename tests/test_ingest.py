@@ -7,6 +7,7 @@ import pytest
 
 from starmart.ingest.jobs import load_raw_sources, load_typed_exports, validate_and_quarantine_sources
 from starmart.ingest.raw_layer import load_raw_layer
+from starmart.session import configured
 from starmart.sources.csv_files import infer_types, read_csv_text, with_types, write_csv
 from starmart.sources.deliveries import read_delivered_files, write_delivered_files
 from starmart.sources.reader import Sources
@@ -49,6 +50,15 @@ def test_a_spreadsheet_export_keeps_the_line_breaks_in_its_values(spark, tmp_pat
     assert_rows(text, [("x\r\ny", "1"), ("z", "2")])
 
 
+def test_a_file_with_one_record_per_line_is_read_by_many_tasks(spark, tmp_path):
+    rows = [(str(no), f'say "{no}", \\ ') for no in range(2_000)]
+    (tmp_path / "table.csv").write_text("a,b\r\n" + "".join(f'{a},"say ""{a}"", \\ "\r\n' for a, _ in rows))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        text = read_csv_text(spark, str(tmp_path / "table.csv"), one_record_per_line=True)
+        assert text.selectExpr("spark_partition_id()").distinct().count() > 5
+        assert_rows(text, rows)
+
+
 def test_a_type_is_inferred_only_if_it_loses_nothing(spark, tmp_path):
     columns = {
         ("1", "-20"): "bigint",
@@ -87,7 +97,8 @@ def test_a_missing_export_is_named_and_nothing_is_loaded(spark, tmp_path, wareho
 def test_delivered_lines_survive_being_laid_out_in_pieces(spark, awkward_dir, tmp_path):
     lines, folder = Sources(spark, awkward_dir).read("export_lines"), str(tmp_path / "files")
     write_delivered_files(lines, folder, lines_per_piece=25)
-    assert_rows(read_delivered_files(spark, folder, lines_per_piece=25), tuples(lines))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        assert_rows(read_delivered_files(spark, folder, lines_per_piece=25), tuples(lines))
 
 
 def test_rejected_records_are_quarantined_with_their_reason_and_only_once(spark, tmp_path, warehouse_dir):
