@@ -106,9 +106,26 @@ def reach_counts(edges: DataFrame) -> DataFrame:
     return drill_across(drill_across(nodes, [upstream], ["node"]), [downstream], ["number"]).drop("number")
 
 
+def cyclic_core(edges: DataFrame) -> DataFrame:
+    """The edges among the nodes that lie on cycles or between them.
+
+    A node on a cycle both starts and ends a jump of any length. All others are stripped pass by
+    pass, and as the jumps double, a long chain goes in few passes.
+    """
+    jumps, remaining = _Jumps(_steps(edges, [DOWNSTREAM]), length=1), None
+    budget = _JUMP_BUDGET * jumps.pairs.count()
+    for passes in count(1):
+        ends = jumps.pairs.unpivot([], ["origin", "node"], "side", "via").groupBy("via")
+        inner = materialize(ends.agg(F.expr("min(side) != max(side) AS is_inner")).where("is_inner").select("via"))
+        if (left := inner.count()) in (0, remaining):
+            return _among(edges, inner, "src", "dst")
+        pairs, remaining = materialize(_among(jumps.pairs, inner, "origin", "node")), left
+        jumps = _Jumps(pairs, jumps.length).doubled_within(budget * passes)
+
+
 def nodes_on_cycles(edges: DataFrame) -> DataFrame:
-    """Every ``node`` that is among its own ancestors."""
-    nodes, ancestors = _ancestor_masks(edges)
+    """Every ``node`` that is among its own ancestors. Only the ``cyclic_core`` is searched."""
+    nodes, ancestors = _ancestor_masks(cyclic_core(edges))
     own_bits = nodes.selectExpr("node", f"number DIV {_MASK_BITS} AS origin", f"int(number % {_MASK_BITS}) AS bit")
     return own_bits.join(ancestors, ["node", "origin"]).where("bit_get(mask, bit) = 1").select("node")
 
@@ -127,6 +144,12 @@ def _ancestor_masks(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, _spread(parents, steps, _MEMBERSHIP)
 
 
+def _among(pairs: DataFrame, nodes: DataFrame, *ends: str) -> DataFrame:
+    for end in ends:
+        pairs = pairs.join(nodes.toDF(end), end, "left_semi")
+    return pairs
+
+
 def _steps(edges: DataFrame, directions: Sequence[str]) -> DataFrame:
     oriented = (edges.select(F.lit(way), *_ORIENTATIONS[way]).toDF("direction", "origin", "node") for way in directions)
     return materialize(union_all(oriented).distinct())
