@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.metrics.query import evaluate, evaluate_grains
+from starmart.metrics.query import evaluate, evaluate_by_time, evaluate_grains
 from starmart.plans.conformed.star import ConformedStar
 from starmart.settings import DEFAULTS, Settings
 
+_ACROSS_FACTS = (
+    *("net_revenue", "orders", "aov"),
+    *("attempts", "decline_rate", "settled_amount"),
+    *("carts", "cart_conversion_rate", "abandoned_value"),
+)
+
 
 def metric_sales_by_grain(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
@@ -59,12 +65,14 @@ def metric_query_by_user(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Sales, payment and cart metrics for each shopper; unknown shoppers are merged under id -1."""
-    return evaluate(
-        ConformedStar(spark, source_dir, warehouse_dir, settings),
-        metrics=[
-            *("net_revenue", "orders", "aov"),
-            *("attempts", "decline_rate", "settled_amount"),
-            *("carts", "cart_conversion_rate", "abandoned_value"),
-        ],
-        by=["user_id"],
-    )
+    return evaluate(ConformedStar(spark, source_dir, warehouse_dir, settings), _ACROSS_FACTS, by=["user_id"])
+
+
+def metric_query_by_time(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Sales, payment and cart metrics for each hour and each whole day, flagging thin payment samples."""
+    metrics = evaluate_by_time(ConformedStar(spark, source_dir, warehouse_dir, settings), _ACROSS_FACTS)
+    columns = metrics.columns
+    columns.insert(columns.index("decline_rate") + 1, f"attempts < {settings.min_attempts} AS is_small_sample")
+    return metrics.selectExpr(*columns)

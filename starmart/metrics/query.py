@@ -20,9 +20,12 @@ from starmart.operators.joins import side_by_side
 from starmart.plans.conformed.star import ConformedStar
 from starmart.plans.conformed.views import HOUR_OF_DAY
 
+WHOLE_DAY = -1
+
 _REQUESTABLE = {metric.name: metric for metric in (*METRICS, *SUPPORTING_COUNTS)}
 _GRAIN_KEYS = ("grain", "member")
 _HOUR = "hour_24"
+_TIME = ("activity_date", _HOUR)
 
 
 class MetricRequestError(ValueError):
@@ -35,12 +38,21 @@ def evaluate(
     """The named metrics for each combination of the ``by`` columns, or in one row without any.
 
     ``by`` and the SQL condition ``where`` use the views' column names, and must suit every view
-    that the metrics are defined on.
+    that the metrics are defined on. Sales, payments and carts all have ``activity_date`` and ``hour_24``.
     """
     parts = [_aggregate(_rows(star, group, by, where), group, by) for group in _by_view(metrics, by)]
     return _line_up(parts, by, metrics)
 
 
+def evaluate_by_time(star: ConformedStar, metrics: Sequence[str], where: str | None = None) -> DataFrame:
+    """The metrics per ``activity_date`` and ``hour_24``, and per whole day as hour -1, from one pass over the data."""
+    parts = []
+    for group in _by_view(metrics, _TIME):
+        rows = _rows(star, group, _TIME, where).withColumn(_HOUR, F.expr(f"explode(array({_HOUR}, {WHOLE_DAY}))"))
+        parts.append(_aggregate(rows, group, _TIME))
+    return _line_up(parts, _TIME, metrics)
+
+
 def evaluate_grains(
     star: ConformedStar, metrics: Sequence[str], grains: Sequence[str], where: str | None = None
 ) -> DataFrame:
@@ -66,7 +78,7 @@ def _by_view(names: Sequence[str], by: Sequence[str]) -> list[list[Metric]]:
         if name not in _REQUESTABLE:
             raise MetricRequestError(f"unknown metric {name}; choose from {', '.join(_REQUESTABLE)}")
         metric = _REQUESTABLE[name]
-        lacking = [column for column in by if column not in metric.view.columns]
+        lacking = [column for column in by if column not in metric.view.offered]
         if lacking:
             raise MetricRequestError(f"{name} cannot be grouped by {', '.join(lacking)}: {metric.view.name} lacks it")
         groups[metric.view.name].append(metric)
@@ -88,7 +100,8 @@ def _rows(star: ConformedStar, metrics: Sequence[Metric], by: Sequence[str], whe
 def _columns_used(metrics: Sequence[Metric], *texts: str) -> list[str]:
     """The view's columns whose name occurs in the metrics or the texts. A false hit only costs a join."""
     words = set(re.findall(r"\w+", " ".join([*(metric.expression for metric in metrics), *texts]).lower()))
-    return [name for name in metrics[0].view.columns if name in words or name == _HOUR]
+    view = metrics[0].view
+    return [name for name in view.offered if name in words or (view is HOUR_OF_DAY and name == _HOUR)]
 
 
 def _aggregate(rows: DataFrame, metrics: Sequence[Metric], keys: Sequence[str]) -> DataFrame:

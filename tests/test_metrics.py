@@ -26,6 +26,16 @@ FULL JOIN (SELECT is_weekend, count(DISTINCT order_id) AS orders
     assert_matches_sql(result, self_contained(expected), awkward_dir)
 
 
+def test_revenue_and_decline_rate_share_a_day_and_an_hour(star, awkward_dir):
+    expected = """
+-- uses: metric_query_by_time
+SELECT activity_date, net_revenue, decline_rate FROM metric_query_by_time WHERE hour_24 = 0 AND orders + attempts > 0
+"""
+    result = evaluate(star, ["net_revenue", "decline_rate"], by=["activity_date"], where="hour_24 = 0")
+    assert not result.isEmpty()
+    assert_matches_sql(result, self_contained(expected), awkward_dir)
+
+
 def test_a_bare_count_needs_no_column(star, awkward_dir):
     expected = self_contained("-- uses: v_payment_attempt\nSELECT count(*) AS attempts FROM v_payment_attempt")
     assert_matches_sql(evaluate(star, ["attempts"]), expected, awkward_dir)
