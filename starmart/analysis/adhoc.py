@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.plans.staging import STAGING_VIEWS
 from starmart.plans.star import Star
 from starmart.sources.schemas import RAW_TABLES
+from starmart.sources.store import MissingTableError
+from starmart.sources.warehouse import Warehouse
 
 SALES_MIX_SQL = """
 SELECT month_number, product_category, price_tier, acquisition_channel,
@@ -23,15 +25,54 @@ WHERE is_settled
 GROUP BY ALL
 """
 
+TIER_MOVES_SQL = """
+WITH versions AS (
+    SELECT merchant_id, valid_from AS moved_on, is_current, coalesce(merchant_tier, 'unknown') AS to_tier,
+           lag(coalesce(merchant_tier, 'unknown')) OVER (PARTITION BY merchant_id ORDER BY valid_from) AS from_tier
+    FROM merchants_snapshot
+), moves AS (
+    SELECT moved_on, from_tier, to_tier, is_current,
+           sum(net_revenue) FILTER (WHERE activity_date < moved_on) AS revenue_before,
+           sum(net_revenue) FILTER (WHERE activity_date >= moved_on) AS revenue_after
+    FROM versions
+    LEFT JOIN mart_merchant_daily AS mart
+        ON mart.merchant_id = versions.merchant_id AND datediff(activity_date, moved_on) BETWEEN -14 AND 13
+    WHERE from_tier != to_tier
+    GROUP BY versions.merchant_id, moved_on, from_tier, to_tier, is_current
+)
+SELECT moved_on, from_tier, to_tier, count(*) AS merchants, count_if(is_current) AS still_current,
+       CAST(coalesce(sum(revenue_before), 0) AS DECIMAL(18,2)) AS revenue_before,
+       CAST(coalesce(sum(revenue_after), 0) AS DECIMAL(18,2)) AS revenue_after
+FROM moves
+GROUP BY ALL
+"""
+
+_HISTORIES = {"merchants_snapshot": "history/merchants", "products_snapshot": "history/products"}
+
 _COMMENT = r"--[^\n]*|/\*.*?\*/"
 _QUOTED = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
 _STATEMENT = re.compile(rf"(?:{_COMMENT}|{_QUOTED}|[^;])+", re.DOTALL)
 
 
 def expose_models(star: Star) -> None:
-    """Register the raw tables, the staging views and the star's tables as views of the session."""
+    """Register the raw tables, the staging views and the star's tables as views of the session.
+
+    One that has not been delivered or built is left out, so only the SQL that names it fails.
+    """
     for name in (*RAW_TABLES, *STAGING_VIEWS, *star.definitions()):
-        star.table(name).createOrReplaceTempView(name)
+        try:
+            star.table(name).createOrReplaceTempView(name)
+        except MissingTableError:
+            star.spark.catalog.dropTempView(name)
+
+
+def expose_histories(warehouse: Warehouse) -> None:
+    """Register the version histories that the warehouse holds, and withdraw those that it doesn't."""
+    for view, name in _HISTORIES.items():
+        if warehouse.table(name).exists():
+            warehouse.read(name).createOrReplaceTempView(view)
+        else:
+            warehouse.spark.catalog.dropTempView(view)
 
 
 def run_script(spark: SparkSession, script: str) -> DataFrame:

@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.analysis import adhoc, payments, sales, shoppers
+from starmart.history.jobs import snapshot_merchants
 from starmart.plans.activity import paid_lines
 from starmart.plans.conformed.facts import PAYMENTS
 from starmart.plans.conformed.star import PAYMENT_MEASURES, ConformedStar
 from starmart.plans.layered.star import LayeredStar
 from starmart.plans.staging import Staging
 from starmart.quality.checks import UniqueCombination
-from starmart.quality.publish import publish_or_refuse
+from starmart.quality.publish import refuse_on_failure
 from starmart.settings import DEFAULTS, Settings
 from starmart.sources.warehouse import Draft, Warehouse
 
@@ -39,7 +40,7 @@ def sales_decomposition(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Carts, conversion and order value in both periods, to tell which of the three moved sales."""
-    funnel = LayeredStar(spark, source_dir, warehouse_dir, settings).table("mart_funnel_daily")
+    funnel = LayeredStar(spark, source_dir, warehouse_dir, settings).funnel(settings.compared)
     return sales.decompose_sales(funnel, settings.prior, settings.recent)
 
 
@@ -86,7 +87,8 @@ def mart_refunds_daily(
     mart = payments.daily_refunds(staging.orders, staging.order_items, staging.transactions, settings.calendar)
     draft = Draft(Warehouse(spark, warehouse_dir).zone(ConformedStar.zone_name))
     draft.stage(name, mart)
-    publish_or_refuse(draft, [UniqueCombination(name, "order_date,ship_country")])
+    refuse_on_failure(draft, [UniqueCombination(name, "order_date,ship_country")])
+    draft.publish()
     return draft.read(name)
 
 
@@ -103,6 +105,26 @@ def sql_over_views(
     settings: Settings = DEFAULTS,
     script: str = adhoc.SALES_MIX_SQL,
 ) -> DataFrame:
-    """Expose every layered model by name and run SQL on them, by default the monthly sales mix."""
+    """Run SQL on the layered models and the stored histories by name, by default for the monthly sales mix."""
     adhoc.expose_models(LayeredStar(spark, source_dir, warehouse_dir, settings))
+    if warehouse_dir:
+        adhoc.expose_histories(Warehouse(spark, warehouse_dir))
     return adhoc.run_script(spark, script)
+
+
+def sql_over_history(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    script: str = adhoc.TIER_MOVES_SQL,
+) -> DataFrame:
+    """Run SQL on ``merchants_snapshot`` and the layered models, by default for the revenue around tier moves.
+
+    A stored history is only read. Without a warehouse, one is made from the extracts first.
+    """
+    if warehouse_dir is None:
+        scratch = Warehouse(spark)
+        snapshot_merchants(spark, source_dir, scratch.folder)
+        adhoc.expose_histories(scratch)
+    return sql_over_views(spark, source_dir, warehouse_dir, settings, script)

@@ -11,22 +11,26 @@ from starmart.plans.conformed.dimensions import DIMENSIONS
 from starmart.plans.conformed.facts import FACTS
 from starmart.plans.conformed.star import MARTS, ConformedStar
 from starmart.plans.conformed.views import VIEWS
-from starmart.quality.publish import publish_or_refuse
-from starmart.quality.suite import fact_constraints
+from starmart.quality.publish import refuse_on_failure
+from starmart.quality.suite import CONFORMED_CHECKS
 
 
 def build(star: ConformedStar) -> None:
-    """Write the dimensions, then the facts, then the marts and metric definitions, and publish them.
+    """Write the dimensions and facts, check the facts, write the marts and metric definitions, and publish.
 
     Consecutive keys shift when a member comes or goes, so new dimensions must not meet old facts.
-    Nothing is published until all tables are written and every fact has met its constraints.
-    After a stop, running the build again gives the same tables.
+    One commit publishes all tables, and readers get wholly the old star or wholly the new one.
     """
-    star.stage(*(dimension.table for dimension in DIMENSIONS))
-    star.stage(*(fact.table for fact in FACTS))
+    stage_dimensions_and_facts(star)
+    refuse_on_failure(star.stored, CONFORMED_CHECKS)
     star.stage(*MARTS)
     star.stored.stage(DEFINITIONS_TABLE, definitions_frame(star.spark))
-    publish_or_refuse(star.stored, [check for fact in FACTS for check in fact_constraints(fact)])
+    star.stored.publish()
+
+
+def stage_dimensions_and_facts(star: ConformedStar) -> None:
+    star.stage(*(dimension.table for dimension in DIMENSIONS))
+    star.stage(*(fact.table for fact in FACTS))
 
 
 def expose_serving_layer(star: ConformedStar) -> dict[str, DataFrame]:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.builds import conformed, gated, layered
+from starmart.builds import conformed, gated, layered, scheduled
 from starmart.ingest.validation import validate_sources
 from starmart.plans.conformed.star import ConformedStar
 from starmart.plans.layered.star import TABLES, LayeredStar
@@ -55,6 +56,27 @@ def run_check_suite(
     return report.select(*CHECK_COLUMNS, "kind", "failing_rows", "status")
 
 
+def build_snapshot_and_check(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    run_date: date | None = None,
+    checks: Sequence[Check] = suite.ALL_CHECKS,
+) -> DataFrame:
+    """Rebuild the layered warehouse, snapshot the merchants and run all checks, reporting every step.
+
+    The current merchants are the extract of ``run_date``, by default ``as_of``, and a date before
+    the history's last is refused. No failing check stops a step. The report is ``reports/last_run``.
+    """
+    warehouse, run_date = Warehouse(spark, warehouse_dir), run_date or settings.as_of
+    star, history = LayeredStar(spark, source_dir, warehouse.folder, settings), warehouse.table("history/merchants")
+    star.staging.expose()
+    scheduled.build_and_snapshot(star, history, run_date)
+    steps = scheduled.step_report(star, history, run_date, run_checks(spark, star.table, checks))
+    return warehouse.zone("reports").store("last_run", steps)
+
+
 def build_gated_warehouse(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

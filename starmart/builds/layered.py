@@ -56,9 +56,13 @@ def build(star: LayeredStar, tables: Collection[str] = TABLES) -> None:
     Every table is replaced whole and has the same keys each time, so after a stop the build
     can simply be run again.
     """
+    stage(star, tables)
+    star.stored.publish()
+
+
+def stage(star: LayeredStar, tables: Collection[str] = TABLES) -> None:
     for layer in LAYERS:
         star.stage(*(name for name in layer if name in tables))
-    star.stored.publish()
 
 
 def control_totals(star: LayeredStar, tables: Collection[str] = TABLES) -> DataFrame:

@@ -40,6 +40,15 @@ from starmart.streaming.feeds import Follow
 
 OK, FAILED_CHECKS, REFUSED = 0, 1, 2
 
+_FAILED_CHECK, _FAILED_GATE = "status = 'fail'", "status != 'published'"
+# How a row of a job's result says that data failed, by a column that only such reports have.
+_FAILURES = {
+    "failing_rows": _FAILED_CHECK,
+    "step_type": _FAILED_CHECK,
+    "failed_checks": _FAILED_GATE,
+    "passed": "NOT passed",
+}
+
 Command = Callable[[SparkSession, Namespace], int]
 AnyStar = TypeVar("AnyStar", LayeredStar, ConformedStar)
 
@@ -58,7 +67,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def load(spark: SparkSession, args: Namespace) -> int:
     """Land the eight source tables from CSV in WAREHOUSE/raw."""
-    tables = load_raw_layer(Warehouse(spark, args.warehouse), args.csv, args.declared_types)
+    warehouse = Warehouse(spark, args.warehouse)
+    tables = load_raw_layer(warehouse, args.csv, args.declared_types, one_record_per_line=args.one_record_per_line)
     return _deliver(row_counts(tables), args) if args.rows else OK
 
 
@@ -74,10 +84,17 @@ def build(spark: SparkSession, args: Namespace) -> int:
     return _deliver(builds.build_layered_warehouse(spark, args.source, args.warehouse, _settings(args), tables), args)
 
 
+def build_all(spark: SparkSession, args: Namespace) -> int:
+    """Rebuild the layered warehouse, snapshot the merchants and run all checks."""
+    checks = layered.select_checks(warn=args.warn)
+    report = builds.build_snapshot_and_check(spark, args.source, args.warehouse, _settings(args), args.date, checks)
+    return _deliver(report, args, failure=_FAILED_CHECK)
+
+
 def build_gated(spark: SparkSession, args: Namespace) -> int:
     """Validate the sources and rebuild the layered warehouse, publishing only tables that pass."""
     report = builds.build_gated_warehouse(spark, args.source, args.warehouse, _settings(args))
-    return _deliver(report, args, failure="status != 'published'")
+    return _deliver(report, args, failure=_FAILED_GATE)
 
 
 def build_conformed(spark: SparkSession, args: Namespace) -> int:
@@ -89,7 +106,7 @@ def check(spark: SparkSession, args: Namespace) -> int:
     """Run the check suite on the sources and the stored layered warehouse."""
     checks = layered.select_checks(args.generic_only, args.warn)
     report = builds.run_check_suite(spark, args.source, args.warehouse, _settings(args), checks)
-    return _deliver(report, args, failure="status = 'fail'")
+    return _deliver(report, args, failure=_FAILED_CHECK)
 
 
 def violations(spark: SparkSession, args: Namespace) -> int:
@@ -113,9 +130,11 @@ def metrics(spark: SparkSession, args: Namespace) -> int:
 
 
 def sql(spark: SparkSession, args: Namespace) -> int:
-    """Run SQL on the warehouse's models, and show the last statement's rows."""
+    """Run SQL on the warehouse's models and histories, and show the last statement's rows."""
     star = _star(ConformedStar if args.conformed else LayeredStar, spark, args)
     adhoc.expose_models(star)
+    if args.warehouse:
+        adhoc.expose_histories(Warehouse(spark, args.warehouse))
     if args.conformed:
         conformed.expose_serving_layer(star)
     return _deliver(adhoc.run_script(spark, args.script), args)
@@ -149,7 +168,10 @@ def run(spark: SparkSession, args: Namespace) -> int:
     for name in given:
         if not catalog.accepts(job, name):
             raise ValueError(f"the job {args.job} takes no {name}")
-    return _deliver(job(spark, args.source, **given), args)
+    rows = job(spark, args.source, **given)
+    # A check that is no report lists its violations, so any row is a failure.
+    otherwise = "true" if args.job.startswith("check_") else None
+    return _deliver(rows, args, next((_FAILURES[name] for name in rows.columns if name in _FAILURES), otherwise))
 
 
 def _deliver(rows: DataFrame, args: Namespace, failure: str | None = None) -> int:
@@ -204,6 +226,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = add(load, source=False)
     sub.add_argument("--csv", required=True, help="folder with one headered export per table")
     sub.add_argument("--declared-types", action="store_true", help="use declared types and defaults; don't infer")
+    sub.add_argument("--one-record-per-line", action="store_true", help="no value has a line break: read in parallel")
     sub.add_argument("--rows", action="store_true", help="print each table's row count")
 
     add(export, warehouse=None).add_argument("--csv", required=True, help="new folder for the exports")
@@ -213,12 +236,17 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--upstream", action="store_true", help="and all that they depend on")
     sub.add_argument("--downstream", action="store_true", help="and all that depends on them")
 
+    warn = {"nargs": "+", "default": (), "metavar": "PATTERN", "help": "checks that only warn, such as 'raw_*'"}
+    sub = add(build_all)
+    sub.add_argument("--date", type=date.fromisoformat, default=date.today(), help="day of the run; by default today")
+    sub.add_argument("--warn", **warn)
+
     add(build_gated)
     add(build_conformed)
 
     sub = add(check)
     sub.add_argument("--generic-only", action="store_true", help="leave out the five assertions")
-    sub.add_argument("--warn", nargs="+", default=(), metavar="PATTERN", help="checks that only warn, such as 'raw_*'")
+    sub.add_argument("--warn", **warn)
 
     add(violations, warehouse="optional").add_argument("check", help="such as raw_users.email.unique")
 

@@ -16,6 +16,8 @@ from starmart.functions.columns import ColumnOrName, expressions, or_else
 from starmart.functions.money import CENT, money_difference, money_total, ratio
 from starmart.operators.frames import union_all
 
+MAX_UNKNOWN_SHARE = 0.01
+
 
 def source_reconciliation(sales: DataFrame, source_lines: DataFrame, tolerance: Decimal = CENT) -> DataFrame:
     """One row comparing the fact's revenue, settled or not, with the raw order lines.
@@ -43,18 +45,25 @@ def source_reconciliation(sales: DataFrame, source_lines: DataFrame, tolerance:
     )
 
 
+def breaks_measure_identity(tolerance: Decimal = CENT) -> Column:
+    """Whether a line's net amount is not gross less discount. A line with a null amount passes."""
+    return ~_within(_identity_gap(), tolerance)
+
+
 def broken_measure_identity(sales: DataFrame, tolerance: Decimal = CENT) -> DataFrame:
-    """The lines whose net amount is not gross less discount. A line with a null amount passes."""
-    gap = money_difference("net_amount", money_difference("gross_amount", "discount_amount"))
-    lines = sales.select("order_id", "line_no", "gross_amount", "discount_amount", "net_amount", gap.alias("gap"))
-    return lines.where(~_within("gap", tolerance))
+    """The lines that break the identity of their amounts, with the ``gap``."""
+    columns = ("order_id", "line_no", "gross_amount", "discount_amount", "net_amount", _identity_gap().alias("gap"))
+    return sales.where(breaks_measure_identity(tolerance)).select(*columns)
+
 
+def has_unknown_member(keys: Sequence[str]) -> Column:
+    return F.expr(" OR ".join(f"{key} = '{UNKNOWN_HASH_KEY}'" for key in keys))
 
-def unknown_member_share(fact: DataFrame, keys: Sequence[str], max_share: float = 0.01) -> DataFrame:
+
+def unknown_member_share(fact: DataFrame, keys: Sequence[str], max_share: float = MAX_UNKNOWN_SHARE) -> DataFrame:
     """One row with the share of fact rows on which any of ``keys`` is the unknown key."""
-    is_unknown = " OR ".join(f"{key} = '{UNKNOWN_HASH_KEY}'" for key in keys)
     share = ratio("unknown_rows", "total_rows")
-    counts = fact.selectExpr("count(*) AS total_rows", f"count_if({is_unknown}) AS unknown_rows")
+    counts = fact.agg(F.count("*").alias("total_rows"), F.count_if(has_unknown_member(keys)).alias("unknown_rows"))
     return counts.withColumns({"unknown_share": share, "passed": or_else(share <= max_share, True)})
 
 
@@ -111,5 +120,9 @@ def carts_as_flagged(carts: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def _identity_gap() -> Column:
+    return money_difference("net_amount", money_difference("gross_amount", "discount_amount"))
+
+
 def _within(difference: ColumnOrName, tolerance: Decimal) -> Column:
     return F.abs(difference) <= tolerance

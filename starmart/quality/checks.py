@@ -7,7 +7,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import quoted
@@ -24,12 +24,14 @@ WARN = "warn"
 class Check(ABC):
     """A rule about one ``column`` of a ``table``, or several joined by commas.
 
-    Only a failure at ``ERROR`` severity blocks a run.
+    Only a failure at ``ERROR`` severity blocks a run. ``copied_from`` names a table that has the
+    same rows and the same values in that column, so that the two need not both be counted.
     """
 
     table: str
     column: str
     severity: str = field(default=ERROR, kw_only=True)
+    copied_from: str | None = field(default=None, kw_only=True)
 
     kind: ClassVar[str] = "generic"
     check_type: ClassVar[str]
@@ -78,6 +80,16 @@ class PositiveValue(RowCheck):
         return f"{quoted(self.column)} IS NULL OR {quoted(self.column)} <= 0"
 
 
+class Flag(RowCheck):
+    """Every non-null value must be 0 or 1."""
+
+    check_type = "flag"
+
+    @property
+    def broken_when(self) -> str:
+        return f"{quoted(self.column)} NOT IN (0, 1)"
+
+
 @dataclass(frozen=True)
 class Satisfies(RowCheck):
     """A SQL ``rule`` that must hold. As in a CHECK constraint, a null result passes."""
@@ -104,7 +116,11 @@ class Unique(ValueCheck):
     check_type = "unique"
 
     def violations(self, tables: Tables) -> DataFrame:
-        return self._records_per_value(tables(self.table).where(F.isnotnull(self.column))).where("n_records > 1")
+        return self._records_per_value(tables(self.table).dropna(subset=self.columns)).where("n_records > 1")
+
+
+class PrimaryKey(Unique):
+    check_type = "primary_key"
 
 
 class UniqueCombination(ValueCheck):
@@ -137,10 +153,12 @@ class Relationship(Check):
 
     check_type = "relationships"
 
+    def parent_keys(self, tables: Tables) -> DataFrame:
+        return tables(self.parent).select(self.parent_column or self.column).toDF(self.column)
+
     def violations(self, tables: Tables) -> DataFrame:
-        keys = tables(self.parent).select(self.parent_column or self.column).toDF(self.column)
         children = tables(self.table).where(F.isnotnull(self.column))
-        return children.join(key_set(keys, self.column), self.column, "left_anti")
+        return children.join(key_set(self.parent_keys(tables), self.column), self.column, "left_anti")
 
 
 @dataclass(frozen=True)
@@ -160,6 +178,17 @@ class Assertion(Check):
         return self.query(tables)
 
 
-def identifies(table: str, *columns: str) -> list[Check]:
+@dataclass(frozen=True)
+class RowAssertion(Assertion):
+    """An assertion that can be counted along with the row checks, from the rows that meet a ``condition``.
+
+    Each of them is a violation. With ``max_share``, there is one violation if they exceed that share of all rows.
+    """
+
+    condition: Callable[[], Column]
+    max_share: float | None = None
+
+
+def identifies(table: str, *columns: str, copied_from: str | None = None) -> list[Check]:
     """The pair of checks that make each of ``columns`` a key on its own."""
-    return [kind(table, column) for column in columns for kind in (Unique, NotNull)]
+    return [kind(table, column, copied_from=copied_from) for column in columns for kind in (Unique, NotNull)]

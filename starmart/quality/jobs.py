@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.builds import layered as layered_build
+from starmart.builds.conformed import stage_dimensions_and_facts
 from starmart.codes import CART_STATUSES, MERCHANT_TIERS, PAYMENT_METHODS, TRANSACTION_STATUSES, UNKNOWN
 from starmart.functions.columns import translate
 from starmart.operators.frames import labelled, union_all
@@ -20,10 +22,11 @@ from starmart.plans.staging import Staging
 from starmart.quality import assertions, audits, suite
 from starmart.quality.checks import Relationship
 from starmart.quality.constraints import CONSTRAINTS, PARENT_TABLES
-from starmart.quality.runner import check_report, computed_once, failing_values
+from starmart.quality.runner import check_report, failing_values
 from starmart.settings import DEFAULTS, Settings
 from starmart.sources.reader import Sources
 from starmart.sources.schemas import RAW_TABLES
+from starmart.sources.warehouse import Warehouse
 
 # The coded source columns, each with its declared values if it has any.
 CODED_COLUMNS = {
@@ -75,8 +78,20 @@ def check_facts_and_marts(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Run the 26 grain, null and reference checks on the layered facts and marts."""
-    tables, checks = LayeredStar(spark, source_dir, warehouse_dir, settings).table, suite.FACT_AND_MART_CHECKS
-    return check_report(spark, tables if warehouse_dir else computed_once(spark, tables, checks), checks)
+    star = LayeredStar(spark, source_dir, Warehouse(spark, warehouse_dir).folder, settings)
+    if warehouse_dir is None:
+        layered_build.build(star)
+    return check_report(spark, star.table, suite.FACT_AND_MART_CHECKS)
+
+
+def check_conformed_star(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Run the 66 key, null, flag and reference checks on the three conformed facts."""
+    star = ConformedStar(spark, source_dir, Warehouse(spark, warehouse_dir).folder, settings)
+    if warehouse_dir is None:
+        stage_dimensions_and_facts(star)
+    return check_report(spark, star.table, suite.CONFORMED_CHECKS)
 
 
 def check_source_reconciliation(
@@ -101,7 +116,8 @@ def check_mart_agreement(
 ) -> DataFrame:
     """Tell whether the merchant mart adds up to the settled revenue of the sales fact."""
     star = LayeredStar(spark, source_dir, warehouse_dir, settings)
-    return assertions.mart_agreement(star.table("mart_merchant_daily"), star.sales())
+    sales, mart = star.sales_and_revenue_mart()
+    return assertions.mart_agreement(mart, sales)
 
 
 def check_no_fan_out(
@@ -169,7 +185,7 @@ def audit_fact_health(
 ) -> DataFrame:
     """Measure in one row the repeats, null amounts, unresolved keys and revenue drift of the sales fact."""
     star = LayeredStar(spark, source_dir, warehouse_dir, settings)
-    fact, mart = star.table("fct_order_items"), star.table("mart_merchant_daily")
+    fact, mart = star.sales_and_revenue_mart("order_id", "line_no", "user_sk", "product_sk", "date_key")
     return audits.fact_health(fact, mart, star.staging.order_items)
 
 

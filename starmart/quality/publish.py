@@ -49,12 +49,11 @@ def offer(draft: Draft, name: str, checks: Sequence[Check]) -> Offer:
     return outcome
 
 
-def publish_or_refuse(draft: Draft, checks: Sequence[Check]) -> None:
-    """Publish everything that is staged, or raise and publish nothing if an error-level check fails."""
+def refuse_on_failure(draft: Draft, checks: Sequence[Check]) -> None:
+    """Raise if what is staged fails an error-level check."""
     failures = blocking(run_checks(draft.zone.spark, draft.read, checks))
     if failures:
         raise RefusedTableError(f"nothing was published; failed: {', '.join(r.check.name for r in failures)}")
-    draft.publish()
 
 
 def publish_payments(warehouse: Warehouse, candidates: Sequence[DataFrame]) -> DataFrame:

@@ -1,14 +1,15 @@
 """Running many checks at once.
 
-The generic checks of one table form one query, in which all row checks share a scan and every
-other check reads just its own columns. The queries of different tables run side by side.
+All the checks on one table that ``tally`` can count form one query, and each other assertion has
+its own. The queries run side by side.
 """
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -17,8 +18,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.keys import key_text
 from starmart.operators.frames import constant_rows, labelled, union_all
-from starmart.quality.checks import ERROR, Assertion, Check, RowCheck, Tables, ValueCheck
-from starmart.session import concurrently, materialize
+from starmart.quality.checks import ERROR, Check, Tables, ValueCheck
+from starmart.quality.tally import MAX_TALLIED, TALLIED, tally
+from starmart.session import concurrently
 from starmart.sources.reader import MissingColumnError
 from starmart.sources.store import MissingTableError
 
@@ -26,6 +28,11 @@ CHECK_COLUMNS = ("table_name", "column_name", "check_type")
 
 _LABEL_SCHEMA = "table_name string, column_name string, check_type string, kind string, severity string"
 _CANNOT_RUN = (PySparkException, Py4JJavaError, MissingTableError, MissingColumnError)
+_LOG = logging.getLogger(__name__)
+
+
+class CheckError(ValueError):
+    """A check could not be evaluated at all."""
 
 
 @dataclass(frozen=True)
@@ -49,12 +56,35 @@ def blocking(results: Iterable[CheckResult]) -> list[CheckResult]:
 
 
 def run_checks(spark: SparkSession, tables: Tables, checks: Sequence[Check]) -> list[CheckResult]:
-    """Run all checks now. One that cannot run is reported as such and does not hide the others."""
-    generic = _by_table(check for check in checks if not isinstance(check, Assertion))
-    groups = [*([check] for check in checks if isinstance(check, Assertion)), *generic.values()]
+    """Run all checks now. One that cannot run is logged and reported as such, and does not hide the others."""
+    listed = {replace(check, severity=ERROR): check for check in checks}
+    counted_as = {
+        check: listed.get(replace(check, table=check.copied_from, copied_from=None, severity=ERROR), check)
+        for check in checks
+    }
+    groups = query_groups(dict.fromkeys(counted_as.values()))
     outcomes = concurrently(spark, lambda group: _run_isolating_errors(tables, group), groups)
     results = {result.check: result for outcome in outcomes for result in outcome}
-    return [results[check] for check in checks]
+    return [replace(results[counted_as[check]], check=check) for check in checks]
+
+
+def query_groups(checks: Iterable[Check]) -> list[list[Check]]:
+    """The checks that share a query, those with most work first."""
+    alone, by_table = [], defaultdict(list)
+    for check in checks:
+        if isinstance(check, TALLIED):
+            by_table[check.table].append(check)
+        else:
+            alone.append([check])
+    together = [own[at : at + MAX_TALLIED] for own in by_table.values() for at in range(0, len(own), MAX_TALLIED)]
+    return [*alone, *sorted(together, key=len, reverse=True)]
+
+
+def violation_counts(tables: Tables, group: Sequence[Check]) -> DataFrame:
+    """One row with the count for each check of one of the ``query_groups``."""
+    if isinstance(group[0], TALLIED):
+        return tally(tables, group)
+    return group[0].violations(tables).selectExpr("count(*)")
 
 
 def results_frame(spark: SparkSession, results: Iterable[CheckResult]) -> DataFrame:
@@ -67,8 +97,11 @@ def results_frame(spark: SparkSession, results: Iterable[CheckResult]) -> DataFr
 
 
 def check_report(spark: SparkSession, tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    """Run the checks now, and give ``failing_rows`` and ``status`` for each."""
-    return results_frame(spark, run_checks(spark, tables, checks)).select(*CHECK_COLUMNS, "failing_rows", "status")
+    """Run the checks now, and give ``failing_rows`` and ``status`` for each. Raises if one cannot run."""
+    results = run_checks(spark, tables, checks)
+    if broken := [result for result in results if result.error]:
+        raise CheckError(f"{len(broken)} check(s) could not run, such as {broken[0].check.name}: {broken[0].error}")
+    return results_frame(spark, results).select(*CHECK_COLUMNS, "failing_rows", "status")
 
 
 def failing_values(tables: Tables, checks: Sequence[Check]) -> DataFrame:
@@ -83,50 +116,19 @@ def failing_values(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     return failures.groupBy(*CHECK_COLUMNS, "failing_value").agg(F.expr("sum(n_records) AS n_records"))
 
 
-def computed_once(spark: SparkSession, tables: Tables, checks: Sequence[Check]) -> Tables:
-    """Checkpoint the checked columns of tables that are not stored, so that each check need not derive them."""
-    by_table = _by_table(checks)
-
-    def checked_columns(name: str) -> DataFrame:
-        return materialize(tables(name).select(*{column for check in by_table[name] for column in check.columns}))
-
-    computed = dict(zip(by_table, concurrently(spark, checked_columns, by_table)))
-    return lambda name: computed[name] if name in computed else tables(name)
-
-
 def _run_isolating_errors(tables: Tables, checks: Sequence[Check]) -> list[CheckResult]:
-    """Run one table's checks together; if that breaks, run them one by one to find the cause."""
+    """Run one group's checks together; if that breaks, run them one by one to find the cause."""
     try:
-        counts = dict(_violation_counts(tables, checks).collect())
-        return [CheckResult(check, counts.get(no, 0)) for no, check in enumerate(checks)]
+        (counts,) = violation_counts(tables, checks).collect()
+        return [CheckResult(check, count or 0) for check, count in zip(checks, counts, strict=True)]
     except _CANNOT_RUN as error:
         if len(checks) == 1:
-            return [CheckResult(checks[0], None, str(error).strip().partition("\n")[0])]
+            cause = str(error).strip().partition("\n")[0]
+            _LOG.warning("the check %s could not run: %s", checks[0].name, cause)
+            return [CheckResult(checks[0], None, cause)]
     return [result for check in checks for result in _run_isolating_errors(tables, [check])]
 
 
-def _violation_counts(tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    """The number of violations for each position in ``checks`` that has any."""
-    conditions = {no: check.broken_when for no, check in enumerate(checks) if isinstance(check, RowCheck)}
-    parts = [
-        check.violations(tables).selectExpr(f"{no} AS check_no")
-        for no, check in enumerate(checks)
-        if no not in conditions
-    ]
-    if conditions:
-        broken = ", ".join(f"if({condition}, {no}, NULL)" for no, condition in conditions.items())
-        rows = tables(checks[0].table).where(" OR ".join(conditions.values()))
-        parts.append(rows.selectExpr(f"explode(array({broken})) AS check_no").dropna())
-    return union_all(parts).groupBy("check_no").count()
-
-
-def _by_table(checks: Iterable[Check]) -> dict[str, list[Check]]:
-    groups = defaultdict(list)
-    for check in checks:
-        groups[check.table].append(check)
-    return groups
-
-
 def _label(check: Check) -> dict[str, str]:
     return {
         "table_name": check.table,

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from starmart.codes import CART_STATUSES, MERCHANT_TIERS, PAYMENT_METHODS, TRANSACTION_STATUSES, UNKNOWN
 from starmart.functions.bands import DAYPARTS, PRICE_TIERS, TENURE_BUCKETS
-from starmart.plans.conformed.facts import Fact
+from starmart.plans.conformed.facts import FACTS, Fact
 from starmart.plans.layered.intermediate import payments_per_order
 from starmart.quality import assertions
 from starmart.quality.checks import (
     AcceptedValues,
     Assertion,
     Check,
+    Flag,
     NotNull,
     PositiveValue,
+    PrimaryKey,
     Relationship,
+    RowAssertion,
     Satisfies,
     Tables,
     Unique,
@@ -45,24 +48,24 @@ SOURCE_CHECKS = (
 )
 
 STAGING_CHECKS = (
-    *identifies("stg_users", "user_id"),
+    *identifies("stg_users", "user_id", copied_from="raw_users"),
     NotNull("stg_users", "user_country"),
-    *identifies("stg_merchants", "merchant_id"),
+    *identifies("stg_merchants", "merchant_id", copied_from="raw_merchants"),
     NotNull("stg_merchants", "merchant_tier"),
     AcceptedValues("stg_merchants", "merchant_tier", MERCHANT_TIERS),
-    *identifies("stg_products", "product_id"),
+    *identifies("stg_products", "product_id", copied_from="raw_products"),
     AcceptedValues("stg_products", "price_tier", PRICE_TIERS.labels),
     PositiveValue("stg_products", "list_price"),
-    *identifies("stg_carts", "cart_id"),
+    *identifies("stg_carts", "cart_id", copied_from="raw_carts"),
     AcceptedValues("stg_carts", "cart_status", CART_STATUSES),
     UniqueCombination("stg_cart_items", "cart_id,product_id"),
     PositiveValue("stg_cart_items", "quantity"),
-    *identifies("stg_orders", "order_id"),
+    *identifies("stg_orders", "order_id", copied_from="raw_orders"),
     NotNull("stg_orders", "ordered_at"),
     UniqueCombination("stg_order_items", "order_id,line_no"),
     Relationship("stg_order_items", "order_id", "stg_orders"),
     PositiveValue("stg_order_items", "quantity"),
-    *identifies("stg_transactions", "txn_id"),
+    *identifies("stg_transactions", "txn_id", copied_from="raw_transactions"),
     AcceptedValues("stg_transactions", "txn_status", TRANSACTION_STATUSES),
 )
 
@@ -112,6 +115,10 @@ def _broken_identity(tables: Tables) -> DataFrame:
     return assertions.broken_measure_identity(tables(_SALES))
 
 
+def _is_unknown() -> Column:
+    return assertions.has_unknown_member(SALES_MEMBER_KEYS)
+
+
 def _too_many_unknowns(tables: Tables) -> DataFrame:
     return assertions.unknown_member_share(tables(_SALES), SALES_MEMBER_KEYS).where("NOT passed")
 
@@ -127,8 +134,8 @@ def _payments_fan_out(tables: Tables) -> DataFrame:
 
 ASSERTIONS = (
     Assertion(_SALES, "", "source_reconciliation", _unreconciled),
-    Assertion(_SALES, "", "measure_identity", _broken_identity),
-    Assertion(_SALES, "", "unknown_member_share", _too_many_unknowns),
+    RowAssertion(_SALES, "", "measure_identity", _broken_identity, assertions.breaks_measure_identity),
+    RowAssertion(_SALES, "", "unknown_member_share", _too_many_unknowns, _is_unknown, assertions.MAX_UNKNOWN_SHARE),
     Assertion(_SALES, "", "mart_agreement", _mart_disagrees),
     Assertion(_SALES, "", "no_fan_out", _payments_fan_out),
 )
@@ -155,10 +162,15 @@ def source_constraints(table: str) -> list[Check]:
 
 
 def fact_constraints(fact: Fact) -> list[Check]:
-    """The grain, required columns and dimension references of a conformed fact."""
-    required = (name for name in (*fact.dimension_keys, *fact.columns.values()) if name not in fact.optional)
+    """The key, grain, required columns, flags and dimension references of a conformed fact."""
+    columns = (fact.key, *fact.dimension_keys, *fact.columns.values())
     return [
-        UniqueCombination(fact.table, ",".join(fact.grain)),
-        *(NotNull(fact.table, name) for name in required),
+        PrimaryKey(fact.table, fact.key),
+        Unique(fact.table, ",".join(fact.grain)),
+        *(NotNull(fact.table, name) for name in columns if name not in fact.optional),
+        *(Flag(fact.table, name) for name in fact.flags),
         *(Relationship(fact.table, dimension.key, dimension.table) for dimension in fact.dimensions),
     ]
+
+
+CONFORMED_CHECKS = tuple(check for fact in FACTS for check in fact_constraints(fact))

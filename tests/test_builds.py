@@ -5,9 +5,19 @@ from datetime import date, datetime
 
 import pytest
 
-from starmart.builds.jobs import build_conformed_warehouse, build_gated_warehouse, build_layered_warehouse
+from starmart.analysis.jobs import sql_over_history
+from starmart.builds import conformed
+from starmart.builds.jobs import (
+    build_conformed_warehouse,
+    build_gated_warehouse,
+    build_layered_warehouse,
+    build_snapshot_and_check,
+)
 from starmart.builds.layered import select_tables
-from starmart.plans.conformed.jobs import v_sales_line
+from starmart.history.snapshots import RefusedExtractError
+from starmart.plans.conformed.jobs import conformed_dim_user, v_sales_line
+from starmart.plans.conformed.star import ConformedStar
+from starmart.plans.conformed.views import VIEWS
 from starmart.plans.layered.star import DIMENSIONS, FACTS, TABLES
 from starmart.quality.publish import RefusedTableError
 from starmart.settings import DEFAULTS
@@ -15,7 +25,7 @@ from starmart.sources.schemas import RAW_TABLES
 from starmart.sources.warehouse import Warehouse
 from starmart.specifications import specification
 from tests import tidy
-from tests.support import assert_as_specified, assert_rows, duck, stopping_before_commit, tuples, write_sources
+from tests.support import assert_as_specified, assert_rows, cents, duck, stopping_before_commit, tuples, write_sources
 
 
 def version_numbers(spark, warehouse_dir):
@@ -105,7 +115,7 @@ def test_gates_check_the_tables_that_the_accepted_rows_give(spark, request, tmp_
 
 
 def test_a_stopped_conformed_build_completes_and_serves_its_views(spark, tidy_dir, warehouse_dir):
-    with stopping_before_commit("fact_cart"):
+    with stopping_before_commit("conformed"):
         build_conformed_warehouse(spark, tidy_dir, warehouse_dir)
     report = build_conformed_warehouse(spark, tidy_dir, warehouse_dir)
     assert_as_specified(report, "build_conformed_warehouse", tidy_dir)
@@ -124,3 +134,54 @@ def test_a_refused_conformed_build_leaves_readers_a_consistent_star(spark, tidy_
         build_conformed_warehouse(spark, write_sources(tmp_path, tables), warehouse_dir)
 
     assert_as_specified(v_sales_line(spark, tidy_dir, warehouse_dir), "v_sales_line", tidy_dir)
+
+
+def test_views_show_wholly_the_old_or_wholly_the_new_star_when_keys_shift(spark, tidy_dir, tmp_path, warehouse_dir):
+    def assert_views(star, source_dir):
+        for view in VIEWS:
+            assert_as_specified(view.read(star), view.name, source_dir)
+
+    build_conformed_warehouse(spark, tidy_dir, warehouse_dir)
+    tables = tidy.marketplace()
+    tables["raw_users"].append((-5, *tables["raw_users"][0][1:]))
+    del tables["raw_transactions"][0], tables["raw_order_items"][0]
+    shifted_dir = write_sources(tmp_path, tables)
+
+    conformed_dim_user(spark, shifted_dir, warehouse_dir)
+    with stopping_before_commit("conformed"):
+        build_conformed_warehouse(spark, shifted_dir, warehouse_dir)
+    early_reader = ConformedStar(spark, shifted_dir, warehouse_dir)
+    early_reader.table("fact_order_item")
+    build_conformed_warehouse(spark, shifted_dir, warehouse_dir)
+
+    assert Warehouse(spark, warehouse_dir).zone("conformed").release().number == 2
+    assert_views(early_reader, tidy_dir)
+    assert_views(ConformedStar(spark, shifted_dir, warehouse_dir), shifted_dir)
+
+
+def test_a_repeated_fact_key_or_a_flag_of_two_is_refused_before_any_mart_is_written(spark, tidy_dir, tmp_path):
+    class DamagedStar(ConformedStar):
+        def definitions(self):
+            plans = super().definitions()
+            damaged = ("* EXCEPT (order_item_sk, is_paid)", "1L AS order_item_sk", "2 AS is_paid")
+            return {**plans, "fact_order_item": lambda: plans["fact_order_item"]().selectExpr(*damaged)}
+
+    with pytest.raises(RefusedTableError, match="order_item_sk.primary_key, fact_order_item.is_paid.flag$"):
+        conformed.build(DamagedStar(spark, tidy_dir, str(tmp_path)))
+    assert not list(tmp_path.glob("conformed/mart_*")) and Warehouse(spark, tmp_path).table_names() == []
+
+
+def test_scheduled_runs_keep_a_tier_history_that_sql_can_query(spark, tidy_dir, tmp_path, warehouse_dir):
+    build_snapshot_and_check(spark, tidy_dir, warehouse_dir, run_date=date(2026, 6, 1), checks=[])
+    tables = tidy.marketplace()
+    tables["raw_merchants"][0] = (*tables["raw_merchants"][0][:4], "silver", *tables["raw_merchants"][0][5:])
+    moved_dir, moved_on = write_sources(tmp_path, tables), date(2026, 6, 3)
+
+    report = build_snapshot_and_check(spark, moved_dir, warehouse_dir, run_date=moved_on, checks=[])
+    with pytest.raises(RefusedExtractError, match="2026-06-02 is older than the history"):
+        build_snapshot_and_check(spark, tidy_dir, warehouse_dir, run_date=date(2026, 6, 2))
+
+    assert_rows(report.where("step_type = 'snapshot'"), [("snapshot", "merchants_snapshot", 4, "success", 1, 1)])
+    assert set(version_numbers(spark, warehouse_dir).values()) == {2}
+    moves = sql_over_history(spark, moved_dir, warehouse_dir).drop("revenue_after")
+    assert_rows(moves, [(moved_on, "gold", "silver", 1, 1, cents(13_990))])

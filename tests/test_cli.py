@@ -44,11 +44,29 @@ def test_check_looks_at_the_stored_tables_and_sets_the_exit_status(spark, tidy_d
     assert len(capsys.readouterr().out.splitlines()) == 13
 
 
-def test_a_failed_gate_sets_the_exit_status(spark, tidy_dir, warehouse_dir):
-    command = ["build-gated", "--source", tidy_dir, "--warehouse", warehouse_dir]
+@pytest.mark.parametrize("words", [["build-gated"], ["run", "build_gated_warehouse"]])
+def test_a_failed_gate_sets_the_exit_status(spark, tidy_dir, warehouse_dir, words):
+    command = [*words, "--source", tidy_dir, "--warehouse", warehouse_dir]
     assert main([*command, "--set", "calendar_end=2026-06-20"]) == FAILED_CHECKS
 
 
+@pytest.mark.parametrize("name", ["check_sources", "check_source_reconciliation", "check_conversion_flag"])
+def test_running_a_check_by_name_sets_the_exit_status(spark, tidy_dir, awkward_dir, name):
+    assert [main(["run", name, "--source", folder]) for folder in (tidy_dir, awkward_dir)] == [OK, FAILED_CHECKS]
+
+
+def test_a_check_that_cannot_run_is_refused_with_its_cause(spark, tmp_path, capsys):
+    assert main(["run", "check_sources", "--source", str(tmp_path)]) == REFUSED
+    assert "source table raw_users is missing" in capsys.readouterr().err
+
+
+def test_one_command_builds_snapshots_and_checks(spark, awkward_dir, warehouse_dir):
+    command = ["build-all", "--source", awkward_dir, "--warehouse", warehouse_dir]
+    assert main([*command, "--date", "2026-06-29"]) == FAILED_CHECKS
+    assert main([*command, "--date", "2026-06-28"]) == REFUSED
+    assert main(["sql", "FROM merchants_snapshot JOIN dim_merchants USING (merchant_id)", *command[1:]]) == OK
+
+
 def test_sql_and_metrics_agree(spark, tidy_dir, tmp_path, warehouse_dir):
     folders = ["--source", tidy_dir, "--warehouse", warehouse_dir]
     script = """

@@ -1,8 +1,10 @@
 """Properties of the physical plans that decide whether a job holds up at scale."""
 
 import re
+from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.builds import layered
 from starmart.catalog import JOBS, accepts
@@ -10,12 +12,13 @@ from starmart.metrics.query import evaluate
 from starmart.operators import joins
 from starmart.plans.conformed.star import ConformedStar
 from starmart.plans.layered.star import LayeredStar
+from starmart.quality.runner import query_groups, violation_counts
 from starmart.quality.suite import ALL_CHECKS
 from starmart.session import configured, enable_skew_splitting
-from starmart.settings import Settings
+from starmart.settings import DateRange
 
 _REPORT_PACKAGES = ("analysis", "metrics", "quality")
-_RUN_AT_ONCE = re.compile("check_(sources|constraints|staging|dimensions|facts)|mart_refunds|lineage")
+_RUN_AT_ONCE = re.compile("check_(sources|constraints|staging|dimensions|facts|conformed)|mart_refunds|lineage")
 
 # The jobs that return a lazy plan over the sources, and not something that they have already computed.
 LAZY_JOBS = [
@@ -36,7 +39,6 @@ AT_SCALE = {
 
 @pytest.fixture(autouse=True)
 def at_scale(spark):
-    enable_skew_splitting(spark)
     with configured(spark, {**AT_SCALE, "spark.sql.maxMetadataStringLength": "2000"}):
         yield
 
@@ -51,6 +53,13 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture(scope="module")
+def stored_star(spark, small_dir, tmp_path_factory):
+    star = LayeredStar(spark, small_dir, str(tmp_path_factory.mktemp("stored")))
+    layered.build(star)
+    return star
+
+
 def assert_scalable(plan):
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|Python", plan)
     lines = plan.splitlines()
@@ -96,12 +105,62 @@ def test_unneeded_facts_and_dimensions_are_not_joined(spark, small_dir, plan_of)
     assert "raw_transactions" not in plan_of(JOBS["sales_decomposition"](spark, small_dir))
 
 
-def test_a_date_filter_prunes_a_fact_that_is_stored_by_day(spark, tidy_dir, warehouse_dir, plan_of):
-    star = LayeredStar(spark, tidy_dir, warehouse_dir, Settings(partition_above_bytes=0))
-    layered.build(star, layered.select_tables(["fct_transactions"], upstream=True))
-    one_day = star.payments().where("activity_date = '2026-06-02'")
-    assert len(one_day.collect()) == 1
-    assert re.search(r"PartitionFilters: \[[^]]*dynamicpruningexpression\(date_key", plan_of(one_day))
+def test_a_period_reads_only_its_months_of_a_stored_fact(stored_star):
+    days = DateRange(date(2026, 5, 30), date(2026, 5, 31))
+    in_period = stored_star.sales(days)
+    assert in_period.count() == stored_star.sales().where(days.contains("activity_date")).count() > 0
+    assert {name.split("/")[-2][-10:] for name in in_period.inputFiles() if "fct_" in name} == {"2026-05-01"}
+
+
+def test_the_compared_periods_are_pushed_into_the_scans(spark, small_dir, plan_of):
+    plan = plan_of(JOBS["sales_decomposition"](spark, small_dir))
+    assert "GreaterThanOrEqual(order_ts,2026-06-02" in plan and "GreaterThanOrEqual(created_ts,2026-06-02" in plan
+
+
+def test_the_cart_join_takes_few_shuffles(spark, small_dir, plan_of):
+    plan = plan_of(LayeredStar(spark, small_dir).carts())
+    assert plan.count("Exchange") <= 7 and plan.count("raw_carts.parquet") == 1
+
+
+def test_the_suite_scans_the_sales_fact_four_times_and_joins_no_row_to_count_orphans(stored_star, plan_of):
+    plans = {group[-1].name: plan_of(violation_counts(stored_star.table, group)) for group in query_groups(ALL_CHECKS)}
+    assert sum("/fct_order_items/" in line for plan in plans.values() for line in plan.splitlines()) == 4
+    on_sales = plans["fct_order_items.unknown_member_share"]
+    assert "Join" not in on_sales and on_sales.count("Exchange hashpartitioning") == 1
+    assert_scalable(on_sales)
+
+
+@pytest.mark.parametrize(("name", "scans"), [("check_mart_agreement", 0), ("audit_fact_health", 1)])
+def test_audits_work_on_a_sales_join_that_was_computed_once(spark, small_dir, plan_of, name, scans):
+    plan = plan_of(JOBS[name](spark, small_dir))
+    assert "raw_orders" not in plan and plan.count("raw_order_items") == scans
+
+
+@pytest.mark.parametrize("name", ["fct_order_items", "fct_carts"])
+def test_the_facts_split_a_product_with_a_tenth_of_the_rows(spark, small_dir, plan_of, name):
+    star = LayeredStar(spark, small_dir)
+    product = f"if(copy <= 3, {star.table('dim_products').first().product_id}, xxhash64(*))"
+
+    def skewed(source):
+        rows = star.table(source).repartition(8).selectExpr("*", "explode(sequence(1, 30)) AS copy")
+        return rows.withColumn("product_id", F.expr(product)).drop("copy")
+
+    star.staging = star.staging.over(raw_order_items=skewed("raw_order_items"), raw_cart_items=skewed("raw_cart_items"))
+    options = {"spark.sql.shuffle.partitions": "100", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3"}
+    with configured(spark, options):
+        fact = star.define(name)
+        fact.collect()
+    assert re.search(r"Join\(skew=true\) \[product_id", plan_of(fact))
+
+
+def test_opening_a_source_warns_of_missing_skew_options_and_sets_none(spark, small_dir):
+    own, option = spark.newSession(), "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    own.conf.unset(option)
+    with pytest.warns(UserWarning, match=option):
+        LayeredStar(own, small_dir)
+    assert own.conf.get(option, None) is None
+    enable_skew_splitting(own)
+    assert own.conf.get(option) == "true"
 
 
 HOT_JOINS = {

@@ -1,6 +1,6 @@
 """Every job with an exact result returns what its SQL specification says."""
 
-import dataclasses
+from datetime import date
 
 import pytest
 
@@ -9,7 +9,6 @@ from starmart.catalog import JOBS
 from starmart.plans.conformed.jobs import conformed_fact_order_item
 from starmart.plans.jobs import stage_sources
 from starmart.plans.staging import STAGING_VIEWS
-from starmart.settings import DEFAULTS
 from starmart.sources.warehouse import Warehouse
 from starmart.specifications import has_specification, specification
 from tests.support import assert_as_specified, assert_rows, duck
@@ -27,6 +26,7 @@ READERS_OF_STORED_TABLES = [
     "metric_cart_conversion",
     "metric_peak_hour",
     "metric_query_by_user",
+    "metric_query_by_time",
     "revenue_summary",
     "merchant_drop",
     "peak_hours",
@@ -58,13 +58,11 @@ STORED_TABLES = {
 
 
 @pytest.fixture(scope="module")
-def partitioned_warehouse(spark, awkward_dir, tmp_path_factory):
-    """Both builds, with the facts laid out as they are at large scale."""
+def built_warehouse(spark, awkward_dir, tmp_path_factory):
+    """Both builds."""
     folder = str(tmp_path_factory.mktemp("built"))
-    settings = dataclasses.replace(DEFAULTS, partition_above_bytes=0)
-    build_layered_warehouse(spark, awkward_dir, folder, settings)
-    build_conformed_warehouse(spark, awkward_dir, folder, settings)
-    assert Warehouse(spark, folder).table("layered/fct_carts").current().partition_by == "date_key"
+    build_layered_warehouse(spark, awkward_dir, folder)
+    build_conformed_warehouse(spark, awkward_dir, folder)
     return folder
 
 
@@ -86,13 +84,51 @@ def test_other_jobs_find_no_rows_in_empty_sources(spark, empty_dir, name):
 
 
 @pytest.mark.parametrize("name", READERS_OF_STORED_TABLES)
-def test_job_on_a_stored_warehouse(spark, awkward_dir, partitioned_warehouse, name):
-    assert_as_specified(JOBS[name](spark, awkward_dir, partitioned_warehouse), name, awkward_dir)
+def test_job_on_a_stored_warehouse(spark, awkward_dir, built_warehouse, name):
+    assert_as_specified(JOBS[name](spark, awkward_dir, built_warehouse), name, awkward_dir)
 
 
 @pytest.mark.parametrize("table", STORED_TABLES)
-def test_table_of_a_whole_build(spark, awkward_dir, partitioned_warehouse, table):
-    assert_as_specified(Warehouse(spark, partitioned_warehouse).read(table), STORED_TABLES[table], awkward_dir)
+def test_table_of_a_whole_build(spark, awkward_dir, built_warehouse, table):
+    assert_as_specified(Warehouse(spark, built_warehouse).read(table), STORED_TABLES[table], awkward_dir)
+
+
+def test_the_fixed_conformed_dimensions_hold_these_rows(spark, built_warehouse):
+    zone = Warehouse(spark, built_warehouse).zone("conformed")
+    assert_rows(
+        zone.read("dim_date").where("date_key IN (-1, 20260301, 20260302, 20260930)"),
+        [
+            (-1, date(1900, 1, 1), 1900, 1, 1, "unknown", 1, 0, "unknown", 1, 0),
+            (20260301, date(2026, 3, 1), 2026, 1, 3, "March", 1, 0, "Sunday", 8, 1),
+            (20260302, date(2026, 3, 2), 2026, 1, 3, "March", 2, 1, "Monday", 9, 0),
+            (20260930, date(2026, 9, 30), 2026, 3, 9, "September", 30, 3, "Wednesday", 39, 0),
+        ],
+    )
+    assert_rows(
+        zone.read("dim_time_of_day").where("time_key IN (5, 6, 9, 11, 14, 18, 19, 23)"),
+        [
+            (5, 5, "05:00-05:59", "overnight", 0),
+            (6, 6, "06:00-06:59", "morning", 0),
+            (9, 9, "09:00-09:59", "morning", 1),
+            (11, 11, "11:00-11:59", "lunch", 1),
+            (14, 14, "14:00-14:59", "afternoon", 1),
+            (18, 18, "18:00-18:59", "evening", 1),
+            (19, 19, "19:00-19:59", "evening", 0),
+            (23, 23, "23:00-23:59", "late", 0),
+        ],
+    )
+    assert_rows(
+        zone.read("dim_payment_method"),
+        [
+            (-1, "unknown", "Unknown", "unknown", 0),
+            (1, "card_visa", "Visa", "card", 1),
+            (2, "card_mastercard", "Mastercard", "card", 1),
+            (3, "card_amex", "Amex", "card", 1),
+            (4, "paynow", "PayNow", "bank", 0),
+            (5, "grabpay", "GrabPay", "wallet", 0),
+            (6, "bank_transfer", "Bank transfer", "bank", 0),
+        ],
+    )
 
 
 @pytest.mark.parametrize("sources", ["awkward_dir", "small_dir"])
