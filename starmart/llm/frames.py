@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.columns import quoted
 from starmart.session import configured, scratch_folder
 
 _WRITE_OPTIONS = {
@@ -51,11 +52,18 @@ def with_fields(rows: DataFrame, struct: Column, names: Iterable[str]) -> DataFr
     return rows.withColumn(held, struct).withColumns({name: F.col(held)[name] for name in names}).drop(held)
 
 
+def per_document(values: DataFrame) -> DataFrame:
+    """Mark narrow rows that will be joined to texts.
+
+    They grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
+    """
+    return values.hint("shuffle_hash")
+
+
 def with_lookup(rows: DataFrame, id_col: str, values: DataFrame, name: str) -> DataFrame:
     """Add the row of ``values`` whose ``id`` matches as one struct column, so that no other name can clash."""
-    return rows.join(values.select(F.col("id").alias(id_col), F.struct("*").alias(name)), id_col, "left").select(
-        *map(quoted, rows.columns), name
-    )
+    lookup = per_document(values.select(F.col("id").alias(id_col), F.struct("*").alias(name)))
+    return rows.join(lookup, id_col, "left").select(*map(quoted, rows.columns), name)
 
 
 def keeping_columns(
@@ -66,10 +74,6 @@ def keeping_columns(
     return step(rows.toDF(*names)).select(*names).toDF(*rows.columns)
 
 
-def quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def one_per_id(rows: DataFrame, id_col: str, value_col: str) -> DataFrame:
     """Make the id name one row.
 

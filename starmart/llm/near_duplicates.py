@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.columns import quoted
 from starmart.llm.components import connected_components
-from starmart.llm.frames import one_per_id, quoted, stored
+from starmart.llm.frames import one_per_id, per_document, stored
 from starmart.llm.lsh_forest import forest_neighbours
 from starmart.llm.shingles import are_similar, shingle_rows, signatures
 
@@ -50,7 +51,7 @@ def near_duplicate_groups(
     classes = stored(worded.groupBy("digest").agg(F.min("id").alias("id")))
 
     found = stored(forest_neighbours(stored(worded.join(classes, "id", "left_semi")), trees, leaf_size))
-    candidate_texts = stored(texts.join(_ends(found), "id", "left_semi"))
+    candidate_texts = stored(texts.join(per_document(_ends(found)), "id", "left_semi"))
     groups = _group_candidates(found, candidate_texts, shingle_words, percent)
 
     by_digest = classes.join(groups, "id", "left").selectExpr("digest", "coalesce(component, id) AS component")
@@ -66,7 +67,7 @@ def drop_near_duplicates(
     """The row with the smallest id in each of the ``near_duplicate_groups``, with all its columns."""
     docs = one_per_id(docs, id_col, text_col)
     groups = near_duplicate_groups(docs, id_col=id_col, text_col=text_col, **options)
-    return docs.join(groups.where("NOT kept"), id_col, "left_anti").select(*map(quoted, docs.columns))
+    return docs.join(per_document(groups.where("NOT kept")), id_col, "left_anti").select(*map(quoted, docs.columns))
 
 
 def _group_candidates(found: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
