@@ -1,8 +1,9 @@
 """MinHash near-duplicate detection with an LSH forest.
 
 1. Documents with the same shingle set are one class, and only its smallest id goes on.
-2. The forest proposes candidates. Each document's closest earlier and later candidates are
-   confirmed on the full sets, which connects a group of n near copies with 2n comparisons.
+2. The forest proposes candidates, and bit sketches rule out most that cannot be similar enough.
+   Each document's closest earlier and later candidates are confirmed on the full sets, which
+   connects a group of n near copies with 2n comparisons.
 3. The forest leaves some documents open: those in full regions, and those with an untried
    candidate in another component. An exact prefix filter finds every remaining link among them.
 """
@@ -16,7 +17,8 @@ from starmart.functions.columns import quoted
 from starmart.llm.components import connected_components
 from starmart.llm.frames import one_per_id, per_document, stored
 from starmart.llm.lsh_forest import forest_neighbours
-from starmart.llm.shingles import are_similar, shingle_rows, signatures
+from starmart.llm.shingles import are_similar, may_be_similar, shingle_rows, signatures
+from starmart.operators.joins import splittable
 
 
 def near_duplicate_groups(
@@ -47,12 +49,12 @@ def near_duplicate_groups(
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     texts = one_per_id(texts, "id", "text")
     signed = stored(signatures(texts, shingle_words, trees))
-    worded = signed.where("n_shingles > 0")
-    classes = stored(worded.groupBy("digest").agg(F.min("id").alias("id")))
+    described = (F.first(name).alias(name) for name in ("n_shingles", "signature", "sketch"))
+    classes = stored(signed.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("id"), *described))
 
-    found = stored(forest_neighbours(stored(worded.join(classes, "id", "left_semi")), trees, leaf_size))
-    candidate_texts = stored(texts.join(per_document(_ends(found)), "id", "left_semi"))
-    groups = _group_candidates(found, candidate_texts, shingle_words, percent)
+    found = stored(forest_neighbours(classes, trees, leaf_size))
+    named = classes.select("id", "n_shingles", "sketch").join(_ends(found), "id", "left_semi")
+    groups = _group_candidates(found, stored(texts.join(per_document(named), "id")), shingle_words, percent)
 
     by_digest = classes.join(groups, "id", "left").selectExpr("digest", "coalesce(component, id) AS component")
     own, component = F.col("id"), F.coalesce("component", "id")
@@ -70,14 +72,18 @@ def drop_near_duplicates(
     return docs.join(per_document(groups.where("NOT kept")), id_col, "left_anti").select(*map(quoted, docs.columns))
 
 
-def _group_candidates(found: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """(id, component) for the documents that the forest names."""
+def _group_candidates(found: DataFrame, members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """(id, component) for the ``members``, which are the documents that the forest names."""
+    texts, sketches = members.select("id", "text"), members.select("id", "n_shingles", "sketch")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         both = pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
         return both.where(are_similar("text_a", "text_b", shingle_words, percent))
 
-    candidates = found.where("b IS NOT NULL").groupBy("a", "b").agg(F.sum("depth").alias("depth"))
+    proposed = found.where("b IS NOT NULL").groupBy("a", "b").agg(F.sum("depth").alias("depth"))
+    for end in "ab":
+        proposed = proposed.join(sketches.toDF(end, f"n_{end}", f"sketch_{end}"), end)
+    candidates = stored(proposed.where(may_be_similar(percent)).select(*found.columns))
     closeness = F.struct("depth", F.xxhash64("a", "b"))
     earlier = candidates.groupBy("b").agg(F.max_by("a", closeness).alias("a"))
     later = candidates.groupBy("a").agg(F.max_by("b", closeness).alias("b"))
@@ -89,7 +95,7 @@ def _group_candidates(found: DataFrame, texts: DataFrame, shingle_words: int, pe
     apart = untried.join(groups.toDF("a", "of_a"), "a").join(groups.toDF("b", "of_b"), "b").where("of_a != of_b")
     still_open = _ends(found.where("b IS NULL").unionByName(apart.select(*found.columns)))
     shingles = shingle_rows(texts.join(groups.join(still_open, "id", "left_semi"), "id"), shingle_words)
-    bridges = confirmed(_possible_bridges(stored(shingles), percent))
+    bridges = confirmed(_possible_bridges(stored(shingles), sketches.drop("n_shingles"), percent))
     merged = connected_components(bridges.selectExpr("of_a AS a", "of_b AS b").distinct()).toDF("component", "merged")
     return groups.join(merged, "component", "left").selectExpr("id", "coalesce(merged, component) AS component")
 
@@ -98,7 +104,7 @@ def _ends(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("explode(array(a, b)) AS id").distinct()
 
 
-def _possible_bridges(shingles: DataFrame, percent: int) -> DataFrame:
+def _possible_bridges(shingles: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """All pairs (a, of_a, b, of_b) of documents in different components that could be similar enough.
 
     Only shingles held by several components count. With each document's ordered rarest first, a
@@ -110,21 +116,25 @@ def _possible_bridges(shingles: DataFrame, percent: int) -> DataFrame:
     )
     from_the_end = Window.partitionBy("id").orderBy(F.desc("holders"), "shingle")
     prefixes = stored(
-        shingles.join(stored(spread.where("shared")), "shingle")
+        shingles.join(splittable(spread.where("shared"), "shingle"), "shingle")
         .select("shingle", "id", "component", "n_shingles", F.row_number().over(from_the_end).alias("rest"))
         .where(f"100L * rest >= {percent} * n_shingles")
+        .join(sketches, "id")
     )
 
     # Every pair has a document outside the component with most holders, so that one is never paired with itself.
     per_component = prefixes.groupBy("shingle", "component").count()
     largest = per_component.groupBy("shingle").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-    outsiders = prefixes.join(stored(largest), "shingle").where("component != largest").drop("largest")
+    outsiders = prefixes.join(splittable(largest, "shingle"), "shingle").where("component != largest")
+
+    def side(rows: DataFrame, end: str) -> DataFrame:
+        chosen = rows.select("shingle", "id", "component", "n_shingles", "rest", "sketch")
+        return chosen.toDF("shingle", end, f"of_{end}", f"n_{end}", f"rest_{end}", f"sketch_{end}")
 
     def pairs(ours: DataFrame, theirs: DataFrame) -> DataFrame:
-        ours = ours.toDF("shingle", "a", "of_a", "n_a", "rest_a")
-        theirs = theirs.toDF("shingle", "b", "of_b", "n_b", "rest_b")
-        enough = f"{100 + percent}L * least(rest_a, rest_b) >= {percent} * (n_a + n_b)"
-        return ours.join(theirs, "shingle").where(f"of_a != of_b AND {enough}").select("a", "of_a", "b", "of_b")
+        enough = f"of_a != of_b AND {100 + percent}L * least(rest_a, rest_b) >= {percent} * (n_a + n_b)"
+        possible = side(ours, "a").join(side(theirs, "b"), "shingle").where(F.expr(enough) & may_be_similar(percent))
+        return possible.select("a", "of_a", "b", "of_b")
 
     as_smaller = f"{100 + percent}L * rest >= {2 * percent} * n_shingles"
     return pairs(outsiders.where(as_smaller), prefixes).union(pairs(outsiders, prefixes.where(as_smaller))).distinct()

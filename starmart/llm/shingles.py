@@ -23,9 +23,14 @@ from starmart.llm.words import Words, gram_hashes, text_portions
 # A signature keeps 16 bits of each MinHash value, and packs this many into one long.
 HASHES_PER_LONG = 4
 
+_SKETCH_BITS = 512
+
 
 def signatures(texts: DataFrame, size: int, longs: int) -> DataFrame:
-    """(id, n_shingles, digest, signature) for rows of (id, text). Equal sets have equal 128-bit digests."""
+    """(id, n_shingles, digest, signature, sketch) for rows of (id, text).
+
+    Equal sets have equal 128-bit digests. Each shingle flips one bit of the sketch.
+    """
     multipliers = scramble(np.arange(1, longs * HASHES_PER_LONG + 1)).astype(np.uint32) | np.uint32(1)
 
     def sign(docs: pa.RecordBatch) -> pa.RecordBatch:
@@ -34,22 +39,32 @@ def signatures(texts: DataFrame, size: int, longs: int) -> DataFrame:
         values, starts = np.concatenate(sets).astype(np.uint32), offsets_of(counts)[:-1][counts > 0]
         minima = np.zeros((len(sets), len(multipliers)), np.uint32)
         minima[counts > 0] = np.stack([np.minimum.reduceat(values * factor, starts) for factor in multipliers], axis=1)
-        packed = scramble(minima).astype(np.uint16).view(np.int64)
+        flips = np.bincount(owners(counts) * _SKETCH_BITS + values % _SKETCH_BITS, minlength=len(sets) * _SKETCH_BITS)
         return pa.record_batch(
             {
                 "id": docs["id"],
                 "n_shingles": counts,
                 "digest": [blake2b(hashes, digest_size=16).digest() for hashes in sets],
-                "signature": pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * longs, packed.ravel()),
+                "signature": _as_longs(scramble(minima).astype(np.uint16), len(sets)),
+                "sketch": _as_longs(np.packbits(flips & 1), len(sets)),
             }
         )
 
     return texts.mapInArrow(
         lambda batches: (sign(docs[rows]) for docs in batches for rows in text_portions(docs["text"])),
-        "id long, n_shingles long, digest binary, signature array<long>",
+        "id long, n_shingles long, digest binary, signature array<long>, sketch array<long>",
     )
 
 
+def may_be_similar(percent: int) -> Column:
+    """A test on (n_a, sketch_a, n_b, sketch_b) that no similar pair fails.
+
+    Two sketches differ in no more bits than their sets differ in shingles.
+    """
+    differing = " + ".join(f"bit_count(sketch_a[{no}] ^ sketch_b[{no}])" for no in range(_SKETCH_BITS // 64))
+    return F.expr(f"{100 + percent} * greatest({differing}, abs(n_a - n_b)) <= {100 - percent} * (n_a + n_b)")
+
+
 def shingle_rows(texts: DataFrame, size: int) -> DataFrame:
     """(id, component, n_shingles, shingle) for every distinct shingle of rows of (id, component, text)."""
 
@@ -83,6 +98,11 @@ def are_similar(left: str, right: str, size: int, percent: int) -> Column:
     return compare_shingles(left, right)
 
 
+def _as_longs(values: np.ndarray, rows: int) -> pa.Array:
+    longs = values.ravel().view(np.int64)
+    return pa.ListArray.from_arrays(np.arange(0, len(longs) + 1, len(longs) // rows, dtype=np.int32), longs)
+
+
 def _hashed_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     """The distinct 64-bit shingle hashes of each text, ascending."""
     words = Words(pc.ascii_lower(texts))
