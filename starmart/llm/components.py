@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from starmart.llm.arrays import gathered, scramble
 from starmart.llm.frames import parts_of, stored
+from starmart.operators.joins import splittable
 
-_EDGE_BYTES = 16
+# Twice what an edge takes, so that a task's share is merged in one go.
+_EDGE_BYTES = 32
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> DataFrame:
@@ -21,12 +23,16 @@ def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> Dat
     In each pass a task merges the nodes that its own share of the edges connects. A node that
     several tasks saw joins their results, and those joins are the next pass's edges. Merged nodes
     keep the name with the lowest hash, so even a chain takes only logarithmically many passes.
+    The last pass is the one whose edges are a single share.
     """
     renamings = []
     edges = stored(edges.select("a", "b"))
     while count := edges.count():
         shares = edges.coalesce(parts_of(count, edges_per_task))
         roots = stored(shares.mapInArrow(lambda batches: _merge(batches, edges_per_task), "id long, root long"))
+        if count <= edges_per_task:
+            renamings.append(roots.withColumnRenamed("root", "name"))
+            break
         renamings.append(roots.groupBy("id").agg(F.min_by("root", F.xxhash64("root")).alias("name")))
         joins = roots.join(renamings[-1], "id").where("root != name")
         edges = stored(joins.selectExpr("root AS a", "name AS b").distinct())
@@ -35,7 +41,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> Dat
     for earlier in reversed(renamings):
         later = names.selectExpr("id AS name", "name AS final")
         names = stored(earlier.join(later, "name", "left").selectExpr("id", "coalesce(final, name) AS name"))
-    smallest = stored(names.groupBy("name").agg(F.min("id").alias("component")))
+    smallest = splittable(names.groupBy("name").agg(F.min("id").alias("component")), "name")
     return names.join(smallest, "name").select("id", "component")
 
 
