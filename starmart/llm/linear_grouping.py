@@ -14,7 +14,7 @@ from collections import defaultdict
 import numpy as np
 
 # Items up to this share of a bin are small.
-_SMALL_SHARE = 1 / 16
+_SMALL_SHARE = 1 / 5
 # The programme stops once it is provably within this share of its optimum.
 _TOLERANCE = 0.002
 # A safeguard against cycling. Every basis on the way is a valid packing.
@@ -33,7 +33,9 @@ def assign_bins(lengths: np.ndarray, capacity: int, groups: int) -> np.ndarray:
     bins, opened = np.full(len(lengths), -1), 0
     configurations, uses = optimal_configurations(sizes, demand, capacity)
     for configuration, count in zip(configurations, np.floor(uses + 1e-6).astype(int)):
-        for kind in np.repeat(np.arange(len(sizes)), configuration):
+        places = np.repeat(np.arange(len(sizes)), configuration)
+        # Best fit fills each bin's shortest place too, which gathers what rounding wasted into usable gaps.
+        for kind in places[1:] if len(places) > 1 else places:
             items, waiting[kind] = np.split(waiting[kind], [count])
             bins[items] = opened + np.arange(len(items))
         opened += count
