@@ -101,7 +101,7 @@ def train_quality_model(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     trusted_ids = trusted.select(F.col(id_col).alias("id")).join(texts, "id", "left_semi")
     # No more than ``sample_documents`` ids are broadcast, and no text is shuffled.
-    chosen = F.broadcast(trusted_ids.orderBy(draw("id")).limit(sample_documents))
+    chosen = F.broadcast(thinned(trusted_ids, sample_documents).orderBy(draw("id")).limit(sample_documents))
     positives = _features_of(texts.join(chosen, "id", "left_semi"), sample_documents)
     mixture = _features_of(thinned(texts, sample_documents), sample_documents)
     width = mixture.shape[1]
