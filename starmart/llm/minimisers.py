@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +26,10 @@ from starmart.llm.arrays import (
     as_binary,
     bytes_of,
     changes,
+    gathered,
     groups,
     offsets_of,
+    portions,
     run_offsets,
     scramble,
     sliding,
@@ -35,6 +38,10 @@ from starmart.llm.arrays import (
 from starmart.llm.frames import draw, parts_of, shuffle_partitions, stored
 from starmart.llm.words import text_portions
 
+Batches = Iterable[pa.RecordBatch]
+
+SPANS = "id long, start int, end int"
+
 # Where a fragment lies in its document, in words or bytes. ``note`` is for the operator's own use.
 PLACE = np.dtype([("id", "<i8"), ("start", "<i4"), ("length", "<i4"), ("note", "<i4"), ("bytes", "<i4")])
 
@@ -122,7 +129,7 @@ class Router:
 def plan_router(texts: DataFrame, grams_of: Callable[[pa.Array], np.ndarray], bucket_bytes: int) -> Router:
     """A router for rows of (id, text) with one bucket per ``bucket_bytes`` of text."""
 
-    def count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_grams(batches: Batches) -> Batches:
         for batch in batches:
             for rows in text_portions(batch["text"]):
                 grams, counts = np.unique(grams_of(batch["text"][rows]), return_counts=True)
@@ -138,25 +145,39 @@ def plan_router(texts: DataFrame, grams_of: Callable[[pa.Array], np.ndarray], bu
     return Router(max(parts_of(size, bucket_bytes), _BUCKETS_PER_TASK * shuffle_partitions(texts)), frequent)
 
 
-def find_spans(
+def judge_buckets(
     texts: DataFrame,
     router: Router,
-    send: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-    judge: Callable[[Iterable[Fragments]], Iterator[pa.RecordBatch]],
+    send: Callable[[Batches], Batches],
+    judge: Callable[[Iterable[Batches]], Batches],
+    schema: str = SPANS,
 ) -> DataFrame:
-    """Shuffle the parcels that ``send`` makes of the texts, and let ``judge`` read each task's buckets.
+    """Shuffle the parcels that ``send`` makes of the texts, and store what ``judge`` finds in each task's buckets."""
+    parcels = texts.mapInArrow(send, "bucket long, places binary, texts binary")
+    buckets = parcels.repartition(parts_of(router.buckets, _BUCKETS_PER_TASK), "bucket").sortWithinPartitions("bucket")
+    return stored(buckets.mapInArrow(lambda batches: judge(groups(batches, "bucket")), schema))
 
-    Returns (id, starts, ends) for the documents in which it finds spans. The spans may overlap.
-    """
 
-    def receive(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return judge(_unpack(pa.Table.from_batches(bucket)) for bucket in groups(batches, "bucket"))
+def spans_by_document(spans: DataFrame) -> DataFrame:
+    """(id, starts, ends) for the documents that have spans. These may overlap."""
+    lists = spans.repartition("id").groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return lists.selectExpr("id", "spans.start AS starts", "spans.end AS ends")
 
-    parcels = texts.mapInArrow(send, "bucket long, places binary, texts binary")
-    buckets = parcels.repartition(parts_of(router.buckets, _BUCKETS_PER_TASK), "bucket").sortWithinPartitions("bucket")
-    spans = stored(buckets.mapInArrow(receive, "id long, start int, end int"))
-    per_document = spans.repartition("id").groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return per_document.selectExpr("id", "spans.start AS starts", "spans.end AS ends")
+
+def unpacked(bucket: Batches, memory_bytes: int) -> Iterator[tuple[pa.RecordBatch, Fragments, bool]]:
+    """A bucket in chunks of about ``memory_bytes`` of parcels, which is usually a single one.
+
+    Each has the spans of its settled fragments, the fragments to be judged, and whether it is the whole bucket.
+    """
+    parts = (
+        batch[rows] for batch in bucket for rows in portions(pc.binary_length(batch["texts"]).to_numpy(), memory_bytes)
+    )
+    chunks = gathered(parts, memory_bytes)
+    ahead = list(islice(chunks, 2))
+    for fragments in map(_unpack, chain(ahead, chunks)):
+        settled = fragments.places["bytes"] == 0
+        places = fragments.places[settled]
+        yield span_rows(places, 0, places["length"]), fragments.take(np.flatnonzero(~settled)), len(ahead) == 1
 
 
 def span_rows(places: np.ndarray, starts: np.ndarray | int, ends: np.ndarray) -> pa.RecordBatch:
@@ -165,19 +186,12 @@ def span_rows(places: np.ndarray, starts: np.ndarray | int, ends: np.ndarray) ->
     return pa.record_batch({"id": np.ascontiguousarray(places["id"]), "start": starts, "end": ends})
 
 
-def split_settled(bucket: Fragments) -> tuple[pa.RecordBatch, Fragments]:
-    """The spans of a bucket's settled fragments, and the fragments that remain to be judged."""
-    settled = bucket.places["bytes"] == 0
-    places = bucket.places[settled]
-    return span_rows(places, 0, places["length"]), bucket.take(np.flatnonzero(~settled))
-
-
 def absolute(bounds: pa.Array, offsets: np.ndarray) -> np.ndarray:
     """One list of positions per text, as positions over the texts laid end to end."""
     return bounds.flatten().to_numpy() + np.repeat(offsets[:-1], bounds.value_lengths().fill_null(0).to_numpy())
 
 
-def _unpack(parcels: pa.Table) -> Fragments:
+def _unpack(parcels: pa.RecordBatch) -> Fragments:
     decompress = zstandard.ZstdDecompressor().decompress
     planes = [np.frombuffer(decompress(part), np.uint8) for part in parcels["places"].to_pylist()]
     places = np.hstack([part.reshape(PLACE.itemsize, -1) for part in planes]).T.copy().view(PLACE).ravel()

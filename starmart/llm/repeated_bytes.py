@@ -11,7 +11,7 @@ fragment that cannot share a string with another document is not sorted at all.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable
 from functools import partial
 from urllib.parse import urlparse
 
@@ -41,13 +41,15 @@ from starmart.llm.induced_sort import END, sorted_suffixes
 from starmart.llm.minimisers import (
     PLACE,
     SEND_BYTES,
+    Batches,
     Fragments,
     Router,
     absolute,
-    find_spans,
+    judge_buckets,
     plan_router,
     span_rows,
-    split_settled,
+    spans_by_document,
+    unpacked,
 )
 from starmart.llm.spill import Scratch, Tape
 from starmart.llm.words import text_portions
@@ -90,7 +92,8 @@ def remove_repeated_bytes(
     docs = one_per_id(docs, id_col, text_col)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     router = plan_router(texts, lambda some: _gram_hashes(bytes_of(some)[0], gram), bucket_bytes)
-    spans = find_spans(texts, router, partial(_send, router, length, gram), partial(_judge, length, gram, scratch))
+    send, judge = partial(_send, router, length, gram), partial(_judge, length, gram, scratch)
+    spans = spans_by_document(judge_buckets(texts, router, send, judge))
 
     found = private_name()
     cut = F.arrow_udf(_cut_bytes, _CUT)(text_col, f"{found}.starts", f"{found}.ends")
@@ -144,7 +147,7 @@ def _fragments(router: Router, length: int, gram: int, docs: pa.RecordBatch) ->
     )
 
 
-def _send(router: Router, length: int, gram: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _send(router: Router, length: int, gram: int, batches: Batches) -> Batches:
     """Of equal fragments only those of the smallest id are sent on. The note is the minimiser's position."""
     made = (_fragments(router, length, gram, docs[rows]) for docs in batches for rows in text_portions(docs["text"]))
     for fragments in gathered(made, SEND_BYTES):
@@ -172,13 +175,14 @@ def _may_match(fragments: Fragments, length: int, gram: int) -> np.ndarray:
     return np.flatnonzero(np.bincount(rows[np.repeat(in_several, np.diff(bounds))]))
 
 
-def _judge(length: int, gram: int, open_scratch: partial, buckets: Iterable[Fragments]) -> Iterator[pa.RecordBatch]:
+def _judge(length: int, gram: int, open_scratch: Callable[[], Scratch], buckets: Iterable[Batches]) -> Batches:
+    """Only a bucket that fits in memory can be filtered. A larger one goes to the shard as it is."""
     with open_scratch() as scratch:
         shard = _Shard(scratch, length)
         for bucket in buckets:
-            settled, fragments = split_settled(bucket)
-            yield settled
-            shard.add(fragments.take(_may_match(fragments, length, gram)))
+            for settled, fragments, is_whole in unpacked(bucket, scratch.memory_bytes // 2):
+                yield settled
+                shard.add(fragments.take(_may_match(fragments, length, gram)) if is_whole else fragments)
         yield from shard.repeated_spans()
 
 
@@ -205,7 +209,7 @@ class _Shard:
         self.smallest_id.append(np.repeat(_smallest_ids(kind, fragments.places["id"]), strings))
         self.text.append(np.insert(data.astype(np.uint16) + 1, offsets[1:], END))
 
-    def repeated_spans(self) -> Iterator[pa.RecordBatch]:
+    def repeated_spans(self) -> Batches:
         run_of, earliest = self._equal_strings()
         all_places, first_string = self.places.finish(), self.first_string.finish()
         for step in self.scratch.steps(len(all_places)):

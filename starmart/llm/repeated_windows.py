@@ -4,11 +4,13 @@ A k-mer is a window of k words. Consecutive windows that share a minimiser form
 which travels to the minimiser's bucket as one packed string of its words. All copies of a window
 meet in one bucket, where sorting counts them. Hashes only route and preselect: whether a window
 repeats is decided on its words.
+
+Should a bucket outgrow a task's memory, it hands its windows to Spark one by one to be counted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from functools import partial
 
 import numpy as np
@@ -35,18 +37,24 @@ from starmart.llm.arrays import (
 from starmart.llm.frames import one_per_id, private_name, with_fields, with_lookup
 from starmart.llm.minimisers import (
     SEND_BYTES,
+    SPANS,
+    Batches,
     Fragments,
     Router,
     absolute,
-    find_spans,
+    judge_buckets,
     plan_router,
     span_rows,
-    split_settled,
+    spans_by_document,
+    unpacked,
 )
 from starmart.llm.words import Words, gram_hashes, text_portions
+from starmart.operators.joins import splittable
 
 _MINIMISER_WORDS = 4
 _WINDOWS_PER_SORT = 50_000
+# A bucket is counted in memory while its parcels are within this multiple of the text it was planned for.
+_LARGEST_BUCKET = 6
 _CUT = "text string, n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>"
 
 
@@ -73,7 +81,11 @@ def remove_repeated_windows(
     docs = one_per_id(docs, id_col, text_col)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     router = plan_router(texts, lambda some: gram_hashes(Words(some).hashes(), gram), bucket_bytes)
-    spans = find_spans(texts, router, partial(_send, router, window, gram), partial(_judge, window))
+    send, judge = partial(_send, router, window, gram), partial(_judge, window, _LARGEST_BUCKET * bucket_bytes)
+    judged = judge_buckets(texts, router, send, judge, f"{SPANS}, words binary, copies int")
+    totals = judged.where("words IS NOT NULL").groupBy("words").agg(F.sum("copies").alias("copies"))
+    counted = judged.join(splittable(totals.where("copies > 1"), "words"), "words", "left_semi")
+    spans = spans_by_document(judged.where("words IS NULL").unionByName(counted))
 
     found = private_name()
     cut = F.arrow_udf(_cut_words, _CUT)(text_col, f"{found}.starts", f"{found}.ends")
@@ -96,7 +108,7 @@ def _super_kmers(router: Router, window: int, gram: int, docs: pa.RecordBatch) -
     )
 
 
-def _send(router: Router, window: int, gram: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _send(router: Router, window: int, gram: int, batches: Batches) -> Batches:
     """Of equal super-k-mers only one is sent on to be counted, with their number as its note."""
     made = (_super_kmers(router, window, gram, docs[rows]) for docs in batches for rows in text_portions(docs["text"]))
     for kmers in gathered(made, SEND_BYTES):
@@ -106,19 +118,39 @@ def _send(router: Router, window: int, gram: int, batches: Iterable[pa.RecordBat
         yield router.parcels(kmers, np.bincount(kind)[kind], settled)
 
 
-def _judge(window: int, buckets: Iterable[Fragments]) -> Iterator[pa.RecordBatch]:
+def _judge(window: int, memory_bytes: int, buckets: Iterable[Batches]) -> Batches:
+    """Spans to remove. Those that come with their ``words`` have yet to be counted."""
     for bucket in buckets:
-        settled, (places, texts) = split_settled(bucket)
-        yield settled
-        distinct = texts.dictionary_encode()
-        kind = distinct.indices.to_numpy()
-        counts, first_window = _count_windows(distinct.dictionary, np.bincount(kind, places["note"]), window)
-
-        windows = places["length"] - window + 1
-        offsets = offsets_of(windows)
-        starts, ends = true_runs(counts[ranges(first_window[kind], windows)] > 1, offsets)
-        kmer = np.searchsorted(offsets, starts, "right") - 1
-        yield span_rows(places[kmer], starts - offsets[kmer], ends - offsets[kmer] + window - 1)
+        for settled, kmers, is_whole in unpacked(bucket, memory_bytes):
+            yield _certain(settled)
+            yield from [_certain(_repeated_spans(kmers, window))] if is_whole else _single_windows(kmers, window)
+
+
+def _certain(spans: pa.RecordBatch) -> pa.RecordBatch:
+    words, copies = pa.nulls(len(spans), pa.binary()), pa.nulls(len(spans), pa.int32())
+    return spans.append_column("words", words).append_column("copies", copies)
+
+
+def _single_windows(kmers: Fragments, window: int) -> Batches:
+    for some in portions(kmers.places["length"] - window + 1, _WINDOWS_PER_SORT):
+        words = Words(kmers.texts[some])
+        windows = words.counts - window + 1
+        places, first_word = kmers.places[some][owners(windows)], ranges(words.offsets[:-1], windows)
+        texts = substrings(words.data, words.starts[first_word], words.ends[first_word + window - 1])
+        spans = span_rows(places, ranges(0, windows), ranges(window, windows))
+        yield spans.append_column("words", texts.cast(pa.binary())).append_column("copies", pa.array(places["note"]))
+
+
+def _repeated_spans(kmers: Fragments, window: int) -> pa.RecordBatch:
+    places, distinct = kmers.places, kmers.texts.dictionary_encode()
+    kind = distinct.indices.to_numpy()
+    counts, first_window = _count_windows(distinct.dictionary, np.bincount(kind, places["note"]), window)
+
+    windows = places["length"] - window + 1
+    offsets = offsets_of(windows)
+    starts, ends = true_runs(counts[ranges(first_window[kind], windows)] > 1, offsets)
+    kmer = np.searchsorted(offsets, starts, "right") - 1
+    return span_rows(places[kmer], starts - offsets[kmer], ends - offsets[kmer] + window - 1)
 
 
 def _count_windows(kmers: pa.Array, copies: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
