@@ -89,6 +89,17 @@ def components(edges) -> dict[int, int]:
     return found
 
 
+def best_fit_bins(lengths, capacity: int) -> int:
+    """How many bins it takes to put each length, longest first, into the fullest that has room."""
+    rooms = []
+    for length in sorted(lengths, reverse=True):
+        room = min((room for room in rooms if room >= length), default=None)
+        if room is not None:
+            rooms.remove(room)
+        rooms.append((capacity if room is None else room) - length)
+    return len(rooms)
+
+
 def top_k(vectors: dict, query_ids, k: int, score) -> list[tuple]:
     """(query, rank, id, score) from scoring every pair."""
     results = []
