@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.builds import conformed, gated, layered, scheduled
+from starmart.history.snapshots import refuse_if_past
 from starmart.ingest.validation import validate_sources
 from starmart.plans.conformed.star import ConformedStar
 from starmart.plans.layered.star import TABLES, LayeredStar
@@ -50,9 +51,10 @@ def run_check_suite(
     warehouse = Warehouse(spark, warehouse_dir)
     star = LayeredStar(spark, source_dir, warehouse.folder, settings)
     if warehouse_dir is None:
-        layered.build(star)
-    results = results_frame(spark, run_checks(spark, star.table, checks))
-    report = warehouse.zone("reports").store("check_suite", results)
+        results = layered.check_around(lambda: layered.build(star), star, checks)
+    else:
+        results = run_checks(spark, star.table, checks)
+    report = warehouse.zone("reports").store("check_suite", results_frame(spark, results))
     return report.select(*CHECK_COLUMNS, "kind", "failing_rows", "status")
 
 
@@ -72,9 +74,9 @@ def build_snapshot_and_check(
     warehouse, run_date = Warehouse(spark, warehouse_dir), run_date or settings.as_of
     star, history = LayeredStar(spark, source_dir, warehouse.folder, settings), warehouse.table("history/merchants")
     star.staging.expose()
-    scheduled.build_and_snapshot(star, history, run_date)
-    steps = scheduled.step_report(star, history, run_date, run_checks(spark, star.table, checks))
-    return warehouse.zone("reports").store("last_run", steps)
+    refuse_if_past(history, run_date)
+    results = layered.check_around(lambda: scheduled.build_and_snapshot(star, history, run_date), star, checks)
+    return warehouse.zone("reports").store("last_run", scheduled.step_report(star, history, run_date, results))
 
 
 def build_gated_warehouse(

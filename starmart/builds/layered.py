@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
 from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,9 @@ from starmart.functions.money import money, money_total
 from starmart.operators.frames import labelled, union_all
 from starmart.plans.layered.star import DEPENDS_ON, LAYERS, TABLES, LayeredStar
 from starmart.quality.checks import Check
+from starmart.quality.runner import CheckResult, run_checks
 from starmart.quality.suite import ALL_CHECKS, GENERIC_CHECKS
+from starmart.session import together
 
 # The amount that each fact and mart is totalled on.
 _CONTROL_COLUMNS = {
@@ -65,6 +67,20 @@ def stage(star: LayeredStar, tables: Collection[str] = TABLES) -> None:
         star.stage(*(name for name in layer if name in tables))
 
 
+def check_around(rebuild: Callable[[], None], star: LayeredStar, checks: Sequence[Check]) -> list[CheckResult]:
+    """Check the sources and staging while ``rebuild`` runs, and the built tables after it."""
+
+    def on_sources() -> list[CheckResult]:
+        return run_checks(star.spark, star.table, [check for check in checks if check.table not in TABLES])
+
+    def on_tables() -> list[CheckResult]:
+        rebuild()
+        return run_checks(star.spark, star.table, [check for check in checks if check.table in TABLES])
+
+    earlier, later = together(star.spark, on_sources, on_tables)
+    return [*earlier, *later]
+
+
 def control_totals(star: LayeredStar, tables: Collection[str] = TABLES) -> DataFrame:
     """The ``row_count`` of each table and, for facts and marts, the total of its main amount."""
 

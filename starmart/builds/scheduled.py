@@ -4,27 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.builds import layered
-from starmart.history.snapshots import MERCHANT_TRACKED, applied_days, apply_extracts, refuse_if_past
+from starmart.history.snapshots import MERCHANT_TRACKED, applied_days, apply_extracts
 from starmart.operators.frames import labelled, union_all
 from starmart.operators.profile import row_counts
 from starmart.plans.layered.star import TABLES, LayeredStar
 from starmart.plans.staging import STAGING_VIEWS, Staging, stage_merchants
 from starmart.quality.runner import CHECK_COLUMNS, CheckResult, results_frame
-from starmart.session import concurrently
+from starmart.session import together
 from starmart.sources.store import MissingTableError, Table
 
 
 def build_and_snapshot(star: LayeredStar, history: Table, run_date: date) -> None:
     """Write the twelve tables and the day's snapshot side by side. If the snapshot is refused, no table changes."""
-    refuse_if_past(history, run_date)
     extracts = _extracts(star.staging, history, run_date)
-    steps = [lambda: layered.stage(star), lambda: apply_extracts(history, extracts, "merchant_id", MERCHANT_TRACKED)]
-    concurrently(star.spark, lambda step: step(), steps)
+    snapshot = partial(apply_extracts, history, extracts, "merchant_id", MERCHANT_TRACKED)
+    together(star.spark, partial(layered.stage, star), snapshot)
     star.stored.publish()
 
 

@@ -19,7 +19,7 @@ from starmart.functions.columns import expressions
 from starmart.operators.frames import union_all
 from starmart.operators.joins import drill_across
 from starmart.operators.ranking import sequence_key
-from starmart.session import concurrently, materialize
+from starmart.session import materialize, together
 
 DOWNSTREAM = "downstream"
 UPSTREAM = "upstream"
@@ -161,7 +161,7 @@ def _spread(reached: DataFrame, steps: DataFrame, payload: _Payload) -> DataFram
     for passes in count(1):
         budget = _JUMP_BUDGET * edges * passes
         work = [partial(_advance, reached, jumps, payload), partial(jumps.doubled_within, budget)]
-        (reached, new_progress), jumps = concurrently(steps.sparkSession, lambda task: task(), work)
+        (reached, new_progress), jumps = together(steps.sparkSession, *work)
         if new_progress == progress:
             return reached
         progress = new_progress

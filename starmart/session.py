@@ -121,3 +121,8 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [run.result() for run in runs]
+
+
+def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """``concurrently`` for steps that differ."""
+    return concurrently(spark, lambda step: step(), steps)
