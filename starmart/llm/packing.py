@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from starmart.llm.arrays import groups, offsets_of, run_offsets
 from starmart.llm.frames import parts_of, private_name, stored, with_fields, with_lookup
 from starmart.llm.linear_grouping import assign_bins
+from starmart.operators.ranking import sequence_key
+
+_SEQUENCE_BITS = 32
 
 
 def pack_sequences(
@@ -19,14 +22,16 @@ def pack_sequences(
     capacity: int = 2048,
     *,
     length_col: str = "length",
+    order_col: str | None = None,
     size_groups: int = 200,
     pieces_per_shard: int = 50_000,
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset``, so that the pieces of a sequence lie end to end within ``capacity``.
 
-    The lengths alone are dealt evenly to shards of about ``pieces_per_shard``, and each shard is
-    packed by linear grouping with ``size_groups`` groups. Shards are alike, so sharding costs
-    about one sequence each. The two columns replace input columns of the same names, and all
+    The lengths alone are dealt to shards of about ``pieces_per_shard``, and each shard is packed
+    by linear grouping with ``size_groups`` groups. They are dealt by hash, which makes the shards
+    alike, or as ranges of ``order_col``. Sequence ids rise from shard to shard, so that order then
+    holds to within a shard. The two columns replace input columns of the same names, and all
     others pass through.
 
     Every row is a piece of its own, also if repeated, and equal lengths go in the order of the
@@ -44,15 +49,18 @@ def pack_sequences(
             order = np.argsort(bins, kind="stable")
             before, bounds = offsets_of(lengths[order]), run_offsets(bins[order])
             offsets = before[:-1] - np.repeat(before[bounds[:-1]], np.diff(bounds))
-            sequences = bins[order] * shards + shard["shard"].to_numpy()
+            sequences = shard["shard"].to_numpy() << _SEQUENCE_BITS | bins[order]
             yield pa.record_batch({"id": shard["id"].take(order), "sequence_id": sequences, "offset": offsets})
 
     row, place = private_name(), private_name()
     pieces = stored(pieces.withColumn(row, F.monotonically_increasing_id()))
-    lengths = pieces.select(F.col(row).alias("id"), F.col(length_col).cast("long").alias("length"))
-    shards = parts_of(pieces.count(), pieces_per_shard)
-    dealt = lengths.where(f"length BETWEEN 0 AND {capacity}").selectExpr("*", f"pmod(xxhash64(id), {shards}) AS shard")
-    in_shards = dealt.repartition(shards, "shard").sortWithinPartitions("shard", "id")
+    order = F.col(order_col) if order_col else F.xxhash64(row)
+    lengths = pieces.select(row, F.col(length_col).cast("long"), order).toDF("id", "length", "order")
+    count = max(pieces.count(), 1)
+    shards = parts_of(count, pieces_per_shard)
+    numbered = sequence_key(lengths.where(f"length BETWEEN 0 AND {capacity}"), ["order", "id"], "no")
+    dealt = numbered.selectExpr("id", "length", f"(no - 1) * {shards} DIV {count} AS shard")
+    in_shards = dealt.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("id")
     places = in_shards.mapInArrow(pack, "id long, sequence_id long, offset long")
     placed = with_lookup(pieces, row, places, place)
     return with_fields(placed, F.col(place), ("sequence_id", "offset")).drop(row, place)

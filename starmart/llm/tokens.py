@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain
 from pathlib import Path
 
@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from starmart.llm.arrays import as_binary, bytes_of, offsets_of, owners, ranges, sums
@@ -35,12 +36,14 @@ def token_pieces(
     *,
     id_col: str = "doc_id",
     text_col: str = "text",
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Tokenize every row without special tokens, add ``end_id``, and cut what is longer than ``piece_length``.
 
     ``tokenizer_file`` is a file of the ``tokenizers`` library, which only this process reads.
     Returns per piece the id, ``piece`` (from 0), ``start`` (the document's ids before it),
-    ``length`` and ``ids``, as little-endian unsigned 32-bit integers. Other columns are ignored.
+    ``length`` and ``ids``, as little-endian unsigned 32-bit integers. Of the other columns,
+    each piece gets those named in ``carry``.
 
     A null or empty text is ``end_id`` alone, and a long one is tokenized whole. Every row counts,
     also with a null or repeated id. An empty table gives an empty result.
@@ -60,12 +63,12 @@ def token_pieces(
             row, piece = owners(pieces), ranges(0, pieces)
             lengths = np.minimum(counts[row] - piece * piece_length, piece_length)
             packed = as_binary(ids, 4 * offsets_of(lengths)).cast(pa.binary())
-            columns = [some["id"].take(row), piece.astype(np.int32), piece * piece_length, lengths, packed]
-            yield pa.record_batch(columns, ["id", "piece", "start", "length", "ids"])
+            own = {"piece": piece.astype(np.int32), "start": piece * piece_length, "length": lengths, "ids": packed}
+            yield pa.record_batch({"document": some["document"].take(row), **own})
 
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    pieces = texts.mapInArrow(cut, "id long, piece int, start long, length long, ids binary")
-    return pieces.withColumnRenamed("id", id_col)
+    texts = docs.select(F.struct(id_col, *carry).alias("document"), F.col(text_col).alias("text"))
+    fields = StructType.fromDDL("piece int, start long, length long, ids binary")
+    return texts.mapInArrow(cut, StructType([texts.schema["document"], *fields])).select("document.*", *fields.names)
 
 
 def _works_word_by_word(definition: dict) -> bool:

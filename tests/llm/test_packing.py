@@ -56,6 +56,13 @@ def test_sequences_are_gapless_within_capacity_and_hold_every_piece(spark):
     assert not sequences
 
 
+def test_sequences_can_follow_a_training_order(spark):
+    docs = frame(spark, f"{DOCUMENTS}, step int", [(no, prose(no, 5), -no) for no in range(600)])
+    pieces = token_pieces(docs, tokenizer_file(), 64, carry=["step"])
+    packed = pack_sequences(pieces, 64, order_col="step", pieces_per_shard=100).orderBy("sequence_id").collect()
+    assert len(packed) == 600 and all(abs(599 - place - row.doc_id) < 150 for place, row in enumerate(packed))
+
+
 def test_no_documents_give_no_sequences(spark):
     assert pack_sequences(token_pieces(frame(spark, DOCUMENTS, []), tokenizer_file())).isEmpty()
 
