@@ -63,10 +63,13 @@ def mix_by_curriculum(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, repeats included, and give each piece its sequence and its offset there.
 
-    A null or empty text is the end token alone. Columns other than the id and the text are ignored.
+    Documents are packed with their neighbours in the sorted files that they come from, so sequence
+    ids follow the training order. A null or empty text is the end token alone. Columns other than
+    the id and the text are ignored.
     """
-    pieces = token_pieces(docs, tokenizer_file(), SEQUENCE_LENGTH).withColumn("ids_crc32", F.crc32("ids"))
-    packed = pack_sequences(pieces, SEQUENCE_LENGTH)
+    placed = docs.withColumn("file", F.expr("struct(length(input_file_name()), input_file_name())"))
+    pieces = token_pieces(placed, tokenizer_file(), SEQUENCE_LENGTH, carry=["file"])
+    packed = pack_sequences(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_LENGTH, order_col="file")
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 
