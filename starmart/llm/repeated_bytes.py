@@ -66,8 +66,8 @@ def remove_repeated_bytes(
     *,
     id_col: str = "doc_id",
     text_col: str = "text",
-    bucket_bytes: int = 3 * 2**19,
-    memory_bytes: int = 2**23,
+    bucket_bytes: int = 2**20,
+    memory_bytes: int = 2**24,
     spill_dir: str | None = None,
 ) -> DataFrame:
     """Remove every UTF-8 byte covered by a ``length``-byte string that a document with a smaller id has too.
