@@ -118,8 +118,9 @@ def as_binary(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.Array:
 
 def substrings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """Copies of ``data[start:end]``. The spans may overlap."""
-    spans = pa.LargeListViewArray.from_arrays(starts, ends - starts, pa.array(data))
-    return as_binary(spans.flatten().to_numpy(), offsets_of(ends - starts))
+    # Every second item of this array is a span. Those between may run backwards, and are never read.
+    bounds = np.concatenate(([0], np.column_stack((starts, ends)).ravel(), [len(data)]))
+    return as_binary(data, bounds).take(np.arange(1, len(bounds) - 1, 2))
 
 
 def span_lists(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> pa.Array:

@@ -49,7 +49,8 @@ class _Level:
         self.text, self.top_symbol, self.scratch = text, top_symbol, scratch
         self.splitters = np.append(splitters, (END, top_symbol))
         self.index_type = np.int32 if len(text) < 2**29 else np.int64
-        self.rising = scratch.zeros(len(text), bool)
+        # Each symbol, negated where its suffix falls, so that a sweep learns both from one lookup.
+        self.signed = scratch.zeros(len(text), np.min_scalar_type(-top_symbol - 1))
         for step in reversed(scratch.steps(len(text))):
             self._classify(step)
 
@@ -61,23 +62,23 @@ class _Level:
         shared, limit = np.zeros(len(left), np.int64), np.broadcast_to(limit, len(left))
         open_pairs, done = np.flatnonzero(limit > 0), 0
         while len(open_pairs):
-            ahead = np.arange(done, done + min(64, 1 + _SMALLEST_LANE // len(open_pairs)))[:, None]
+            ahead = np.arange(done, done + min(16, 1 + _SMALLEST_LANE // len(open_pairs)))[:, None]
             ours, theirs = (self.text.take(side[open_pairs] + ahead, mode="clip") for side in (left, right))
             agree = (ours == theirs) & (ours != END)
-            if len(ahead) > 1:
-                agree = np.logical_and.accumulate(agree)
-            shared[open_pairs] += agree.sum(axis=0)
+            for row, above in zip(agree[1:], agree):
+                row &= above
+            shared[open_pairs] = done + agree.sum(axis=0)
             done += len(ahead)
-            open_pairs = open_pairs[agree[-1] & (limit[open_pairs] > done)]
+            open_pairs = open_pairs.compress(agree[-1] & (limit[open_pairs] > done))
         return np.minimum(shared, limit)
 
     def _classify(self, step: slice) -> None:
         """A suffix goes the way of the first change of symbol in it. Ends count as rising."""
         symbols = self.text[step]
         following = np.append(symbols[1:], self.text.take(step.stop, mode="clip"))
-        rises = np.append((symbols < following) | (symbols == END), self.rising.take(step.stop, mode="clip"))
+        rises = np.append((symbols < following) | (symbols == END), self.signed.take(step.stop, mode="clip") >= 0)
         decided = np.flatnonzero(np.append((symbols != following) | (symbols == END), True))
-        self.rising[step] = np.repeat(rises[decided], np.diff(decided, prepend=-1))[:-1]
+        self.signed[step] = symbols * np.repeat(2 * rises[decided].view(np.int8) - 1, np.diff(decided, prepend=-1))[:-1]
 
     def _induce(self, valleys: Iterable[Batch], cap: int) -> Iterator[Batch]:
         """From the valleys in ascending order to all suffixes in descending order."""
@@ -102,8 +103,8 @@ class _Level:
         number = self.scratch.zeros(len(self.text), self.index_type)
         for step in self.scratch.steps(len(self.text)):
             is_end = self.text[step] == END
-            after_fall = ~np.append(self.rising[step.start - 1], self.rising[step][:-1])
-            found = step.start + np.flatnonzero(is_end | (self.rising[step] & after_fall))
+            after_fall = np.append(self.signed[step.start - 1], self.signed[step][:-1]) < 0
+            found = step.start + np.flatnonzero(is_end | ((self.signed[step] > 0) & after_fall))
             number[found] = tape.size + 1 + np.arange(len(found))
             tape.append(found)
             ends = step.start + np.flatnonzero(is_end)
@@ -129,8 +130,8 @@ class _Level:
         seeds = ((valleys[step], np.zeros_like(valleys[step])) for step in self.scratch.steps(len(valleys)))
         lane, done, last_position, last_length, last_name = _lane_size(inner, self.scratch), 0, 0, 0, inner
         for positions, _ in self._induce(seeds, cap=0):
-            found = number[positions]
-            positions, found = positions[found > 0], found[found > 0]
+            found = number.take(positions)
+            positions, found = positions.compress(found > 0), found.compress(found > 0)
             if not len(found):
                 continue
             lengths = valleys[found] - positions + 1
@@ -164,7 +165,7 @@ class _Sweep:
         queue = SpillQueue(self.level.scratch, edges, self.level.index_type)
         for positions, shared in seeds:
             keys, order = sort_with_order(self._keys(self.level.text[positions]) + 1)
-            queue.push(np.stack((keys, positions[order], shared[order])))
+            queue.push(keys, positions[order], shared[order])
 
         last_key, last_position = -2, len(self.level.text) - 1
         for (keys, positions, shared), bound in queue.drain():
@@ -183,7 +184,7 @@ class _Sweep:
             later = np.searchsorted(child_keys, bound)
             parents, child_keys = parents[order[later:]], child_keys[later:]
             inherited = self._inherit(child_keys, parents, shared) if self.cap else np.zeros_like(parents)
-            queue.push(np.stack((child_keys, positions[parents] - 1, inherited)))
+            queue.push(child_keys, positions[parents] - 1, inherited)
             yield positions, shared, induced
 
     def _keys(self, symbols: np.ndarray) -> np.ndarray:
@@ -192,10 +193,9 @@ class _Sweep:
 
     def _children(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of these suffixes bring in the one before them, and under which key."""
-        before = positions - 1
-        symbols = self.level.text[before]
-        parents = np.flatnonzero((self.level.rising[before] == self.descending) & (symbols != END))
-        return parents, self._keys(symbols[parents])
+        before = self.level.signed.take(positions - 1)
+        parents = np.flatnonzero(before > 0 if self.descending else before < 0)
+        return parents, self._keys(np.abs(before.take(parents)))
 
     def _complete_lane(
         self, keys: np.ndarray, positions: np.ndarray, shared: np.ndarray, bound: int

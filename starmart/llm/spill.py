@@ -17,7 +17,7 @@ import numpy as np
 from numpy.typing import DTypeLike
 
 # One step over n suffixes makes temporary arrays of about n times this many bytes.
-_WORKING_BYTES = 128
+_WORKING_BYTES = 256
 
 
 class Scratch(ExitStack):
@@ -82,12 +82,13 @@ class SpillQueue:
         self._held_bytes = 0
         self._file: BinaryIO | None = None
 
-    def push(self, tuples: np.ndarray) -> None:
+    def push(self, keys: np.ndarray, *fields: np.ndarray) -> None:
         """Add tuples that are sorted by key. No key may lie below the bound of the last batch taken."""
-        bounds = np.searchsorted(tuples[0], self._edges)
+        bounds = np.searchsorted(keys, self._edges)
         for lane in np.flatnonzero(np.diff(bounds)):
-            self._lanes[lane].append(tuples[:, bounds[lane] : bounds[lane + 1]].astype(self._dtype, order="C"))
-        self._held_bytes += tuples.size * self._dtype.itemsize
+            run = np.array([row[bounds[lane] : bounds[lane + 1]] for row in (keys, *fields)], self._dtype)
+            self._lanes[lane].append(run)
+            self._held_bytes += run.nbytes
         if self._held_bytes > self._scratch.memory_bytes:
             self._spill()
 
