@@ -13,6 +13,7 @@ from starmart.plans.conformed.star import MARTS, ConformedStar
 from starmart.plans.conformed.views import VIEWS
 from starmart.quality.publish import refuse_on_failure
 from starmart.quality.suite import CONFORMED_CHECKS
+from starmart.session import concurrently, together
 
 
 def build(star: ConformedStar) -> None:
@@ -23,8 +24,8 @@ def build(star: ConformedStar) -> None:
     """
     stage_dimensions_and_facts(star)
     refuse_on_failure(star.stored, CONFORMED_CHECKS)
-    star.stage(*MARTS)
-    star.stored.stage(DEFINITIONS_TABLE, definitions_frame(star.spark))
+    definitions = definitions_frame(star.spark)
+    together(star.spark, lambda: star.stage(*MARTS), lambda: star.stored.stage(DEFINITIONS_TABLE, definitions))
     star.stored.publish()
 
 
@@ -36,7 +37,8 @@ def stage_dimensions_and_facts(star: ConformedStar) -> None:
 def expose_serving_layer(star: ConformedStar) -> dict[str, DataFrame]:
     """Register the five serving views and the metric definitions with the session, and return them by name."""
     metrics = star.stored.read(DEFINITIONS_TABLE) if star.stored else definitions_frame(star.spark)
-    served = {**{view.name: view.read(star) for view in VIEWS}, DEFINITIONS_TABLE: metrics}
+    views = concurrently(star.spark, lambda view: (view.name, view.read(star)), VIEWS)
+    served = {**dict(views), DEFINITIONS_TABLE: metrics}
     for name, rows in served.items():
         rows.createOrReplaceTempView(name)
     return served

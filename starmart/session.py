@@ -33,6 +33,8 @@ _STARTUP_OPTIONS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording a Python call site for every column expression dominates plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Adaptive execution describes the whole plan anew after every stage, for a web page that is off.
+    "spark.sql.ui.explainMode": "simple",
     # One build generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # No job ships code of its own, and a class loader per session slows compiling generated code.

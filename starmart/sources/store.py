@@ -40,6 +40,8 @@ MAX_PENDING_UPSERTS = 16
 HIDDEN_PARTITION = "table_partition"
 
 _CHANGE_NO = "_change_no"
+# The commit file tells that a write is complete.
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -273,7 +275,7 @@ class Table:
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> list[str]:
         write = self._new_folder()
         if partition_by is None:
-            rows.write.parquet(f"{self._data}/{write}")
+            rows.write.options(**_NO_MARKER).parquet(f"{self._data}/{write}")
             return [write]
         # A flag has only two partitions, and a hidden column few, which is not worth a shuffle.
         is_coarse = partition_by == HIDDEN_PARTITION or dict(rows.dtypes).get(partition_by) == "boolean"
@@ -282,7 +284,7 @@ class Table:
         if not is_coarse:
             # Rebalancing gives each partition few, full files and spreads a large one over many tasks.
             rows = rows.hint("rebalance", partition_by)
-        rows.write.partitionBy(partition_by).parquet(f"{self._data}/{write}")
+        rows.write.options(**_NO_MARKER).partitionBy(partition_by).parquet(f"{self._data}/{write}")
         return self._subfolders(write)
 
     def _scan(self, folders: Sequence[str], schema: StructType, partition_by: str | None = None) -> DataFrame:

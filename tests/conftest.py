@@ -19,7 +19,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # The tests run thousands of tiny stages.
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.ui.explainMode": "simple",
             "spark.buffer.pageSize": "1m",
             "spark.shuffle.sort.bypassMergeThreshold": "1",
             "spark.sql.shuffle.partitions": "8",
