@@ -16,14 +16,16 @@ from starmart.session import configured, scratch_folder
 _WRITE_OPTIONS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into Parquet in the shared folder, where losing an executor cannot touch them.
 
-    Unlike a checkpoint, the table is compressed and can be read column by column. Hot join keys
-    on the way to it are split, and the shuffle files are released as soon as it is written.
+    Unlike a checkpoint, the table is compressed and can be read column by column. On the way to
+    it, hot join keys are split and texts reach Python in small batches. The shuffle files are
+    released as soon as it is written.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
