@@ -128,7 +128,7 @@ def _possible_bridges(shingles: DataFrame, sketches: DataFrame, percent: int) ->
     outsiders = prefixes.join(splittable(largest, "shingle"), "shingle").where("component != largest")
 
     def side(rows: DataFrame, end: str) -> DataFrame:
-        chosen = rows.select("shingle", "id", "component", "n_shingles", "rest", "sketch")
+        chosen = splittable(rows, "shingle").select("shingle", "id", "component", "n_shingles", "rest", "sketch")
         return chosen.toDF("shingle", end, f"of_{end}", f"n_{end}", f"rest_{end}", f"sketch_{end}")
 
     def pairs(ours: DataFrame, theirs: DataFrame) -> DataFrame:
