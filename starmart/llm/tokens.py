@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain
 from pathlib import Path
@@ -25,7 +26,10 @@ _WORDWISE_NORMALIZERS = (
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
-_PORTION_BYTES, _CACHE_BYTES, _WORDS_PER_CALL = 2**22, 2**25, 2_000
+_MARKS = ".,;:!?#$%&*"
+# Latin, Greek and Cyrillic letters. No two of them combine when text is normalised.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
+_PORTION_BYTES, _CACHE_BYTES, _WORDS_PER_CALL = 2**22, 2**25, 20_000
 
 
 def token_pieces(
@@ -72,16 +76,16 @@ def token_pieces(
 
 
 def _works_word_by_word(definition: dict) -> bool:
-    """Whether cutting a text at white space, and between a letter and a full stop or comma, changes no id."""
+    """Whether cutting a text at white space, and between a letter and one of the marks, changes no id."""
     normalizer, splitter = definition["normalizer"] or {"normalizers": []}, definition["pre_tokenizer"] or {}
     by_pattern = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
     first, *later = splitter.get("pretokenizers") or [splitter]
     added = [token["content"] for token in definition["added_tokens"]]
     return (
         first == by_pattern
-        and all(step["type"] == "ByteLevel" for step in later)
+        and all(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in later)
         and all(step in _WORDWISE_NORMALIZERS for step in normalizer.get("normalizers", [normalizer]))
-        and not any(character.isspace() or character in ".," for character in "".join(added))
+        and not any(token.isalpha() or re.search(rf"[\s{_MARKS}]", token) for token in added)
     )
 
 
@@ -103,6 +107,12 @@ class _WordEncoder(_TextEncoder):
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
         self.words, self.ids = pa.array([], pa.large_binary()), pa.array([], pa.large_list(pa.uint32()))
+        self.model, normalizer = self.tokenizer.model, self.tokenizer.normalizer
+        normalized = map(normalizer.normalize_str if normalizer else str, _LETTERS)
+        pieces = zip(_LETTERS, map(self.tokenizer.pre_tokenizer.pre_tokenize_str, normalized))
+        # How the model spells each letter. A run of these stays one word, and can go to it directly.
+        self.spelling = {ord(letter): own[0][0] for letter, own in pieces if len(own) == 1}
+        self.is_plain = re.compile(f"[{''.join(map(chr, self.spelling))}]+").fullmatch
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self.words.nbytes + self.ids.nbytes > _CACHE_BYTES:
@@ -118,10 +128,12 @@ class _WordEncoder(_TextEncoder):
         return ids.flatten().to_numpy(), sums(pc.list_value_length(ids).to_numpy(), first_word)
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        strings = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        encoded = self.tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))
-        return pa.LargeListArray.from_arrays(offsets, pa.array(encoded.ids, pa.uint32()))
+        return pa.array(map(self._ids_of, words.cast(pa.string()).to_numpy(zero_copy_only=False)), self.ids.type)
+
+    def _ids_of(self, word: str) -> list[int]:
+        if self.is_plain(word):
+            return [token.id for token in self.model.tokenize(word.translate(self.spelling))]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -129,8 +141,8 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, offsets = bytes_of(texts)
     blank = is_blank(data)
     starts = np.append(True, blank)
-    letter, mark = (data >= ord("a")) & (data <= ord("z")), (data == ord(".")) | (data == ord(","))
-    starts[1:-1] |= letter[:-1] & mark[1:]
+    after_letter = 1 + np.flatnonzero((data[:-1] >= ord("a")) & (data[:-1] <= ord("z")) & (data[1:] < ord("A")))
+    starts[after_letter] |= np.isin(data[after_letter], list(_MARKS.encode()))
     starts[offsets] = True
     starts, solid = starts[:-1] & ~blank, data[~blank]
     parts = as_binary(solid, np.append(np.flatnonzero(starts[~blank]), len(solid)))
