@@ -8,7 +8,7 @@ from starmart.ingest.raw_layer import export_raw_tables, load_raw_layer
 from starmart.ingest.typed_load import load_typed_tables
 from starmart.ingest.validation import outcome_counts, validate_sources
 from starmart.operators.profile import column_profile, row_counts
-from starmart.session import scratch_folder
+from starmart.session import intermediate_folder
 from starmart.sources.deliveries import read_delivered_files, write_delivered_files
 from starmart.sources.reader import Sources
 from starmart.sources.schemas import RAW_TABLES
@@ -20,7 +20,7 @@ def load_raw_sources(spark: SparkSession, source_dir: str, warehouse_dir: str |
 
     To land exports that already exist, call ``load_raw_layer`` or the ``load`` command.
     """
-    csv_dir = scratch_folder(spark)
+    csv_dir = intermediate_folder(spark)
     export_raw_tables(Sources(spark, source_dir), csv_dir)
     profile = column_profile(load_raw_layer(Warehouse(spark, warehouse_dir), csv_dir))
     return profile.selectExpr("table_name", "column_name", "data_type AS inferred_type", "row_count", "null_count")
@@ -34,7 +34,7 @@ def load_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_typed_exports(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Lay the delivered lines out as files, load them against declared schemas, and total each file."""
-    folder = scratch_folder(spark)
+    folder = intermediate_folder(spark)
     write_delivered_files(Sources(spark, source_dir).read("export_lines"), folder)
     return load_typed_tables(read_delivered_files(spark, folder), Warehouse(spark, warehouse_dir))
 

@@ -13,6 +13,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.sources.files import Location
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -102,6 +104,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/starmart-{uuid.uuid4().hex}"
 
 
+def intermediate_folder(spark: SparkSession) -> str:
+    """As ``scratch_folder``, for files that only this application reads. They are removed when it ends."""
+    return (Location(spark, shared_folder(spark)).new_temporary_folder() / "rows").path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where losing an executor cannot touch them."""
     shared_folder(rows.sparkSession)
@@ -110,7 +117,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def spool(rows: DataFrame, *partition_by: str) -> DataFrame:
     """As ``materialize``, but into Parquet, so that later passes can skip columns and partitions."""
-    folder = scratch_folder(rows.sparkSession)
+    folder = intermediate_folder(rows.sparkSession)
     rows.write.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

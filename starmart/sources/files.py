@@ -1,6 +1,6 @@
 """File metadata through Spark's Hadoop client, so any path that Spark can read works here too.
 
-Nothing in this module deletes or overwrites a file.
+Nothing in this module overwrites a file, or deletes one outside a temporary folder that it made itself.
 """
 
 from __future__ import annotations
@@ -54,6 +54,13 @@ class Location:
         status = self._fs.getFileStatus(self._path)
         return f"{status.getLen()} bytes at {status.getModificationTime()}"
 
+    def new_temporary_folder(self) -> Location:
+        """Make a folder with a fresh name inside this one. It is removed when the application's JVM exits."""
+        folder = self / f"temporary-{uuid.uuid4().hex}"
+        self._fs.mkdirs(folder._path)
+        self._fs.deleteOnExit(folder._path)
+        return folder
+
     def last_matching(self, pattern: str) -> Location | None:
         """The matching entry whose name sorts last. The others never leave the JVM, however many they are."""
         found = self._fs.globStatus((self / pattern)._path)
