@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import quoted
-from starmart.session import configured, scratch_folder
+from starmart.session import configured, intermediate_folder
 
 _WRITE_OPTIONS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -25,10 +25,10 @@ def stored(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the table is compressed and can be read column by column. On the way to
     it, hot join keys are split and texts reach Python in small batches. The shuffle files are
-    released as soon as it is written.
+    released as soon as it is written, and the table itself when the application ends.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark)
+    folder = intermediate_folder(spark)
     with configured(spark, _WRITE_OPTIONS):
         rows.write.option("parquet.compression.codec.zstd.level", 1).parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
