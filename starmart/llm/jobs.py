@@ -82,9 +82,12 @@ def top_inner_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return exact_top_k(rows, rows.where(_IS_QUERY))
 
 
-def repeated_byte_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Remove every 50 bytes that an earlier document has, and report what is left of each document."""
-    return remove_repeated_bytes(read_table(spark, source_dir, "documents")).selectExpr(
+def repeated_byte_report(spark: SparkSession, source_dir: str, spill_dir: str | None = None) -> DataFrame:
+    """Remove every 50 bytes that an earlier document has, and report what is left of each document.
+
+    ``spill_dir`` is needed where executors cannot open the shared folder as a plain path, as on HDFS.
+    """
+    return remove_repeated_bytes(read_table(spark, source_dir, "documents"), spill_dir=spill_dir).selectExpr(
         "doc_id",
         "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
         "aggregate(removed_spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
