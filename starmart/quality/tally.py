@@ -3,12 +3,13 @@
 Each row gives one *entry* for every set of columns whose values are checked, and one with a bit
 for each row condition that it meets. Equal entries are counted before the shuffle, so a hot key
 travels once per task. The keys of parent tables are stacked in as entries too, which makes a
-reference check a comparison of counts instead of a join.
+reference check a comparison of counts instead of a join. Values of one type share an entry's
+columns, so entries stay narrow however many columns are checked.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,13 +34,7 @@ MAX_TALLIED = 63
 
 def tally(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """One row with the number of violations of each check, in order. Null stands for none."""
-    by_value = [check for check in checks if not isinstance(check, RowCheck | RowAssertion)]
-    columns = list(dict.fromkeys(name for check in by_value for name in check.columns))
-
-    def entry(no: int, bits: str = "0L", values: Sequence[str] = ()) -> str:
-        return ", ".join([str(no), bits, *(quoted(name) if name in values else "NULL" for name in columns)])
-
-    rows, bits, entries, parents = tables(checks[0].table), ["0L"], [], []
+    rows, bits, by_value, parents = tables(checks[0].table), ["0L"], {}, {}
     for no, check in enumerate(checks):
         if isinstance(check, RowAssertion):
             rows = rows.withColumn(f"_meets_{no}", check.condition())
@@ -47,20 +42,44 @@ def tally(tables: Tables, checks: Sequence[Check]) -> DataFrame:
         elif isinstance(check, RowCheck):
             bits.append(f"if({check.broken_when}, {1 << no}L, 0L)")
         else:
-            entries.append(entry(no, values=check.columns))
+            by_value[no] = [quoted(name) for name in check.columns]
         if isinstance(check, Relationship):
-            parents.append(check.parent_keys(tables).selectExpr("*", f"{no} AS _check", "0L AS _bits"))
-    entries.append(entry(-1, " | ".join(bits)))
+            parents[no] = check.parent_keys(tables)
 
-    names = ["_check", "_bits", *map(quoted, columns)]
-    own = rows.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS ({', '.join(names)})", "true AS _is_own")
-    counted = union_all([own, *parents], fill_missing=True).groupBy(*names)
+    slots = _slots(rows, by_value, parents)
+    shared = list(dict.fromkeys(slot for own in slots.values() for slot in own))
+    entries = [[str(no), "0L", *(own.get(slot, "NULL") for slot in shared)] for no, own in slots.items()]
+    entries.append(["-1", " | ".join(bits), *["NULL"] * len(shared)])
+
+    names = ["_check", "_bits", *shared]
+    cells = ", ".join(cell for entry in entries for cell in entry)
+    stacked = [rows.selectExpr(f"stack({len(entries)}, {cells}) AS ({', '.join(names)})", "true AS _is_own")]
+    stacked += [keys.toDF(*slots[no]).selectExpr("*", f"{no} AS _check", "0L AS _bits") for no, keys in parents.items()]
+    counted = union_all(stacked, fill_missing=True).groupBy(*names)
     values = counted.agg(*expressions("count(_is_own) AS _rows", "count(*) > count(_is_own) AS _has_parent"))
-    return values.agg(*(_violations(no, check) for no, check in enumerate(checks)))
+    return values.agg(*(_violations(no, check, list(slots.get(no, ()))) for no, check in enumerate(checks)))
+
+
+def _slots(
+    rows: DataFrame, by_value: Mapping[int, Sequence[str]], parents: Mapping[int, DataFrame]
+) -> dict[int, dict[str, str]]:
+    """For each check, the entry columns that it uses, mapped to the table's columns that they hold.
+
+    A parent key of another type would widen its entry column, so it shares one only with its like.
+    """
+    columns = list(dict.fromkeys(name for own in by_value.values() for name in own))
+    types = {name: kind for name, (_, kind) in zip(columns, rows.selectExpr(*columns).dtypes, strict=True)}
+    names: dict[tuple[int, str, str], str] = {}
+
+    def slot(no: int, place: int, name: str) -> str:
+        compared_with = parents[no].dtypes[place][1] if no in parents else types[name]
+        return names.setdefault((place, types[name], compared_with), f"_value_{len(names)}")
+
+    return {no: {slot(no, place, name): name for place, name in enumerate(own)} for no, own in by_value.items()}
 
 
-def _violations(no: int, check: Check) -> Column:
-    """An aggregate over the counted entries."""
+def _violations(no: int, check: Check, slots: Sequence[str]) -> Column:
+    """An aggregate over the counted entries, which have the check's values in ``slots``."""
     flagged = f"sum(_rows * bit_get(_bits, {no}))"
     if isinstance(check, RowAssertion) and check.max_share is not None:
         return F.expr(f"bigint({flagged} / sum(_rows) FILTER (WHERE _check = -1) > {check.max_share}D)")
@@ -68,9 +87,9 @@ def _violations(no: int, check: Check) -> Column:
         return F.expr(flagged)
     if isinstance(check, UniqueCombination):
         return F.expr(f"count_if(_check = {no} AND _rows > 1)")
-    is_value = " AND ".join([f"_check = {no}", *(f"{quoted(name)} IS NOT NULL" for name in check.columns)])
+    is_value = " AND ".join([f"_check = {no}", *(f"{slot} IS NOT NULL" for slot in slots)])
     if isinstance(check, AcceptedValues):
-        return F.count_if(F.expr(is_value) & ~F.col(quoted(check.column)).isin(*check.values))
+        return F.count_if(F.expr(is_value) & ~F.col(slots[0]).isin(*check.values))
     if isinstance(check, Relationship):
         return F.expr(f"sum(_rows) FILTER (WHERE {is_value} AND NOT _has_parent)")
     return F.expr(f"count_if({is_value} AND _rows > 1)")

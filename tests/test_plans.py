@@ -10,10 +10,11 @@ from starmart.builds import layered
 from starmart.catalog import JOBS, accepts
 from starmart.metrics.query import evaluate
 from starmart.operators import joins
+from starmart.plans.conformed.facts import SALES
 from starmart.plans.conformed.star import ConformedStar
 from starmart.plans.layered.star import LayeredStar
 from starmart.quality.runner import query_groups, violation_counts
-from starmart.quality.suite import ALL_CHECKS
+from starmart.quality.suite import ALL_CHECKS, fact_constraints
 from starmart.session import configured, enable_skew_splitting
 from starmart.settings import DateRange
 
@@ -130,6 +131,12 @@ def test_the_suite_scans_the_sales_fact_four_times_and_joins_no_row_to_count_orp
     assert_scalable(on_sales)
 
 
+def test_eight_checked_columns_are_shuffled_as_three(spark, small_dir, plan_of):
+    counts = violation_counts(ConformedStar(spark, small_dir).table, fact_constraints(SALES))
+    (keys,) = re.findall(r"Exchange hashpartitioning\((_check#.*?)\)", plan_of(counts))
+    assert keys.count("_value_") == 3
+
+
 @pytest.mark.parametrize(("name", "scans"), [("check_mart_agreement", 0), ("audit_fact_health", 1)])
 def test_audits_work_on_a_sales_join_that_was_computed_once(spark, small_dir, plan_of, name, scans):
     plan = plan_of(JOBS[name](spark, small_dir))

@@ -10,10 +10,11 @@ from starmart.builds import layered
 from starmart.plans.layered.star import LayeredStar
 from starmart.plans.staging import Staging
 from starmart.quality import assertions, audits, suite
-from starmart.quality.checks import WARN, Assertion, NotNull, Relationship, Unique, UniqueCombination
+from starmart.quality.checks import WARN, AcceptedValues, Assertion, NotNull, Relationship, Unique, UniqueCombination
 from starmart.quality.jobs import check_constraints, list_check_failures
 from starmart.quality.publish import publish_payments
 from starmart.quality.runner import blocking, run_checks
+from starmart.quality.tally import tally
 from starmart.sources.warehouse import Warehouse
 from starmart.specifications import specification
 from tests import tidy
@@ -80,6 +81,26 @@ def test_the_runner_counts_what_each_check_lists(spark, awkward_dir):
         assert result.check.violations(tables).count() == result.failing_rows
 
 
+def test_checks_that_share_entry_columns_count_only_their_own_values(spark):
+    large = 2**53
+    rows = [(large, 1, 2, "a"), (large + 1, 2, 1, "1"), (1, 2, 1, "a"), (2, None, 3, None), (3, None, 3, "b")]
+    tables = {
+        "child": table(spark, "id long, x long, y long, code string", *rows),
+        "whole": table(spark, "x long", (1,), (3,)),
+        "floating": table(spark, "y double", (2.0,), (3.0,)),
+    }
+    expected = {
+        Unique("child", "id"): 0,
+        Unique("child", "x"): 1,
+        UniqueCombination("child", "x,y"): 2,
+        AcceptedValues("child", "y", (1, 2)): 1,
+        AcceptedValues("child", "code", ("a",)): 2,
+        Relationship("child", "x", "whole"): 2,
+        Relationship("child", "y", "floating"): 2,
+    }
+    assert list(tally(tables.get, list(expected)).first()) == list(expected.values())
+
+
 def test_listed_failures_add_up_to_the_reports(spark, awkward_dir):
     listed = Counter()
     for *check, _, n_records in list_check_failures(spark, awkward_dir).collect():
