@@ -13,8 +13,9 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from starmart.llm.frames import parts_of
+from starmart.llm.frames import parts_of, shuffle_partitions
 from starmart.llm.vectors import finite_vectors, search_all
 
 # No real score is this low, as the vectors' squared lengths stay below 2 ** 62.
@@ -30,13 +31,17 @@ def exact_top_k(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     rows_per_tree: int = 8_192,
+    values_per_tree: int = 2**22,
     page_size: int = 64,
 ) -> DataFrame:
     """Each query's ``k`` rows with the highest integer inner product, after x becomes floor(scale * x).
 
-    The rows are dealt to trees of about ``rows_per_tree``, with at most ``page_size`` entries in a
-    node. Returns query_id, rank (from 1), vec_id and score. Ties go to the smaller id, a query
-    never finds the row with its own id, and it gets fewer than ``k`` only if there are no more.
+    The rows are dealt to trees with at most ``page_size`` entries in a node. A tree has about
+    ``rows_per_tree`` rows until every shuffle partition has one. Each query travels to each tree,
+    so from then on the trees grow instead, but never beyond about ``values_per_tree`` components.
+
+    Returns query_id, rank (from 1), vec_id and score. Ties go to the smaller id, a query never
+    finds the row with its own id, and it gets fewer than ``k`` only if there are no more.
 
     A vector takes no part if it or its id is null, if it is empty or holds a null or non-finite
     value, or if it is too large for 64-bit scores. Vectors meet only those of their own length.
@@ -51,8 +56,9 @@ def exact_top_k(
         usable = finite_vectors(frame, id_col, vector_col).where(fits)
         return usable.selectExpr("id", f"transform(vector, x -> floor({scale} * x)) AS vector")
 
-    build, trees = partial(MTree, k=k, page_size=page_size), parts_of(rows.count(), rows_per_tree)
-    return search_all(quantised(rows), quantised(queries), build, k, "long", trees)
+    vectors, values = rows.agg(F.count(vector_col), F.sum(F.array_size(vector_col))).first()
+    trees = max(min(parts_of(vectors, rows_per_tree), shuffle_partitions(rows)), parts_of(values or 0, values_per_tree))
+    return search_all(quantised(rows), quantised(queries), partial(MTree, k=k, page_size=page_size), k, "long", trees)
 
 
 class _Page(NamedTuple):

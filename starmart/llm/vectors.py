@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import groups, ranges, run_offsets
-from starmart.llm.frames import one_per_id
+from starmart.llm.frames import one_per_id, shuffle_partitions
 
 _QUERIES_PER_BLOCK = 512
 
@@ -39,13 +39,21 @@ def first_per_group(group: np.ndarray, order_by: tuple[np.ndarray, ...], count:
 
 
 def search_cells(
-    rows: DataFrame, queries: DataFrame, build: Callable[[np.ndarray, np.ndarray], Index], k: int, score_type: str
+    rows: DataFrame,
+    queries: DataFrame,
+    build: Callable[[np.ndarray, np.ndarray], Index],
+    k: int,
+    score_type: str,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Search every cell with the queries sent to it, and keep the ``k`` best results of each query.
 
     Both inputs have (cell, id, vector). A task indexes one cell's rows at a time and streams its
     queries past in blocks, so only the rows need a bound. The result has query_id, rank, vec_id
     and score, with ties going to the smaller id.
+
+    Cells go to tasks by hash, or in turn to a given number of ``tasks``, which loads those evenly
+    when the cells are few and of one size.
     """
 
     def index_of(cell: pa.RecordBatch) -> Index:
@@ -71,7 +79,8 @@ def search_cells(
         return frame.selectExpr("cell", "size(vector) AS length", f"{is_query} AS is_query", "id", "vector")
 
     both = side(rows, False).union(side(queries, True))
-    cells = both.repartition("cell").sortWithinPartitions("cell", "length", "is_query")
+    dealt = both.repartitionById(tasks, F.col("cell").cast("int")) if tasks else both.repartition("cell")
+    cells = dealt.sortWithinPartitions("cell", "length", "is_query")
     found = cells.mapInArrow(search, f"query_id long, vec_id long, score {score_type}")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -88,4 +97,4 @@ def search_all(
     """Deal the rows to shards by the hash of their id, which no data can skew, and send every query to each."""
     dealt = rows.withColumn("cell", F.pmod(F.xxhash64("id"), F.lit(shards)))
     asked = queries.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    return search_cells(dealt, asked, build, k, score_type)
+    return search_cells(dealt, asked, build, k, score_type, min(shards, shuffle_partitions(rows)))

@@ -1,12 +1,14 @@
 """Exact and approximate vector search."""
 
 import math
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from starmart.llm.kmeans_tree import KMeansTree, build_index, nearest_neighbours, unit
 from starmart.llm.mtree import MTree, exact_top_k
+from starmart.llm.vectors import search_all
 from tests.llm import plain
 from tests.llm.corpus import frame, with_clashing_columns
 from tests.support import assert_rows
@@ -29,6 +31,16 @@ def test_exact_search_is_brute_force_with_ties_and_unequal_lengths(spark):
     assert_rows(found, plain.top_k(vectors, range(0, len(vectors), 10), 5, plain.integer_product))
 
 
+@pytest.mark.parametrize(("count", "length", "trees"), [(15, 4, 2), (200, 4, 3), (200, 40, 8)])
+def test_trees_fill_the_tasks_and_then_grow_up_to_their_memory(spark, count, length, trees):
+    vectors = dict(enumerate(clustered(count, length).tolist()))
+    table = frame(spark, EMBEDDINGS, vectors.items())
+    with patch("starmart.llm.mtree.search_all", wraps=search_all) as search:
+        found = exact_top_k(table, table.where("vec_id % 10 = 0"), rows_per_tree=10, values_per_tree=1_000)
+    assert search.call_args.args[-1] == trees
+    assert_rows(found, plain.top_k(vectors, range(0, count, 10), 5, plain.integer_product))
+
+
 def test_the_m_tree_skips_most_rows_of_clustered_data():
     vectors = np.floor(256 * unit(clustered(5_000, 16))).astype(np.int64)
     tree = MTree(np.arange(5_000), vectors, k=5, page_size=16)
