@@ -38,6 +38,18 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def on_all_cores(table: DataFrame) -> DataFrame:
+    """Prepare a Parquet table for work that costs far more a row than a shuffle does.
+
+    A row group is read by one task, so a table with few of them would leave cores idle, and a lost
+    task would lose most of the work. A table that fills every core stays as it is; finding that
+    out reads no column.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    busy = table.select(F.spark_partition_id()).distinct().count()
+    return table if busy >= cores else table.repartition(cores)
+
+
 def parts_of(total: float, size: float) -> int:
     """How many parts of at most ``size`` hold ``total``; one at least."""
     return max(1, math.ceil(total / size))

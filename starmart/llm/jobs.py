@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.curriculum import Mix, cycled_schedules, document_sizes, mix_sources, usage_report
+from starmart.llm.frames import on_all_cores
 from starmart.llm.kmeans_tree import nearest_neighbours
 from starmart.llm.language import identify_languages, train_language_model
 from starmart.llm.learning import held_out
@@ -54,7 +55,7 @@ def planned_mix(sizes: DataFrame) -> Mix:
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predict every document's language, having learned from those outside the held-out fold."""
     docs = read_table(spark, source_dir, "documents")
-    identified = identify_languages(docs, train_language_model(docs.where(~held_out())))
+    identified = identify_languages(on_all_cores(docs), train_language_model(docs.where(~held_out())))
     return identified.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "byte_share")
 
 

@@ -4,11 +4,13 @@ import zlib
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.llm import jobs
+from starmart.llm.frames import on_all_cores
 from starmart.specifications import specification
 from tests.llm import plain
-from tests.llm.corpus import read_rows
+from tests.llm.corpus import DOCUMENTS, frame, read_rows
 from tests.support import assert_rows
 
 
@@ -45,6 +47,17 @@ def test_held_out_accuracy(spark, medium_dir, job, predicted, table, label):
     assert sum(hits) >= 0.96 * len(hits) > 0
 
 
+def test_one_row_group_is_spread_over_all_cores_and_a_spread_table_is_left_alone(spark, tmp_path):
+    cores, folder = spark.sparkContext.defaultParallelism, str(tmp_path / "documents")
+    rows = [(None, None), (1, "same"), (1, "same")] * cores
+    frame(spark, DOCUMENTS, rows, partitions=1).write.parquet(folder)
+    spread = on_all_cores(spark.read.parquet(folder))
+    assert_rows(spread, rows)
+    assert_rows(spread.groupBy(F.spark_partition_id()).count(), [(no, 3) for no in range(cores)])
+    assert on_all_cores(spread) is spread
+    assert on_all_cores(spread.limit(0)).isEmpty()
+
+
 def test_nearest_embeddings_reach_their_recall(spark, medium_dir):
     vectors = dict(read_rows(medium_dir, "embeddings", "vec_id", "embedding"))
     truth = plain.top_k(vectors, [no for no in vectors if no % 50 == 0], 5, plain.cosine)
