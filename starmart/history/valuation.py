@@ -8,6 +8,7 @@ from starmart.functions.columns import expressions, or_else
 from starmart.functions.money import money_difference, money_product, money_total
 from starmart.functions.times import day_of
 from starmart.operators.joins import point_in_time_join, splittable
+from starmart.operators.sizing import PIECE, dealt, split_hot_keys, task_count
 
 
 def with_terms_at_sale(paid_lines: DataFrame, merchant_history: DataFrame) -> DataFrame:
@@ -47,14 +48,21 @@ def cart_values(cart_items: DataFrame, product_history: DataFrame, products: Dat
     """Each cart at the prices its shopper saw, and at today's.
 
     Both lookups are on ``product_id``, so the cart lines are shuffled once for the two of them.
+    Many lines are priced in tasks of bounded size, a best seller's in several, and are dealt by cart
+    before anything is grouped: among one product's lines, grouping would only fill hash tables.
     """
     items = cart_items.select("cart_id", "product_id", "quantity", day_of("added_at").alias("added_on"))
     prices = splittable(product_history, "product_id")
     today = products.selectExpr("product_id", "list_price AS price_today")
-    priced = point_in_time_join(items, prices, "product_id", "added_on").join(today, "product_id", "left")
+    product, tasks = ["product_id"], task_count("cart_id", items)
+    if tasks:
+        items, prices, today = split_hot_keys(items, [prices, today], "product_id", by="cart_id")
+        product.append(PIECE)
+    priced = point_in_time_join(dealt(items, tasks, *product), prices, product, "added_on").join(today, product, "left")
     lines = priced.selectExpr(
         "cart_id", "product_id", "quantity", "list_price", "price_today", "status = 'out_of_stock' AS was_sold_out"
-    ).distinct()
+    )
+    lines = dealt(lines, tasks, "cart_id").distinct()
     return lines.groupBy("cart_id").agg(
         *expressions(
             "count(*) AS line_count",

@@ -92,15 +92,16 @@ def left_join_many(rows: DataFrame, matches: DataFrame, on: str) -> DataFrame:
     return seeking.join(offers, "sought").select(*dict.fromkeys([on, *rows.columns, *matches.columns]))
 
 
-def point_in_time_join(rows: DataFrame, history: DataFrame, key: str, day: str) -> DataFrame:
+def point_in_time_join(rows: DataFrame, history: DataFrame, key: str | Sequence[str], day: str) -> DataFrame:
     """Attach the version in force on ``day``, or nulls if there is none.
 
     ``history`` has half-open ``valid_from`` and ``valid_to`` dates and ``is_current``. This is an
     equi-join on ``key``: a row meets its own key's versions only, at most one per extract.
     """
-    in_force = F.expr(f"{key} = version_of AND {day} >= valid_from AND (is_current OR {day} < valid_to)")
-    versions = history.withColumnRenamed(key, "version_of")
-    return rows.join(versions, in_force, "left").drop("version_of")
+    renamed = {name: f"version_of_{name}" for name in ([key] if isinstance(key, str) else key)}
+    same_key = " AND ".join(f"{name} = {version_of}" for name, version_of in renamed.items())
+    in_force = F.expr(f"{same_key} AND {day} >= valid_from AND (is_current OR {day} < valid_to)")
+    return rows.join(history.withColumnsRenamed(renamed), in_force, "left").drop(*renamed.values())
 
 
 def drill_across(spine: DataFrame, others: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
