@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starmart.codes import UNKNOWN_HASH_KEY
 from starmart.functions.columns import expressions, or_else
 from starmart.operators.frames import union_all
+from starmart.operators.sizing import dealt
 
 _BLANK_ROWS = 4096
 
@@ -63,15 +64,20 @@ def lookup_key(
     return rows.join(dimension.select(on, key), on, "left").withColumn(key, or_else(key, missing))
 
 
-def join_once(rows: DataFrame, parents: DataFrame, on: str, columns: Collection[str]) -> DataFrame:
+def join_once(
+    rows: DataFrame, parents: DataFrame, on: str, columns: Collection[str], tasks: int | None = None
+) -> DataFrame:
     """Inner join in which exact copies on either side count once.
 
     ``columns`` must include the key of ``rows``; nothing else is read or shuffled. The copies
-    in ``rows`` are dropped after the join, where its partitioning saves a shuffle.
+    in ``rows`` are dropped after the join, where its partitioning saves a shuffle. Given their
+    ``task_count``, the rows are dealt over that many ``tasks`` instead, once for both steps.
     """
     wanted = {on, *columns}
     parents = parents.select(*(name for name in parents.columns if name in wanted)).distinct()
     rows = rows.select(*(name for name in rows.columns if name in wanted))
+    if tasks:
+        return dealt(rows, tasks, on).distinct().join(splittable(parents, on), on)
     return rows.join(splittable(parents, on), on).distinct()
 
 

@@ -19,15 +19,20 @@ from starmart.plans.staging import Staging
 
 def order_lines(staging: Staging, *columns: str) -> DataFrame:
     """One row per line of a known order: its key and ``columns`` of the line or its order."""
-    return lines_of_orders(staging.order_items, staging.orders, *columns)
+    return lines_of_orders(staging.order_items, staging.orders, *columns, tasks=line_tasks(staging))
 
 
 def paid_lines(staging: Staging, *columns: str) -> DataFrame:
     """As ``order_lines``, for settled orders only."""
-    return lines_of_orders(staging.order_items, staging.orders.where("is_settled"), *columns)
+    return lines_of_orders(staging.order_items, staging.orders.where("is_settled"), *columns, tasks=line_tasks(staging))
 
 
-def lines_of_orders(lines: DataFrame, orders: DataFrame, *columns: str) -> DataFrame:
+def line_tasks(staging: Staging) -> int | None:
+    """The number of tasks to deal the order lines over."""
+    return staging.tasks("raw_order_items", "order_id")
+
+
+def lines_of_orders(lines: DataFrame, orders: DataFrame, *columns: str, tasks: int | None = None) -> DataFrame:
     """As ``order_lines``, for any staged lines and staged orders."""
     wanted = list(dict.fromkeys(["order_id", "line_no", *columns]))
     lines = lines.withColumns(
@@ -38,7 +43,7 @@ def lines_of_orders(lines: DataFrame, orders: DataFrame, *columns: str) -> DataF
         }
     )
     orders = _dated(orders, "ordered_at").withColumn("is_settled", F.expr("int(is_settled)"))
-    return join_once(lines, orders, "order_id", wanted).select(*wanted)
+    return join_once(lines, orders, "order_id", wanted, tasks).select(*wanted)
 
 
 def payment_attempts(staging: Staging, *columns: str) -> DataFrame:
@@ -47,7 +52,8 @@ def payment_attempts(staging: Staging, *columns: str) -> DataFrame:
     attempts = _dated(staging.transactions, "attempted_at")
     attempts = attempts.withColumnRenamed("amount", "attempt_amount")
     payers = staging.orders.select("order_id", "user_id")
-    return join_once(attempts, payers, "order_id", wanted).select(*wanted)
+    tasks = staging.tasks("raw_transactions", "order_id")
+    return join_once(attempts, payers, "order_id", wanted, tasks).select(*wanted)
 
 
 def filled_carts(staging: Staging, *columns: str) -> DataFrame:

@@ -11,6 +11,7 @@ from starmart.codes import NO_DECLINE_REASON, SETTLED_STATUSES, UNKNOWN
 from starmart.functions.bands import PRICE_TIERS
 from starmart.functions.columns import or_else
 from starmart.functions.money import money_difference, money_product
+from starmart.operators.sizing import task_count
 from starmart.sources.reader import Sources
 
 # Names that several tables use for different things, and that therefore get a prefix.
@@ -118,6 +119,7 @@ class Staging:
         self.spark = spark
         self.sources = Sources(spark, source_dir)
         self._tables: dict[str, DataFrame] = {}
+        self._tasks: dict[tuple[str, str], int | None] = {}
 
     def table(self, name: str) -> DataFrame:
         """A staging view or a source table, by name."""
@@ -126,6 +128,12 @@ class Staging:
             self._tables[name] = _MODELS[name](self.table(raw)) if name in _MODELS else self.sources.read(name)
         return self._tables[name]
 
+    def tasks(self, name: str, key: str) -> int | None:
+        """The ``task_count`` of a table that is dealt by ``key``, measured once."""
+        if (name, key) not in self._tasks:
+            self._tasks[name, key] = task_count(key, self.table(name))
+        return self._tasks[name, key]
+
     def over(self, **raw_tables: DataFrame) -> Staging:
         """The same views with these rows in place of the named source tables."""
         staging = Staging(self.spark, self.sources.folder)

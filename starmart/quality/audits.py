@@ -14,6 +14,7 @@ from starmart.functions.money import money, money_sum, money_total
 from starmart.functions.times import calendar_day
 from starmart.operators.frames import union_all
 from starmart.operators.joins import side_by_side, splittable
+from starmart.operators.sizing import dealt
 from starmart.settings import DateRange
 
 
@@ -91,11 +92,14 @@ def fact_health(sales_fact: DataFrame, merchant_mart: DataFrame, source_lines: D
     return side_by_side([damage, mart, source])
 
 
-def build_differences(layered_sales: DataFrame, conformed_sales: DataFrame, calendar: DateRange) -> DataFrame:
+def build_differences(
+    layered_sales: DataFrame, conformed_sales: DataFrame, calendar: DateRange, tasks: int | None = None
+) -> DataFrame:
     """Settled revenue per day in both builds, and the two causes of any difference.
 
     The facts are compared line by line. A line adds to ``lost_amount`` if the layered fact has
     no amount for it, and to ``repeated_amount`` with every layered row after its first.
+    ``tasks`` is the ``task_count`` of the lines, which bounds how many one task compares.
     """
     line = [calendar_day("activity_date", calendar).alias("activity_date"), "order_id", "line_no"]
     amounts = (
@@ -103,7 +107,7 @@ def build_differences(layered_sales: DataFrame, conformed_sales: DataFrame, cale
         for build, sales in (("layered", layered_sales), ("conformed", conformed_sales))
     )
     per_line = (
-        union_all(amounts, fill_missing=True)
+        dealt(union_all(amounts, fill_missing=True), tasks, "order_id", "line_no")
         .groupBy("activity_date", "order_id", "line_no")
         .agg(*(money_sum(build).alias(build) for build in ("layered", "conformed")), F.max("layered").alias("one_copy"))
     )

@@ -14,6 +14,8 @@ from starmart.builds.conformed import stage_dimensions_and_facts
 from starmart.codes import CART_STATUSES, MERCHANT_TIERS, PAYMENT_METHODS, TRANSACTION_STATUSES, UNKNOWN
 from starmart.functions.columns import translate
 from starmart.operators.frames import labelled, union_all
+from starmart.operators.sizing import task_count
+from starmart.plans.activity import line_tasks
 from starmart.plans.conformed.facts import SALES
 from starmart.plans.conformed.star import ConformedStar
 from starmart.plans.layered.intermediate import payments_per_order
@@ -196,4 +198,5 @@ def reconcile_builds(
     layered = LayeredStar(spark, source_dir, warehouse_dir, settings)
     conformed = ConformedStar(spark, source_dir, warehouse_dir, settings)
     columns = ("activity_date", "order_id", "line_no", "is_settled", "net_amount")
-    return audits.build_differences(layered.sales(), conformed.flat(SALES, *columns), settings.calendar)
+    tasks = task_count("order_id", conformed.table(SALES.table)) if warehouse_dir else line_tasks(conformed.staging)
+    return audits.build_differences(layered.sales(), conformed.flat(SALES, *columns), settings.calendar, tasks)

@@ -1,10 +1,14 @@
 """Large tables are dealt over tasks of bounded size, and give the same rows as small ones."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.catalog import JOBS
 from starmart.operators import sizing
+from starmart.plans import activity
+from starmart.plans.staging import Staging
 from tests.support import assert_as_specified, assert_rows
 
 
@@ -35,3 +39,18 @@ def test_carts_are_valued_in_bounded_tasks(spark, small_dir):
     values = JOBS["cart_value_when_added"](spark, small_dir)
     assert fullest_task(values) < 300
     assert_as_specified(values, "cart_value_when_added", small_dir)
+
+
+@pytest.mark.parametrize("rows_of", [activity.order_lines, activity.paid_lines, activity.payment_attempts])
+def test_copies_are_dropped_in_bounded_tasks(spark, small_dir, monkeypatch, rows_of):
+    rows = rows_of(Staging(spark, small_dir), "user_id")
+    assert fullest_task(rows) < 300
+    monkeypatch.undo()
+    assert_rows(rows, rows_of(Staging(spark, small_dir), "user_id").collect())
+
+
+def test_builds_are_compared_in_bounded_tasks(spark, small_dir, capsys):
+    days = JOBS["reconcile_builds"](spark, small_dir)
+    days.explain()
+    assert re.search(r"hashpartitioning\(order_id#\w+, line_no#\w+, \d+\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert_as_specified(days, "reconcile_builds", small_dir)
