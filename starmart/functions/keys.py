@@ -24,3 +24,22 @@ def surrogate_key(*fields: ColumnOrName) -> Column:
     is_floating = reduce(or_, (F.typeof(field).isin("float", "double") for field in fields))
     refusal = F.raise_error("a surrogate key cannot be made of floating-point fields")
     return F.when(is_floating, refusal).otherwise(F.md5(key_text(*fields)))
+
+
+def abbreviated(key: str, business_key: str) -> Column:
+    """A form of a text ``key`` that is cheap to shuffle: empty where it is just the hash of ``business_key``.
+
+    Any other key gets a mark in front, so that ``spelt_out`` gives every key back as it was.
+    """
+    return F.when(F.col(key) == surrogate_key(business_key), "").otherwise(F.concat(F.lit("="), key))
+
+
+def spelt_out(key: str, business_key: str) -> Column:
+    """The key that was ``abbreviated``."""
+    return F.when(F.col(key) == "", surrogate_key(business_key)).otherwise(F.substr(F.col(key), F.lit(2)))
+
+
+def packed_sql(text: str) -> str:
+    """SQL for bytes that are equal exactly when the texts are, and half as many for a hashed key."""
+    is_hash = f"octet_length({text}) = 32 AND lower(hex(unhex({text}))) = {text}"
+    return f"if({is_hash}, concat(X'01', unhex({text})), concat(X'00', binary({text})))"

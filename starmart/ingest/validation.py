@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import labelled, union_all
-from starmart.operators.joins import flag_members, splittable
+from starmart.operators.joins import flag_members, orphans
 from starmart.quality.checks import Tables
 from starmart.quality.constraints import CONSTRAINTS, PARENT_TABLES, Constraints
-from starmart.session import concurrently
+from starmart.session import concurrently, spool
 from starmart.sources.reader import Sources
+from starmart.sources.schemas import RAW_TABLES
 from starmart.sources.warehouse import Draft, Warehouse
 
 ACCEPTED = "accepted"
@@ -26,27 +27,33 @@ _PARENTS_FIRST = (
 )
 
 
-def classify_rows(rows: DataFrame, rules: Constraints, accepted: Tables) -> DataFrame:
+def classify_rows(rows: DataFrame, rules: Constraints, accepted: Tables, key: Sequence[str] = ()) -> DataFrame:
     """Give each row the first ``outcome`` that fits it.
 
     In order: ``repeat`` for every copy after the first, then ``not_null``, ``check``, ``unique``,
     ``reference`` against the ``accepted`` parents, and otherwise ``accepted``. Copies are counted
     before the shuffle, and all repeats of a row come back as one row with their ``row_count``.
     Rows that share the table's key are taken to be copies; ``find_repeated_keys`` shows if they aren't.
+
+    The values that break a rule are found from their own column and written down, which tells Spark
+    their size. While they are few it broadcasts them, and only rows whose ``key`` repeats are shuffled.
     """
-    marked = distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    marked = distinct = _with_copies_counted(rows, key or rows.columns)
+    faults = {}
     for name in rules.unique:
-        shared = distinct.groupBy(name).count().where("count > 1")
-        marked = flag_members(marked, splittable(shared, name), name, f"{name}_is_shared")
+        faults[name, f"{name}_is_shared"] = _repeated(distinct, [name])
     for name in rules.foreign_keys:
-        marked = flag_members(marked, accepted(PARENT_TABLES[name]), name, f"{name}_is_known")
+        missing = orphans(accepted(PARENT_TABLES[name]).select(name), [rows.select(name)])
+        faults[name, f"{name}_is_missing"] = missing.select(F.col("value").alias(name))
+    for (name, flag), values in zip(faults, concurrently(rows.sparkSession, spool, faults.values())):
+        marked = flag_members(marked, values, name, flag)
 
     required = [name for name in rows.columns if name not in rules.nullable]
     verdict = (
         F.when(_any_of("{0} IS NULL", required), "not_null")
         .when(_any_of("NOT ({0})", rules.value_rules.values()), "check")
         .when(_any_of("{0}_is_shared", rules.unique), "unique")
-        .when(_any_of("({0} IS NOT NULL AND NOT {0}_is_known)", rules.foreign_keys), "reference")
+        .when(_any_of("{0}_is_missing", rules.foreign_keys), "reference")
         .otherwise(ACCEPTED)
     )
     outcomes = "stack(2, verdict, 1L, 'repeat', copies - 1) AS (outcome, row_count)"
@@ -63,7 +70,7 @@ def validate_sources(sources: Sources, warehouse: Warehouse) -> Warehouse:
 
     def split(name: str) -> None:
         rows = sources.read(name)
-        marked = classify_rows(rows, CONSTRAINTS[name], accepted.read)
+        marked = classify_rows(rows, CONSTRAINTS[name], accepted.read, RAW_TABLES[name].key)
         passes = F.col("outcome") == ACCEPTED
         version, rejects[name] = accepted.zone.table(name).stage_passing(marked, passes, rows.columns)
         accepted.add(name, version)
@@ -86,5 +93,18 @@ def outcome_counts(warehouse: Warehouse) -> DataFrame:
     return union_all(parts).groupBy("table_name", "outcome").agg(F.sum("row_count").alias("row_count"))
 
 
+def _repeated(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*columns).count().where("count > 1").drop("count")
+
+
+def _with_copies_counted(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each distinct row with its number of ``copies``. Keys that share a hash only cost a comparison of whole rows."""
+    key_hash = F.xxhash64(*key).alias("key_hash")
+    repeats = spool(_repeated(rows, key).select(key_hash).distinct())
+    flagged = flag_members(rows.select("*", key_hash), repeats, "key_hash", "may_repeat")
+    counted = flagged.where("may_repeat").groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return flagged.where("NOT may_repeat").selectExpr(*rows.columns, "1L AS copies").unionByName(counted)
+
+
 def _any_of(template: str, parts: Iterable[str]) -> Column:
     return F.expr(" OR ".join(["false", *(template.format(part) for part in parts)]))

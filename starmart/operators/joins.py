@@ -43,6 +43,18 @@ def named_by(table: DataFrame, batch: DataFrame, on: str) -> DataFrame:
     return splittable(table.join(key_set(batch, on), on, "left_semi").distinct(), on)
 
 
+def orphans(parent: DataFrame, children: Sequence[DataFrame]) -> DataFrame:
+    """Each non-null ``value`` that ``parent`` lacks, with the array of its ``n_records`` in each of ``children``.
+
+    All have one column. Values are counted before the one shuffle, and nothing is sorted or joined.
+    """
+    sides = (rows.toDF("value").withColumn("side", F.lit(no)) for no, rows in enumerate([*children, parent]))
+    counts = [F.count_if(F.col("side") == no) for no in range(len(children))]
+    values = union_all(sides).where("value IS NOT NULL").groupBy("value")
+    counted = values.agg(F.array(*counts).alias("n_records"), F.max("side").alias("last_side"))
+    return counted.where(F.col("last_side") < len(children)).drop("last_side")
+
+
 def flag_members(rows: DataFrame, keys: DataFrame, on: str, flag: str) -> DataFrame:
     """Add a boolean that tells whether ``on`` is among ``keys``, which must not repeat."""
     members = keys.select(on, F.lit(True).alias(flag))
@@ -81,12 +93,15 @@ def join_once(
     return rows.join(splittable(parents, on), on).distinct()
 
 
-def left_join_many(rows: DataFrame, matches: DataFrame, on: str) -> DataFrame:
+def left_join_many(rows: DataFrame, matches: DataFrame, on: str, tasks: int | None = None) -> DataFrame:
     """Left join for when one key may hold a large share of ``matches``.
 
     It runs as an inner join, which can be split on both sides. A row without a match meets one of
-    a few rows of nulls instead, chosen by its key so that those rows spread out too.
+    a few rows of nulls instead, chosen by its key so that those rows spread out too. A ``task_count``
+    of both sides shows that no key is hot, so given ``tasks`` the rows are spared that second shuffle.
     """
+    if tasks:
+        return dealt(rows, tasks, on).join(dealt(matches, tasks, on), on, "left")
     flagged = flag_members(rows, matches.select(on).distinct(), on, "is_matched")
     blank_no = f"if(is_matched, NULL, pmod(xxhash64({on}), {_BLANK_ROWS}))"
     seeking = flagged.selectExpr("*", f"struct(if(is_matched, {on}, NULL) AS value, {blank_no} AS blank) AS sought")

@@ -14,6 +14,7 @@ from starmart.functions.columns import expressions, or_else
 from starmart.functions.money import money_product, money_sum
 from starmart.functions.times import day_of, minutes_between
 from starmart.operators.joins import join_once
+from starmart.operators.sizing import PIECE, dealt, split_hot_keys, task_count
 from starmart.plans.staging import Staging
 
 
@@ -75,6 +76,19 @@ def filled_carts(staging: Staging, *columns: str) -> DataFrame:
     return carts.select(*dict.fromkeys(["cart_id", *columns]))
 
 
+def cart_tasks(staging: Staging) -> int | None:
+    """The number of tasks to deal carts over, with their lines and their orders."""
+    return task_count("cart_id", staging.carts, staging.cart_items, staging.orders.dropna(subset="cart_id"))
+
+
+def with_products(items: DataFrame, products: DataFrame, tasks: int | None = None) -> DataFrame:
+    """The cart lines of known products with their product's columns, dealt by cart if ``tasks`` is given."""
+    if not tasks:
+        return items.join(products, "product_id")
+    items, products = split_hot_keys(items, [products], "product_id", by="cart_id")
+    return dealt(items.join(products, ["product_id", PIECE]).drop(PIECE), tasks, "cart_id")
+
+
 def cart_contents(priced_items: DataFrame) -> DataFrame:
     """Roll cart lines up to one row per cart.
 

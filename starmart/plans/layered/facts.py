@@ -2,16 +2,21 @@
 
 Each takes ``dimension``, which finds a layered dimension by name. A hashed ``date_key`` cannot
 prune a range of days, so each also gives its month, by which it is stored.
+
+A hashed key does not compress, and is as large as the rest of a row. Keys therefore pass through
+the joins ``abbreviated``, beside their business keys, and are spelt out after the last shuffle.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.codes import UNKNOWN_HASH_KEY
-from starmart.functions.keys import surrogate_key
+from starmart.functions.columns import or_else
+from starmart.functions.keys import abbreviated, spelt_out, surrogate_key
 from starmart.operators.joins import lookup_key, splittable
+from starmart.plans.activity import cart_tasks
 from starmart.plans.layered import intermediate
 from starmart.plans.staging import Staging
 from starmart.sources.store import HIDDEN_PARTITION
@@ -22,23 +27,23 @@ Dimensions = Callable[[str], DataFrame]
 def sales_fact(staging: Staging, dimension: Dimensions) -> DataFrame:
     """One row per order line, settled or not.
 
-    Keys are looked up on orders, products and merchants before those meet the lines. The lines
-    are then shuffled at most three times instead of six.
+    Keys are looked up on orders and products before those meet the lines, and the merchant's key
+    along with the merchant. The lines are then shuffled at most three times instead of six.
     """
-    products = lookup_key(staging.products, dimension("dim_products"), "product_id", "product_sk")
+    products = _with_short_key(staging.products, dimension("dim_products"), "product_id", "product_sk")
     lines = intermediate.order_lines(
-        staging.order_items,
+        _with_merchant_key(staging.order_items, dimension),
         _with_user_key(staging.orders, dimension),
         splittable(products, "product_id"),
-        splittable(_with_merchant_key(staging.merchants, dimension), "merchant_id"),
+        staging.merchants,
     )
     return _with_date_key(lines, dimension).select(
         surrogate_key("order_id", "line_no").alias("order_item_sk"),
         "date_key",
         "time_key",
-        "user_sk",
-        "merchant_sk",
-        "product_sk",
+        _full_key("user_sk", "user_id"),
+        _full_key("merchant_sk", "merchant_id"),
+        _full_key("product_sk", "product_id"),
         "order_id",
         "line_no",
         "units",
@@ -65,7 +70,7 @@ def payments_fact(staging: Staging, dimension: Dimensions) -> DataFrame:
         surrogate_key("txn_id").alias("txn_sk"),
         "date_key",
         "time_key",
-        "user_sk",
+        _full_key("user_sk", "user_id"),
         method_key.alias("payment_method_sk"),
         "txn_id",
         "order_id",
@@ -80,15 +85,18 @@ def payments_fact(staging: Staging, dimension: Dimensions) -> DataFrame:
     )
 
 
-def carts_fact(outcomes: DataFrame, dimension: Dimensions) -> DataFrame:
-    """One row per non-empty cart and order on it."""
-    keyed = _with_merchant_key(_with_user_key(outcomes, dimension), dimension)
+def carts_fact(staging: Staging, dimension: Dimensions) -> DataFrame:
+    """One row per non-empty cart and order on it. The shopper is looked up while a cart is still narrow."""
+    tasks = cart_tasks(staging)
+    contents = intermediate.cart_contents(staging.cart_items, staging.products, tasks)
+    outcomes = intermediate.cart_outcomes(_with_user_key(staging.carts, dimension), contents, staging.orders, tasks)
+    keyed = _with_merchant_key(outcomes, dimension)
     return _with_date_key(keyed, dimension).select(
         surrogate_key("cart_id").alias("cart_sk"),
         "date_key",
         "time_key",
-        "user_sk",
-        "merchant_sk",
+        _full_key("user_sk", "user_id"),
+        _full_key("merchant_sk", "merchant_id"),
         "cart_id",
         "order_id",
         "distinct_products",
@@ -101,12 +109,20 @@ def carts_fact(outcomes: DataFrame, dimension: Dimensions) -> DataFrame:
     )
 
 
+def _with_short_key(rows: DataFrame, members: DataFrame, on: str, key: str, current_only: bool = False) -> DataFrame:
+    return lookup_key(rows, members.withColumn(key, abbreviated(key, on)), on, key, current_only, missing=None)
+
+
+def _full_key(key: str, business_key: str) -> Column:
+    return or_else(spelt_out(key, business_key), UNKNOWN_HASH_KEY).alias(key)
+
+
 def _with_user_key(rows: DataFrame, dimension: Dimensions) -> DataFrame:
-    return lookup_key(rows, dimension("dim_users"), "user_id", "user_sk")
+    return _with_short_key(rows, dimension("dim_users"), "user_id", "user_sk")
 
 
 def _with_merchant_key(rows: DataFrame, dimension: Dimensions) -> DataFrame:
-    return lookup_key(rows, dimension("dim_merchants"), "merchant_id", "merchant_sk", current_only=True)
+    return _with_short_key(rows, dimension("dim_merchants"), "merchant_id", "merchant_sk", current_only=True)
 
 
 def _with_date_key(rows: DataFrame, dimension: Dimensions) -> DataFrame:

@@ -12,6 +12,7 @@ from starmart.functions.money import money_difference, money_product, money_sum
 from starmart.functions.times import day_of
 from starmart.operators.joins import left_join_many
 from starmart.plans import activity
+from starmart.plans.staging import stage_order_items
 
 
 def order_lines(
@@ -21,13 +22,14 @@ def order_lines(
 
     The merchant is the one on the line, who made the sale, and not the product's owner today.
     Orders are joined last, which leaves the lines partitioned for counting them, or first if a
-    filter has left only ``few_orders``.
+    filter has left only ``few_orders``. The staged amounts are derived after the joins, so that
+    no shuffle carries them.
     """
     cost = money_product("quantity", "unit_cost")
     joined = lines.join(orders, "order_id") if few_orders else lines
-    joined = joined.join(products.drop("merchant_id"), "product_id").join(merchants, "merchant_id")
+    joined = joined.join(merchants, "merchant_id").join(products.drop("merchant_id"), "product_id")
     joined = joined if few_orders else joined.join(orders, "order_id")
-    return _dated(joined, "ordered_at").withColumns(
+    return _dated(stage_order_items(joined), "ordered_at").withColumns(
         {
             "units": F.col("quantity"),
             "discount_amount": F.col("discount_amt"),
@@ -44,15 +46,15 @@ def payment_attempts(transactions: DataFrame, orders: DataFrame) -> DataFrame:
     return _dated(joined, "attempted_at").withColumnRenamed("amount", "attempt_amount")
 
 
-def cart_contents(items: DataFrame, products: DataFrame) -> DataFrame:
+def cart_contents(items: DataFrame, products: DataFrame, tasks: int | None = None) -> DataFrame:
     """Size, list value and dominant merchant of each cart that holds a known product."""
-    return activity.cart_contents(items.join(products, "product_id"))
+    return activity.cart_contents(activity.with_products(items, products, tasks))
 
 
-def cart_outcomes(carts: DataFrame, contents: DataFrame, orders: DataFrame) -> DataFrame:
+def cart_outcomes(carts: DataFrame, contents: DataFrame, orders: DataFrame, tasks: int | None = None) -> DataFrame:
     """Non-empty carts, once for each order that names them or once without an order."""
     filled = carts.join(contents, "cart_id")
-    outcomes = left_join_many(filled, orders.select("cart_id", "order_id", "ordered_at"), "cart_id")
+    outcomes = left_join_many(filled, orders.select("cart_id", "order_id", "ordered_at"), "cart_id", tasks)
     return activity.with_conversion(_dated(outcomes, "created_at"), whole_seconds=True)
 
 

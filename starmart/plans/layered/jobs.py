@@ -39,7 +39,7 @@ def int_order_lines_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
 def int_cart_contents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Size, list value and dominant merchant of every cart that holds a known product."""
     staging = Staging(spark, source_dir)
-    return intermediate.cart_contents(staging.cart_items, staging.products)
+    return intermediate.cart_contents(staging.cart_items, staging.products, staging.tasks("raw_cart_items", "cart_id"))
 
 
 def int_payments_per_order(spark: SparkSession, source_dir: str) -> DataFrame:

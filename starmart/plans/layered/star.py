@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.plans import calendar, marts
+from starmart.plans.activity import cart_tasks
 from starmart.plans.layered import dimensions, facts, intermediate
 from starmart.plans.star import Star
 from starmart.session import materialize
@@ -54,7 +55,7 @@ class LayeredStar(Star):
             "dim_payment_methods": lambda: dimensions.payment_method_dimension(staging.transactions),
             "fct_order_items": lambda: facts.sales_fact(staging, self.table),
             "fct_transactions": lambda: facts.payments_fact(staging, self.table),
-            "fct_carts": lambda: facts.carts_fact(self._cart_outcomes(), self.table),
+            "fct_carts": lambda: facts.carts_fact(staging, self.table),
             "mart_merchant_daily": lambda: self._merchant_days(self.sales()),
             "mart_hourly_transactions": self._hourly_transactions,
             "mart_funnel_daily": lambda: self._funnel_days(self.sales(), self.settings.calendar),
@@ -115,8 +116,9 @@ class LayeredStar(Star):
         return fact.join(F.broadcast(days), "date_key", "left")
 
     def _cart_outcomes(self) -> DataFrame:
-        contents = intermediate.cart_contents(self.staging.cart_items, self.staging.products)
-        return intermediate.cart_outcomes(self.staging.carts, contents, self.staging.orders)
+        tasks = cart_tasks(self.staging)
+        contents = intermediate.cart_contents(self.staging.cart_items, self.staging.products, tasks)
+        return intermediate.cart_outcomes(self.staging.carts, contents, self.staging.orders, tasks)
 
     def _merchant_days(self, sales: DataFrame, measures: Sequence[str] = marts.MERCHANT_MEASURES) -> DataFrame:
         key = _merchant_key(sales)

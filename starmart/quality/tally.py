@@ -4,7 +4,8 @@ Each row gives one *entry* for every set of columns whose values are checked, an
 for each row condition that it meets. Equal entries are counted before the shuffle, so a hot key
 travels once per task. The keys of parent tables are stacked in as entries too, which makes a
 reference check a comparison of counts instead of a join. Values of one type share an entry's
-columns, so entries stay narrow however many columns are checked.
+columns, so entries stay narrow however many columns are checked. Text that is only compared with
+other entries travels packed, which halves a hashed key.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import expressions, quoted
+from starmart.functions.keys import packed_sql
 from starmart.operators.frames import union_all
 from starmart.quality.checks import (
     AcceptedValues,
@@ -46,6 +48,14 @@ def tally(tables: Tables, checks: Sequence[Check]) -> DataFrame:
         if isinstance(check, Relationship):
             parents[no] = check.parent_keys(tables)
 
+    types = _types(rows, by_value)
+    for no, own in by_value.items():
+        if isinstance(checks[no], AcceptedValues) or (no in parents and parents[no].dtypes[0][1] != "string"):
+            continue
+        by_value[no] = [packed_sql(name) if types[name] == "string" else name for name in own]
+        if no in parents and by_value[no] != own:
+            parents[no] = parents[no].toDF("value").selectExpr(packed_sql("value"))
+
     slots = _slots(rows, by_value, parents)
     shared = list(dict.fromkeys(slot for own in slots.values() for slot in own))
     entries = [[str(no), "0L", *(own.get(slot, "NULL") for slot in shared)] for no, own in slots.items()]
@@ -60,6 +70,11 @@ def tally(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     return values.agg(*(_violations(no, check, list(slots.get(no, ()))) for no, check in enumerate(checks)))
 
 
+def _types(rows: DataFrame, by_value: Mapping[int, Sequence[str]]) -> dict[str, str]:
+    columns = list(dict.fromkeys(name for own in by_value.values() for name in own))
+    return {name: kind for name, (_, kind) in zip(columns, rows.selectExpr(*columns).dtypes, strict=True)}
+
+
 def _slots(
     rows: DataFrame, by_value: Mapping[int, Sequence[str]], parents: Mapping[int, DataFrame]
 ) -> dict[int, dict[str, str]]:
@@ -67,8 +82,7 @@ def _slots(
 
     A parent key of another type would widen its entry column, so it shares one only with its like.
     """
-    columns = list(dict.fromkeys(name for own in by_value.values() for name in own))
-    types = {name: kind for name, (_, kind) in zip(columns, rows.selectExpr(*columns).dtypes, strict=True)}
+    types = _types(rows, by_value)
     names: dict[tuple[int, str, str], str] = {}
 
     def slot(no: int, place: int, name: str) -> str:

@@ -42,6 +42,8 @@ HIDDEN_PARTITION = "table_partition"
 _CHANGE_NO = "_change_no"
 # The commit file tells that a write is complete.
 _NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+# Snappy only finds repeats, so it leaves hashed keys at twice the size they need.
+_CODEC = "zstd"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -131,7 +133,7 @@ class Table:
         """
         version, write = self._successor(rows.select(*columns).schema), self._new_folder()
         sorted_out = rows.withColumn("passes", passes.eqNullSafe(True))
-        sorted_out.write.partitionBy("passes").parquet(f"{self._data}/{write}")
+        sorted_out.write.partitionBy("passes").parquet(f"{self._data}/{write}", compression=_CODEC)
         folders = self._subfolders(write)
         passed = [folder for folder in folders if _partition_of(folder) == "true"]
         failed = [folder for folder in folders if folder not in passed]
@@ -275,7 +277,7 @@ class Table:
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> list[str]:
         write = self._new_folder()
         if partition_by is None:
-            rows.write.options(**_NO_MARKER).parquet(f"{self._data}/{write}")
+            rows.write.options(**_NO_MARKER).parquet(f"{self._data}/{write}", compression=_CODEC)
             return [write]
         # A flag has only two partitions, and a hidden column few, which is not worth a shuffle.
         is_coarse = partition_by == HIDDEN_PARTITION or dict(rows.dtypes).get(partition_by) == "boolean"
@@ -284,7 +286,7 @@ class Table:
         if not is_coarse:
             # Rebalancing gives each partition few, full files and spreads a large one over many tasks.
             rows = rows.hint("rebalance", partition_by)
-        rows.write.options(**_NO_MARKER).partitionBy(partition_by).parquet(f"{self._data}/{write}")
+        rows.write.options(**_NO_MARKER).partitionBy(partition_by).parquet(f"{self._data}/{write}", compression=_CODEC)
         return self._subfolders(write)
 
     def _scan(self, folders: Sequence[str], schema: StructType, partition_by: str | None = None) -> DataFrame:
