@@ -1,6 +1,7 @@
 """Large tables are dealt over tasks of bounded size, and give the same rows as small ones."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from starmart.catalog import JOBS
 from starmart.operators import sizing
 from starmart.plans import activity
 from starmart.plans.staging import Staging
+from starmart.session import configured
+from starmart.sources.warehouse import Warehouse
 from tests.support import assert_as_specified, assert_rows
 
 
@@ -21,6 +24,11 @@ def fullest_task(rows):
     return max(rows.rdd.glom().map(len).collect())
 
 
+def most_written_by_a_task(stored):
+    task = F.regexp_extract(F.input_file_name(), r"part-(\d+-[\w-]+)", 1)
+    return stored.select(task.alias("task")).groupBy("task").count().agg(F.max("count")).first()[0]
+
+
 def test_tasks_grow_with_the_rows_unless_they_are_few_or_a_key_is_hot(spark):
     assert [sizing.task_count("id", spark.range(rows)) for rows in (0, 300, 90_000, 180_000)] == [None, None, 300, 600]
     assert sizing.task_count("id", spark.range(3000).selectExpr("if(id % 3 = 0, NULL, id) AS id")) is None
@@ -54,3 +62,10 @@ def test_builds_are_compared_in_bounded_tasks(spark, small_dir, capsys):
     days.explain()
     assert re.search(r"hashpartitioning\(order_id#\w+, line_no#\w+, \d+\), REPARTITION_BY_NUM", capsys.readouterr().out)
     assert_as_specified(days, "reconcile_builds", small_dir)
+
+
+def test_the_sales_star_is_written_in_bounded_tasks(spark, small_dir, warehouse_dir):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        JOBS["merge_deliveries_into_sales_star"](spark, small_dir, warehouse_dir)
+    fact = Warehouse(spark, warehouse_dir).table("sales_star/fact_order_item")
+    assert most_written_by_a_task(fact.read(replace(fact.current(), upserts=()))) < 300
