@@ -59,14 +59,16 @@ def payment_attempts(staging: Staging, *columns: str) -> DataFrame:
 
 def filled_carts(staging: Staging, *columns: str) -> DataFrame:
     """One row per cart that holds a known product, with the lowest order that names it."""
-    priced = staging.cart_items.join(staging.products, "product_id").select(
+    tasks = cart_tasks(staging)
+    priced = with_products(staging.cart_items, staging.products, tasks).select(
         "cart_id", "product_id", "quantity", "merchant_id", or_else("list_price", 0).alias("list_price")
     )
-    first_orders = staging.orders.groupBy("cart_id").agg(
+    orders = dealt(staging.orders.dropna(subset="cart_id"), tasks, "cart_id")
+    first_orders = orders.groupBy("cart_id").agg(
         *expressions("min(order_id) AS order_id", "min_by(ordered_at, order_id) AS ordered_at")
     )
     carts = (
-        staging.carts.select("cart_id", "user_id", "created_at")
+        dealt(staging.carts.select("cart_id", "user_id", "created_at"), tasks, "cart_id")
         .dropDuplicates(["cart_id"])
         .join(cart_contents(priced.distinct()), "cart_id")
         .join(first_orders, "cart_id", "left")

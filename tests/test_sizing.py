@@ -69,3 +69,11 @@ def test_the_sales_star_is_written_in_bounded_tasks(spark, small_dir, warehouse_
         JOBS["merge_deliveries_into_sales_star"](spark, small_dir, warehouse_dir)
     fact = Warehouse(spark, warehouse_dir).table("sales_star/fact_order_item")
     assert most_written_by_a_task(fact.read(replace(fact.current(), upserts=()))) < 300
+
+
+@pytest.mark.parametrize("name", ["conformed_fact_cart", "conformed_fact_transaction"])
+def test_conformed_facts_are_written_in_bounded_tasks(spark, small_dir, name):
+    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
+        fact = JOBS[name](spark, small_dir)
+    assert most_written_by_a_task(fact) < 300
+    assert_as_specified(fact, name, small_dir)
