@@ -6,9 +6,11 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.builds.conformed import stage_dimensions_and_facts
 from starmart.catalog import JOBS
 from starmart.operators import sizing
 from starmart.plans import activity
+from starmart.plans.conformed.star import ConformedStar
 from starmart.plans.staging import Staging
 from starmart.session import configured
 from starmart.sources.warehouse import Warehouse
@@ -77,3 +79,11 @@ def test_conformed_facts_are_written_in_bounded_tasks(spark, small_dir, name):
         fact = JOBS[name](spark, small_dir)
     assert most_written_by_a_task(fact) < 300
     assert_as_specified(fact, name, small_dir)
+
+
+def test_facts_numbered_in_many_tasks_meet_all_their_constraints(spark, small_dir, warehouse_dir):
+    star = ConformedStar(spark, small_dir, warehouse_dir)
+    stage_dimensions_and_facts(star)
+    star.stored.publish()
+    assert most_written_by_a_task(star.table("fact_order_item")) < 300
+    assert_rows(JOBS["check_conformed_star"](spark, small_dir, warehouse_dir).select("status"), [("pass",)] * 66)
