@@ -5,6 +5,7 @@ prune a range of days, so each also gives its month, by which it is stored.
 
 A hashed key does not compress, and is as large as the rest of a row. Keys therefore pass through
 the joins ``abbreviated``, beside their business keys, and are spelt out after the last shuffle.
+That one gives tasks of bounded size, so that the wide rows are sorted by month without spilling.
 """
 
 from collections.abc import Callable
@@ -16,7 +17,8 @@ from starmart.codes import UNKNOWN_HASH_KEY
 from starmart.functions.columns import or_else
 from starmart.functions.keys import abbreviated, spelt_out, surrogate_key
 from starmart.operators.joins import lookup_key, splittable
-from starmart.plans.activity import cart_tasks
+from starmart.operators.sizing import dealt
+from starmart.plans.activity import cart_tasks, line_tasks
 from starmart.plans.layered import intermediate
 from starmart.plans.staging import Staging
 from starmart.sources.store import HIDDEN_PARTITION
@@ -36,6 +38,7 @@ def sales_fact(staging: Staging, dimension: Dimensions) -> DataFrame:
         _with_user_key(staging.orders, dimension),
         splittable(products, "product_id"),
         staging.merchants,
+        tasks=line_tasks(staging),
     )
     return _with_date_key(lines, dimension).select(
         surrogate_key("order_id", "line_no").alias("order_item_sk"),
@@ -64,7 +67,8 @@ def payments_fact(staging: Staging, dimension: Dimensions) -> DataFrame:
 
     Every method that was used has a dimension row, so its key needs no lookup.
     """
-    attempts = intermediate.payment_attempts(staging.transactions, _with_user_key(staging.orders, dimension))
+    transactions = dealt(staging.transactions, staging.tasks("raw_transactions", "order_id"), "order_id")
+    attempts = intermediate.payment_attempts(transactions, _with_user_key(staging.orders, dimension))
     method_key = F.when(F.isnull("payment_method"), UNKNOWN_HASH_KEY).otherwise(surrogate_key("payment_method"))
     return _with_date_key(attempts, dimension).select(
         surrogate_key("txn_id").alias("txn_sk"),

@@ -11,24 +11,30 @@ from starmart.functions.columns import expressions
 from starmart.functions.money import money_difference, money_product, money_sum
 from starmart.functions.times import day_of
 from starmart.operators.joins import left_join_many
+from starmart.operators.sizing import dealt
 from starmart.plans import activity
 from starmart.plans.staging import stage_order_items
 
 
 def order_lines(
-    lines: DataFrame, orders: DataFrame, products: DataFrame, merchants: DataFrame, few_orders: bool = False
+    lines: DataFrame,
+    orders: DataFrame,
+    products: DataFrame,
+    merchants: DataFrame,
+    few_orders: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Order lines with commission, cost and margin.
 
     The merchant is the one on the line, who made the sale, and not the product's owner today.
     Orders are joined last, which leaves the lines partitioned for counting them, or first if a
     filter has left only ``few_orders``. The staged amounts are derived after the joins, so that
-    no shuffle carries them.
+    no shuffle carries them. The last join runs in ``tasks`` tasks, if that is given.
     """
     cost = money_product("quantity", "unit_cost")
     joined = lines.join(orders, "order_id") if few_orders else lines
     joined = joined.join(merchants, "merchant_id").join(products.drop("merchant_id"), "product_id")
-    joined = joined if few_orders else joined.join(orders, "order_id")
+    joined = joined if few_orders else dealt(joined, tasks, "order_id").join(orders, "order_id")
     return _dated(stage_order_items(joined), "ordered_at").withColumns(
         {
             "units": F.col("quantity"),

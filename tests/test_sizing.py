@@ -11,6 +11,7 @@ from starmart.catalog import JOBS
 from starmart.operators import sizing
 from starmart.plans import activity
 from starmart.plans.conformed.star import ConformedStar
+from starmart.plans.layered.star import LayeredStar
 from starmart.plans.staging import Staging
 from starmart.session import configured
 from starmart.sources.warehouse import Warehouse
@@ -87,3 +88,10 @@ def test_facts_numbered_in_many_tasks_meet_all_their_constraints(spark, small_di
     star.stored.publish()
     assert most_written_by_a_task(star.table("fact_order_item")) < 300
     assert_rows(JOBS["check_conformed_star"](spark, small_dir, warehouse_dir).select("status"), [("pass",)] * 66)
+
+
+@pytest.mark.parametrize("name", ["fct_order_items", "fct_transactions", "fct_carts"])
+def test_layered_facts_are_built_in_bounded_tasks(spark, small_dir, name):
+    fact = LayeredStar(spark, small_dir).define(name)
+    assert fullest_task(fact) < 300
+    assert_as_specified(fact, name, small_dir)
