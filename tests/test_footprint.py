@@ -5,7 +5,9 @@ import re
 import pytest
 
 from starmart.ingest.validation import classify_rows
+from starmart.quality.checks import Relationship, Unique
 from starmart.quality.constraints import Constraints
+from starmart.quality.tally import tally
 from tests.support import assert_rows, table
 
 
@@ -32,3 +34,13 @@ def test_validation_shuffles_only_the_rows_whose_key_repeats(spark, plan_of):
     accepted = [(1, "a", "accepted", 1), (1, "b", "accepted", 1), (3, "e", "accepted", 1)]
     broken = [(None, "c", "not_null", 1), (2, "d", "reference", 1), (4, "f", "unique", 1), (5, "f", "unique", 1)]
     assert_rows(outcomes.drop("user_id"), [*repeats, *accepted, *broken])
+
+
+def test_hashed_keys_are_checked_as_bytes_and_still_compare_exactly(spark, plan_of):
+    key = "61" * 16
+    lookalikes = ["a" * 16, "ab" * 16, "AB" * 16, "zz" * 16, f"{key}\n", "-1", ""]
+    children = table(spark, "sk string", *((value,) for value in (key, key, None, None, *lookalikes)))
+    tables = {"child": children, "parent": table(spark, "sk string", (key,), ("ab" * 16,))}
+    counts = tally(tables.get, [Unique("child", "sk"), Relationship("child", "sk", "parent")])
+    assert "unhex(sk" in plan_of(counts)
+    assert_rows(counts, [(1, 6)])
