@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions.keys import key_text
 from starmart.operators.frames import constant_rows, labelled, union_all
-from starmart.quality.checks import ERROR, Check, Tables, ValueCheck
+from starmart.operators.joins import orphans
+from starmart.quality.checks import ERROR, Check, Relationship, Tables, ValueCheck
 from starmart.quality.tally import MAX_TALLIED, TALLIED, tally
 from starmart.session import concurrently
 from starmart.sources.reader import MissingColumnError
@@ -105,17 +106,38 @@ def check_report(spark: SparkSession, tables: Tables, checks: Sequence[Check]) -
 
 
 def failing_values(tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    """Each ``failing_value`` of each generic check as text, with the ``n_records`` that hold it."""
+    """Each ``failing_value`` of each generic check as text, with the ``n_records`` that hold it.
+
+    All references to one parent key are counted in one shuffle, unless a child has it in another type.
+    """
 
     def listed(check: Check) -> DataFrame:
         records = F.expr("n_records" if isinstance(check, ValueCheck) else "1 AS n_records")
         values = check.violations(tables).select(key_text(*check.columns).alias("failing_value"), records)
         return labelled(values, table_name=check.table, column_name=check.column, check_type=check.check_type)
 
-    failures = union_all(map(listed, checks))
+    alone, by_parent = [], defaultdict(list)
+    for check in checks:
+        if isinstance(check, Relationship) and _child_keys(tables, check).dtypes == check.parent_keys(tables).dtypes:
+            by_parent[check.parent, check.parent_column or check.column].append(check)
+        else:
+            alone.append(check)
+    failures = union_all([*map(listed, alone), *(_missing_values(tables, group) for group in by_parent.values())])
     return failures.groupBy(*CHECK_COLUMNS, "failing_value").agg(F.expr("sum(n_records) AS n_records"))
 
 
+def _child_keys(tables: Tables, check: Relationship) -> DataFrame:
+    return tables(check.table).select(check.column)
+
+
+def _missing_values(tables: Tables, checks: Sequence[Relationship]) -> DataFrame:
+    """The ``failing_values`` of references to the same parent key."""
+    missing = orphans(checks[0].parent_keys(tables), [_child_keys(tables, check) for check in checks])
+    labels = ([F.lit(_label(check)[name]).alias(name) for name in CHECK_COLUMNS] for check in checks)
+    entries = (F.struct(*label, F.col("n_records")[no].alias("n_records")) for no, label in enumerate(labels))
+    return missing.select(key_text("value").alias("failing_value"), F.inline(F.array(*entries))).where("n_records > 0")
+
+
 def _run_isolating_errors(tables: Tables, checks: Sequence[Check]) -> list[CheckResult]:
     """Run one group's checks together; if that breaks, run them one by one to find the cause."""
     try:

@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from starmart.catalog import JOBS
 from starmart.ingest.validation import classify_rows
 from starmart.quality.checks import Relationship, Unique
 from starmart.quality.constraints import Constraints
 from starmart.quality.tally import tally
+from starmart.session import configured
 from tests.support import assert_rows, table
 
 
@@ -44,3 +46,9 @@ def test_hashed_keys_are_checked_as_bytes_and_still_compare_exactly(spark, plan_
     counts = tally(tables.get, [Unique("child", "sk"), Relationship("child", "sk", "parent")])
     assert "unhex(sk" in plan_of(counts)
     assert_rows(counts, [(1, 6)])
+
+
+def test_orphans_are_found_without_a_join_and_each_parent_is_read_once(spark, small_dir, plan_of):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = plan_of(JOBS["find_orphan_keys"](spark, small_dir))
+    assert not re.search("Join|Sort", plan) and plan.count("raw_users.parquet") == 1
