@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.keys import packed_sql
 from starmart.plans import calendar, marts
 from starmart.plans.activity import cart_tasks
 from starmart.plans.layered import dimensions, facts, intermediate
@@ -121,9 +122,11 @@ class LayeredStar(Star):
         return intermediate.cart_outcomes(self.staging.carts, contents, self.staging.orders, tasks)
 
     def _merchant_days(self, sales: DataFrame, measures: Sequence[str] = marts.MERCHANT_MEASURES) -> DataFrame:
-        key = _merchant_key(sales)
+        key, merchants = _merchant_key(sales), self.table("dim_merchants")
+        if key == "merchant_sk":
+            sales, merchants = (rows.withColumn(key, F.expr(packed_sql(key))) for rows in (sales, merchants))
         totals = marts.settled_sales_totals(self._in_calendar(sales), ["activity_date", key], measures)
-        named = totals.join(self.table("dim_merchants"), key)
+        named = totals.join(merchants, key)
         return named.select("activity_date", *marts.MERCHANT_ATTRIBUTES, *measures)
 
     def _hourly_transactions(self) -> DataFrame:

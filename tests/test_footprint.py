@@ -4,13 +4,15 @@ import re
 
 import pytest
 
+from starmart.builds import layered
 from starmart.catalog import JOBS
 from starmart.ingest.validation import classify_rows
+from starmart.plans.layered.star import LayeredStar
 from starmart.quality.checks import Relationship, Unique
 from starmart.quality.constraints import Constraints
 from starmart.quality.tally import tally
 from starmart.session import configured
-from tests.support import assert_rows, table
+from tests.support import assert_as_specified, assert_rows, table
 
 
 @pytest.fixture
@@ -52,3 +54,16 @@ def test_orphans_are_found_without_a_join_and_each_parent_is_read_once(spark, sm
     with configured(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = plan_of(JOBS["find_orphan_keys"](spark, small_dir))
     assert not re.search("Join|Sort", plan) and plan.count("raw_users.parquet") == 1
+
+
+@pytest.fixture(scope="module")
+def stored_star(spark, small_dir, tmp_path_factory):
+    star = LayeredStar(spark, small_dir, str(tmp_path_factory.mktemp("stored")))
+    layered.build(star, layered.select_tables(["fct_order_items"], upstream=True))
+    return star
+
+
+def test_the_merchant_mart_groups_on_packed_keys(stored_star, small_dir, plan_of):
+    mart = stored_star.define("mart_merchant_daily")
+    assert "unhex(merchant_sk" in plan_of(mart)
+    assert_as_specified(mart, "mart_merchant_daily", small_dir)
