@@ -95,3 +95,11 @@ def test_layered_facts_are_built_in_bounded_tasks(spark, small_dir, name):
     fact = LayeredStar(spark, small_dir).define(name)
     assert fullest_task(fact) < 300
     assert_as_specified(fact, name, small_dir)
+
+
+def test_a_sales_fact_built_alone_is_numbered_in_bounded_tasks(spark, small_dir):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        fact = JOBS["conformed_fact_order_item"](spark, small_dir)
+    assert most_written_by_a_task(fact) < 300
+    assert_as_specified(fact.drop("order_item_sk"), "conformed_sales", small_dir)
+    assert fact.select("order_item_sk").dropna().distinct().count() == fact.count()
