@@ -29,15 +29,15 @@ Dimensions = Callable[[str], DataFrame]
 def sales_fact(staging: Staging, dimension: Dimensions) -> DataFrame:
     """One row per order line, settled or not.
 
-    Keys are looked up on orders and products before those meet the lines, and the merchant's key
-    along with the merchant. The lines are then shuffled at most three times instead of six.
+    Keys are looked up on orders, products and merchants before those meet the lines. The lines
+    are then shuffled at most three times instead of six.
     """
     products = _with_short_key(staging.products, dimension("dim_products"), "product_id", "product_sk")
     lines = intermediate.order_lines(
-        _with_merchant_key(staging.order_items, dimension),
+        staging.order_items,
         _with_user_key(staging.orders, dimension),
         splittable(products, "product_id"),
-        staging.merchants,
+        splittable(_with_merchant_key(staging.merchants, dimension), "merchant_id"),
         tasks=line_tasks(staging),
     )
     return _with_date_key(lines, dimension).select(
@@ -67,8 +67,9 @@ def payments_fact(staging: Staging, dimension: Dimensions) -> DataFrame:
 
     Every method that was used has a dimension row, so its key needs no lookup.
     """
-    transactions = dealt(staging.transactions, staging.tasks("raw_transactions", "order_id"), "order_id")
-    attempts = intermediate.payment_attempts(transactions, _with_user_key(staging.orders, dimension))
+    tasks = staging.tasks("raw_transactions", "order_id")
+    sides = staging.transactions, _with_user_key(staging.orders, dimension)
+    attempts = intermediate.payment_attempts(*(dealt(rows, tasks, "order_id") for rows in sides))
     method_key = F.when(F.isnull("payment_method"), UNKNOWN_HASH_KEY).otherwise(surrogate_key("payment_method"))
     return _with_date_key(attempts, dimension).select(
         surrogate_key("txn_id").alias("txn_sk"),

@@ -33,8 +33,8 @@ def order_lines(
     """
     cost = money_product("quantity", "unit_cost")
     joined = lines.join(orders, "order_id") if few_orders else lines
-    joined = joined.join(merchants, "merchant_id").join(products.drop("merchant_id"), "product_id")
-    joined = joined if few_orders else dealt(joined, tasks, "order_id").join(orders, "order_id")
+    joined = joined.join(products.drop("merchant_id"), "product_id").join(merchants, "merchant_id")
+    joined = joined if few_orders else dealt(joined, tasks, "order_id").join(dealt(orders, tasks, "order_id"), "order_id")
     return _dated(stage_order_items(joined), "ordered_at").withColumns(
         {
             "units": F.col("quantity"),
@@ -59,7 +59,7 @@ def cart_contents(items: DataFrame, products: DataFrame, tasks: int | None = Non
 
 def cart_outcomes(carts: DataFrame, contents: DataFrame, orders: DataFrame, tasks: int | None = None) -> DataFrame:
     """Non-empty carts, once for each order that names them or once without an order."""
-    filled = carts.join(contents, "cart_id")
+    filled = dealt(carts, tasks, "cart_id").join(contents, "cart_id")
     outcomes = left_join_many(filled, orders.select("cart_id", "order_id", "ordered_at"), "cart_id", tasks)
     return activity.with_conversion(_dated(outcomes, "created_at"), whole_seconds=True)
 

@@ -6,12 +6,14 @@ import pytest
 
 from starmart.builds import layered
 from starmart.catalog import JOBS
+from starmart.functions.keys import abbreviated, spelt_out, surrogate_key
 from starmart.ingest.validation import classify_rows
 from starmart.plans.layered.star import LayeredStar
 from starmart.quality.checks import Relationship, Unique
 from starmart.quality.constraints import Constraints
 from starmart.quality.tally import tally
 from starmart.session import configured
+from starmart.sources.warehouse import Warehouse
 from tests.support import assert_as_specified, assert_rows, table
 
 
@@ -67,3 +69,17 @@ def test_the_merchant_mart_groups_on_packed_keys(stored_star, small_dir, plan_of
     mart = stored_star.define("mart_merchant_daily")
     assert "unhex(merchant_sk" in plan_of(mart)
     assert_as_specified(mart, "mart_merchant_daily", small_dir)
+
+
+def test_any_key_comes_back_from_its_abbreviation(spark):
+    hashed = "c4ca4238a0b923820dcc509a6f75849b"
+    rows = [(1, hashed), (2, hashed), (3, ""), (4, "=x"), (5, None), (None, "-1")]
+    short = table(spark, "id int, sk string", *rows).withColumn("sk", abbreviated("sk", "id"))
+    assert_rows(short.where("sk = ''"), [(1, "")])
+    assert_rows(short.withColumn("sk", spelt_out("sk", "id")), rows)
+
+
+def test_a_stored_hashed_key_takes_little_more_than_its_sixteen_bytes(spark, warehouse_dir):
+    stored = Warehouse(spark, warehouse_dir).table("zone/keys")
+    stored.replace(spark.range(20_000, numPartitions=1).select(surrogate_key("id").alias("sk")))
+    assert stored.size_in_bytes() < 20_000 * 22
