@@ -22,6 +22,10 @@ PIECE = "key_piece"
 _BUCKETS = 1024
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    return rows.count() <= ROWS_PER_TASK
+
+
 def task_count(key: str, *tables: DataFrame) -> int | None:
     """The number of tasks that hold about ``ROWS_PER_TASK`` each when the tables are dealt by ``key``.
 

@@ -6,6 +6,9 @@ travels once per task. The keys of parent tables are stacked in as entries too,
 reference check a comparison of counts instead of a join. Values of one type share an entry's
 columns, so entries stay narrow however many columns are checked. Text that is only compared with
 other entries travels packed, which halves a hashed key.
+
+A key gives as many entries as there are rows, so on a large table its repeats are counted apart,
+from its own columns only.
 """
 
 from __future__ import annotations
@@ -18,6 +21,9 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import expressions, quoted
 from starmart.functions.keys import packed_sql
 from starmart.operators.frames import union_all
+from starmart.operators.joins import side_by_side
+from starmart.operators.repeats import repeat_count
+from starmart.operators.sizing import fits_one_task
 from starmart.quality.checks import (
     AcceptedValues,
     Check,
@@ -36,6 +42,23 @@ MAX_TALLIED = 63
 
 def tally(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """One row with the number of violations of each check, in order. Null stands for none."""
+    rows, named = tables(checks[0].table), {f"check_{no}": check for no, check in enumerate(checks)}
+    on_keys = {name: check for name, check in named.items() if isinstance(check, Unique | UniqueCombination)}
+    if not on_keys or fits_one_task(rows):
+        return _tally_entries(tables, checks)
+    counts = [repeat_count(_keys(rows, check)).toDF(name) for name, check in on_keys.items()]
+    if others := {name: check for name, check in named.items() if name not in on_keys}:
+        counts.append(_tally_entries(tables, list(others.values())).toDF(*others))
+    return side_by_side(counts).select(*named)
+
+
+def _keys(rows: DataFrame, check: Check) -> DataFrame:
+    columns = [quoted(name) for name in check.columns]
+    keys = rows.selectExpr(*columns)
+    return keys.where(" AND ".join(f"{name} IS NOT NULL" for name in columns)) if isinstance(check, Unique) else keys
+
+
+def _tally_entries(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     rows, bits, by_value, parents = tables(checks[0].table), ["0L"], {}, {}
     for no, check in enumerate(checks):
         if isinstance(check, RowAssertion):
