@@ -20,6 +20,8 @@ ROWS_PER_TASK = 400_000
 PIECE = "key_piece"
 
 _BUCKETS = 1024
+# A hash join's table cannot spill, but it is all that its task holds, so it may have this many tasks' rows.
+_HASHED_SHARES = 8
 
 
 def fits_one_task(rows: DataFrame) -> bool:
@@ -46,6 +48,19 @@ def dealt(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys) if tasks else rows
 
 
+def as_lookup(members: DataFrame) -> DataFrame:
+    """Prepare ``members`` for a join with a large table, choosing the kind of join by their number.
+
+    Going by compressed bytes, Spark would broadcast millions of narrow members, or else sort the
+    large table with all of a hot key in one task. A hash join holds only its share of the members.
+    """
+    total, options = members.count(), members.sparkSession.conf
+    if total <= ROWS_PER_TASK and not options.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return F.broadcast(members)
+    share = total / int(options.get("spark.sql.shuffle.partitions"))
+    return members.hint("shuffle_hash" if share <= _HASHED_SHARES * ROWS_PER_TASK else "merge")
+
+
 def split_hot_keys(rows: DataFrame, lookups: Sequence[DataFrame], on: str, by: str) -> list[DataFrame]:
     """Add ``PIECE`` to the rows and to each lookup. Joined on it as well as ``on``, they give the same rows.
 

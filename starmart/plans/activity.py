@@ -3,10 +3,15 @@
 Dropping copies shuffles every column that is kept, and the optimiser cannot prune through it, so
 each function takes the columns its caller needs. A missing discount or list price counts as 0,
 and flags are 0 or 1.
+
+Where a function takes ``described``, that may add columns to a source while its rows are still
+narrow. They can then be asked for like its own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,13 +19,19 @@ from starmart.functions.columns import expressions, or_else
 from starmart.functions.money import money_product, money_sum
 from starmart.functions.times import day_of, minutes_between
 from starmart.operators.joins import join_once
-from starmart.operators.sizing import PIECE, dealt, split_hot_keys, task_count
+from starmart.operators.sizing import PIECE, as_lookup, dealt, split_hot_keys, task_count
 from starmart.plans.staging import Staging
 
+Describe = Callable[[DataFrame], DataFrame]
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
 
-def order_lines(staging: Staging, *columns: str) -> DataFrame:
+
+def order_lines(staging: Staging, *columns: str, described: Describe = _unchanged) -> DataFrame:
     """One row per line of a known order: its key and ``columns`` of the line or its order."""
-    return lines_of_orders(staging.order_items, staging.orders, *columns, tasks=line_tasks(staging))
+    return lines_of_orders(staging.order_items, described(staging.orders), *columns, tasks=line_tasks(staging))
 
 
 def paid_lines(staging: Staging, *columns: str) -> DataFrame:
@@ -47,17 +58,21 @@ def lines_of_orders(lines: DataFrame, orders: DataFrame, *columns: str, tasks: i
     return join_once(lines, orders, "order_id", wanted, tasks).select(*wanted)
 
 
-def payment_attempts(staging: Staging, *columns: str) -> DataFrame:
+def payment_attempts(staging: Staging, *columns: str, described: Describe = _unchanged) -> DataFrame:
     """One row per attempt on a known order: its id and ``columns`` of the attempt or its payer."""
     wanted = list(dict.fromkeys(["txn_id", *columns]))
     attempts = _dated(staging.transactions, "attempted_at")
     attempts = attempts.withColumnRenamed("amount", "attempt_amount")
-    payers = staging.orders.select("order_id", "user_id")
-    tasks = staging.tasks("raw_transactions", "order_id")
-    return join_once(attempts, payers, "order_id", wanted, tasks).select(*wanted)
+    payers = described(staging.orders.select("order_id", "user_id"))
+    return join_once(attempts, payers, "order_id", wanted, attempt_tasks(staging)).select(*wanted)
+
+
+def attempt_tasks(staging: Staging) -> int | None:
+    """The number of tasks to deal the payment attempts over."""
+    return staging.tasks("raw_transactions", "order_id")
 
 
-def filled_carts(staging: Staging, *columns: str) -> DataFrame:
+def filled_carts(staging: Staging, *columns: str, described: Describe = _unchanged) -> DataFrame:
     """One row per cart that holds a known product, with the lowest order that names it."""
     tasks = cart_tasks(staging)
     priced = with_products(staging.cart_items, staging.products, tasks).select(
@@ -67,9 +82,9 @@ def filled_carts(staging: Staging, *columns: str) -> DataFrame:
     first_orders = orders.groupBy("cart_id").agg(
         *expressions("min(order_id) AS order_id", "min_by(ordered_at, order_id) AS ordered_at")
     )
+    headers = dealt(staging.carts.select("cart_id", "user_id", "created_at"), tasks, "cart_id")
     carts = (
-        dealt(staging.carts.select("cart_id", "user_id", "created_at"), tasks, "cart_id")
-        .dropDuplicates(["cart_id"])
+        dealt(described(headers.dropDuplicates(["cart_id"])), tasks, "cart_id")
         .join(cart_contents(priced.distinct()), "cart_id")
         .join(first_orders, "cart_id", "left")
     )
@@ -88,7 +103,7 @@ def with_products(items: DataFrame, products: DataFrame, tasks: int | None = Non
     if not tasks:
         return items.join(products, "product_id")
     items, products = split_hot_keys(items, [products], "product_id", by="cart_id")
-    return dealt(items.join(products, ["product_id", PIECE]).drop(PIECE), tasks, "cart_id")
+    return dealt(items.join(as_lookup(products), ["product_id", PIECE]).drop(PIECE), tasks, "cart_id")
 
 
 def cart_contents(priced_items: DataFrame) -> DataFrame:

@@ -25,22 +25,26 @@ class Fact:
         key: The name of the integer that is unique to a row.
         grain: The business columns that identify a row.
         dimensions: The dimensions it holds keys of.
+        named_by_sources: Those of them that grow with the data and that a source row names directly.
         rows: Builds the named columns from staging, with business keys for the dimensions.
         columns: The names that ``rows`` and the marts use, each mapped to its stored name.
         flags: The stored columns that must be 0 or 1.
-        optional: The stored columns that may be null.
         tasks: From staging, the number of tasks that number and write its rows. None leaves that to Spark.
+        dealt_by: The column by which ``rows`` deals them over those tasks.
+        optional: The stored columns that may be null.
     """
 
     table: str
     key: str
     grain: tuple[str, ...]
     dimensions: tuple[Dimension, ...]
+    named_by_sources: tuple[Dimension, ...]
     rows: Callable[..., DataFrame]
     columns: Mapping[str, str]
     flags: tuple[str, ...]
+    tasks: Callable[[Staging], int | None]
+    dealt_by: str
     optional: tuple[str, ...] = ()
-    tasks: Callable[[Staging], int | None] = lambda _: None
 
     @property
     def dimension_keys(self) -> list[str]:
@@ -75,6 +79,7 @@ SALES = Fact(
     key="order_item_sk",
     grain=("order_id", "line_no"),
     dimensions=(DATE, HOUR, USER, MERCHANT, PRODUCT),
+    named_by_sources=(USER,),
     rows=activity.order_lines,
     columns={
         "order_id": "order_id",
@@ -91,6 +96,7 @@ SALES = Fact(
     },
     flags=("is_paid",),
     tasks=activity.line_tasks,
+    dealt_by="order_id",
 )
 
 PAYMENTS = Fact(
@@ -98,6 +104,7 @@ PAYMENTS = Fact(
     key="txn_sk",
     grain=("txn_id",),
     dimensions=(DATE, HOUR, USER, PAYMENT_METHOD),
+    named_by_sources=(USER,),
     rows=activity.payment_attempts,
     columns={
         "txn_id": "txn_id",
@@ -111,6 +118,8 @@ PAYMENTS = Fact(
         "decline_reason": "decline_reason",
     },
     flags=("is_approved", "is_declined", "is_refund"),
+    tasks=activity.attempt_tasks,
+    dealt_by="order_id",
 )
 
 CARTS = Fact(
@@ -118,6 +127,7 @@ CARTS = Fact(
     key="cart_sk",
     grain=("cart_id",),
     dimensions=(DATE, HOUR, USER, MERCHANT),
+    named_by_sources=(USER,),
     rows=activity.filled_carts,
     columns={
         "cart_id": "cart_id",
@@ -130,6 +140,8 @@ CARTS = Fact(
         "minutes_to_order": "minutes_to_order",
     },
     flags=("converted_flag",),
+    tasks=activity.cart_tasks,
+    dealt_by="cart_id",
     optional=("order_id", "minutes_to_order"),
 )
 

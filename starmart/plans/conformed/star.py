@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import or_else
 from starmart.operators.ranking import unique_key
-from starmart.operators.sizing import dealt
+from starmart.operators.sizing import as_lookup, dealt
 from starmart.plans import marts
 from starmart.plans.conformed.dimensions import DATE, DIMENSIONS, HOUR, MERCHANT, PAYMENT_METHOD, Dimension
 from starmart.plans.conformed.facts import CARTS, FACTS, MONTH, PAYMENTS, PRICED_MEASURES, SALES, Fact
@@ -55,29 +55,56 @@ class ConformedStar(Star):
         lacking = _supplying(fact.dimensions, set(columns) - set(stored.columns))
         return self._describe(stored, lacking, columns, by_key=True).select(*columns)
 
-    def _from_staging(self, fact: Fact, columns: Sequence[str]) -> DataFrame:
+    def _from_staging(self, fact: Fact, columns: Sequence[str], is_large: bool = False) -> DataFrame:
         """Deduplicate just the source columns behind ``columns``, then add keys, attributes and prices."""
         priced = {name: PRICED_MEASURES[name] for name in columns if name in PRICED_MEASURES}
         wanted = {*columns, *(name for measure in priced.values() for name in measure.inputs)} - set(priced)
         business_keys = [dimension.business_key for dimension in _supplying(fact.dimensions, wanted)]
-        rows = fact.rows(self.staging, *business_keys, *(name for name in fact.columns if name in wanted))
-        rows = self._describe(rows, fact.dimensions, wanted, by_key=False)
+        own = [*business_keys, *(name for name in fact.columns if name in wanted)]
+        if is_large:
+            rows = self._described_at_source(fact, own, wanted)
+        else:
+            rows = self._describe(fact.rows(self.staging, *own), fact.dimensions, wanted, by_key=False)
         measures = {name: measure.formula(*measure.inputs) for name, measure in priced.items()}
         return rows.withColumns(measures).select(*columns)
 
+    def _described_at_source(self, fact: Fact, own: Sequence[str], wanted: Collection[str]) -> DataFrame:
+        """As ``_describe`` on a large fact's ``own`` columns, with no lookup that sorts the rows.
+
+        A dimension that grows with the data meets the source that names its members, where rows are
+        fewer and narrower. Only the others are joined to the finished rows.
+        """
+        dimensions = _supplying(fact.dimensions, wanted)
+        early = [dimension for dimension in dimensions if dimension in fact.named_by_sources]
+
+        def lookup(dimension: Dimension) -> tuple[str, DataFrame]:
+            members = self._lookup(dimension, wanted, by_key=False)
+            return dimension.table, members if dimension.fixed_size else as_lookup(members)
+
+        lookups = dict(concurrently(self.spark, lookup, dimensions))
+
+        def described(rows: DataFrame) -> DataFrame:
+            for dimension in early:
+                if (key := dimension.business_key) in rows.columns:
+                    rows = rows.join(lookups[dimension.table].withColumnRenamed("member", key), key, "left")
+            return rows
+
+        added = (name for dimension in early for name in _supplied(dimension, wanted))
+        rows = fact.rows(self.staging, *own, *added, described=described)
+        for dimension in dimensions:
+            if dimension not in early:
+                rows = _with_members(rows, dimension.business_key, lookups[dimension.table])
+        return _or_unknown(rows, dimensions, wanted)
+
     def _describe(
         self, rows: DataFrame, dimensions: Sequence[Dimension], wanted: Collection[str], by_key: bool
     ) -> DataFrame:
         """Join the ``wanted`` keys and attributes on. A miss takes the unknown member's values."""
         dimensions = _supplying(dimensions, wanted)
         lookups = concurrently(self.spark, lambda dimension: self._lookup(dimension, wanted, by_key), dimensions)
-        unknown = {}
         for dimension, lookup in zip(dimensions, lookups):
-            held = dimension.key if by_key else dimension.business_key
-            rows = rows.withColumnRenamed(held, "member").join(lookup, "member", "left").drop("member")
-            for name, column in _supplied(dimension, wanted).items():
-                unknown[name] = or_else(name, dimension.unknown.get(column))
-        return rows.withColumns(unknown)
+            rows = _with_members(rows, dimension.key if by_key else dimension.business_key, lookup)
+        return _or_unknown(rows, dimensions, wanted)
 
     def _lookup(self, dimension: Dimension, wanted: Collection[str], by_key: bool) -> DataFrame:
         """The dimension's real members, as ``member`` and the columns it supplies."""
@@ -94,10 +121,11 @@ class ConformedStar(Star):
         return F.broadcast(lookup) if dimension.fixed_size else lookup
 
     def _fact_table(self, fact: Fact) -> DataFrame:
-        rows = self._from_staging(fact, [*fact.dimension_keys, *fact.columns])
+        tasks = fact.tasks(self.staging)
+        rows = self._from_staging(fact, [*fact.dimension_keys, *fact.columns], is_large=tasks is not None)
         rows = rows.selectExpr(*fact.stored_columns, f"{MONTH} AS {HIDDEN_PARTITION}")
-        # A lookup that is not broadcast leaves a best seller's rows in one task, which would sort them twice more.
-        return unique_key(dealt(rows, fact.tasks(self.staging), fact.grain[0]), fact.grain, fact.key)
+        # A late lookup that is not broadcast leaves a best seller's rows in one task. Otherwise this adds no shuffle.
+        return unique_key(dealt(rows, tasks, fact.dealt_by), fact.grain, fact.key)
 
     def _merchant_daily(self) -> DataFrame:
         stored = self.stored is not None
@@ -126,6 +154,19 @@ class ConformedStar(Star):
         return marts.payment_health(self.flat(PAYMENTS, *grain, "decline_reason", *PAYMENT_MEASURES), grain)
 
 
+def _with_members(rows: DataFrame, held: str, lookup: DataFrame) -> DataFrame:
+    return rows.withColumnRenamed(held, "member").join(lookup, "member", "left").drop("member")
+
+
+def _or_unknown(rows: DataFrame, dimensions: Sequence[Dimension], wanted: Collection[str]) -> DataFrame:
+    unknown = {
+        name: or_else(name, dimension.unknown.get(column))
+        for dimension in dimensions
+        for name, column in _supplied(dimension, wanted).items()
+    }
+    return rows.withColumns(unknown)
+
+
 def _supplied(dimension: Dimension, wanted: Collection[str]) -> dict[str, str]:
     offered = {dimension.key: dimension.key, **dimension.attributes}
     return {name: column for name, column in offered.items() if name in wanted}

@@ -1,11 +1,15 @@
 """Tables of many tasks are joined and checked without holding or shuffling more than is needed."""
 
+import re
+from datetime import date, datetime, timedelta
+
 import pytest
 
 from starmart.operators import sizing
+from starmart.plans.conformed.star import ConformedStar
 from starmart.quality.checks import NotNull, Relationship, Unique, UniqueCombination
 from starmart.quality.tally import tally
-from tests.support import assert_rows
+from tests.support import assert_rows, cents, tuples, write_sources
 
 
 @pytest.fixture(autouse=True)
@@ -31,3 +35,43 @@ def test_keys_are_dealt_by_their_number_before_they_are_counted(spark, plan_of,
     counts = tally(tables.get, [*checks, UniqueCombination("child", "id,no"), Unique("child", "no")])
     assert plan_of(counts).count(f", {tasks}), REPARTITION_BY_NUM") == 2
     assert_rows(counts, [(3, 2, 7, 3, 1)])
+
+
+@pytest.fixture(scope="module")
+def busy_dir(tmp_path_factory):
+    """A marketplace made up for the test, with a best seller, unknown and null members, and copies."""
+    day, price = date(2026, 3, 1), cents(999)
+    at = [datetime(2026, 3, 20) + timedelta(hours=no) for no in range(900)]
+    user = [no % 520 or None for no in range(900)]
+    product = [no % 420 if no % 3 else 7 for no in range(1800)]
+    tables = {
+        "raw_users": [(no, f"{no}@example.com", at[0], "DE", "Bonn", "ads", 0) for no in range(500)],
+        "raw_merchants": [(f"M{no}", "Shop", "toys", "DE", "gold", cents(no), day) for no in range(20)],
+        "raw_products": [(no, f"M{no % 21}", "S", "Toy", "toys", price, cents(no), day, "active") for no in range(400)],
+        "raw_carts": [(no, user[no] or 0, at[no], "converted") for no in range(900)],
+        "raw_cart_items": [(no // 2, product[no], 1 + no % 4, at[no // 2]) for no in range(1800)],
+        "raw_orders": [(no, user[no], no, at[no], "paid", "DE", "EUR") for no in range(880)],
+        "raw_order_items": [(no // 2, no % 2, product[no], f"M{no % 23}", 2, price, None, day) for no in range(1800)],
+        "raw_transactions": [(no, no, at[no], price, "EUR", "card", "approved", None, "R", day) for no in range(900)],
+    }
+    for name in ("raw_users", "raw_carts", "raw_cart_items", "raw_orders", "raw_order_items", "raw_transactions"):
+        tables[name] += tables[name][:5]
+    return write_sources(tmp_path_factory.mktemp("busy"), tables)
+
+
+@pytest.mark.parametrize("name", ["fact_transaction", "fact_cart"])
+def test_many_shoppers_are_not_broadcast_however_well_they_compress(
+    spark, busy_dir, warehouse_dir, plan_of, monkeypatch, name
+):
+    star = ConformedStar(spark, busy_dir, warehouse_dir)
+    star.stage("dim_date", "dim_time_of_day", "dim_user", "dim_merchant", "dim_payment_method")
+    star.stored.publish()
+    fact = star.define(name)
+    assert re.search(r"ShuffledHashJoin \[user_id", plan_of(fact))
+    monkeypatch.undo()
+    assert_rows(fact, tuples(ConformedStar(spark, busy_dir, warehouse_dir).define(name)))
+
+
+@pytest.mark.parametrize(("members", "join"), [(300, "BroadcastHash"), (301, "ShuffledHash"), (99_000, "SortMerge")])
+def test_a_lookup_holds_only_a_bounded_number_of_members(spark, plan_of, members, join):
+    assert f"{join}Join" in plan_of(spark.range(9000).join(sizing.as_lookup(spark.range(members)), "id", "left"))
