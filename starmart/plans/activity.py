@@ -20,7 +20,7 @@ from starmart.functions.money import money_product, money_sum
 from starmart.functions.times import day_of, minutes_between
 from starmart.operators.joins import join_once
 from starmart.operators.sizing import PIECE, as_lookup, dealt, split_hot_keys, task_count
-from starmart.plans.staging import Staging
+from starmart.plans.staging import Staging, stage_order_items
 
 Describe = Callable[[DataFrame], DataFrame]
 
@@ -31,7 +31,8 @@ def _unchanged(rows: DataFrame) -> DataFrame:
 
 def order_lines(staging: Staging, *columns: str, described: Describe = _unchanged) -> DataFrame:
     """One row per line of a known order: its key and ``columns`` of the line or its order."""
-    return lines_of_orders(staging.order_items, described(staging.orders), *columns, tasks=line_tasks(staging))
+    lines = stage_order_items(described(staging.table("raw_order_items")))
+    return lines_of_orders(lines, described(staging.orders), *columns, tasks=line_tasks(staging))
 
 
 def paid_lines(staging: Staging, *columns: str) -> DataFrame:

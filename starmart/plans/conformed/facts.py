@@ -79,7 +79,7 @@ SALES = Fact(
     key="order_item_sk",
     grain=("order_id", "line_no"),
     dimensions=(DATE, HOUR, USER, MERCHANT, PRODUCT),
-    named_by_sources=(USER,),
+    named_by_sources=(USER, MERCHANT, PRODUCT),
     rows=activity.order_lines,
     columns={
         "order_id": "order_id",

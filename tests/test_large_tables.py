@@ -9,6 +9,7 @@ from starmart.operators import sizing
 from starmart.plans.conformed.star import ConformedStar
 from starmart.quality.checks import NotNull, Relationship, Unique, UniqueCombination
 from starmart.quality.tally import tally
+from starmart.session import configured
 from tests.support import assert_rows, cents, tuples, write_sources
 
 
@@ -75,3 +76,15 @@ def test_many_shoppers_are_not_broadcast_however_well_they_compress(
 @pytest.mark.parametrize(("members", "join"), [(300, "BroadcastHash"), (301, "ShuffledHash"), (99_000, "SortMerge")])
 def test_a_lookup_holds_only_a_bounded_number_of_members(spark, plan_of, members, join):
     assert f"{join}Join" in plan_of(spark.range(9000).join(sizing.as_lookup(spark.range(members)), "id", "left"))
+
+
+def test_order_lines_are_never_sorted_by_product_merchant_or_shopper(spark, busy_dir, plan_of, monkeypatch):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        fact = ConformedStar(spark, busy_dir).define("fact_order_item")
+        assert set(re.findall(r"Sort \[(\w+)#", plan_of(fact))) == {"order_id"}
+        assert set(re.findall(r"ShuffledHashJoin \[(\w+)#", plan_of(fact))) == {"user_id", "merchant_id", "product_id"}
+        rows = tuples(fact)
+    assert len({row[0] for row in rows}) == len(rows)
+    monkeypatch.undo()
+    in_one_task = ConformedStar(spark, busy_dir).define("fact_order_item")
+    assert_rows(in_one_task.drop("order_item_sk"), [row[1:] for row in rows])
