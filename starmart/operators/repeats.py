@@ -6,17 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators import sizing
+from starmart.session import materialize
+
+# Fingerprints are just long enough that about this many rows share one by chance.
+_CHANCE_MATCHES = 1000
 
 
 def repeat_count(keys: DataFrame) -> DataFrame:
     """One row with the number of distinct rows that ``keys`` holds more than once. Nulls match each other.
 
     Keys hardly repeat, so counting them before the shuffle would hold a whole file in memory and
-    save nothing. They are dealt first, unless one is hot.
+    save nothing. They are dealt first, unless one is hot. Text is only shuffled if its fingerprint repeats.
     """
     keys = keys.toDF(*(f"part_{no}" for no in range(len(keys.columns))))
     hashed = F.xxhash64(*keys.columns)
     tasks = sizing.task_count("mark", keys.select(hashed.alias("mark")))
+    if tasks and "string" in dict(keys.dtypes).values():
+        marks = min((tasks * sizing.ROWS_PER_TASK) ** 2 // _CHANCE_MATCHES + 1, 2**63 - 1)
+        marked = keys.withColumn("mark", F.pmod(hashed, F.lit(marks)))
+        suspects = materialize(_repeated(marked.select("mark"), tasks))
+        if sizing.fits_one_task(suspects):
+            keys, tasks = marked.join(F.broadcast(suspects), "mark", "left_semi").drop("mark"), None
     return _repeated(keys, tasks).selectExpr("count(*) AS repeated_keys")
 
 

@@ -17,10 +17,10 @@ from starmart.codes import UNKNOWN_HASH_KEY
 from starmart.functions.columns import or_else
 from starmart.functions.keys import abbreviated, spelt_out, surrogate_key
 from starmart.operators.joins import lookup_key, splittable
-from starmart.operators.sizing import dealt
-from starmart.plans.activity import cart_tasks, line_tasks
+from starmart.operators.sizing import as_lookup, dealt
+from starmart.plans.activity import attempt_tasks, cart_tasks, line_tasks
 from starmart.plans.layered import intermediate
-from starmart.plans.staging import Staging
+from starmart.plans.staging import Staging, stage_transactions
 from starmart.sources.store import HIDDEN_PARTITION
 
 Dimensions = Callable[[str], DataFrame]
@@ -32,13 +32,14 @@ def sales_fact(staging: Staging, dimension: Dimensions) -> DataFrame:
     Keys are looked up on orders, products and merchants before those meet the lines. The lines
     are then shuffled at most three times instead of six.
     """
+    tasks = line_tasks(staging)
     products = _with_short_key(staging.products, dimension("dim_products"), "product_id", "product_sk")
     lines = intermediate.order_lines(
         staging.order_items,
         _with_user_key(staging.orders, dimension),
-        splittable(products, "product_id"),
-        splittable(_with_merchant_key(staging.merchants, dimension), "merchant_id"),
-        tasks=line_tasks(staging),
+        _sized(splittable(products, "product_id"), tasks),
+        _sized(splittable(_with_merchant_key(staging.merchants, dimension), "merchant_id"), tasks),
+        tasks=tasks,
     )
     return _with_date_key(lines, dimension).select(
         surrogate_key("order_id", "line_no").alias("order_item_sk"),
@@ -65,11 +66,13 @@ def sales_fact(staging: Staging, dimension: Dimensions) -> DataFrame:
 def payments_fact(staging: Staging, dimension: Dimensions) -> DataFrame:
     """One row per payment attempt on a known order.
 
-    Every method that was used has a dimension row, so its key needs no lookup.
+    Every method that was used has a dimension row, so its key needs no lookup. The staged flags
+    and amounts are derived after the shuffle, which therefore does not carry them.
     """
-    tasks = staging.tasks("raw_transactions", "order_id")
-    sides = staging.transactions, _with_user_key(staging.orders, dimension)
-    attempts = intermediate.payment_attempts(*(dealt(rows, tasks, "order_id") for rows in sides))
+    tasks = attempt_tasks(staging)
+    sides = staging.table("raw_transactions"), _with_user_key(staging.orders, dimension)
+    transactions, orders = (dealt(rows, tasks, "order_id") for rows in sides)
+    attempts = intermediate.payment_attempts(stage_transactions(transactions), orders)
     method_key = F.when(F.isnull("payment_method"), UNKNOWN_HASH_KEY).otherwise(surrogate_key("payment_method"))
     return _with_date_key(attempts, dimension).select(
         surrogate_key("txn_id").alias("txn_sk"),
@@ -95,7 +98,7 @@ def carts_fact(staging: Staging, dimension: Dimensions) -> DataFrame:
     tasks = cart_tasks(staging)
     contents = intermediate.cart_contents(staging.cart_items, staging.products, tasks)
     outcomes = intermediate.cart_outcomes(_with_user_key(staging.carts, dimension), contents, staging.orders, tasks)
-    keyed = _with_merchant_key(outcomes, dimension)
+    keyed = _with_merchant_key(outcomes, dimension, tasks)
     return _with_date_key(keyed, dimension).select(
         surrogate_key("cart_id").alias("cart_sk"),
         "date_key",
@@ -114,6 +117,10 @@ def carts_fact(staging: Staging, dimension: Dimensions) -> DataFrame:
     )
 
 
+def _sized(members: DataFrame, tasks: int | None) -> DataFrame:
+    return as_lookup(members) if tasks else members
+
+
 def _with_short_key(rows: DataFrame, members: DataFrame, on: str, key: str, current_only: bool = False) -> DataFrame:
     return lookup_key(rows, members.withColumn(key, abbreviated(key, on)), on, key, current_only, missing=None)
 
@@ -126,8 +133,9 @@ def _with_user_key(rows: DataFrame, dimension: Dimensions) -> DataFrame:
     return _with_short_key(rows, dimension("dim_users"), "user_id", "user_sk")
 
 
-def _with_merchant_key(rows: DataFrame, dimension: Dimensions) -> DataFrame:
-    return _with_short_key(rows, dimension("dim_merchants"), "merchant_id", "merchant_sk", current_only=True)
+def _with_merchant_key(rows: DataFrame, dimension: Dimensions, tasks: int | None = None) -> DataFrame:
+    merchants = _sized(dimension("dim_merchants"), tasks)
+    return _with_short_key(rows, merchants, "merchant_id", "merchant_sk", current_only=True)
 
 
 def _with_date_key(rows: DataFrame, dimension: Dimensions) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import packed_sql
+from starmart.operators.sizing import dealt, task_count
 from starmart.plans import calendar, marts
 from starmart.plans.activity import cart_tasks
 from starmart.plans.layered import dimensions, facts, intermediate
@@ -125,7 +126,11 @@ class LayeredStar(Star):
         key, merchants = _merchant_key(sales), self.table("dim_merchants")
         if key == "merchant_sk":
             sales, merchants = (rows.withColumn(key, F.expr(packed_sql(key))) for rows in (sales, merchants))
-        totals = marts.settled_sales_totals(self._in_calendar(sales), ["activity_date", key], measures)
+        sales, grain = self._in_calendar(sales), ["activity_date", key]
+        if self.stored is not None:
+            # Counting distinct orders takes two shuffles, and neither reduces much unless a merchant's day is hot.
+            sales = dealt(sales, task_count("day", sales.select(F.xxhash64(*grain).alias("day"))), *grain)
+        totals = marts.settled_sales_totals(sales, grain, measures)
         named = totals.join(merchants, key)
         return named.select("activity_date", *marts.MERCHANT_ATTRIBUTES, *measures)
 

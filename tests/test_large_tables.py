@@ -4,13 +4,16 @@ import re
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from starmart.operators import sizing
+from starmart.builds import layered
+from starmart.operators import repeats, sizing
 from starmart.plans.conformed.star import ConformedStar
+from starmart.plans.layered.star import LayeredStar
 from starmart.quality.checks import NotNull, Relationship, Unique, UniqueCombination
 from starmart.quality.tally import tally
 from starmart.session import configured
-from tests.support import assert_rows, cents, tuples, write_sources
+from tests.support import assert_as_specified, assert_rows, cents, tuples, write_sources
 
 
 @pytest.fixture(autouse=True)
@@ -78,6 +81,31 @@ def test_a_lookup_holds_only_a_bounded_number_of_members(spark, plan_of, members
     assert f"{join}Join" in plan_of(spark.range(9000).join(sizing.as_lookup(spark.range(members)), "id", "left"))
 
 
+def test_text_keys_are_shuffled_only_if_their_fingerprint_repeats(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(repeats, "_CHANCE_MATCHES", 200)
+    keys = spark.range(3000).select(F.md5(F.expr("string(nullif(id % 2990, 0))")).alias("sk"))
+    counts = tally({"keys": keys}.get, [Unique("keys", "sk"), UniqueCombination("keys", "sk")])
+    assert "LeftSemi" in plan_of(counts) and "REPARTITION_BY_NUM" not in plan_of(counts)
+    assert_rows(counts, [(9, 10)])
+    assert_rows(repeats.repeat_count(keys.union(keys)), [(2990,)])
+
+
+def test_the_merchant_mart_shuffles_the_sales_once(spark, busy_dir, warehouse_dir, plan_of, monkeypatch):
+    star = LayeredStar(spark, busy_dir, warehouse_dir)
+    layered.build(star, layered.select_tables(["fct_order_items"], upstream=True))
+    mart = star.define("mart_merchant_daily")
+    assert plan_of(mart).count("Exchange hashpartitioning") == 1
+    monkeypatch.undo()
+    assert_rows(mart, tuples(star.define("mart_merchant_daily")))
+
+
+def test_payments_are_shuffled_without_their_derived_measures(spark, busy_dir, plan_of):
+    fact = LayeredStar(spark, busy_dir).define("fct_transactions")
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput (.*)", plan_of(fact, "formatted")))
+    assert "txn_id" in shuffled and "approved" not in shuffled
+    assert_as_specified(fact, "fct_transactions", busy_dir)
+
+
 def test_order_lines_are_never_sorted_by_product_merchant_or_shopper(spark, busy_dir, plan_of, monkeypatch):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         fact = ConformedStar(spark, busy_dir).define("fact_order_item")
